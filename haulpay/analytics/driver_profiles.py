@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulpay.functions import bonus
 from haulpay.functions.aggregates import sum_if
-from haulpay.operators.settlement import FULL_CREW, settle_fuel, settle_trips
+from haulpay.operators.settlement import FULL_CREW, settle_by_report, settle_fuel
 from haulpay.operators.windows import GroupTotals
 from haulpay.rules import Policy, Rules
 from haulpay.schemas import JOB
@@ -45,9 +45,10 @@ def cluster_drivers(
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(profiles)
-    # Extra seeding steps make sure that a small fleet still yields a centre for every segment.
-    means = KMeans(k=segments, predictionCol="segment", initSteps=segments + 1, maxIter=50, seed=seed)
-    return means.fit(points).transform(points).drop("features")
+    # Extra seeding steps find a centre for every segment even where most profiles are equal. The
+    # row solver, unlike the default one, also copes with fewer distinct profiles than segments.
+    means = KMeans(k=segments, initSteps=segments + 1, maxIter=50, solver="row", seed=seed)
+    return means.setPredictionCol("segment").fit(points).transform(points).drop("features")
 
 
 def suspicious_claims(trips: DataFrame, rules: Rules) -> DataFrame:
@@ -63,8 +64,7 @@ def suspicious_claims(trips: DataFrame, rules: Rules) -> DataFrame:
     score is a reason to check receipts, not proof.
     """
     own_rows = GroupTotals((*JOB, "driver"), {"own_rows": (F.sum, F.lit(1))})
-    all_rows = GroupTotals(JOB, {"all_rows": (F.sum, F.lit(1))})
-    settled = settle_trips(trips, rules, own_rows, all_rows).where(bonus.is_named())
+    settled = settle_by_report(trips, rules, own_rows).union().where(bonus.is_named())
     signals = _signals(rules.policy)
     counts = []
     for name, (chance, hit) in signals.items():
@@ -99,7 +99,7 @@ def _signals(policy: Policy) -> dict[str, tuple[Column, Column]]:
         return (F.col(km) > threshold) & (F.col(km) <= threshold * _JUST_ABOVE)
 
     rated = F.col("bonus_status").isin(*bonus.RATED_STATUSES)
-    odd_crew = (F.col("all_rows") > FULL_CREW) | (F.col("own_rows") > 1)
+    odd_crew = (F.col("job_rows") > FULL_CREW) | (F.col("own_rows") > 1)
     return {
         "no_reading": (rated, F.col("bonus_status") == "no_reading"),
         "band_edge": (rated, just_above("km", policy.medium_km) | just_above("km", policy.long_km)),

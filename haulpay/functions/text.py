@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space and the separators U+001C to U+001F. Zero-width characters are not in it.
-WHITE_SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
+WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PADDED_DECIMAL = rf"\A{WHITE_SPACE}*+({_DECIMAL}){WHITE_SPACE}*+\z"
@@ -30,7 +30,9 @@ def finite_decimal(text: Column) -> Column:
     A bare cast would also accept ``12d``, ``NaN`` and ``inf``.
     """
     value = F.regexp_extract(text, _PADDED_DECIMAL, 1).try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    # The remainder by infinity is the value itself, but NaN for an overflow such as 1e999.
+    # Unlike a comparison, it does not make Spark parse the text a second time.
+    return F.nanvl(value % float("inf"), F.lit(None))
 
 
 def _grouped_decimal(text: Column) -> Column:
@@ -51,10 +53,10 @@ def is_unreadable_measure(cell: Column) -> Column:
 
 
 def contains_any(text: Column, terms: Sequence[str]) -> Column:
-    """Whether the text contains one of the terms, literally but ignoring case. Never null."""
+    """Whether the text contains one of the terms, literally but ignoring ASCII case."""
     if not terms:
         return F.lit(False)
-    return F.coalesce(text.rlike("(?iu)" + "|".join(map(re.escape, terms))), F.lit(False))
+    return F.coalesce(text.rlike("(?i)" + "|".join(map(re.escape, terms))), F.lit(False))
 
 
 def ascii_lower(text: Column) -> Column:

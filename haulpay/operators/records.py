@@ -4,7 +4,7 @@ A record has a row's position, what kind of row it is, and its cells under their
 names. Jobs stage the records and derive trips, crew counts and audits from that one copy.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.functions.text import contains_any, finite_decimal
@@ -12,7 +12,8 @@ from haulpay.operators import report_tables as tables
 from haulpay.operators.documents import split_tables
 from haulpay.operators.joins import lookup
 from haulpay.operators.report_tables import Aliases
-from haulpay.operators.settlement import settle_trips
+from haulpay.operators.settlement import settle_by_report
+from haulpay.operators.windows import SplitFrame
 from haulpay.report_format import HEADER_ALIASES
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
 from haulpay.schemas import POSITION, REPORT, TABLE, TRIP_CELLS
@@ -46,22 +47,41 @@ def row_records(rows: DataFrame, aliases: Aliases = HEADER_ALIASES) -> DataFrame
     return _read_rows(lookup(rows, layouts, TABLE))
 
 
-def record_trips(records: DataFrame, *carried: str) -> DataFrame:
-    """The raw trips among the records, with any further columns named."""
+def record_trips(records: DataFrame, *carried: Column | str) -> DataFrame:
+    """The raw trips among the records, with any further columns given."""
     return records.where("is_trip").select(*POSITION, *TRIP_CELLS, "extras", *carried)
 
 
-def settle_records(records: DataFrame, rules: Rules) -> DataFrame:
-    """Settle the trips among staged records, counting crews over rejected tables as well.
+def settle_records(records: DataFrame, rules: Rules) -> SplitFrame:
+    """Settle the trips among staged records, each at its ``fuel_price`` if that is a plain number.
 
-    Records with a ``fuel_price`` are paid at that price if it is a plain number.
+    Crews are counted by each row's ``counted_job``, in rejected tables too, but looked up by the
+    trip's ``job_no``. Nearly always the two are the same cell. The other counted rows go along as
+    stand-in trips in tables with negative numbers, which saves joining the counts to the trips.
     """
-    jobs = tables.count_crews(records.select(*REPORT, F.col("counted_job").alias("job_no")))
     if "fuel_price" not in records.columns:
-        return settle_trips(record_trips(records), rules, job_counts=jobs)
-    price = finite_decimal(F.col("fuel_price").cast("string"))
-    trips = record_trips(records, "fuel_price").withColumn("fuel_price", price)
-    return settle_trips(trips, rules, job_counts=jobs, fuel_price=F.col("fuel_price"))
+        records = records.withColumn("fuel_price", F.lit(None))
+    counts_itself = F.col("counted_job").eqNullSafe(F.col("job_no"))
+    trips = record_trips(
+        records,
+        counts_itself.alias("is_counted"),
+        finite_decimal(F.col("fuel_price").cast("string")).alias("fuel_price"),
+    )
+    stand_ins = records.where(F.col("counted_job").isNotNull() & ~(F.col("is_trip") & counts_itself))
+    stand_ins = stand_ins.select(
+        *REPORT,
+        (-1 - F.col("table_idx")).alias("table_idx"),
+        "row_idx",
+        F.col("counted_job").alias("job_no"),
+        F.lit(True).alias("is_counted"),
+    )
+    settled = settle_by_report(
+        trips.unionByName(stand_ins, allowMissingColumns=True),
+        rules,
+        counts_for_crew=F.col("is_counted"),
+        fuel_price=F.col("fuel_price"),
+    )
+    return settled.transform(lambda part: part.where(F.col("table_idx") >= 0))
 
 
 def audit_tables(records: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:

@@ -159,15 +159,11 @@ def counted_job() -> Column:
     return F.when(is_data_row(), non_empty(F.get("td", JOB_CELL)))
 
 
-def count_crews(jobs: DataFrame) -> DataFrame:
-    """``crew_size`` per report and job, from one row per mention of a ``job_no``."""
-    crew_size = F.least(F.count("*"), F.lit(FULL_CREW)).cast("int").alias("crew_size")
-    return jobs.where(F.col("job_no").isNotNull()).groupBy(*JOB).agg(crew_size)
-
-
 def job_crew_counts(rows: DataFrame) -> DataFrame:
     """Whether one driver or a crew ran each job, counting the rows of rejected tables too."""
-    return count_crews(rows.withColumn("job_no", counted_job()))
+    jobs = rows.withColumn("job_no", counted_job()).where(F.col("job_no").isNotNull())
+    crew_size = F.least(F.count("*"), F.lit(FULL_CREW)).cast("int")
+    return jobs.groupBy(*JOB).agg(crew_size.alias("crew_size"))
 
 
 def _cell(index: Column) -> Column:

@@ -5,14 +5,22 @@ of rows of its job, and its driver's total in the table. ``settle_trips`` gather
 shuffle. The single steps are also offered alone; they take the output of ``clean_trips``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.functions import bonus
 from haulpay.operators.cleaning import clean_trips, zero_excluded_measures
-from haulpay.operators.joins import lookup
 from haulpay.operators.lookups import attach_entitlements, attach_rate_card, classify_vehicles
-from haulpay.operators.windows import GroupTotals, Neighbours, WindowColumns, with_windows
+from haulpay.operators.windows import (
+    GroupTotals,
+    Neighbours,
+    SplitFrame,
+    WindowColumns,
+    split_hot_keys,
+    with_windows,
+)
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
 from haulpay.schemas import JOB, POSITION, TABLE
 
@@ -37,68 +45,46 @@ SETTLED_COLUMNS = (
     "fuel_bonus",
     "total_bonus",
 )
-_WORKING_COLUMNS = (
-    "job_rows",
-    "first_row_idx",
-    "previous_km",
-    "next_km",
-    "effective_km",
-    "is_continuous",
-    "baseline_rate",
-    "target_rate",
-    "on_rate_card",
-    "litres",
-    "amount",
-)
 FULL_CREW = 2
 
 
-def settle_trips(
+def settle_trips(trips: DataFrame, rules: Rules) -> DataFrame:
+    """Settle raw trips: one row per position, with the cells as text.
+
+    The result has ``SETTLED_COLUMNS``, then the input's other columns. An input that lacks a
+    required column is refused with a ValueError.
+    """
+    others = [name for name in trips.columns if name not in SETTLED_COLUMNS]
+    return settle_by_report(trips, rules).union().select(*SETTLED_COLUMNS, *others)
+
+
+def settle_by_report(
     trips: DataFrame,
     rules: Rules,
     *windows: WindowColumns,
-    job_counts: DataFrame | None = None,
+    counts_for_crew: Column | None = None,
     fuel_price: Column | None = None,
-) -> DataFrame:
-    """Settle raw trips. The result has ``SETTLED_COLUMNS``, then the input's other columns.
+) -> SplitFrame:
+    """Settle raw trips and keep them split by report, for further work without another shuffle.
+
+    Working columns, such as the rates and ``is_last_in_table``, stay in the result.
 
     Args:
-        trips: One row per position, with the cells as text.
+        trips: The raw trips.
         rules: The rule tables and the policy.
-        windows: Further columns to compute over a report's cleaned trips, in the same shuffle.
-        job_counts: ``crew_size`` per report and job. By default the trips themselves are counted.
+        windows: Further columns to compute over the cleaned trips of each report.
+        counts_for_crew: Which rows count towards the crew of their job. By default all do.
         fuel_price: Each trip's price. Where it is null or not given, the policy's applies.
-
-    Raises:
-        ValueError: If ``trips`` lacks a required column.
     """
-    windows = (*windows, _driver_km())
-    fuel = settle_fuel(trips, rules, *windows, job_counts=job_counts, fuel_price=fuel_price)
-    settled = total_bonus(_award_once(fuel, rules.entitlements, rules.policy))
-    others = [name for name in settled.columns if name not in SETTLED_COLUMNS + _WORKING_COLUMNS]
-    return settled.select(*SETTLED_COLUMNS, *others)
+    fuel = _settle_fuel(trips, rules, (*windows, _driver_km()), counts_for_crew, fuel_price)
+    return fuel.transform(
+        lambda part: total_bonus(_award_once(part, rules.entitlements, rules.policy))
+    )
 
 
-def settle_fuel(
-    trips: DataFrame,
-    rules: Rules,
-    *windows: WindowColumns,
-    job_counts: DataFrame | None = None,
-    fuel_price: Column | None = None,
-) -> DataFrame:
-    """As ``settle_trips`` without the distance bonus, keeping working columns such as the rates."""
-    policy = rules.policy
-    cleaned = clean_trips(trips, policy)
-    if job_counts is None:
-        crewed = _size_crews(with_windows(cleaned, POSITION, _job_rows(), *windows, _km_around()))
-    else:
-        crewed = with_windows(lookup(cleaned, job_counts, JOB), POSITION, *windows, _km_around())
-    # Excluded trips count towards bands and totals, so they are zeroed only after those.
-    earned = fuel_bonus_litres(zero_excluded_measures(_band(crewed, policy)), rules)
-    price = F.lit(float(policy.fuel_price))
-    if fuel_price is not None:
-        price = F.coalesce(fuel_price, price)
-    return price_bonus(split_shared_bonus(earned), price)
+def settle_fuel(trips: DataFrame, rules: Rules, *windows: WindowColumns) -> DataFrame:
+    """Settle only the fuel bonus of raw trips, keeping working columns such as the rates."""
+    return _settle_fuel(trips, rules, windows).union()
 
 
 def attach_crew_size(trips: DataFrame) -> DataFrame:
@@ -147,22 +133,48 @@ def total_bonus(rows: DataFrame) -> DataFrame:
     return rows.withColumn("total_bonus", F.col("fuel_bonus") + F.col("km_bonus"))
 
 
+def _settle_fuel(
+    trips: DataFrame,
+    rules: Rules,
+    windows: Sequence[WindowColumns],
+    counts_for_crew: Column | None = None,
+    fuel_price: Column | None = None,
+) -> SplitFrame:
+    policy = rules.policy
+    price = F.lit(float(policy.fuel_price))
+    if fuel_price is not None:
+        price = F.coalesce(fuel_price, price)
+
+    def earn(part: DataFrame) -> DataFrame:
+        # Excluded trips count towards bands and totals, so they are zeroed only after those.
+        payable = zero_excluded_measures(_band(_size_crews(part), policy))
+        return price_bonus(split_shared_bonus(fuel_bonus_litres(payable, rules)), price)
+
+    return (
+        split_hot_keys(clean_trips(trips, policy), "report_id")
+        .with_windows(POSITION, _job_rows(counts_for_crew), *windows, _km_around())
+        .transform(earn)
+    )
+
+
 def _earn_litres(rated: DataFrame, policy: Policy) -> DataFrame:
     judged = rated.withColumn("bonus_status", bonus.bonus_status())
     return judged.withColumn("litres", bonus.earned_litres(policy))
 
 
-def _job_rows() -> GroupTotals:
-    return GroupTotals(JOB, {"job_rows": (F.sum, F.lit(1))})
+def _job_rows(counted: Column | None = None) -> GroupTotals:
+    weight = F.lit(1) if counted is None else counted.cast("int")
+    return GroupTotals(JOB, {"job_rows": (F.sum, weight)})
 
 
 def _size_crews(trips: DataFrame) -> DataFrame:
-    crew_size = F.when(F.col("job_no") != "", F.least("job_rows", F.lit(FULL_CREW)).cast("int"))
+    is_counted = (F.col("job_no") != "") & (F.col("job_rows") > 0)
+    crew_size = F.when(is_counted, F.least("job_rows", F.lit(FULL_CREW)).cast("int"))
     return trips.withColumn("crew_size", crew_size)
 
 
 def _km_around() -> Neighbours:
-    return Neighbours(TABLE, ["km"])
+    return Neighbours(TABLE, ["km", "row_idx"])
 
 
 def _band(trips: DataFrame, policy: Policy) -> DataFrame:
@@ -170,6 +182,7 @@ def _band(trips: DataFrame, policy: Policy) -> DataFrame:
     continuous = bonus.is_continuous(F.col("km"), F.col("previous_km"))
     return trips.withColumns(
         {
+            "is_last_in_table": F.col("next_row_idx").isNull(),
             "effective_km": effective_km,
             "is_continuous": continuous,
             "distance_band": bonus.distance_band(effective_km, continuous, policy),

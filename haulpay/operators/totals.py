@@ -48,11 +48,6 @@ def driver_summary(settled: DataFrame) -> DataFrame:
     return total_bonus(summary)
 
 
-def summary_grand_total(summary: DataFrame) -> DataFrame:
-    """The sums of the driver summary's amounts per report."""
-    return summary.groupBy(*REPORT).agg(*sums(*SUMMARY_AMOUNTS))
-
-
 def table_subtotals(settled: DataFrame) -> DataFrame:
     """The sums of the detail's amounts per table, unnamed trips included."""
     return settled.groupBy(*TABLE).agg(*sums(*DETAIL_AMOUNTS))

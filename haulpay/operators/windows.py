@@ -1,7 +1,7 @@
 """Window columns that stay spread over the cluster when one key holds a large share of the rows.
 
 A plain window sends each of its partitions to one task. That suits a depot's report, but not the
-head office's. ``with_windows`` therefore counts the keys first:
+head office's. The keys are therefore counted first:
 
 * Ordinary keys are shuffled once, and all the windows run on that partitioning.
 * Hot keys are cut into consecutive pieces. Each piece is summarised, the summaries are combined,
@@ -11,8 +11,9 @@ Both ways give the same columns.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -114,63 +115,69 @@ class RunningSums:
 WindowColumns = GroupTotals | Neighbours | RunningSums
 
 
-def with_windows(rows: DataFrame, order: Sequence[str], *windows: WindowColumns) -> DataFrame:
-    """Add window columns to ``rows`` without sending any large group to a single task.
-
-    Args:
-        rows: The input. It is counted at once and read again later, so stage a costly one.
-        order: Columns that identify and order the rows. The first is the key that may be hot.
-        windows: What to add, all computed from the input's columns. The keys of ``Neighbours``
-            and ``RunningSums`` must be a prefix of ``order``; those of ``GroupTotals`` need only
-            include its first column.
-    """
-    key = order[0]
-    hot_counts = _hot_key_counts(rows, key)
-    if not hot_counts:
-        return _whole(rows, order, windows)
-    listed = [value for value in hot_counts if value is not None]
-    is_hot = F.col(key).isNotNull() & F.col(key).isin(listed)
-    if None in hot_counts:
-        is_hot |= F.col(key).isNull()
-    hot = _in_pieces(rows.where(is_hot), order, windows, sum(hot_counts.values()))
-    return _whole(rows.where(~is_hot), order, windows).unionByName(hot)
-
-
-def _hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
+@dataclass(frozen=True)
+class SplitFrame:
+    """Rows held as two frames: those of ordinary keys, and those of hot keys if there are any.
 
-def _piece_limit(rows: DataFrame) -> int:
-    return _PIECES_PER_TASK * task_count(rows.sparkSession)
+    While the two stay apart, any number of windows and steps share the ordinary rows' one shuffle.
+    """
 
+    key: str
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+    piece_count: int = 1
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that never combines rows of different keys."""
+        hot = None if self.hot is None else step(self.hot)
+        return replace(self, ordinary=step(self.ordinary), hot=hot)
+
+    def with_windows(self, order: Sequence[str], *windows: WindowColumns) -> Self:
+        """Add window columns, all computed from the present columns.
+
+        ``order`` starts with the key, and identifies and orders the rows. The keys of
+        ``Neighbours`` and ``RunningSums`` must be a prefix of it; those of ``GroupTotals`` need
+        only include the key.
+        """
+        ordinary = self.ordinary.repartition(self.key)
+        for window in windows:
+            ordinary = window.whole(ordinary, order)
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        # Range bounds are sampled anew in every job, so the cut is stored before it is used.
+        ranges = self.hot.repartitionByRange(self.piece_count, *order)
+        hot = pieces = stage(ranges.withColumn(_PIECE, F.spark_partition_id()))
+        for window in windows:
+            hot = window.in_pieces(hot, order, pieces)
+        return replace(self, ordinary=ordinary, hot=hot.drop(_PIECE))
+
+    def union(self) -> DataFrame:
+        """All the rows as one frame."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+
+def split_hot_keys(rows: DataFrame, key: str) -> SplitFrame:
+    """Count the rows per key and set the hot keys apart. Stage a costly input first.
+
+    Only the n largest keys can be hot, which bounds what is collected: any other key has at most
+    1/n of the rows, a fraction of one task's fair share.
+    """
+    spark = rows.sparkSession
+    row_limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    piece_limit = _PIECES_PER_TASK * task_count(spark)
+    large = rows.groupBy(key).count().where(F.col("count") > row_limit)
+    counts = dict(large.orderBy(F.desc("count")).take(piece_limit))
+    if not counts:
+        return SplitFrame(key, rows)
+    listed = F.col(key).isin([value for value in counts if value is not None])
+    is_hot = F.col(key).isNull() | listed if None in counts else F.col(key).isNotNull() & listed
+    piece_count = min(ceil(_PIECES_PER_TASK * sum(counts.values()) / row_limit), piece_limit)
+    return SplitFrame(key, rows.where(~is_hot), rows.where(is_hot), piece_count)
 
-def _hot_key_counts(rows: DataFrame, key: str) -> dict[object, int]:
-    """The row counts of the keys worth cutting up.
 
-    Only the n largest are needed, which bounds what is collected: any other key has at most 1/n
-    of the rows, a fraction of one task's fair share.
-    """
-    large = rows.groupBy(key).count().where(F.col("count") > _hot_key_rows(rows))
-    return dict(large.orderBy(F.desc("count")).take(_piece_limit(rows)))
-
-
-def _whole(rows: DataFrame, order: Sequence[str], windows: Sequence[WindowColumns]) -> DataFrame:
-    rows = rows.repartition(order[0])
-    for window in windows:
-        rows = window.whole(rows, order)
-    return rows
-
-
-def _in_pieces(
-    rows: DataFrame, order: Sequence[str], windows: Sequence[WindowColumns], row_count: int
-) -> DataFrame:
-    piece_count = min(ceil(_PIECES_PER_TASK * row_count / _hot_key_rows(rows)), _piece_limit(rows))
-    # Range bounds are sampled anew in every job, so the cut is stored before anything uses it.
-    ranges = rows.repartitionByRange(piece_count, *order)
-    rows = pieces = stage(ranges.withColumn(_PIECE, F.spark_partition_id()))
-    for window in windows:
-        rows = window.in_pieces(rows, order, pieces)
-    return rows.drop(_PIECE)
+def with_windows(rows: DataFrame, order: Sequence[str], *windows: WindowColumns) -> DataFrame:
+    """Split by the first column of ``order``, add the window columns, and reunite the rows."""
+    return split_hot_keys(rows, order[0]).with_windows(order, *windows).union()
 
 
 def _ordered(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

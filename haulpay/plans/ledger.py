@@ -14,13 +14,7 @@ from haulpay.operators.records import (
     rejections,
     settle_records,
 )
-from haulpay.operators.sheets import (
-    DETAIL_SCHEMA,
-    SUMMARY_SCHEMA,
-    data_lines,
-    detail_lines,
-    summary_lines,
-)
+from haulpay.operators.sheets import DETAIL_SCHEMA, SUMMARY_SCHEMA, detail_lines, summary_of_detail
 from haulpay.plans.settle import Settlement
 from haulpay.rules import Rules
 from haulpay.schemas import REPORT
@@ -55,7 +49,7 @@ class SettlementLedger:
             return
         batch_id = max(self.file_audit.batch_ids(), default=-1) + 1
         detail = self.detail.write(batch_id, detail_lines(settle_records(records, rules)))
-        self.summary.write(batch_id, summary_lines(data_lines(detail)))
+        self.summary.write(batch_id, summary_of_detail(detail))
         table_audit = self.table_audit.write(batch_id, audit_tables(records, rules.policy))
         file_audit = stage(audit_files(records))
         self.quarantine.write(batch_id, rejections(file_audit, table_audit))

@@ -51,8 +51,8 @@ class Payroll:
         winners = stage(newer_than(candidates, self.exports.read(), PERIOD, EXPORT_ORDER))
         if winners.isEmpty():
             return
-        pay = driver_summary(settle_records(matching(records, winners.select(*REPORT)), rules))
-        lines = stage(lookup(pay, winners, REPORT))
+        settled = settle_records(matching(records, winners.select(*REPORT)), rules)
+        lines = stage(lookup(driver_summary(settled.union()), winners, REPORT))
         self.lines.replace(self.lines.next_batch_id(), winners.select(*PERIOD), lines)
         self.exports.merge(self.exports.next_batch_id(), winners)
 

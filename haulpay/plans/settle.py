@@ -22,8 +22,8 @@ from haulpay.operators.records import (
     settle_records,
 )
 from haulpay.operators.report_tables import Aliases
-from haulpay.operators.settlement import SETTLED_COLUMNS, settle_trips
-from haulpay.operators.sheets import data_lines, detail_lines, summary_lines
+from haulpay.operators.settlement import SETTLED_COLUMNS, settle_by_report
+from haulpay.operators.sheets import data_lines, detail_lines, summary_lines, summary_of_detail
 from haulpay.operators.totals import PAYEE, SUMMARY_AMOUNTS, driver_summary
 from haulpay.report_format import HEADER_ALIASES
 from haulpay.rules import Rules
@@ -69,7 +69,7 @@ def settle_report_files(files: DataFrame, output_folder: str, rules: Rules) -> S
     """As ``settle_report_folder``, for rows of ``report_id``, ``content`` and ``fuel_price``."""
     records = stage(file_records(files, rules.header_aliases))
     detail = write_dataset(detail_lines(settle_records(records, rules)), output_folder, "detail")
-    summary = write_dataset(summary_lines(data_lines(detail)), output_folder, "summary")
+    summary = write_dataset(summary_of_detail(detail), output_folder, "summary")
     file_audit = write_dataset(audit_files(records), output_folder, "file_audit")
     table_audit = write_dataset(audit_tables(records, rules.policy), output_folder, "table_audit")
     return Settlement(detail, summary, file_audit, table_audit)
@@ -115,7 +115,7 @@ def settle_trip_table(
 ) -> DataFrame:
     """Write the ``settled_trips`` of any raw trips table, by default at the policy's price."""
     price = None if fuel_price is None else F.lit(fuel_price)
-    settled = settle_trips(trips, rules, fuel_price=price).select(*SETTLED_COLUMNS)
+    settled = settle_by_report(trips, rules, fuel_price=price).union().select(*SETTLED_COLUMNS)
     return write_dataset(settled, output_folder, "settled_trips")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulpay.operators import cleaning, lookups, settlement, sheets, totals
+from haulpay.operators.windows import SplitFrame
 from haulpay.plans.settle import settle_trip_table
 from haulpay.schemas import MEASURES, POSITION, RATE_CELL
 from haulpay.sources.csv_sheets import DETAIL_CSV, SUMMARY_CSV
@@ -34,8 +35,9 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_trips(load_table(spark, data_dir, "trips"))
 
 
-def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return settlement.settle_trips(load_table(spark, data_dir, "trips"), load_rules(spark, data_dir))
+def _settled(spark: SparkSession, data_dir: str) -> SplitFrame:
+    trips = load_table(spark, data_dir, "trips")
+    return settlement.settle_by_report(trips, load_rules(spark, data_dir))
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +194,7 @@ LEFT JOIN rate_card USING (vehicle_type, distance_band)
 
 def driver_table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's bonuses within each table."""
-    return totals.driver_table_totals(_settled(spark, data_dir)).drop("trip_count")
+    return _settled(spark, data_dir).transform(totals.driver_table_totals).union().drop("trip_count")
 
 
 DRIVER_TABLE_TOTALS_SQL = f"""
@@ -204,7 +206,8 @@ FROM ({SETTLE_TRIPS_SQL}) WHERE driver <> '' GROUP BY report_id, table_idx, driv
 
 def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each driver earns per report."""
-    return totals.driver_summary(_settled(spark, data_dir)).select(*totals.PAY_COLUMNS)
+    summary = _settled(spark, data_dir).transform(totals.driver_summary).union()
+    return summary.select(*totals.PAY_COLUMNS)
 
 
 DRIVER_SUMMARY_SQL = f"""
@@ -218,7 +221,7 @@ SELECT *, fuel_bonus + km_bonus AS total_bonus FROM (
 
 def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per table and report, with the doubled total that older workbooks show."""
-    return totals.report_totals(_settled(spark, data_dir), with_legacy=True)
+    return totals.report_totals(_settled(spark, data_dir).union(), with_legacy=True)
 
 
 REPORT_TOTALS_SQL = f"""

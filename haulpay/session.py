@@ -10,7 +10,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Report files are tens of kilobytes. At the default cost of 4 MB a task would get only 32.
     "spark.sql.files.openCostInBytes": "128k",
-    # Recording the Python call site of every column expression slows plan building severalfold.
+    # One batch of a job generates more classes than the default cache of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
