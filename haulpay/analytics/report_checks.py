@@ -12,6 +12,7 @@ from haulpay.operators.windows import Neighbours, with_windows
 from haulpay.report_format import FIRST_DATA_ROW, TOTAL_LABEL
 from haulpay.schemas import EXPORT_ORDER, PERIOD, POSITION, REPORT, TABLE
 from haulpay.sources.datasets import stage
+from haulpay.sources.report_files import distinct_files
 
 _PRINTED_KM_TOLERANCE = 0.01
 _REEXPORT_KM_TOLERANCE = 0.001
@@ -84,7 +85,7 @@ def reexport_changes(deliveries: DataFrame) -> DataFrame:
     # Most months are exported once, and their files need not be parsed.
     repeated = labelled.groupBy(*PERIOD).agg(F.count_distinct("report_id").alias("files"))
     files = matching(labelled, repeated.where(F.col("files") > 1).select(*PERIOD))
-    trips = clean_trips(record_trips(file_records(files), *PERIOD, "exported_at"))
+    trips = clean_trips(record_trips(file_records(distinct_files(files)), *PERIOD, "exported_at"))
     jobs = stage(
         trips.fillna({"driver": ""})
         .groupBy(*export, "driver", "job_no")

@@ -17,7 +17,7 @@ from haulpay.operators.windows import SplitFrame
 from haulpay.report_format import HEADER_ALIASES
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
 from haulpay.schemas import POSITION, REPORT, TABLE, TRIP_CELLS
-from haulpay.sources.report_files import decode_reports, distinct_files
+from haulpay.sources.report_files import decode_reports
 
 FILE_AUDIT_SCHEMA = (
     "report_id string, status string, table_count bigint, accepted_tables bigint, "
@@ -31,12 +31,12 @@ QUARANTINE_SCHEMA = "report_id string, table_idx bigint, reason string"
 
 
 def file_records(files: DataFrame, aliases: Aliases = HEADER_ALIASES) -> DataFrame:
-    """The records of report files. Other columns of a file, such as its price, come along.
+    """The records of distinct report files. A file's other columns, such as its price, come along.
 
     A table without rows leaves one record with a null ``row_idx``, and a file without tables one
-    with a null ``table_idx`` too. A file delivered several times is read once.
+    with a null ``table_idx`` too.
     """
-    slices = split_tables(decode_reports(distinct_files(files)).drop("byte_count"))
+    slices = split_tables(decode_reports(files).drop("byte_count"))
     rows = tables.describe_layout(slices, aliases).select("*", F.inline_outer("rows"))
     return _read_rows(rows.drop("rows"))
 

@@ -76,7 +76,9 @@ def settle_by_report(
         counts_for_crew: Which rows count towards the crew of their job. By default all do.
         fuel_price: Each trip's price. Where it is null or not given, the policy's applies.
     """
-    fuel = _settle_fuel(trips, rules, (*windows, _driver_km()), counts_for_crew, fuel_price)
+    # In this order the rows end up sorted by position, which the detail sheet needs next.
+    windows = (_driver_km(), _job_rows(counts_for_crew), *windows, _km_around())
+    fuel = _settle_fuel(trips, rules, windows, fuel_price)
     return fuel.transform(
         lambda part: total_bonus(_award_once(part, rules.entitlements, rules.policy))
     )
@@ -84,7 +86,7 @@ def settle_by_report(
 
 def settle_fuel(trips: DataFrame, rules: Rules, *windows: WindowColumns) -> DataFrame:
     """Settle only the fuel bonus of raw trips, keeping working columns such as the rates."""
-    return _settle_fuel(trips, rules, windows).union()
+    return _settle_fuel(trips, rules, (_job_rows(), *windows, _km_around())).union()
 
 
 def attach_crew_size(trips: DataFrame) -> DataFrame:
@@ -137,7 +139,6 @@ def _settle_fuel(
     trips: DataFrame,
     rules: Rules,
     windows: Sequence[WindowColumns],
-    counts_for_crew: Column | None = None,
     fuel_price: Column | None = None,
 ) -> SplitFrame:
     policy = rules.policy
@@ -150,11 +151,8 @@ def _settle_fuel(
         payable = zero_excluded_measures(_band(_size_crews(part), policy))
         return price_bonus(split_shared_bonus(fuel_bonus_litres(payable, rules)), price)
 
-    return (
-        split_hot_keys(clean_trips(trips, policy), "report_id")
-        .with_windows(POSITION, _job_rows(counts_for_crew), *windows, _km_around())
-        .transform(earn)
-    )
+    by_report = split_hot_keys(clean_trips(trips, policy), "report_id")
+    return by_report.with_windows(POSITION, *windows).transform(earn)
 
 
 def _earn_litres(rated: DataFrame, policy: Policy) -> DataFrame:

@@ -78,7 +78,7 @@ class Neighbours:
             F.lag(F.max_by(values, place)).over(across).alias("_previous"),
             F.lead(F.min_by(values, place)).over(across).alias("_next"),
         )
-        within = _ordered((*self.keys, _PIECE), order)
+        within = _ordered((_PIECE, *self.keys), order)
         sides = {
             "previous": F.coalesce(F.lag(values).over(within), "_previous"),
             "next": F.coalesce(F.lead(values).over(within), "_next"),
@@ -89,7 +89,7 @@ class Neighbours:
 
 @dataclass(frozen=True)
 class RunningSums:
-    """Sums of non-null values over the group's rows up to and including the current one."""
+    """Sums over the group's rows up to and including the current one, skipping nulls."""
 
     keys: Sequence[str]
     columns: Mapping[str, Column | str]
@@ -103,8 +103,11 @@ class RunningSums:
         offsets = pieces.groupBy(*self.keys, _PIECE).agg(
             *(F.sum(F.sum(self.columns[name])).over(earlier).alias(offset[name]) for name in offset)
         )
-        within = self._sums((*self.keys, _PIECE), order)
-        added = {name: within[name] + F.zeroifnull(offset[name]) for name in offset}
+        within = self._sums((_PIECE, *self.keys), order)
+        added = {
+            name: F.coalesce(within[name] + F.col(offset[name]), within[name], offset[name])
+            for name in offset
+        }
         return _hand_over(rows, offsets, self.keys).withColumns(added).drop(*offset.values())
 
     def _sums(self, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:

@@ -1,5 +1,7 @@
 """Settle report files batch by batch, paying each exactly once however often a run stops."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,11 @@ from haulpay.plans.settle import Settlement
 from haulpay.rules import Rules
 from haulpay.schemas import REPORT
 from haulpay.sources.batches import BatchedDataset, arrival_batches
-from haulpay.sources.datasets import stage
+from haulpay.sources.datasets import scratch_scope, stage
+from haulpay.sources.report_files import distinct_files
+
+# At the usual 20 KB a report, about 20 GB of HTML between two points from which a run can resume.
+FILES_PER_BATCH = 1_000_000
 
 
 class SettlementLedger:
@@ -37,13 +43,18 @@ class SettlementLedger:
         self.quarantine = BatchedDataset(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self.file_audit = BatchedDataset(spark, f"{folder}/file_audit", FILE_AUDIT_SCHEMA)
 
-    def settle_backlog(self, deliveries: DataFrame, rules: Rules, batch_count: int) -> None:
+    def settle_backlog(
+        self, deliveries: DataFrame, rules: Rules, files_per_batch: int = FILES_PER_BATCH
+    ) -> None:
         """Settle the unfinished files of a deliveries table in batches, by ``received_at``."""
-        for batch in arrival_batches(self._unfinished(deliveries), "received_at", batch_count):
-            self.settle(batch.select(*REPORT, "fuel_price", "content"), rules)
+        backlog = self._unfinished(deliveries)
+        if batch_count := ceil(backlog.count() / files_per_batch):
+            for batch in arrival_batches(backlog, "received_at", batch_count):
+                self.settle(distinct_files(batch.select(*REPORT, "fuel_price", "content")), rules)
 
+    @scratch_scope()
     def settle(self, files: DataFrame, rules: Rules) -> None:
-        """Settle, as one batch, those of the files that are not finished yet."""
+        """Settle, as one batch, those of some distinct files that are not finished yet."""
         records = stage(file_records(self._unfinished(files), rules.header_aliases))
         if records.isEmpty():
             return

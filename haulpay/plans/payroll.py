@@ -9,7 +9,7 @@ from haulpay.operators.totals import driver_summary
 from haulpay.rules import Rules
 from haulpay.schemas import EXPORT_ORDER, PERIOD, REPORT
 from haulpay.sources.batches import KeyedTable
-from haulpay.sources.datasets import stage
+from haulpay.sources.datasets import scratch_scope, stage
 from haulpay.sources.report_files import distinct_files
 
 _EXPORT_SCHEMA = "depot string, pay_month string, exported_at timestamp_ntz, report_id string"
@@ -35,13 +35,14 @@ class Payroll:
         self.exports = KeyedTable(spark, f"{folder}/exports", _EXPORT_SCHEMA, PERIOD)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, REPORT)
 
+    @scratch_scope()
     def merge(self, deliveries: DataFrame, rules: Rules) -> None:
         """Let each usable export newer than the stored one replace its period's pay.
 
         Only those exports are settled. The exports in force are written last, so a batch that was
         stopped is finished by merging it again, and one that was finished changes nothing.
         """
-        files = deliveries.select(*REPORT, "fuel_price", "content")
+        files = distinct_files(deliveries.select(*REPORT, "fuel_price", "content"))
         records = stage(file_records(files, rules.header_aliases))
         exports = stage(_judge_exports(deliveries, records))
         usable = F.col("reason").isNull()

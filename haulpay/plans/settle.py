@@ -28,7 +28,7 @@ from haulpay.operators.totals import PAYEE, SUMMARY_AMOUNTS, driver_summary
 from haulpay.report_format import HEADER_ALIASES
 from haulpay.rules import Rules
 from haulpay.schemas import REPORT
-from haulpay.sources.datasets import stage, write_dataset
+from haulpay.sources.datasets import scratch_scope, stage, write_dataset
 from haulpay.sources.report_files import distinct_files, read_report_folder
 
 
@@ -62,11 +62,17 @@ def settle_report_folder(
     at the price of the policy.
     """
     files = attach_fuel_prices(read_report_folder(spark, input_folder), fuel_prices)
-    return settle_report_files(files, output_folder, rules)
+    return _settle_files(files, output_folder, rules)
 
 
-def settle_report_files(files: DataFrame, output_folder: str, rules: Rules) -> Settlement:
-    """As ``settle_report_folder``, for rows of ``report_id``, ``content`` and ``fuel_price``."""
+def settle_deliveries(deliveries: DataFrame, output_folder: str, rules: Rules) -> Settlement:
+    """As ``settle_report_folder``, for a table of deliveries. Each file is settled once."""
+    files = distinct_files(deliveries.select(*REPORT, "fuel_price", "content"))
+    return _settle_files(files, output_folder, rules)
+
+
+@scratch_scope()
+def _settle_files(files: DataFrame, output_folder: str, rules: Rules) -> Settlement:
     records = stage(file_records(files, rules.header_aliases))
     detail = write_dataset(detail_lines(settle_records(records, rules)), output_folder, "detail")
     summary = write_dataset(summary_of_detail(detail), output_folder, "summary")
@@ -75,6 +81,7 @@ def settle_report_files(files: DataFrame, output_folder: str, rules: Rules) -> S
     return Settlement(detail, summary, file_audit, table_audit)
 
 
+@scratch_scope()
 def summarise_report_folder(
     spark: SparkSession,
     input_folder: str,
@@ -88,6 +95,7 @@ def summarise_report_folder(
     return write_dataset(summary_lines(settled), output_folder, "summary")
 
 
+@scratch_scope()
 def import_report_folder(
     spark: SparkSession, input_folder: str, output_folder: str, aliases: Aliases = HEADER_ALIASES
 ) -> DataFrame:
@@ -98,6 +106,7 @@ def import_report_folder(
     return write_dataset(record_trips(records), output_folder, "trips")
 
 
+@scratch_scope()
 def settle_stored_rows(rows: DataFrame, output_folder: str, rules: Rules) -> DataFrame:
     """Settle reports from their stored table rows, without reading the HTML again.
 
@@ -110,6 +119,7 @@ def settle_stored_rows(rows: DataFrame, output_folder: str, rules: Rules) -> Dat
     return write_dataset(summary, output_folder, "driver_summary")
 
 
+@scratch_scope()
 def settle_trip_table(
     trips: DataFrame, output_folder: str, rules: Rules, fuel_price: float | None = None
 ) -> DataFrame:

@@ -13,12 +13,13 @@ from haulpay.sources.report_files import decode_reports, distinct_files
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "report_files").select("report_id", "content")
+    deliveries = load_table(spark, data_dir, "report_files")
+    return distinct_files(deliveries.select("report_id", "content"))
 
 
 def extract_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table row of every readable report, with its position and cell texts."""
-    return documents.extract_table_rows(decode_reports(distinct_files(_files(spark, data_dir))))
+    return documents.extract_table_rows(decode_reports(_files(spark, data_dir)))
 
 
 def audit_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Reports compress tenfold, so a megabyte of shuffle data is seconds of work for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Report files are tens of kilobytes. At the default cost of 4 MB a task would get only 32.
     "spark.sql.files.openCostInBytes": "128k",
     # One batch of a job generates more classes than the default cache of 100 keeps for the next.

@@ -1,16 +1,19 @@
 """Parquet datasets: the input tables, written results and staged intermediate ones."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
 from haulpay.schemas import TABLE_SCHEMAS
-from haulpay.sources.filesystem import make_temporary_folder
+from haulpay.sources.filesystem import TemporaryFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,8 +48,22 @@ def stage(frame: DataFrame) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return make_temporary_folder(spark, f"{_shared_folder(spark)}/haulpay-{uuid4().hex}")
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what a block stages when it ends, so that a long run of batches does not pile it up."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,5 +1,7 @@
 """The few file system calls that Spark has no DataFrame API for, made through Hadoop."""
 
+from uuid import uuid4
+
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +12,28 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder that is removed when the application ends, and return its full address.
+class TemporaryFolder:
+    """A new folder under ``parent``, removed on request or else when the application ends.
 
-    The path must not exist yet, so that nothing but this run's own files is ever removed.
+    It chooses its own name, so nothing but this run's own files can ever be removed.
     """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._filesystem, self._location = _resolve(spark, f"{parent}/haulpay-{uuid4().hex}")
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+        self.uri: str = self._filesystem.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme or host."""
     filesystem, location = _resolve(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return filesystem.makeQualified(location).toString()
+    return filesystem.makeQualified(location).toUri().getPath()
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:

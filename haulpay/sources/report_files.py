@@ -7,34 +7,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulpay.session import task_count
-from haulpay.sources.filesystem import listed_files
+from haulpay.sources.filesystem import absolute_path, listed_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in a folder and its subfolders, whatever its extension.
+    """One row per file in a folder, whatever its extension, or for the one file given.
 
-    As everywhere in Spark, names that start with a dot or an underscore are taken for markers or
-    unfinished uploads and are not read.
+    A file in a subfolder is named by its path from ``folder``, so two depots may use one name. As
+    everywhere in Spark, names that start with a dot or an underscore are taken for markers or
+    unfinished uploads, and are not read.
     """
     scan = _scan(spark, folder)
-    return _named_content(scan).coalesce(task_count(spark)).unionByName(_empty_files(scan))
+    files = _named_content(scan, folder).coalesce(task_count(spark))
+    return files.unionByName(_empty_files(scan, folder))
 
 
-def stream_report_folder(
-    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+def stream_report_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The non-empty files of a folder as a stream. They must be moved in complete."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _named_content(reader.load(folder, recursiveFileLookup=True))
+    scan = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _named_content(scan, folder)
 
 
 def empty_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of 0 bytes in a folder, which ``stream_report_folder`` does not deliver."""
-    return _empty_files(_scan(spark, folder))
+    return _empty_files(_scan(spark, folder), folder)
 
 
 def distinct_files(deliveries: DataFrame) -> DataFrame:
@@ -64,18 +63,22 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
 
 
-def _named_content(scan: DataFrame) -> DataFrame:
-    return scan.select(_file_name(F.col("_metadata.file_path")), "content")
+def _named_content(scan: DataFrame, folder: str) -> DataFrame:
+    root = absolute_path(scan.sparkSession, folder)
+    return scan.select(_report_id(F.col("_metadata.file_path"), root), "content")
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
+def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
     """Spark lists empty files but gives no row for them, and the audit must show them."""
-    listed = listed_files(scan).select(_file_name(F.col("uri")))
-    unread = listed.join(_named_content(scan), "report_id", "left_anti")
+    root = absolute_path(scan.sparkSession, folder)
+    listed = listed_files(scan).select(_report_id(F.col("uri"), root))
+    unread = listed.join(_named_content(scan, folder), "report_id", "left_anti")
     return unread.withColumn("content", F.lit(b""))
 
 
-def _file_name(uri: Column) -> Column:
+def _report_id(uri: Column, root: str) -> Column:
     # In a file's URI a plus sign is itself, but url_decode would make it a space.
-    escaped = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("report_id")
+    path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    prefix = root.rstrip("/") + "/"
+    below_root = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+    return below_root.otherwise(F.substring_index(path, "/", -1)).alias("report_id")

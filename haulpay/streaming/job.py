@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulpay.schemas import TABLE_SCHEMAS
 from haulpay.sources.batches import KeyedTable
+from haulpay.sources.datasets import scratch_scope
 
 # Late rows always count, so no watermark ever drops state. It has to live on disk, not the heap.
 _STATE_SETTINGS = {
@@ -19,14 +20,10 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(
-    spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the declared schema of ``table``."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -52,7 +49,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store_batch)
+            .foreachBatch(scratch_scope()(self.store_batch))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
@@ -64,10 +61,15 @@ class StreamJob:
         self.start().awaitTermination()
 
 
+def table_for(rows: DataFrame, folder: str, keys: tuple[str, ...]) -> KeyedTable:
+    """A stored table with the columns of a frame."""
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+    return KeyedTable(rows.sparkSession, folder, schema, keys)
+
+
 def keep_aggregate(aggregate: DataFrame, folder: str, keys: tuple[str, ...]) -> StreamJob:
     """A job that keeps a streaming aggregation stored, writing only the rows that change."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in aggregate.dtypes)
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/result", schema, keys)
+    table = table_for(aggregate, f"{folder}/result", keys)
 
     def store_batch(updates: DataFrame, _batch_id: int) -> None:
         # A replayed batch has to be run for Spark to commit its state. Its rows are totals, not

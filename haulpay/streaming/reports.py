@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from haulpay.functions.dates import arrived_late
 from haulpay.operators.sheets import data_lines
 from haulpay.operators.totals import PAY_COLUMNS
-from haulpay.plans.ledger import SettlementLedger
+from haulpay.plans.ledger import FILES_PER_BATCH, SettlementLedger
 from haulpay.plans.settle import attach_fuel_prices
 from haulpay.rules import Rules
-from haulpay.sources.report_files import distinct_files, empty_report_files, stream_report_folder
-from haulpay.streaming.job import StreamJob, keep_aggregate
+from haulpay.sources.datasets import stage
+from haulpay.sources.report_files import empty_report_files, stream_report_folder
+from haulpay.streaming.job import StreamJob, table_for
 
 
 def settle_arriving_reports(
@@ -19,7 +20,7 @@ def settle_arriving_reports(
     folder: str,
     rules: Rules,
     fuel_prices: DataFrame | None = None,
-    max_files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamJob:
     """Settle report files as they land, into a ``SettlementLedger`` in ``folder``.
 
@@ -35,30 +36,40 @@ def settle_arriving_reports(
     def pay() -> DataFrame:
         return data_lines(ledger.results().summary).select(*PAY_COLUMNS)
 
-    files = stream_report_folder(spark, input_folder, max_files_per_batch)
+    files = stream_report_folder(spark, input_folder, files_per_batch)
     return StreamJob(files, folder, store_batch, pay)
 
 
 def track_intake_health(deliveries: DataFrame, folder: str) -> StreamJob:
     """Keep, per export day, the numbers of deliveries and of distinct, faulty and late files.
 
-    Only file names enter the state; the content is reduced to a few facts beforehand.
+    The state holds a few facts and a count of copies per file, never its content. Each batch adds
+    up again the days whose files it has touched.
     """
-    facts = deliveries.select(
-        "report_id",
+    per_file = deliveries.groupBy(
         F.col("exported_at").cast("date").alias("export_day"),
+        "report_id",
         F.octet_length("content").alias("byte_count"),
         F.is_valid_utf8(F.col("content").cast("string")).alias("is_readable"),
         arrived_late(F.col("exported_at"), F.col("received_at")).alias("is_late"),
-    )
-    # Every delivery gives a row with only its day, and every new file one more with its facts.
-    events = distinct_files(facts).unionByName(facts.select("export_day"), allowMissingColumns=True)
-    daily = events.groupBy("export_day").agg(
-        F.count_if(F.col("report_id").isNull()).alias("deliveries"),
-        F.count("report_id").alias("file_count"),
+    ).agg(F.count("*").alias("copies"))
+    files = table_for(per_file, f"{folder}/files", ("export_day", "report_id"))
+    days = table_for(_daily_intake(per_file), f"{folder}/result", ("export_day",))
+
+    def store_batch(updates: DataFrame, batch_id: int) -> None:
+        updates = stage(updates)
+        files.merge(batch_id, updates)
+        days.merge(batch_id, _daily_intake(files.read(updates.select("export_day"))))
+
+    return StreamJob(per_file, folder, store_batch, days.read, "update")
+
+
+def _daily_intake(files: DataFrame) -> DataFrame:
+    return files.groupBy("export_day").agg(
+        F.sum("copies").alias("deliveries"),
+        F.count("*").alias("file_count"),
         F.sum("byte_count").alias("total_bytes"),
         F.count_if(~F.col("is_readable")).alias("unreadable_files"),
         F.count_if(F.col("byte_count") == 0).alias("empty_files"),
         F.count_if("is_late").alias("late_files"),
     )
-    return keep_aggregate(daily, folder, ("export_day",))

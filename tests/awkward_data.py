@@ -120,7 +120,7 @@ def _files(random: Random) -> list[dict]:
     contents += [b"", b"\xd0\xcf\x11\xe0", "<table>ก".encode("tis_620"), b"<p>none</p>", b"<table>"]
     files = [
         delivery(
-            f"file {number}" + random.choice([".xls", "", " [2]+%20.html", ".gz"]),
+            random.choice(["file {}.xls", "{}", "file {} [2]+%20.html", "_{} 10:30.gz"]).format(number),
             content,
             exported=random.randrange(3),
             received_at=day(random.randrange(3, 12)),

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from haulpay.plans.settle import settle_report_files
+from haulpay.plans.settle import settle_deliveries
 from haulpay.queries import deliveries
 from haulpay.queries.settlement import CLEANED_SQL
 from haulpay.queries.stored_rows import BIND_RECORDS_SQL
@@ -30,7 +30,7 @@ def test_audits(spark, data_dir, expected):
 
 def test_sheets(spark, data_dir, expected, tmp_path):
     files = load_table(spark, data_dir, "report_files")
-    settlement = settle_report_files(files, str(tmp_path), load_rules(spark, data_dir))
+    settlement = settle_deliveries(files, str(tmp_path), load_rules(spark, data_dir))
     assert_same_rows(settlement.detail, expected.detail())
     assert_same_rows(settlement.summary, expected.summary())
 

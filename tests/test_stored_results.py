@@ -11,8 +11,7 @@ from haulpay.plans.ledger import SettlementLedger
 from haulpay.plans.payroll import Payroll
 from haulpay.plans.trip_store import TripStore
 from haulpay.sources.batches import BatchedDataset, KeyedTable, arrival_batches
-from haulpay.sources.datasets import scratch_folder, stage
-from haulpay.sources.filesystem import make_temporary_folder
+from haulpay.sources.datasets import scratch_folder, scratch_scope, stage
 from tests.builders import correction, day, delivery, one_trip_report, table, trips
 
 
@@ -43,9 +42,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(cluster)
 
 
-def test_an_existing_folder_is_never_taken_for_scratch(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        make_temporary_folder(spark, str(tmp_path))
+def test_a_scope_removes_only_what_was_staged_within_it(spark):
+    def staged_file():
+        [uri] = stage(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(urlparse(uri).path)
+
+    before = staged_file()
+    with scratch_scope():
+        within = staged_file()
+        assert within.exists()
+    assert (before.exists(), within.exists(), staged_file().exists()) == (True, False, True)
 
 
 @pytest.mark.parametrize(("days", "batch_count"), [(range(10), 3), ([62.1] * 4, 3), ([1], 1), ([], 2)])
@@ -97,14 +103,14 @@ def test_a_stopped_settlement_resumes_without_losing_or_repeating_pay(spark, rul
     backlog = table(spark, "report_files", [delivery("a", one_trip_report("X", "Y")), *late, *late])
     stop_before_writing(monkeypatch, "summary")
     with pytest.raises(InterruptedError):
-        SettlementLedger(spark, str(tmp_path)).settle_backlog(backlog, rules, batch_count=1)
+        SettlementLedger(spark, str(tmp_path)).settle_backlog(backlog, rules)
     ledger = SettlementLedger(spark, str(tmp_path))
     assert ledger.detail.batch_ids() == [0, 1]
     assert {line.report_id for line in ledger.results().detail.collect()} == {"a"}
 
-    ledger.settle_backlog(backlog, rules, batch_count=3)
+    ledger.settle_backlog(backlog, rules, files_per_batch=1)
     files_before = set(tmp_path.rglob("*"))
-    ledger.settle_backlog(backlog, rules, batch_count=2)
+    ledger.settle_backlog(backlog, rules)
     assert set(tmp_path.rglob("*")) == files_before
     assert sorted(ledger.progress().collect()) == [
         ("a", "settled", 3, 2, approx(3000)),

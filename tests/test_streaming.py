@@ -1,5 +1,7 @@
 """Each job is restarted for every drop of input, and fails once after storing a batch."""
 
+import os
+import time
 from dataclasses import replace
 from uuid import uuid4
 
@@ -9,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from haulpay.plans.ledger import SettlementLedger
-from haulpay.streaming import reports, trips as trip_jobs
+from haulpay.streaming import reports
+from haulpay.streaming import trips as trip_jobs
 from haulpay.streaming.job import StreamJob, read_feed
 from tests.builders import arrow_table, correction, day, delivery, one_trip_report, trip_rows, trips
 
@@ -115,18 +118,20 @@ def test_intake_counts_a_file_once_however_late_it_is_repeated(feed):
 
 def test_each_arriving_file_is_paid_once(spark, rules, tmp_path):
     landing, folder = tmp_path / "landing", str(tmp_path / "job")
+    landing.mkdir()
 
-    def land(drop, files, replay=False):
-        (landing / drop).mkdir(parents=True)
+    def land(files, days_ago, replay=False):
         for name, content in files.items():
-            (landing / drop / name).write_bytes(content)
+            (landing / name).write_bytes(content)
+            os.utime(landing / name, (time.time() - days_ago * 86_400,) * 2)
         job = reports.settle_arriving_reports(spark, str(landing), folder, rules)
         return [(line.report_id, line.driver) for line in run(job, replay)]
 
-    first = {"a (1).xls": one_trip_report("A")}
-    assert land("monday", first, replay=True) == [("a (1).xls", "A")]
-    later = first | {"b": one_trip_report("B"), "empty": b""}
-    assert land("friday", later) == [("a (1).xls", "A"), ("b", "B")]
+    first, paid = {"a (1).xls": one_trip_report("A")}, [("a (1).xls", "A"), ("b", "B")]
+    assert land(first, days_ago=60, replay=True) == paid[:1]
+    assert land({"b": one_trip_report("B"), "empty": b""}, days_ago=30) == paid
+    # By now Spark's file source has forgotten the first file, and only the ledger knows it.
+    assert land(first, days_ago=0) == paid
     ledger = SettlementLedger(spark, folder)
     assert ledger.results().file_audit.count() == 3
     assert ledger.rejections().collect() == [("empty", None, "no_tables")]
