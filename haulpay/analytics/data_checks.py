@@ -21,8 +21,6 @@ _FUEL_NOISE = 1e-6
 
 def faulty_trips(trips: DataFrame) -> DataFrame:
     """The trips that a clerk should look at, with their raw cells and a list of ``problems``."""
-    first_copy = GroupTotals((*TABLE, *TRIP_CELLS), {"first_copy": (F.min, "row_idx")})
-    lines = with_windows(conform_trips(trips).select(*POSITION, *TRIP_CELLS), POSITION, first_copy)
     fuel_gap = F.abs(litres_at("km_per_l") - F.col("fuel_l"))
     fuel_tolerance = F.col("fuel_l") / _FUEL_TOLERANCE_DIVISOR + _FUEL_NOISE
     checks = {f"bad_{name}": is_unreadable_measure(F.col(f"raw.{name}")) for name in MEASURES} | {
@@ -30,13 +28,18 @@ def faulty_trips(trips: DataFrame) -> DataFrame:
         "no_driver": ~is_named(),
         "no_job": F.col("job_no") == "",
         "fuel_mismatch": (F.least(*MEASURES) > 0) & (fuel_gap > fuel_tolerance),
-        "repeated_line": F.col("row_idx") > F.col("first_copy"),
     }
-    problems = F.array_compact(F.array(*(F.when(found, name) for name, found in checks.items())))
+    checked = clean_trips(conform_trips(trips).withColumn("raw", F.struct(*TRIP_CELLS))).select(
+        *POSITION, "raw.*", *(found.alias(name) for name, found in checks.items())
+    )
+    first_copy = GroupTotals((*TABLE, *TRIP_CELLS), {"first_copy": (F.min, "row_idx")})
+    problems = [*checks, "repeated_line"]
+    names = F.array_compact(F.array(*(F.when(F.col(name), name) for name in problems)))
     return (
-        clean_trips(lines.withColumn("raw", F.struct(*TRIP_CELLS)))
-        .select(*POSITION, "raw.*", problems.alias("problems"))
-        .where(F.size("problems") > 0)
+        with_windows(checked, POSITION, first_copy)
+        .withColumn("repeated_line", F.col("row_idx") > F.col("first_copy"))
+        .where(F.greatest(*problems))
+        .select(*POSITION, *TRIP_CELLS, names.alias("problems"))
     )
 
 

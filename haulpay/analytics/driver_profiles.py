@@ -80,7 +80,7 @@ def suspicious_claims(trips: DataFrame, rules: Rules) -> DataFrame:
     fleet_rates = drivers.agg(
         *(F.try_divide(F.sum(f"{name}_trips"), F.sum(f"{name}_chances")) for name in signals)
     ).first()
-    evidence = {name: _evidence(name, rate) for name, rate in zip(signals, fleet_rates, strict=True)}
+    evidence = {name: _evidence(name, fleet_rates[at]) for at, name in enumerate(signals)}
     notable = [F.when(weight >= _NOTABLE_EVIDENCE, name) for name, weight in evidence.items()]
     return drivers.select(
         "driver",

@@ -14,7 +14,7 @@ from haulpay.operators.cleaning import clean_trips
 from haulpay.operators.joins import lookup
 from haulpay.operators.lookups import classify_vehicles
 from haulpay.operators.ridge import crossed_effects
-from haulpay.operators.settlement import settle_fuel
+from haulpay.operators.settlement import FUEL_BONUS_INPUTS, recompute_fuel_bonus, settle_fuel
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
 from haulpay.schemas import POSITION
 from haulpay.sources.datasets import stage
@@ -89,7 +89,7 @@ class EconomyModel:
         rows = rows.withColumn("log_economy", F.lit(self.log_average))
         adjusted = F.col("log_economy") + F.zeroifnull("effect")
         for factor, effects in zip(_FACTORS, self.effects, strict=False):
-            rows = lookup(rows, effects, [factor]).withColumn("log_economy", adjusted).drop("effect")
+            rows = lookup(rows, effects, [factor]).withColumn("log_economy", adjusted)
         return rows
 
 
@@ -111,3 +111,32 @@ def predict_missing_economy(
     predicted = EconomyModel.fit(hauls.where(trains)).predict(hauls.where(~trains))
     role = F.when(is_sound, "test").otherwise("missing").alias("trip_role")
     return predicted.select(*POSITION, role, "predicted_km_per_l")
+
+
+def no_reading_overpayments(trips: DataFrame, rules: Rules) -> DataFrame:
+    """Per driver, what trips without a reading were paid, and would be at the predicted economy.
+
+    The model learns from every sound reading. Trips without a name count under the empty one.
+    """
+    rated = stage(
+        settle_fuel(trips, rules)
+        .where(F.col("bonus_status").isin(*bonus.RATED_STATUSES) & (F.col("km") > 0))
+        .select(*FUEL_BONUS_INPUTS, "vehicle_type", "vehicle_no", "driver", "fuel_bonus")
+    )
+    model = EconomyModel.fit(rated.where(bonus.is_plausible(F.col("km_per_l"))))
+    imputed = (
+        model.predict(rated.where(F.col("km_per_l") <= 0))
+        .withColumn("km_per_l", F.col("predicted_km_per_l"))
+        .withColumnRenamed("fuel_bonus", "paid_bonus")
+    )
+    return (
+        recompute_fuel_bonus(imputed, rules.policy)
+        .fillna({"driver": ""})
+        .groupBy("driver")
+        .agg(
+            F.count("*").alias("no_reading_trips"),
+            F.sum("paid_bonus").alias("paid_bonus"),
+            F.sum("fuel_bonus").alias("expected_bonus"),
+        )
+        .withColumn("overpaid", F.col("paid_bonus") - F.col("expected_bonus"))
+    )

@@ -96,10 +96,10 @@ def route_fairness(trips: DataFrame, rules: Rules, min_trips: int = 5) -> DataFr
         F.sum("fuel_bonus").alias("fuel_bonus"),
     )
     counts = measured.groupBy(*route, "km_per_l").count()
-    return (
-        figures.where(F.col("trip_count") >= min_trips)
-        .join(exact_medians(counts, route, "km_per_l", "median_km_per_l"), list(route))
-        .select(*route, "trip_count", "driver_count", "median_km_per_l", "penalty_share", "fuel_bonus")
+    medians = exact_medians(counts, route, "km_per_l", "median_km_per_l")
+    regular = figures.where(F.col("trip_count") >= min_trips).join(medians, list(route))
+    return regular.select(
+        *route, "trip_count", "driver_count", "median_km_per_l", "penalty_share", "fuel_bonus"
     )
 
 

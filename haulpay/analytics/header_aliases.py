@@ -40,8 +40,9 @@ def suggest_header_aliases(
         .where(F.col("confidence") >= min_confidence)
         .join(accepted.select(each_header).distinct(), "header", "left_anti")
     )
+    uses = rejected.select(each_header, "missing", "data_rows")
     return (
-        lookup(rejected.select(each_header, "missing", "data_rows"), suggestions, ["header"], "inner")
+        lookup(uses, suggestions, ["header"], "inner")
         .groupBy("header", "alias_for", "trip_column", "confidence")
         .agg(
             F.count("*").alias("table_count"),
@@ -58,7 +59,7 @@ def _shape(cell: Column) -> Column:
 
 
 def _cell_shapes(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The ``shape`` of every filled cell of some tables, with its ``header`` and all ``headers``."""
+    """The ``shape`` of each filled cell of some tables, its ``header`` and all ``headers``."""
     return (
         lookup(tables.select_data_rows(rows), layouts, TABLE, "inner")
         .select("headers", F.posexplode("td").alias("at", "cell"))

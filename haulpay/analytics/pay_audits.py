@@ -7,11 +7,10 @@ from haulpay.functions import bonus
 from haulpay.functions.aggregates import sum_if
 from haulpay.functions.text import non_empty, read_measure
 from haulpay.operators.cleaning import normalize_names
-from haulpay.operators.corrections import apply_corrections
-from haulpay.operators.joins import lookup, matching
+from haulpay.operators.joins import lookup
 from haulpay.operators.lookups import attach_rate_card
 from haulpay.operators.settlement import FULL_CREW, recompute_fuel_bonus, settle_fuel, settle_trips
-from haulpay.operators.totals import PAYEE, driver_summary
+from haulpay.operators.totals import PAYEE
 from haulpay.operators.windows import GroupTotals, Neighbours, RunningSums, with_windows
 from haulpay.rules import Rules
 from haulpay.schemas import JOB, POSITION, REPORT, TABLE
@@ -143,39 +142,16 @@ def continuation_crossovers(trips: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def pay_adjustments(trips: DataFrame, corrections: DataFrame, rules: Rules) -> DataFrame:
-    """The back pay or recovery that corrections cause per report and driver, knock-ons included."""
-    touched = matching(trips, corrections.select(*REPORT))
-    corrected = stage(apply_corrections(touched, corrections))
-    return pay_differences(settle_trips(touched, rules), settle_trips(corrected, rules))
-
-
-def pay_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The drivers whose summary total differs between two settlements of the same reports."""
-    old_pay, new_pay = (
-        driver_summary(settled).select(*PAYEE, F.col("total_bonus").alias(name))
-        for settled, name in ((old, "old_total"), (new, "new_total"))
-    )
-    return (
-        old_pay.join(new_pay, list(PAYEE), "full")
-        .fillna(0.0, ["old_total", "new_total"])
-        .withColumn("adjustment", F.col("new_total") - F.col("old_total"))
-        .where(F.abs("adjustment") > bonus.HALF_SATANG)
-    )
-
-
 def audit_sample(trips: DataFrame, rules: Rules, seed: int = 1, one_in: int = 50) -> DataFrame:
     """Draw one in ``one_in`` of each report's paid or penalised trips, rounded up.
 
     Trips are ordered by a hash of the seed and their position, so a draw can be repeated on any
     cluster and from any stored order.
     """
-    candidates = stage(
-        settle_fuel(trips, rules)
-        .select(*POSITION, "fuel_bonus", F.xxhash64(F.lit(seed), *POSITION).alias("lot"))
-    ).where(F.abs("fuel_bonus") > bonus.HALF_SATANG)
+    settled = stage(settle_fuel(trips, rules).select(*POSITION, "fuel_bonus"))
+    candidates = settled.where(F.abs("fuel_bonus") > bonus.HALF_SATANG)
     shuffled = with_windows(
-        candidates,
+        candidates.withColumn("lot", F.xxhash64(F.lit(seed), *POSITION)),
         (*REPORT, "lot", "table_idx", "row_idx"),
         RunningSums(REPORT, {"draw_no": F.lit(1)}),
         GroupTotals(REPORT, {"population": (F.sum, F.lit(1))}),

@@ -9,7 +9,7 @@ from haulpay.operators.cleaning import clean_trips
 from haulpay.operators.joins import lookup, matching
 from haulpay.operators.records import file_records, record_trips
 from haulpay.operators.windows import Neighbours, with_windows
-from haulpay.report_format import FIRST_DATA_ROW, TOTAL_LABEL
+from haulpay.report_format import FIRST_DATA_ROW, HEADER_ALIASES, TOTAL_LABEL
 from haulpay.schemas import EXPORT_ORDER, PERIOD, POSITION, REPORT, TABLE
 from haulpay.sources.datasets import stage
 from haulpay.sources.report_files import distinct_files
@@ -40,13 +40,13 @@ def header_layouts(rows: DataFrame) -> DataFrame:
     )
 
 
-def mistaken_totals(rows: DataFrame) -> DataFrame:
+def mistaken_totals(rows: DataFrame, aliases: tables.Aliases = HEADER_ALIASES) -> DataFrame:
     """Raw trips that settlement drops as total rows because a cell contains the word for total.
 
     Unlike real totals, they have a job and a vehicle, and do not start with the word.
     """
     marked = rows.where(tables.is_marked_total() & ~F.get("td", 0).contains(TOTAL_LABEL))
-    named = tables.attach_complete_layouts(marked, rows).withColumns(tables.named_cells())
+    named = tables.attach_complete_layouts(marked, rows, aliases).withColumns(tables.named_cells())
     return named.where((F.col("job_no") != "") & (F.col("vehicle_no") != ""))
 
 

@@ -1,11 +1,11 @@
 """What the fuel bonus would come to with other prices, rate cards or targets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulpay.functions import bonus
 from haulpay.functions.aggregates import sum_if, sums
-from haulpay.operators.joins import latest, lookup
+from haulpay.operators.joins import latest
 from haulpay.operators.settlement import price_bonus, recompute_fuel_bonus, settle_fuel
 from haulpay.operators.windows import Neighbours, RunningSums, with_windows
 from haulpay.rules import Policy, Rules
@@ -19,18 +19,18 @@ def reprice_by_date(trips: DataFrame, fuel_prices: DataFrame, rules: Rules) -> D
     Undated trips and those before the first notice get the policy's price.
     """
     departed_at = F.col("departed_at")
-    periods = _price_periods(fuel_prices)
-    # The last notice never expires, so later trips look in the month in which it was issued.
-    month = F.least(_month_of(departed_at), periods.agg(F.max("month")).scalar())
+    notices = latest(fuel_prices.where(F.col("price").isNotNull()), ["valid_from"], ["notice_id"])
+    notice_months = notices.agg(F.collect_set(_month_of(F.col("valid_from")))).scalar()
     in_force = (
         (F.col("trip_month") == F.col("month"))
         & (F.col("valid_from") <= departed_at)
-        & F.coalesce(departed_at < F.col("next_valid_from"), F.lit(True))
+        & F.coalesce(departed_at < F.col("valid_until"), F.lit(True))
     )
     priced = (
         settle_fuel(trips, rules)
-        .withColumn("trip_month", month)
-        .join(periods, in_force, "left")
+        # The last notice never expires, so later trips look in its month.
+        .withColumn("trip_month", F.least(_month_of(departed_at), F.array_max(notice_months)))
+        .join(_monthly_price_lists(notices, notice_months), in_force, "left")
         .fillna({"price": rules.policy.fuel_price})
     )
     columns = (*POSITION, "bonus_litres", "notice_id", "price", "fuel_bonus")
@@ -41,13 +41,19 @@ def _month_of(moment: Column) -> Column:
     return F.year(moment) * 12 + F.month(moment)
 
 
-def _price_periods(fuel_prices: DataFrame) -> DataFrame:
-    """Each notice's period, once for every month it touches, so that trips can join on equality."""
-    notices = latest(fuel_prices.where(F.col("price").isNotNull()), ["valid_from"], ["notice_id"])
-    series = notices.withColumn("series", F.lit("fuel"))
-    periods = with_windows(series, ("series", "valid_from"), Neighbours(["series"], ["valid_from"]))
-    start, end = F.col("valid_from"), F.coalesce("next_valid_from", "valid_from")
-    return periods.withColumn("month", F.explode(F.sequence(_month_of(start), _month_of(end))))
+def _monthly_price_lists(notices: DataFrame, notice_months: Column) -> DataFrame:
+    """For each ``month``, the notices that can be in force in it, so trips can join on equality.
+
+    A notice is listed from its own month up to the next one that has a notice.
+    """
+    own_month = _month_of(F.col("valid_from"))
+    next_month = F.array_min(F.filter("notice_months", lambda month: month > own_month))
+    by_start = Window.partitionBy("month").orderBy("valid_from")
+    return (
+        notices.withColumn("notice_months", notice_months)
+        .withColumn("month", F.explode(F.sequence(own_month, F.coalesce(next_month, own_month))))
+        .withColumn("valid_until", F.lead("valid_from").over(by_start))
+    )
 
 
 def compare_rate_proposals(trips: DataFrame, proposals: DataFrame, rules: Rules) -> DataFrame:
@@ -93,7 +99,8 @@ def compare_rate_proposals(trips: DataFrame, proposals: DataFrame, rules: Rules)
 
 def break_even_gap(trips: DataFrame, rules: Rules) -> DataFrame:
     """Per rate card cell, the economy that earns nothing, and who beat the baseline yet owes."""
-    baseline, target, share = F.col("baseline_rate"), F.col("target_rate"), rules.policy.saving_share
+    baseline, target = F.col("baseline_rate"), F.col("target_rate")
+    share = rules.policy.saving_share
     cells = rules.rate_card.where((baseline > 0) & (target > baseline)).select(
         *RATE_CELL, ((1 + share) / (share / baseline + 1 / target)).alias("break_even")
     )

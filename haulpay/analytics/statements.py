@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulpay.functions.aggregates import sum_if, sums
 from haulpay.functions.bonus import is_measured_haul, is_named, is_plausible, litres_at
 from haulpay.functions.dates import UNDATED, month_label
-from haulpay.operators.settlement import settle_fuel, settle_trips
+from haulpay.operators.settlement import settle_by_report, settle_fuel
 from haulpay.operators.totals import PAYEE, SUMMARY_AMOUNTS
 from haulpay.rules import Rules
 from haulpay.schemas import RATE_CELL
@@ -20,7 +20,8 @@ def monthly_statements(trips: DataFrame, rules: Rules) -> DataFrame:
     trip_month = month_label(F.col("departed_at")).alias("trip_month")
     amounts = sums("km", *SUMMARY_AMOUNTS)
     return (
-        settle_trips(trips, rules)
+        settle_by_report(trips, rules)
+        .union()
         .where(is_named())
         .groupBy(*PAYEE, trip_month)
         .agg(F.count("*").alias("trip_count"), *amounts)
@@ -81,6 +82,7 @@ def driver_leaderboard(
         .groupBy(*league, "driver")
         .agg(F.sum("km").alias("km"), (100 * saved / F.sum("km")).alias("saved_per_100km"))
         .where(F.col("km") >= min_km)
-        .select(*league, F.row_number().over(ranking).alias("place"), "driver", "km", "saved_per_100km")
+        .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
+        .select(*league, "place", "driver", "km", "saved_per_100km")
     )

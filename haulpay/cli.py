@@ -10,6 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from haulpay import queries
+from haulpay.operators.sheets import label_bands
 from haulpay.plans.settle import settle_report_folder
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
 from haulpay.schemas import TABLE_SCHEMAS
@@ -92,7 +93,7 @@ def _settle(spark: SparkSession, arguments: argparse.Namespace) -> None:
     rules = _rules(spark, arguments)
     settlement = settle_report_folder(spark, arguments.reports, arguments.output, rules)
     if arguments.csv:
-        DETAIL_CSV.write(settlement.detail, arguments.output)
+        DETAIL_CSV.write(label_bands(settlement.detail), arguments.output)
         SUMMARY_CSV.write(settlement.summary, arguments.output)
     settlement.file_audit.groupBy("status").count().show()
 

@@ -65,7 +65,9 @@ def litres_at(rate: str) -> Column:
     return F.try_divide("km", rate)
 
 
-def tier_litres(baseline: Column, target: Column, used: Column, policy: Policy) -> dict[str, Column]:
+def tier_litres(
+    baseline: Column, target: Column, used: Column, policy: Policy
+) -> dict[str, Column]:
     """The litres earned under each paying status, from the volumes allowed and used.
 
     A missing reading counts as no fuel used. Fuel used beyond the target is owed in full, so

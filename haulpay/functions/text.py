@@ -68,4 +68,4 @@ def loose_vehicle_no(vehicle_no: Column) -> Column:
     """A fleet number without white space or leading zeros, its ASCII letters in upper case."""
     compact = F.regexp_replace(vehicle_no, WHITE_SPACE, "")
     upper = F.translate(compact, string.ascii_lowercase, string.ascii_uppercase)
-    return F.ltrim(upper, F.lit("0"))
+    return F.regexp_replace(upper, "^0+", "")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with at most one row per key. Null keys match each other.
 
+    The table's other columns replace any of the same name in ``rows``.
+
     There is no broadcast hint, since these tables grow with the fleet: Spark broadcasts one that
     is under its size threshold and shuffles a larger one. The null-safe condition gives that
     shuffle exchanges of its own, which adaptive execution needs in order to split a hot key. A
@@ -16,6 +18,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     table_keys = {key: f"_table_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(table_key)) for key, table_key in table_keys.items()]
+    rows = rows.drop(*(name for name in table.columns if name not in table_keys))
     joined = rows.join(table.withColumnsRenamed(table_keys), same_keys, how)
     return joined.drop(*table_keys.values())
 

@@ -22,9 +22,8 @@ def attach_rate_card(trips: DataFrame, rate_card: DataFrame) -> DataFrame:
 
     ``on_rate_card`` is true where the card has that cell, and null where it does not.
     """
-    rates = ("baseline_rate", "target_rate")
-    cells = rate_card.select(*RATE_CELL, *rates, F.lit(True).alias("on_rate_card"))
-    return lookup(trips.drop(*rates, "on_rate_card"), cells, RATE_CELL)
+    cells = rate_card.select(*RATE_CELL, "baseline_rate", "target_rate")
+    return lookup(trips, cells.withColumn("on_rate_card", F.lit(True)), RATE_CELL)
 
 
 def current_entitlements(entitlements: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from haulpay.operators.windows import GroupTotals, RunningSums, with_windows
 def exact_medians(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The median ``value`` of each group, as column ``name``; of an even count, the middle mean.
 
-    ``counts`` is a staged frame with one row per group and distinct value, and its ``count``.
+    ``counts`` has one row per group and distinct value, with its ``count``, and is read twice.
     Spark's own ``median`` holds all of a group's distinct values in the memory of one task. Here
     they are ranked instead, which spills, and spreads a large group over many tasks.
     """

@@ -67,8 +67,8 @@ def settle_records(records: DataFrame, rules: Rules) -> SplitFrame:
         counts_itself.alias("is_counted"),
         finite_decimal(F.col("fuel_price").cast("string")).alias("fuel_price"),
     )
-    stand_ins = records.where(F.col("counted_job").isNotNull() & ~(F.col("is_trip") & counts_itself))
-    stand_ins = stand_ins.select(
+    needs_stand_in = F.col("counted_job").isNotNull() & ~(F.col("is_trip") & counts_itself)
+    stand_ins = records.where(needs_stand_in).select(
         *REPORT,
         (-1 - F.col("table_idx")).alias("table_idx"),
         "row_idx",

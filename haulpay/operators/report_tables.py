@@ -53,7 +53,7 @@ def canonicalize_headers(headers: Column, aliases: Aliases = HEADER_ALIASES) ->
     if not aliases:
         return headers
     meaning = F.map_from_arrays(F.lit(list(aliases)), F.lit(list(aliases.values())))
-    return F.transform(headers, lambda header: F.coalesce(F.try_element_at(meaning, header), header))
+    return F.transform(headers, lambda name: F.coalesce(F.try_element_at(meaning, name), name))
 
 
 def describe_layout(tables: DataFrame, aliases: Aliases = HEADER_ALIASES) -> DataFrame:

@@ -45,17 +45,25 @@ SETTLED_COLUMNS = (
     "fuel_bonus",
     "total_bonus",
 )
+# The columns of a settled trip that ``recompute_fuel_bonus`` works from.
+FUEL_BONUS_INPUTS = (
+    "is_excluded",
+    "km",
+    "km_per_l",
+    "crew_size",
+    "on_rate_card",
+    "baseline_rate",
+    "target_rate",
+)
 FULL_CREW = 2
 
 
 def settle_trips(trips: DataFrame, rules: Rules) -> DataFrame:
-    """Settle raw trips: one row per position, with the cells as text.
+    """Settle raw trips, one per position with the cells as text, into ``SETTLED_COLUMNS``.
 
-    The result has ``SETTLED_COLUMNS``, then the input's other columns. An input that lacks a
-    required column is refused with a ValueError.
+    An input that lacks a required column is refused with a ValueError.
     """
-    others = [name for name in trips.columns if name not in SETTLED_COLUMNS]
-    return settle_by_report(trips, rules).union().select(*SETTLED_COLUMNS, *others)
+    return settle_by_report(trips, rules).union().select(*SETTLED_COLUMNS)
 
 
 def settle_by_report(
@@ -90,7 +98,7 @@ def settle_fuel(trips: DataFrame, rules: Rules, *windows: WindowColumns) -> Data
 
 
 def attach_crew_size(trips: DataFrame) -> DataFrame:
-    """Add ``crew_size``: 2 if the job has several rows in the report, else 1; null without a job."""
+    """Add ``crew_size``: 2 if the job has several rows in its report, else 1; null if no job."""
     return _size_crews(with_windows(trips, POSITION, _job_rows()))
 
 
@@ -116,7 +124,7 @@ def fuel_bonus_litres(banded: DataFrame, rules: Rules) -> DataFrame:
 
 
 def recompute_fuel_bonus(rated: DataFrame, policy: Policy) -> DataFrame:
-    """Work out the fuel bonus of settled trips anew, after they were given other rates."""
+    """Work out the fuel bonus of settled trips anew, after their rates or readings changed."""
     return price_bonus(split_shared_bonus(_earn_litres(rated, policy)), policy.fuel_price)
 
 

@@ -55,11 +55,13 @@ def _keyed(names: DataFrame, name: str, growths: Sequence[tuple[int, int]]) -> D
     head = F.left(text, start(first))
     middle = F.substr(text, start(first + 1) + shift + 1, start(second) - start(first + 1))
     tail = F.right(text, length - start(second + 1))
+    key = F.xxhash64(length, first, second, head, middle, tail).alias("_key")
     return (
-        names.repartition(task_count(names.sparkSession), name)
-        .withColumn(f"_{name}", ascii_lower(F.col(name)))
+        names.withColumn(f"_{name}", ascii_lower(F.col(name)))
+        # Names are small and their keys many, so the tasks are not sized by the bytes of the names.
+        .repartition(task_count(names.sparkSession), text)
         .select("*", F.inline(_cuts(growths)).alias("_first", "_second", "_shift", "_growth"))
-        .select(*names.columns, text, F.xxhash64(length, first, second, head, middle, tail).alias("_key"))
+        .select(*names.columns, text, key)
     )
 
 

@@ -4,15 +4,14 @@ A plain window sends each of its partitions to one task. That suits a depot's re
 head office's. The keys are therefore counted first:
 
 * Ordinary keys are shuffled once, and all the windows run on that partitioning.
-* Hot keys are cut into consecutive pieces. Each piece is summarised, the summaries are combined,
-  and each piece is handed what it needs to know about the others.
+* Hot keys are cut into consecutive pieces and shuffled once by piece. Each piece is summarised
+  beforehand, and is handed what it needs to know about the others.
 
 Both ways give the same columns.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from math import ceil
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -26,7 +25,9 @@ HOT_KEY_ROWS_SETTING = "spark.haulpay.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 _PIECE = "_piece"
+_IS_INPUT = "_is_input"
 _PIECES_PER_TASK = 4
+_PROBES_PER_PIECE = 30
 
 
 @dataclass(frozen=True)
@@ -40,21 +41,32 @@ class GroupTotals:
     keys: Sequence[str]
     columns: Mapping[str, tuple[Callable[[Column | str], Column], Column | str]]
 
-    def whole(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    def whole(self, rows: DataFrame, _order: Sequence[str]) -> DataFrame:
         group = Window.partitionBy(*self.keys)
         return rows.withColumns(
             {name: merge(value).over(group) for name, (merge, value) in self.columns.items()}
         )
 
-    def in_pieces(self, rows: DataFrame, order: Sequence[str], pieces: DataFrame) -> DataFrame:
+    def messengers(self, pieces: DataFrame) -> DataFrame:
+        """For each group that lies in several pieces, one row per piece with the group's totals."""
         group = Window.partitionBy(*self.keys)
-        partials = pieces.groupBy(*self.keys, _PIECE).agg(
-            *(merge(value).alias(name) for name, (merge, value) in self.columns.items())
-        )
-        totals = partials.withColumns(
-            {name: merge(name).over(group) for name, (merge, _) in self.columns.items()}
+        totals = pieces.groupBy(_PIECE, *self.keys).agg(
+            (F.count("*").over(group) > 1).alias("_is_spread"),
+            *(
+                merge(merge(value)).over(group).alias(name)
+                for name, (merge, value) in self.columns.items()
+            ),
         )
-        return lookup(rows, totals, (*self.keys, _PIECE))
+        return totals.where("_is_spread").drop("_is_spread")
+
+    def in_pieces(self, rows: DataFrame) -> DataFrame:
+        """Take each total from the group's messenger, or else from its rows in this piece."""
+        group = Window.partitionBy(_PIECE, *self.keys)
+        totals = {}
+        for name, (merge, value) in self.columns.items():
+            own = F.when(F.col(_IS_INPUT), F.col(value) if isinstance(value, str) else value)
+            totals[name] = F.coalesce(F.max(name).over(group), merge(own).over(group))
+        return rows.withColumns(totals)
 
 
 @dataclass(frozen=True)
@@ -74,7 +86,7 @@ class Neighbours:
     def in_pieces(self, rows: DataFrame, order: Sequence[str], pieces: DataFrame) -> DataFrame:
         values, place = F.struct(*self.columns), F.struct(*order)
         across = _ordered(self.keys, [_PIECE])
-        adjoining = pieces.groupBy(*self.keys, _PIECE).agg(
+        adjoining = pieces.groupBy(_PIECE, *self.keys).agg(
             F.lag(F.max_by(values, place)).over(across).alias("_previous"),
             F.lead(F.min_by(values, place)).over(across).alias("_next"),
         )
@@ -100,7 +112,7 @@ class RunningSums:
     def in_pieces(self, rows: DataFrame, order: Sequence[str], pieces: DataFrame) -> DataFrame:
         earlier = _ordered(self.keys, [_PIECE]).rowsBetween(Window.unboundedPreceding, -1)
         offset = {name: f"_offset_{name}" for name in self.columns}
-        offsets = pieces.groupBy(*self.keys, _PIECE).agg(
+        offsets = pieces.groupBy(_PIECE, *self.keys).agg(
             *(F.sum(F.sum(self.columns[name])).over(earlier).alias(offset[name]) for name in offset)
         )
         within = self._sums((_PIECE, *self.keys), order)
@@ -128,13 +140,17 @@ class SplitFrame:
     key: str
     ordinary: DataFrame
     hot: DataFrame | None = None
-    piece_count: int = 1
+    rows_per_piece: float = DEFAULT_HOT_KEY_ROWS
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a step that never combines rows of different keys."""
         hot = None if self.hot is None else step(self.hot)
         return replace(self, ordinary=step(self.ordinary), hot=hot)
 
+    def stage_hot(self) -> Self:
+        """Stage the hot rows, if they were costly to make: ``with_windows`` reads them often."""
+        return self if self.hot is None else replace(self, hot=stage(self.hot))
+
     def with_windows(self, order: Sequence[str], *windows: WindowColumns) -> Self:
         """Add window columns, all computed from the present columns.
 
@@ -147,12 +163,8 @@ class SplitFrame:
             ordinary = window.whole(ordinary, order)
         if self.hot is None:
             return replace(self, ordinary=ordinary)
-        # Range bounds are sampled anew in every job, so the cut is stored before it is used.
-        ranges = self.hot.repartitionByRange(self.piece_count, *order)
-        hot = pieces = stage(ranges.withColumn(_PIECE, F.spark_partition_id()))
-        for window in windows:
-            hot = window.in_pieces(hot, order, pieces)
-        return replace(self, ordinary=ordinary, hot=hot.drop(_PIECE))
+        hot = _in_pieces(*_cut(self.hot, order, self.rows_per_piece), order, windows)
+        return replace(self, ordinary=ordinary, hot=hot)
 
     def union(self) -> DataFrame:
         """All the rows as one frame."""
@@ -174,8 +186,8 @@ def split_hot_keys(rows: DataFrame, key: str) -> SplitFrame:
         return SplitFrame(key, rows)
     listed = F.col(key).isin([value for value in counts if value is not None])
     is_hot = F.col(key).isNull() | listed if None in counts else F.col(key).isNotNull() & listed
-    piece_count = min(ceil(_PIECES_PER_TASK * sum(counts.values()) / row_limit), piece_limit)
-    return SplitFrame(key, rows.where(~is_hot), rows.where(is_hot), piece_count)
+    rows_per_piece = max(row_limit / _PIECES_PER_TASK, sum(counts.values()) / piece_limit)
+    return SplitFrame(key, rows.where(~is_hot), rows.where(is_hot), rows_per_piece)
 
 
 def with_windows(rows: DataFrame, order: Sequence[str], *windows: WindowColumns) -> DataFrame:
@@ -183,17 +195,59 @@ def with_windows(rows: DataFrame, order: Sequence[str], *windows: WindowColumns)
     return split_hot_keys(rows, order[0]).with_windows(order, *windows).union()
 
 
+def _cut(rows: DataFrame, order: Sequence[str], rows_per_piece: float) -> tuple[DataFrame, int]:
+    """Number each row's piece, rising with ``order``, and say how many pieces there are.
+
+    The cut points come from a few probes per piece. They only balance the pieces, and any others
+    would give the same results. But they must be the same whenever the rows are read, which those
+    of ``repartitionByRange`` are not.
+    """
+    place = F.struct(*order)
+    stride = max(1, min(_PROBES_PER_PIECE, int(rows_per_piece)))
+    probes = rows.select(place.alias("place")).sample(min(1.0, stride / rows_per_piece), seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list("place")), lambda _, at: (at + 1) % stride == 0)
+    fixed = probes.agg(spaced.alias("cuts")).toArrow()
+    cuts, cut_count = rows.sparkSession.createDataFrame(fixed).scalar(), len(fixed["cuts"][0])
+
+    # A binary search for the number of cut points at or before the row.
+    piece = F.col(_PIECE)
+    rows = rows.withColumn(_PIECE, F.lit(0))
+    for step in reversed([1 << bit for bit in range(cut_count.bit_length())]):
+        is_past = place >= F.get(cuts, piece + (step - 1))
+        rows = rows.withColumn(_PIECE, F.when(is_past, piece + step).otherwise(piece))
+    return rows, cut_count + 1
+
+
+def _in_pieces(
+    pieces: DataFrame, piece_count: int, order: Sequence[str], windows: Sequence[WindowColumns]
+) -> DataFrame:
+    totals = [window for window in windows if isinstance(window, GroupTotals)]
+    # Any number of groups can be spread over pieces, so their totals travel with the rows.
+    rows = pieces.withColumn(_IS_INPUT, F.lit(True))
+    for window in totals:
+        messengers = window.messengers(pieces)
+        rows = rows.drop(*window.columns).unionByName(messengers, allowMissingColumns=True)
+    rows = rows.repartitionById(piece_count, _PIECE)
+    for window in totals:
+        rows = window.in_pieces(rows)
+    rows = rows.where(_IS_INPUT)
+    for window in windows:
+        if not isinstance(window, GroupTotals):
+            rows = window.in_pieces(rows, order, pieces)
+    return rows.drop(_PIECE, _IS_INPUT)
+
+
 def _ordered(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*(name for name in order if name not in keys))
 
 
 def _hand_over(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join on what each piece of a group takes over from the group's other pieces.
+    """Join on what each piece of an ordered group takes over from the group's other pieces.
 
     Only the first and the last group of a piece can reach beyond it, so at most two rows per
     piece are broadcast, however large the input.
     """
-    keys = (*keys, _PIECE)
+    keys = (_PIECE, *keys)
     known = [F.col(name).isNotNull() for name in carried.columns if name not in keys]
     crossing = carried.where(F.array_contains(F.array(*known), True))
     return lookup(rows, F.broadcast(crossing), keys)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulpay.operators.joins import latest, lookup, matching, newer_than
 from haulpay.operators.records import audit_files, file_records, settle_records
-from haulpay.operators.totals import driver_summary
+from haulpay.operators.totals import PAY_COLUMNS, driver_summary
 from haulpay.rules import Rules
 from haulpay.schemas import EXPORT_ORDER, PERIOD, REPORT
 from haulpay.sources.batches import KeyedTable
@@ -53,7 +53,7 @@ class Payroll:
         if winners.isEmpty():
             return
         settled = settle_records(matching(records, winners.select(*REPORT)), rules)
-        lines = stage(lookup(driver_summary(settled.union()), winners, REPORT))
+        lines = lookup(driver_summary(settled.union()).select(*PAY_COLUMNS), winners, REPORT)
         self.lines.replace(self.lines.next_batch_id(), winners.select(*PERIOD), lines)
         self.exports.merge(self.exports.next_batch_id(), winners)
 

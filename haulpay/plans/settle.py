@@ -5,7 +5,7 @@ tables that cannot be used are reported and stop nothing.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from haulpay.operators.records import (
     settle_records,
 )
 from haulpay.operators.report_tables import Aliases
-from haulpay.operators.settlement import SETTLED_COLUMNS, settle_by_report
+from haulpay.operators.settlement import settle_trips
 from haulpay.operators.sheets import data_lines, detail_lines, summary_lines, summary_of_detail
 from haulpay.operators.totals import PAYEE, SUMMARY_AMOUNTS, driver_summary
 from haulpay.report_format import HEADER_ALIASES
@@ -124,9 +124,9 @@ def settle_trip_table(
     trips: DataFrame, output_folder: str, rules: Rules, fuel_price: float | None = None
 ) -> DataFrame:
     """Write the ``settled_trips`` of any raw trips table, by default at the policy's price."""
-    price = None if fuel_price is None else F.lit(fuel_price)
-    settled = settle_by_report(trips, rules, fuel_price=price).union().select(*SETTLED_COLUMNS)
-    return write_dataset(settled, output_folder, "settled_trips")
+    if fuel_price is not None:
+        rules = replace(rules, policy=replace(rules.policy, fuel_price=fuel_price))
+    return write_dataset(settle_trips(trips, rules), output_folder, "settled_trips")
 
 
 def combine_trip_sources(sources: Mapping[str, DataFrame], output_folder: str) -> DataFrame:
@@ -134,6 +134,6 @@ def combine_trip_sources(sources: Mapping[str, DataFrame], output_folder: str) -
 
     Columns are matched by name, and are null for the rows of a source that lacks them.
     """
-    tagged = [trips.select(F.lit(kind).alias("source_kind"), "*") for kind, trips in sources.items()]
+    tagged = [sources[kind].select(F.lit(kind).alias("source_kind"), "*") for kind in sources]
     combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
     return write_dataset(combined, output_folder, "combined_trips")

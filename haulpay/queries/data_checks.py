@@ -7,7 +7,6 @@ from haulpay.analytics import data_checks
 from haulpay.queries.settlement import (
     CLEAN_TRIPS_SQL,
     CLEANED_SQL,
-    ENTITLED_SQL,
     FUEL_BONUS_LITRES_SQL,
     WHITE_SPACE_SQL,
     digits_sql,

@@ -103,3 +103,9 @@ def suspicious_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score per driver for likely gaming of the scheme, with the reasons."""
     trips = load_table(spark, data_dir, "trips")
     return driver_profiles.suspicious_claims(trips, load_rules(spark, data_dir))
+
+
+def no_reading_overpayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each driver got for missing readings than a predicted economy would pay."""
+    trips = load_table(spark, data_dir, "trips")
+    return economy_models.no_reading_overpayments(trips, load_rules(spark, data_dir))

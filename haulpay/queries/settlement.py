@@ -194,7 +194,8 @@ LEFT JOIN rate_card USING (vehicle_type, distance_band)
 
 def driver_table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's bonuses within each table."""
-    return _settled(spark, data_dir).transform(totals.driver_table_totals).union().drop("trip_count")
+    table_totals = _settled(spark, data_dir).transform(totals.driver_table_totals).union()
+    return table_totals.drop("trip_count")
 
 
 DRIVER_TABLE_TOTALS_SQL = f"""

@@ -55,3 +55,11 @@ SUMMARY_LABELS = {
     "km_bonus": "โบนัสกิโลเมตร",
     "total_bonus": "รวมโบนัสทั้งหมด",
 }
+
+# The distance bands as the payroll office words them, its own spelling of the third included.
+BAND_LABELS = {
+    "short_cont": "น้อยกว่า 350 กม. (ต่อเนื่อง)",
+    "short": "น้อยกว่า 350 กม.",
+    "medium": "มากกว่า 350 และน้อยว่า 800 กม.",
+    "long": "มากกว่า 800 กม.",
+}

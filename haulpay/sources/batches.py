@@ -112,26 +112,28 @@ class KeyedTable:
             changes = latest(changes, self.keys, ["_batch_id"])
         return unchanged.union(changes.where(~F.col("_removed")).select(*snapshot.columns))
 
-    def merge(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or update ``rows`` and delete the ``removed`` keys, all or nothing.
+    def merge(self, batch_id: int, rows: DataFrame) -> None:
+        """Insert or update ``rows``, all or nothing.
 
-        Batch numbers must rise. A batch that was merged before is skipped, so replays are safe.
+        Batch numbers must rise. A batch that was stored before is skipped, so replays are safe.
         """
+        self._store(batch_id, rows.withColumn("_removed", F.lit(False)))
+
+    def replace(self, batch_id: int, within: DataFrame, rows: DataFrame) -> None:
+        """As ``merge``, and also delete the other rows that match ``within``."""
+        new = rows.withColumn("_is_new", F.lit(True))
+        old = self.read(within).select(*self.keys, F.lit(False).alias("_is_new"))
+        changes = latest(new.unionByName(old, allowMissingColumns=True), self.keys, ["_is_new"])
+        self._store(batch_id, changes.withColumn("_removed", ~F.col("_is_new")))
+
+    def _store(self, batch_id: int, changes: DataFrame) -> None:
         if batch_id < self.next_batch_id():
             return
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            gone = removed.select(*self.keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
         self._changes.write(batch_id, changes.withColumn("_batch_id", F.lit(batch_id)))
-        if len(self._live_batches()[1]) >= self._snapshot_every:
+        _, change_ids = self._live_batches()
+        if len(change_ids) >= self._snapshot_every:
             self._snapshots.write(batch_id, self.read())
 
-    def replace(self, batch_id: int, within: DataFrame, rows: DataFrame) -> None:
-        """Merge staged ``rows`` as the whole new content of the part that matches ``within``."""
-        kept = rows.select(*self.keys)
-        self.merge(batch_id, rows, lookup(self.read(within), kept, self.keys, "left_anti"))
-
     def _live_batches(self) -> tuple[list[int], list[int]]:
         snapshot_ids = self._snapshots.batch_ids()[-1:]
         folded = max(snapshot_ids, default=_INITIAL_BATCH)

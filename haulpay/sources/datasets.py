@@ -9,7 +9,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
-from haulpay.schemas import TABLE_SCHEMAS
 from haulpay.sources.filesystem import TemporaryFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -17,8 +16,12 @@ _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``.
+
+    The schema is the files' own. Under a declared one an absent column would be read as nulls and
+    paid as nothing, where now it is an error.
+    """
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def load_rules(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> Rules:
@@ -60,7 +63,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove what a block stages when it ends, so that a long run of batches does not pile it up."""
+    """Remove what a block stages when it ends, so that a long run does not pile it up."""
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield

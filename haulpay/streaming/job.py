@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from haulpay.schemas import TABLE_SCHEMAS
 from haulpay.sources.batches import KeyedTable
-from haulpay.sources.datasets import scratch_scope
+from haulpay.sources.datasets import scratch_scope, stage
 
 # Late rows always count, so no watermark ever drops state. It has to live on disk, not the heap.
 _STATE_SETTINGS = {
@@ -20,7 +20,9 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000
+) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the declared schema of ``table``."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -61,15 +63,9 @@ class StreamJob:
         self.start().awaitTermination()
 
 
-def table_for(rows: DataFrame, folder: str, keys: tuple[str, ...]) -> KeyedTable:
-    """A stored table with the columns of a frame."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-    return KeyedTable(rows.sparkSession, folder, schema, keys)
-
-
 def keep_aggregate(aggregate: DataFrame, folder: str, keys: tuple[str, ...]) -> StreamJob:
     """A job that keeps a streaming aggregation stored, writing only the rows that change."""
-    table = table_for(aggregate, f"{folder}/result", keys)
+    table = _table_for(aggregate, f"{folder}/result", keys)
 
     def store_batch(updates: DataFrame, _batch_id: int) -> None:
         # A replayed batch has to be run for Spark to commit its state. Its rows are totals, not
@@ -79,6 +75,35 @@ def keep_aggregate(aggregate: DataFrame, folder: str, keys: tuple[str, ...]) ->
     return StreamJob(aggregate, folder, store_batch, table.read, "update")
 
 
+def keep_period_totals(
+    items: DataFrame,
+    folder: str,
+    item_keys: tuple[str, ...],
+    add_up: Callable[[DataFrame], DataFrame],
+    total_keys: tuple[str, ...],
+) -> StreamJob:
+    """A job that keeps totals per period stored, on top of a finer streaming aggregation.
+
+    Both kinds of key start with the period. Each batch stores the items that it changed, and
+    calls ``add_up`` on all items of the periods that it touched.
+    """
+    stored_items = _table_for(items, f"{folder}/items", item_keys)
+    totals = _table_for(add_up(stored_items.read()), f"{folder}/result", total_keys)
+
+    def store_batch(updates: DataFrame, batch_id: int) -> None:
+        updates = stage(updates)
+        stored_items.merge(batch_id, updates)
+        periods = updates.select(item_keys[0])
+        totals.replace(batch_id, periods, add_up(stored_items.read(periods)))
+
+    return StreamJob(items, folder, store_batch, totals.read, "update")
+
+
+def _table_for(rows: DataFrame, folder: str, keys: tuple[str, ...]) -> KeyedTable:
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+    return KeyedTable(rows.sparkSession, folder, schema, keys)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Default the state settings for a query that starts now and takes its own copy of them."""

@@ -9,9 +9,8 @@ from haulpay.operators.totals import PAY_COLUMNS
 from haulpay.plans.ledger import FILES_PER_BATCH, SettlementLedger
 from haulpay.plans.settle import attach_fuel_prices
 from haulpay.rules import Rules
-from haulpay.sources.datasets import stage
 from haulpay.sources.report_files import empty_report_files, stream_report_folder
-from haulpay.streaming.job import StreamJob, table_for
+from haulpay.streaming.job import StreamJob, keep_period_totals
 
 
 def settle_arriving_reports(
@@ -43,8 +42,7 @@ def settle_arriving_reports(
 def track_intake_health(deliveries: DataFrame, folder: str) -> StreamJob:
     """Keep, per export day, the numbers of deliveries and of distinct, faulty and late files.
 
-    The state holds a few facts and a count of copies per file, never its content. Each batch adds
-    up again the days whose files it has touched.
+    The state holds a few facts and a count of copies per file, never its content.
     """
     per_file = deliveries.groupBy(
         F.col("exported_at").cast("date").alias("export_day"),
@@ -53,15 +51,8 @@ def track_intake_health(deliveries: DataFrame, folder: str) -> StreamJob:
         F.is_valid_utf8(F.col("content").cast("string")).alias("is_readable"),
         arrived_late(F.col("exported_at"), F.col("received_at")).alias("is_late"),
     ).agg(F.count("*").alias("copies"))
-    files = table_for(per_file, f"{folder}/files", ("export_day", "report_id"))
-    days = table_for(_daily_intake(per_file), f"{folder}/result", ("export_day",))
-
-    def store_batch(updates: DataFrame, batch_id: int) -> None:
-        updates = stage(updates)
-        files.merge(batch_id, updates)
-        days.merge(batch_id, _daily_intake(files.read(updates.select("export_day"))))
-
-    return StreamJob(per_file, folder, store_batch, days.read, "update")
+    day = ("export_day",)
+    return keep_period_totals(per_file, folder, (*day, "report_id"), _daily_intake, day)
 
 
 def _daily_intake(files: DataFrame) -> DataFrame:

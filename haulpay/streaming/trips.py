@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulpay.functions.aggregates import sums
 from haulpay.functions.bonus import is_named, km_award
 from haulpay.functions.dates import arrived_late, week_start
 from haulpay.operators.cleaning import clean_trips
-from haulpay.operators.lookups import attach_entitlements, classify_vehicles
+from haulpay.operators.joins import lookup
+from haulpay.operators.lookups import classify_vehicles, current_entitlements
 from haulpay.operators.settlement import FULL_CREW, distance_bands, settle_trips
 from haulpay.operators.totals import PAY_COLUMNS, PAYEE, driver_summary
 from haulpay.plans.trip_store import TripStore
@@ -14,7 +16,7 @@ from haulpay.rules import STANDARD_POLICY, Policy, Rules
 from haulpay.schemas import JOB, POSITION, POSITION_FIELDS, REPORT, TABLE
 from haulpay.sources.batches import KeyedTable
 from haulpay.sources.datasets import stage
-from haulpay.streaming.job import StreamJob, keep_aggregate
+from haulpay.streaming.job import StreamJob, keep_aggregate, keep_period_totals
 
 _BAND = ("effective_km", "is_continuous", "distance_band")
 _BANDS_SCHEMA = (
@@ -34,16 +36,15 @@ def track_km_bonus_progress(
     trips: DataFrame, folder: str, entitlements: DataFrame, policy: Policy = STANDARD_POLICY
 ) -> StreamJob:
     """Keep each entitled driver's distance per table, what remains to go, and the award so far."""
-    named = clean_trips(trips, policy).where(is_named())
+    totals = (
+        clean_trips(trips, policy)
+        .groupBy(*TABLE, "driver")
+        .agg(F.count("*").alias("trip_count"), F.sum("km").alias("total_km"))
+    )
     total_km = F.col("total_km")
+    entitled = current_entitlements(entitlements).where(is_named())
     progress = (
-        attach_entitlements(named, entitlements, "inner")
-        .groupBy(*TABLE, "driver")
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.sum("km").alias("total_km"),
-            F.last("amount").alias("amount"),
-        )
+        lookup(totals, entitled, ["driver"], "inner")
         .withColumn("remaining_km", F.greatest(policy.award_km - total_km, F.lit(0.0)))
         .withColumn("km_bonus", km_award(total_km, policy))
         .drop("amount")
@@ -54,21 +55,32 @@ def track_km_bonus_progress(
 def track_weekly_fuel(
     trips: DataFrame, folder: str, vehicles: DataFrame, policy: Policy = STANDARD_POLICY
 ) -> StreamJob:
-    """Keep distance, fuel, missing readings and late trips per departure week and vehicle class."""
+    """Keep distance, fuel, missing readings and late trips per departure week and vehicle class.
+
+    Trips are added up per vehicle before they are classified, because Spark cannot split the hot
+    key of a join within a stateful stream.
+    """
     departed_at = F.col("departed_at")
-    dated = clean_trips(trips, policy).where(~F.col("is_excluded") & departed_at.isNotNull())
-    weekly = (
-        classify_vehicles(dated, vehicles)
-        .groupBy(week_start(departed_at).alias("week_start"), "vehicle_type")
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.sum("km").alias("km"),
-            F.sum(F.zeroifnull("fuel_l")).alias("fuel_l"),
-            F.count_if((F.col("km") != 0) & (F.col("km_per_l") <= 0)).alias("missing_readings"),
-            F.count_if(arrived_late(departed_at, F.col("loaded_at"))).alias("late_trips"),
-        )
+    figures = {
+        "trip_count": F.count("*"),
+        "km": F.sum("km"),
+        "fuel_l": F.sum(F.zeroifnull("fuel_l")),
+        "missing_readings": F.count_if((F.col("km") != 0) & (F.col("km_per_l") <= 0)),
+        "late_trips": F.count_if(arrived_late(departed_at, F.col("loaded_at"))),
+    }
+    by_vehicle, by_class = ("week_start", "vehicle_no"), ("week_start", "vehicle_type")
+    per_vehicle = (
+        clean_trips(trips, policy)
+        .where(~F.col("is_excluded") & departed_at.isNotNull())
+        .withColumn("week_start", week_start(departed_at))
+        .groupBy(*by_vehicle)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
-    return keep_aggregate(weekly, folder, ("week_start", "vehicle_type"))
+
+    def per_class(weeks: DataFrame) -> DataFrame:
+        return classify_vehicles(weeks, vehicles).groupBy(*by_class).agg(*sums(*figures))
+
+    return keep_period_totals(per_vehicle, folder, by_vehicle, per_class, by_class)
 
 
 def track_distance_bands(
@@ -86,7 +98,8 @@ def track_distance_bands(
         if batch_id < bands.next_batch_id():
             return
         stored = bands.read(arrived.select(*TABLE)).select(*POSITION, "km", band.alias("stored"))
-        banded = distance_bands(stored.unionByName(arrived, allowMissingColumns=True), policy)
+        tables = stage(stored.unionByName(arrived, allowMissingColumns=True))
+        banded = distance_bands(tables, policy)
         bands.merge(batch_id, banded.where(~band.eqNullSafe(F.col("stored"))))
 
     distances = clean_trips(trips, policy).select(*POSITION, "km")
@@ -140,15 +153,15 @@ def track_corrected_summary(
     store = TripStore(trips.sparkSession, f"{folder}/trips")
     summary = KeyedTable(trips.sparkSession, f"{folder}/result", _PAY_SCHEMA, PAYEE)
 
-    def pay(reports: DataFrame | None = None) -> DataFrame:
-        return driver_summary(settle_trips(store.read(reports), rules)).select(*PAY_COLUMNS)
+    def pay(current_trips: DataFrame) -> DataFrame:
+        return driver_summary(settle_trips(current_trips, rules)).select(*PAY_COLUMNS)
 
     def store_batch(arrived: DataFrame, batch_id: int) -> None:
         store.merge(arrived)
-        reports = stage(arrived.select(*REPORT).distinct())
-        summary.replace(batch_id, reports, stage(pay(reports)))
+        reports = arrived.select(*REPORT)
+        summary.replace(batch_id, reports, pay(stage(store.read(reports))))
 
     store.load(trips)
     if not summary.exists():
-        summary.create(pay())
+        summary.create(pay(store.read()))
     return StreamJob(corrections, folder, store_batch, summary.read)

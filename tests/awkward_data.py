@@ -9,15 +9,15 @@ from tests.builders import day, delivery, html_table
 
 _CELLS = {
     "driver": [
-        *["Ann Lee", "Ann  Lee", " Ann\tLee\x1f", "Bo Tan", "Bo Tan", "นาย สม ใจ"] * 2,
-        *["ann lee", "Ann Lee​", "Bo Tam", 'Cy "C", \\N', "𝐀 B", "Ａ B", "", " ", None],
+        *["Ann Lee", "Ann  Lee", "\u00a0Ann\tLee\x1f", "Bo Tan", "Bo Tan", "นาย สม ใจ"] * 2,
+        *["ann lee", "Ann Lee\u200b", "Bo Tam", 'Cy "C", \\N', "𝐀 B", "Ａ B", "", " ", None],
     ],
     "job_no": ["", "-", "-", "j1", "J1 ", *(f"J{number}" for number in range(160))],
     "vehicle_no": [*["A1", "A1", "B2", "C3", "D4"] * 3, "T5", "a1", "0A1", "B2 ", "", "000", "Z9"],
     "origin": [*["Depot", "ท่าเรือ"] * 8, "depot", "", None, "x aat Toy", "รถซ่อม ก", "AAT  TOY"],
     "km": [
         *["0", "", "100.1", "230.7", "350", "350.01", "612.3", "800", "801", "1,200"] * 3,
-        *["5000", "-120", "-0", "4,5", " 77 ", ".5", "88.", "+9", "1e3", "2E-1", "1e999", "12d"],
+        *["5000", "-120", "-0", "4,5", "\xa077 ", ".5", "88.", "+9", "1e3", "2E-1", "1e999", "12d"],
         *["NaN", "inf", "1_000", "๑๒", "0x1p3", "\x015", "5\n", ",", "1 2"],
     ],
     "km_per_l": [
@@ -26,7 +26,8 @@ _CELLS = {
     ],
     "fuel_l": ["25", "50.5", "87.5", "120", "200", "", "0", "-3", "n/a", None],
 }
-_NOTES = ["", " padded ", 'say "hi", ok', "two\nlines", "cr\rlf\r\n", "back\\slash\\", "\\N", "null"]
+_NOTES = ["", " padded ", 'say "hi", ok', "two\nlines", "cr\rlf\r\n", "a\\b\\", "\\N", "null"]
+_FILE_NAMES = ["file {}.xls", "{}", "file {} [2]+%20.html", "_{} 10:30.gz"]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -55,17 +56,20 @@ def _trips(random: Random) -> list[dict]:
             for _ in range(random.choice([1, 2, 15, 60, 110])):
                 row_idx += random.choice([1, 1, 1, 2, 10**12])
                 departed = random.randrange(-160, 480) / 4
+                notes = random.sample(_NOTES, 2)
                 trips.append(
                     {"report_id": report_id, "table_idx": table_idx, "row_idx": row_idx}
                     | _cells(random)
                     | {
-                        "extras": [{"header": "", "cell": note} for note in random.sample(_NOTES, 2)],
+                        "extras": [{"header": "", "cell": note} for note in notes],
                         "destination": random.choice(["Port"] * 6 + ["Depot", "", None]),
                         "departed_at": None if random.random() < 0.05 else day(departed),
                         "loaded_at": day(departed + random.choice([0, 7, 7.25])),
                     }
                 )
     random.shuffle(trips)
+    keyed_twice = trips[-60:]
+    trips += [trip | {"row_idx": 10**15 + number} for number, trip in enumerate(keyed_twice)]
     return trips
 
 
@@ -120,7 +124,7 @@ def _files(random: Random) -> list[dict]:
     contents += [b"", b"\xd0\xcf\x11\xe0", "<table>ก".encode("tis_620"), b"<p>none</p>", b"<table>"]
     files = [
         delivery(
-            random.choice(["file {}.xls", "{}", "file {} [2]+%20.html", "_{} 10:30.gz"]).format(number),
+            random.choice(_FILE_NAMES).format(number),
             content,
             exported=random.randrange(3),
             received_at=day(random.randrange(3, 12)),

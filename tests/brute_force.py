@@ -97,7 +97,7 @@ class Deliveries:
         self.database = connect(data_dir)
         self.files = self.sql("SELECT DISTINCT * FROM report_files")
         self.html = {file["report_id"]: decoded(file["content"]) for file in self.files}
-        self.rows = [row for name, html in self.html.items() for row in table_rows(name, html or "")]
+        self.rows = [row for name in self.html for row in table_rows(name, self.html[name] or "")]
         self.database.register("split_rows", arrow_table("report_rows", self.rows))
         self.database.execute("CREATE OR REPLACE VIEW report_rows AS FROM split_rows")
         self.database.execute(f"CREATE TABLE imported AS {stored_rows.BIND_RECORDS_SQL}")

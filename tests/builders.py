@@ -96,8 +96,14 @@ def one_trip_report(*drivers: str, km: str = "440") -> bytes:
 
 
 def delivery(report_id: str, content: bytes, exported: float = 0, **values) -> dict:
-    defaults = {"depot": "D1", "pay_month": "2025-01", "received_at": day(exported)}
-    return {"report_id": report_id, "content": content, "exported_at": day(exported)} | defaults | values
+    return {
+        "report_id": report_id,
+        "depot": "D1",
+        "pay_month": "2025-01",
+        "exported_at": day(exported),
+        "received_at": day(exported),
+        "content": content,
+    } | values
 
 
 def column(frame, name: str) -> list:

@@ -1,4 +1,5 @@
 import sys
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,19 +17,19 @@ def evaluate(spark, function, values, value_type="string"):
 
 def test_white_space_is_exactly_what_python_calls_white_space(spark):
     characters = [chr(code) for code in range(sys.maxunicode) if not 0xD800 <= code <= 0xDFFF]
-    pattern = F.lit(text.WHITE_SPACE)
-    [found] = evaluate(spark, lambda all_: F.regexp_extract_all(all_, pattern, 0), ["".join(characters)])
+    find_all = partial(F.regexp_extract_all, regexp=F.lit(text.WHITE_SPACE), idx=0)
+    [found] = evaluate(spark, find_all, ["".join(characters)])
     assert found == [character for character in characters if character.isspace()]
 
 
 def test_names_keep_everything_but_their_spacing(spark):
-    names = {" นาย  สม \tใจ\n": "นาย สม ใจ", "a​B": "a​B", "　": "", None: None}
+    names = {" นาย  สม \tใจ\n": "นาย สม ใจ", "a\u200bB": "a\u200bB", "\u3000": "", None: None}
     assert evaluate(spark, text.normalize_name, names) == list(names.values())
 
 
 def test_measures(spark):
     numbers = {"1,234.5": 1234.5, "4,5": 45, "-5": -5, "1e3": 1000, ".5": 0.5, "88.": 88}
-    numbers |= {" 7 ": 7, ", +7": 7, "1e308": 1e308, "1e-999": 0, "0.1": 0.1, None: None}
+    numbers |= {"\xa07 ": 7, ", +7": 7, "1e308": 1e308, "1e-999": 0, "0.1": 0.1, None: None}
     blanks = ["", " ", ","]
     junk = ["abc", "12d", "1f", "NaN", "inf", "-Infinity", "1e999", "9" * 400, "1_000", "๑๒", "1 2"]
     junk += [".", "-", "1.2.3", "0x1p3", "\x015", "e5"]

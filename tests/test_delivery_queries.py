@@ -70,13 +70,14 @@ def test_reexport_changes(spark, data_dir, expected):
             for job in distances[earlier].keys() | distances[later].keys():
                 old, new = distances[earlier].get(job, []), distances[later].get(job, [])
                 if len(old) != len(new) or abs(sum(old) - sum(new)) > 0.001:
+                    kind = "changed" if old and new else "added" if new else "removed"
                     changes.append(
                         {
                             "report_id": later,
                             "driver": job[0],
                             "job_no": job[1],
                             "previous_report_id": earlier,
-                            "change_kind": "changed" if old and new else "added" if new else "removed",
+                            "change_kind": kind,
                             "old_trips": len(old),
                             "new_trips": len(new),
                             "old_km": sum(old) if old else None,

@@ -27,11 +27,15 @@ def grouped(rows, *keys):
     return groups
 
 
+def sizes(groups):
+    return {key: len(rows) for key, rows in groups.items()}
+
+
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, medium_dir):
     hauls = settled_trips(medium_dir, "km > 0 AND km_per_l > 0")
     cells = grouped(hauls, "vehicle_type", "distance_band")
     result = fleet.approx_economy_quantiles(spark, medium_dir).collect()
-    assert {row[:2]: row.trip_count for row in result} == {key: len(cells[key]) for key in cells}
+    assert {row[:2]: row.trip_count for row in result} == sizes(cells)
     for row in result:
         readings = np.array([trip["km_per_l"] for trip in cells[row[:2]]])
         for share, estimate in zip((0.1, 0.5, 0.9), row[3:], strict=True):
@@ -48,7 +52,7 @@ def test_distinct_counts_are_within_five_percent(spark, medium_dir):
     ]
     cells = grouped(rows, "vehicle_type", "month")
     result = fleet.approx_distinct_activity(spark, medium_dir).collect()
-    assert {row[:2]: row.trip_count for row in result} == {key: len(cells[key]) for key in cells}
+    assert {row[:2]: row.trip_count for row in result} == sizes(cells)
     for row in result:
         for name, estimate in zip(("job_no", "driver", "vehicle_no"), row[3:], strict=True):
             exact = len({trip[name] for trip in cells[row[:2]]} - {"", None})
@@ -65,7 +69,8 @@ def test_the_audit_sample_is_complete_fair_and_repeatable(spark, medium_dir):
     for report, population in candidates.items():
         bonuses = {(trip["table_idx"], trip["row_idx"]): trip["fuel_bonus"] for trip in population}
         drawn = {(row.table_idx, row.row_idx): row for row in draws[report]}
-        assert [row.draw_no for row in drawn.values()] == list(range(1, ceil(len(bonuses) / 50) + 1))
+        draw_count = ceil(len(bonuses) / 50)
+        assert [row.draw_no for row in drawn.values()] == list(range(1, draw_count + 1))
         for position, row in drawn.items():
             assert (row.population, row.fuel_bonus) == (len(bonuses), approx(bonuses[position]))
         from_first_half += len(drawn.keys() & sorted(bonuses)[: len(bonuses) // 2])
@@ -79,7 +84,7 @@ def test_the_audit_sample_is_complete_fair_and_repeatable(spark, medium_dir):
 def test_budget_neutral_factor_is_the_first_that_balances(spark, data_dir):
     classes = grouped(settled_trips(data_dir, "is_measured AND km > 0"), "vehicle_type")
     result = budget_neutral_targets(spark, data_dir).collect()
-    assert {row[:1]: row.trip_count for row in result} == {key: len(classes[key]) for key in classes}
+    assert {row[:1]: row.trip_count for row in result} == sizes(classes)
     assert any(row.factor > 1 for row in result)
     for row in result:
         km, economy, baseline, target, crew = (
@@ -105,7 +110,8 @@ def test_no_target_can_cancel_an_absurdly_good_reading(spark, rules):
 
 
 def test_effects_match_solving_the_normal_equations(spark, data_dir):
-    used = settled_trips(data_dir, "is_measured AND km > 0 AND km_per_l BETWEEN 1 AND 15 AND driver <> ''")
+    sound = "is_measured AND km > 0 AND km_per_l BETWEEN 1 AND 15 AND driver <> ''"
+    used = settled_trips(data_dir, sound)
     involved = [{("driver", trip["driver"]), ("vehicle", trip["vehicle_no"])} for trip in used]
     entities = sorted(set().union(*involved))
     design = np.array([[entity in pair for entity in entities] for pair in involved], dtype=float)

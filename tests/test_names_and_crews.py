@@ -41,20 +41,21 @@ def test_every_similar_pair_is_found_at_every_length(spark):
     def edited(name):
         for _ in range(random.randint(0, 3)):
             at = random.randint(0, len(name))
-            name = name[:at] + random.choice(["", random.choice(letters)]) + name[at + random.randint(0, 1) :]
+            inserted, deleted = random.choice(["", random.choice(letters)]), random.randint(0, 1)
+            name = name[:at] + inserted + name[at + deleted :]
         return name
 
     left = {"".join(random.choices(letters, k=length)) for length in [*range(20), 33, 90] * 3}
     right = {edited(name) for name in sorted(left) for _ in range(8)}
-    frames = [spark.createDataFrame([(name,) for name in names], "name string") for names in (left, right)]
-    pairs = similar_pairs(frames[0], "name", frames[1].toDF("other"), "other")
+    names, others = (spark.createDataFrame(sorted(side), "string") for side in (left, right))
+    pairs = similar_pairs(names.toDF("name"), "name", others.toDF("other"), "other")
     assert sorted(pairs.collect()) == close_pairs(left, right)
 
 
 def test_entitlement_name_matches(spark, data_dir):
     database = connect(data_dir)
     driven = Counter(trip["driver"] for trip in sql_rows(database, CLEANED_SQL) if trip["driver"])
-    listed = {row["driver"]: row["amount"] for row in sql_rows(database, ENTITLED_SQL) if row["driver"]}
+    listed = {name: amount for name, amount in database.sql(ENTITLED_SQL).fetchall() if name}
     pairs = close_pairs(driven.keys() - listed.keys(), listed)
     assert pairs
     expected = [(*pair, driven[pair[0]], listed[pair[1]]) for pair in pairs]
@@ -72,7 +73,8 @@ def test_components(spark, shape):
         "loops only": [(1, 1)],
     }[shape]
     random.shuffle(links)
-    expected = [(node, min(group)) for node, group in groups_of(links).items() if node != min(group)]
+    groups = groups_of(links)
+    expected = [(node, min(group)) for node, group in groups.items() if node > min(group)]
     roots = component_roots(spark.createDataFrame(links * 2, "one int, other int"))
     assert sorted(roots.collect()) == sorted(expected)
 

@@ -32,11 +32,13 @@ def test_report_files_are_parsed_once_and_their_rows_shuffled_once(spark, small_
     records = file_records(load_table(spark, small_dir, "report_files"))
     assert plan_of(records).count("MapInArrow") == 1
     assert "Join" not in plan_of(records)
-    assert report_shuffles(settle_records(stage(records), load_rules(spark, small_dir)).union()) == 1
+    settled = settle_records(stage(records), load_rules(spark, small_dir))
+    assert report_shuffles(detail_lines(settled)) == 1
 
 
 def test_the_summary_reads_only_the_columns_that_it_needs(spark, small_dir):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(settlement.driver_summary(spark, small_dir)))
+    plan = plan_of(settlement.driver_summary(spark, small_dir))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     [trips_scan] = [columns for columns in scans if "row_idx" in columns]
     assert not re.search("extras|fuel_l|destination|loaded_at", trips_scan)
 
@@ -47,7 +49,8 @@ def test_range_and_similarity_joins_are_joins_on_equality(spark, small_dir):
 
 
 def test_the_leaderboard_is_cut_before_its_shuffle(spark, small_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(drivers.driver_leaderboard(spark, small_dir)))
+    plan = plan_of(drivers.driver_leaderboard(spark, small_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):

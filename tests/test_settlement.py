@@ -1,6 +1,7 @@
 """The rules of the scheme, on cases worked by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from haulpay.operators.cleaning import clean_trips
@@ -10,6 +11,7 @@ from haulpay.plans.settle import settle_trip_table
 from haulpay.rules import Policy, Rules
 from haulpay.standard_rules import standard_rules
 from tests.builders import column, trips
+from tests.compare import assert_same_rows
 
 
 def test_fuel_bonus_tiers(spark, rules):
@@ -32,11 +34,14 @@ def test_fuel_bonus_tiers(spark, rules):
 
 
 def test_trips_that_earn_no_fuel_bonus(spark, rules):
-    raw = trips(
-        spark, {"origin": "รถฝึก"}, {"vehicle_no": "X9"}, {"vehicle_no": "SB2", "km": "900"}, {"km": ""}
-    )
-    settled = settle_trips(raw, rules)
-    assert column(settled, "bonus_status") == ["excluded", "unknown_vehicle", "no_target", "zero_km"]
+    cases = {
+        "excluded": {"origin": "รถฝึก"},
+        "unknown_vehicle": {"vehicle_no": "X9"},
+        "no_target": {"vehicle_no": "SB2", "km": "900"},
+        "zero_km": {"km": ""},
+    }
+    settled = settle_trips(trips(spark, *cases.values()), rules)
+    assert column(settled, "bonus_status") == list(cases)
     assert column(settled, "fuel_bonus") == [0, 0, 0, 0]
 
 
@@ -138,7 +143,13 @@ def test_a_trips_table_is_settled_at_the_price_given(spark, rules, tmp_path):
 def test_optional_columns_may_be_absent(spark, rules):
     bare = trips(spark, {}).drop("origin", "km_per_l", "fuel_l", "extras")
     [trip] = settle_trips(bare, rules).collect()
-    assert (trip.bonus_status, trip.extras, trip.destination) == ("no_rate_column", [], "Port")
+    assert (trip.bonus_status, trip.extras, trip.origin) == ("no_rate_column", [], None)
+
+
+def test_other_columns_of_the_input_do_not_interfere(spark, rules, either_layout):
+    raw = trips(spark, *[{"km": "6000"}] * 4)
+    clashing = dict.fromkeys(["amount", "vehicle_type", "litres", "total_km"], F.lit("other"))
+    assert_same_rows(settle_trips(raw.withColumns(clashing), rules), settle_trips(raw, rules))
 
 
 def test_inputs_without_a_required_column_are_refused(spark, rules):

@@ -54,10 +54,15 @@ def test_a_scope_removes_only_what_was_staged_within_it(spark):
     assert (before.exists(), within.exists(), staged_file().exists()) == (True, False, True)
 
 
-@pytest.mark.parametrize(("days", "batch_count"), [(range(10), 3), ([62.1] * 4, 3), ([1], 1), ([], 2)])
+@pytest.mark.parametrize(
+    ("days", "batch_count"), [(range(10), 3), ([62.1] * 4, 3), ([1], 1), ([], 2)]
+)
 def test_arrival_batches_hold_every_row_once_and_in_order(spark, days, batch_count):
     rows = trips(spark, *({"loaded_at": day(number)} for number in days))
-    batches = [sorted(batch.select("loaded_at").collect()) for batch in arrival_batches(rows, "loaded_at", batch_count)]
+    batches = [
+        sorted(batch.select("loaded_at").collect())
+        for batch in arrival_batches(rows, "loaded_at", batch_count)
+    ]
     assert len(batches) <= batch_count
     assert [row.loaded_at for batch in batches for row in batch] == list(map(day, days))
 
@@ -70,14 +75,17 @@ def test_keyed_table(spark, tmp_path, snapshot_every):
     def rows(**values):
         return spark.createDataFrame(list(values.items()), schema)
 
+    def keys(*names):
+        return rows(**dict.fromkeys(names)).select("key")
+
     assert stored.read().collect() == []
     stored.create(rows(a=1, b=1, c=1))
-    stored.merge(0, rows(b=2, d=2), removed=rows(c=0))
-    stored.merge(1, rows(b=None), removed=rows(d=0))
+    stored.replace(0, keys("b", "c"), rows(b=2, d=2))
+    stored.replace(1, keys("d"), rows(b=None))
     stored.merge(1, rows(a=99))
     stored.merge(2, rows(c=4))
     assert sorted(stored.read().collect()) == [("a", 1), ("b", None), ("c", 4)]
-    assert stored.read(within=rows(c=0, d=0).select("key")).collect() == [("c", 4)]
+    assert stored.read(within=keys("c", "d")).collect() == [("c", 4)]
     assert (tmp_path / "snapshots" / "batch-1").exists() == (snapshot_every == 2)
     with pytest.raises(FileExistsError):
         stored.create(rows(z=0))
@@ -94,7 +102,7 @@ def test_a_batch_without_its_marker_is_ignored_and_then_replaced(spark, tmp_path
     assert stored.read().count() == 2
 
 
-def test_a_stopped_settlement_resumes_without_losing_or_repeating_pay(spark, rules, tmp_path, monkeypatch):
+def test_a_stopped_settlement_resumes_and_pays_each_file_once(spark, rules, tmp_path, monkeypatch):
     early = [delivery("a", one_trip_report("Driver A")), delivery("empty", b"")]
     late = [delivery("b", one_trip_report("Driver A", "Driver B"), exported=5, fuel_price="10")]
     SettlementLedger(spark, str(tmp_path)).settle(table(spark, "report_files", early), rules)
@@ -155,8 +163,15 @@ def test_payroll_follows_the_latest_usable_export(spark, rules, tmp_path, monkey
 def test_corrections_count_by_when_they_were_made(spark, tmp_path):
     store = TripStore(spark, str(tmp_path))
     store.load(trips(spark, {}, {}, {}))
-    newer = [correction(5, 2, made=2, is_deleted=True), correction(7, 3, made=2, km="7", driver=None)]
-    older = [correction(9, 2, made=1), correction(6, 3, made=2, km="6"), correction(1, 9, made=0)]
+    newer = [
+        correction(5, row_idx=2, made=2, is_deleted=True),
+        correction(7, row_idx=3, made=2, km="7", driver=None),
+    ]
+    older = [
+        correction(9, row_idx=2, made=1),
+        correction(6, row_idx=3, made=2, km="6"),
+        correction(1, row_idx=9, made=0),
+    ]
     for batch in (newer, older, newer, older):
         store.merge(table(spark, "trip_corrections", batch))
     assert sorted(store.read().select("row_idx", "driver", "km", "correction_id").collect()) == [

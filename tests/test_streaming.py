@@ -48,11 +48,12 @@ def feed(spark, tmp_path):
     return set_up
 
 
-def test_a_later_negative_distance_takes_an_award_back(feed, rules):
+def test_a_later_negative_distance_takes_an_award_back(feed, rules, tmp_path):
     land = feed("trips", trip_jobs.track_km_bonus_progress, rules.entitlements)
     far, unlisted, refund = trip_rows({"km": "5,100"}, {"driver": "Nobody"}, {"km": "-150"})
     assert land(far, unlisted) == [("r", 0, "Driver A", 1, 5100, 0, 1500)]
     assert land(refund, replay=True) == [("r", 0, "Driver A", 2, 4950, 50, 0)]
+    assert list(tmp_path.rglob("*.changelog")), "the state should be kept in RocksDB"
 
 
 def test_a_late_trip_counts_in_its_own_week(feed, rules):
