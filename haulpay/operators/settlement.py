@@ -84,7 +84,7 @@ def settle_by_report(
         counts_for_crew: Which rows count towards the crew of their job. By default all do.
         fuel_price: Each trip's price. Where it is null or not given, the policy's applies.
     """
-    # In this order the rows end up sorted by position, which the detail sheet needs next.
+    # With the neighbours last, the rows end up sorted by position, as the detail sheet needs them.
     windows = (_driver_km(), _job_rows(counts_for_crew), *windows, _km_around())
     fuel = _settle_fuel(trips, rules, windows, fuel_price)
     return fuel.transform(

@@ -26,7 +26,7 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 
 _PIECE = "_piece"
 _IS_INPUT = "_is_input"
-_PIECES_PER_TASK = 4
+_MIN_PIECES = 4
 _PROBES_PER_PIECE = 30
 
 
@@ -174,19 +174,21 @@ class SplitFrame:
 def split_hot_keys(rows: DataFrame, key: str) -> SplitFrame:
     """Count the rows per key and set the hot keys apart. Stage a costly input first.
 
-    Only the n largest keys can be hot, which bounds what is collected: any other key has at most
-    1/n of the rows, a fraction of one task's fair share.
+    A key is hot if it has more rows than the setting allows and more than one task's fair share.
+    Fewer keys than there are tasks can have that, which bounds what is collected.
     """
     spark = rows.sparkSession
     row_limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    piece_limit = _PIECES_PER_TASK * task_count(spark)
+    tasks = task_count(spark)
     large = rows.groupBy(key).count().where(F.col("count") > row_limit)
-    counts = dict(large.orderBy(F.desc("count")).take(piece_limit))
+    largest = large.orderBy(F.desc("count")).take(tasks)
+    fair_share = rows.count() / tasks if largest else 0
+    counts = {value: count for value, count in largest if count > fair_share}
     if not counts:
         return SplitFrame(key, rows)
     listed = F.col(key).isin([value for value in counts if value is not None])
     is_hot = F.col(key).isNull() | listed if None in counts else F.col(key).isNotNull() & listed
-    rows_per_piece = max(row_limit / _PIECES_PER_TASK, sum(counts.values()) / piece_limit)
+    rows_per_piece = max(row_limit / _MIN_PIECES, sum(counts.values()) / tasks)
     return SplitFrame(key, rows.where(~is_hot), rows.where(is_hot), rows_per_piece)
 
 

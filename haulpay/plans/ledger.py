@@ -5,7 +5,6 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulpay.operators.joins import lookup
 from haulpay.operators.records import (
     FILE_AUDIT_SCHEMA,
     QUARANTINE_SCHEMA,
@@ -20,12 +19,18 @@ from haulpay.operators.sheets import DETAIL_SCHEMA, SUMMARY_SCHEMA, detail_lines
 from haulpay.plans.settle import Settlement
 from haulpay.rules import Rules
 from haulpay.schemas import REPORT
-from haulpay.sources.batches import BatchedDataset, arrival_batches
+from haulpay.session import task_count
+from haulpay.sources.batches import BatchedDataset, arrival_periods
 from haulpay.sources.datasets import scratch_scope, stage
 from haulpay.sources.report_files import distinct_files
 
-# At the usual 20 KB a report, about 20 GB of HTML between two points from which a run can resume.
-FILES_PER_BATCH = 1_000_000
+# At the usual 20 KB a report, about 100 MB of HTML for each task of a batch.
+_FILES_PER_TASK = 5_000
+
+
+def default_batch_size(spark: SparkSession) -> int:
+    """As many files as give every task of the session a worthwhile share."""
+    return _FILES_PER_TASK * task_count(spark)
 
 
 class SettlementLedger:
@@ -44,13 +49,15 @@ class SettlementLedger:
         self.file_audit = BatchedDataset(spark, f"{folder}/file_audit", FILE_AUDIT_SCHEMA)
 
     def settle_backlog(
-        self, deliveries: DataFrame, rules: Rules, files_per_batch: int = FILES_PER_BATCH
+        self, deliveries: DataFrame, rules: Rules, files_per_batch: int | None = None
     ) -> None:
         """Settle the unfinished files of a deliveries table in batches, by ``received_at``."""
-        backlog = self._unfinished(deliveries)
-        if batch_count := ceil(backlog.count() / files_per_batch):
-            for batch in arrival_batches(backlog, "received_at", batch_count):
-                self.settle(distinct_files(batch.select(*REPORT, "fuel_price", "content")), rules)
+        backlog = self._unfinished(distinct_files(deliveries.select(*REPORT, "received_at")))
+        batch_size = files_per_batch or default_batch_size(deliveries.sparkSession)
+        if batch_count := ceil(backlog.count() / batch_size):
+            for period in arrival_periods(backlog, "received_at", batch_count):
+                files = deliveries.where(period).select(*REPORT, "fuel_price", "content")
+                self.settle(distinct_files(files), rules)
 
     @scratch_scope()
     def settle(self, files: DataFrame, rules: Rules) -> None:
@@ -97,4 +104,4 @@ class SettlementLedger:
 
     def _unfinished(self, files: DataFrame) -> DataFrame:
         finished = self.file_audit.read(self.file_audit.batch_ids())
-        return lookup(files, finished.select(*REPORT), REPORT, "left_anti")
+        return files.join(finished, list(REPORT), "left_anti")

@@ -7,7 +7,7 @@ from haulpay.operators import documents, records
 from haulpay.operators.report_tables import bind_records
 from haulpay.plans.payroll import Payroll
 from haulpay.plans.settle import combine_trip_sources
-from haulpay.sources.batches import arrival_batches
+from haulpay.sources.batches import arrival_periods
 from haulpay.sources.datasets import load_rules, load_table, scratch_folder, write_dataset
 from haulpay.sources.report_files import decode_reports, distinct_files
 
@@ -43,8 +43,8 @@ def upsert_reexported_reports(spark: SparkSession, data_dir: str, batches: int =
     """Merge the deliveries, in order of arrival, into one payroll per depot and month."""
     payroll, rules = Payroll(spark, scratch_folder(spark)), load_rules(spark, data_dir)
     deliveries = load_table(spark, data_dir, "report_files")
-    for batch in arrival_batches(deliveries, "received_at", batches):
-        payroll.merge(batch, rules)
+    for period in arrival_periods(deliveries, "received_at", batches):
+        payroll.merge(deliveries.where(period), rules)
     return payroll.lines.read()
 
 

@@ -5,11 +5,10 @@ writes in proportion to what it changes, and never touches a finished one. A fol
 writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,21 +20,21 @@ _BATCH_PREFIX = "batch-"
 _INITIAL_BATCH = -1
 
 
-def arrival_batches(rows: DataFrame, arrived_at: str, batch_count: int) -> Iterator[DataFrame]:
-    """Cut rows into up to ``batch_count`` periods of about equal size, earliest first.
+def arrival_periods(rows: DataFrame, arrived_at: str, count: int) -> list[Column]:
+    """Conditions for up to ``count`` consecutive periods, each with about as many of the rows.
 
-    Each batch is a range filter, so it skips the files of an archive kept in arrival order.
+    Together they cover all of time. Each is a range, so as a filter it skips the files of an
+    archive that is kept in order of arrival.
     """
-    fractions = [index / batch_count for index in range(1, batch_count)]
-    bounds = []
-    if fractions:
-        quantiles = F.percentile_approx(arrived_at, fractions).cast("array<string>")
-        time_type = rows.schema[arrived_at].dataType
-        distinct = dict.fromkeys(rows.agg(quantiles).first()[0] or ())
-        bounds = [F.lit(moment).cast(time_type) for moment in distinct]
-    for after, until in pairwise([None, *bounds, None]):
-        batch = rows if after is None else rows.where(F.col(arrived_at) > after)
-        yield batch if until is None else batch.where(F.col(arrived_at) <= until)
+    moment, bounds = F.col(arrived_at), []
+    if count > 1:
+        quantiles = F.percentile_approx(moment, [index / count for index in range(1, count)])
+        # As text, the bounds do not pass through any time zone on their way back.
+        texts = dict.fromkeys(rows.agg(quantiles.cast("array<string>")).first()[0] or ())
+        bounds = [F.lit(text).cast(rows.schema[arrived_at].dataType) for text in texts]
+    starts = [F.lit(True), *(moment > bound for bound in bounds)]
+    ends = [*(moment <= bound for bound in bounds), F.lit(True)]
+    return [start & end for start, end in zip(starts, ends, strict=True)]
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,8 @@ from haulpay.rules import STANDARD_POLICY, Policy, Rules
 from haulpay.sources.filesystem import TemporaryFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Results stored batch by batch rely on this marker, whatever the cluster's default.
+_SUCCESS_MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -37,7 +39,7 @@ def load_rules(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POL
 def write_dataset(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write dataset ``name`` in ``folder``, in place of an earlier one, and return its rows."""
     path = f"{folder}/{name}"
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").option(_SUCCESS_MARKER_SETTING, True).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

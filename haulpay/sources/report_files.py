@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulpay.session import task_count
+from haulpay.sources.feeds import file_stream
 from haulpay.sources.filesystem import absolute_path, listed_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -26,8 +27,8 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_report_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The non-empty files of a folder as a stream. They must be moved in complete."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    scan = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    scan = reader.load(folder, recursiveFileLookup=True)
     return _named_content(scan, folder)
 
 

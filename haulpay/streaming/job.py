@@ -1,4 +1,4 @@
-"""What the streaming jobs have in common: reading a feed, and starting from a checkpoint."""
+"""What the streaming jobs have in common: resuming from a checkpoint, and storing results."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from haulpay.schemas import TABLE_SCHEMAS
 from haulpay.sources.batches import KeyedTable
 from haulpay.sources.datasets import scratch_scope, stage
 
@@ -20,14 +19,6 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and the stored result that it keeps current.

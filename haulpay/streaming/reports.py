@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulpay.functions.dates import arrived_late
 from haulpay.operators.sheets import data_lines
 from haulpay.operators.totals import PAY_COLUMNS
-from haulpay.plans.ledger import FILES_PER_BATCH, SettlementLedger
+from haulpay.plans.ledger import SettlementLedger, default_batch_size
 from haulpay.plans.settle import attach_fuel_prices
 from haulpay.rules import Rules
 from haulpay.sources.report_files import empty_report_files, stream_report_folder
@@ -19,12 +19,13 @@ def settle_arriving_reports(
     folder: str,
     rules: Rules,
     fuel_prices: DataFrame | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> StreamJob:
     """Settle report files as they land, into a ``SettlementLedger`` in ``folder``.
 
     The ledger knows every file name that it has finished, so a file is paid once however late it
-    is delivered again. The result is each driver's pay per report.
+    is delivered again. The result is each driver's pay per report. The rules and prices
+    are fixed while the job runs; set it up anew to take in changes.
     """
     ledger = SettlementLedger(spark, folder)
 
@@ -35,7 +36,7 @@ def settle_arriving_reports(
     def pay() -> DataFrame:
         return data_lines(ledger.results().summary).select(*PAY_COLUMNS)
 
-    files = stream_report_folder(spark, input_folder, files_per_batch)
+    files = stream_report_folder(spark, input_folder, files_per_batch or default_batch_size(spark))
     return StreamJob(files, folder, store_batch, pay)
 
 

@@ -1,11 +1,12 @@
 """Every ready-made query that SQL can state must give the same rows as its SQL."""
 
 import sys
+from unittest.mock import patch
 
 import pytest
 
 from haulpay.cli import ready_made_queries
-from haulpay.operators.windows import HOT_KEY_ROWS_SETTING
+from haulpay.operators import windows
 from haulpay.queries.settlement import DETAIL_REPORT_SQL
 from tests.builders import settings
 from tests.compare import assert_same_rows, connect, sql_rows
@@ -24,6 +25,24 @@ def check(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, data_dir), expected)
 
 
+def test_only_queries_that_have_other_tests_lack_sql():
+    over_html = {name for name, query in QUERIES.items() if query.__module__.endswith("deliveries")}
+    assert QUERIES.keys() - STATEMENTS.keys() - over_html == {
+        "approx_distinct_activity",
+        "approx_economy_quantiles",
+        "audit_sample",
+        "budget_neutral_targets",
+        "cluster_drivers",
+        "crew_groups",
+        "driver_vehicle_effects",
+        "entitlement_name_matches",
+        "no_reading_overpayments",
+        "predict_missing_economy",
+        "suggest_header_aliases",
+        "suspicious_claims",
+    }
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, name):
     check(spark, data_dir, name)
@@ -42,6 +61,9 @@ def test_query_matches_its_sql(spark, data_dir, name):
     ],
 )
 def test_hot_keys_change_no_result(spark, awkward_dir, name):
-    row_limit = "8" if name == "economy_outliers" else "40"
-    with settings(spark, {HOT_KEY_ROWS_SETTING: row_limit}):
+    with (
+        settings(spark, {windows.HOT_KEY_ROWS_SETTING: "8"}),
+        patch.object(windows, "_cut", wraps=windows._cut) as cut,
+    ):
         check(spark, awkward_dir, name)
+    assert cut.called, "some key should have been hot"

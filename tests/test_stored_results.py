@@ -10,7 +10,7 @@ from pytest import approx
 from haulpay.plans.ledger import SettlementLedger
 from haulpay.plans.payroll import Payroll
 from haulpay.plans.trip_store import TripStore
-from haulpay.sources.batches import BatchedDataset, KeyedTable, arrival_batches
+from haulpay.sources.batches import BatchedDataset, KeyedTable, arrival_periods
 from haulpay.sources.datasets import scratch_folder, scratch_scope, stage
 from tests.builders import correction, day, delivery, one_trip_report, table, trips
 
@@ -57,11 +57,11 @@ def test_a_scope_removes_only_what_was_staged_within_it(spark):
 @pytest.mark.parametrize(
     ("days", "batch_count"), [(range(10), 3), ([62.1] * 4, 3), ([1], 1), ([], 2)]
 )
-def test_arrival_batches_hold_every_row_once_and_in_order(spark, days, batch_count):
+def test_arrival_periods_hold_every_row_once_and_in_order(spark, days, batch_count):
     rows = trips(spark, *({"loaded_at": day(number)} for number in days))
     batches = [
-        sorted(batch.select("loaded_at").collect())
-        for batch in arrival_batches(rows, "loaded_at", batch_count)
+        sorted(rows.where(period).select("loaded_at").collect())
+        for period in arrival_periods(rows, "loaded_at", batch_count)
     ]
     assert len(batches) <= batch_count
     assert [row.loaded_at for batch in batches for row in batch] == list(map(day, days))

@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from haulpay.plans.ledger import SettlementLedger
+from haulpay.sources.feeds import read_feed
 from haulpay.streaming import reports
 from haulpay.streaming import trips as trip_jobs
-from haulpay.streaming.job import StreamJob, read_feed
+from haulpay.streaming.job import StreamJob
 from tests.builders import arrow_table, correction, day, delivery, one_trip_report, trip_rows, trips
 
 
@@ -117,22 +118,26 @@ def test_intake_counts_a_file_once_however_late_it_is_repeated(feed):
     ]
 
 
-def test_each_arriving_file_is_paid_once(spark, rules, tmp_path):
-    landing, folder = tmp_path / "landing", str(tmp_path / "job")
+def test_each_arriving_file_is_paid_once_however_old_it_is(spark, rules, tmp_path):
+    folder = str(tmp_path / "job")
+    landing = tmp_path / "landing"
     landing.mkdir()
 
-    def land(files, days_ago, replay=False):
+    def land(files, days_old, **changes):
         for name, content in files.items():
             (landing / name).write_bytes(content)
-            os.utime(landing / name, (time.time() - days_ago * 86_400,) * 2)
+            os.utime(landing / name, (time.time() - days_old * 86_400,) * 2)
         job = reports.settle_arriving_reports(spark, str(landing), folder, rules)
+        return replace(job, **changes)
+
+    def payees(job, replay=False):
         return [(line.report_id, line.driver) for line in run(job, replay)]
 
     first, paid = {"a (1).xls": one_trip_report("A")}, [("a (1).xls", "A"), ("b", "B")]
-    assert land(first, days_ago=60, replay=True) == paid[:1]
-    assert land({"b": one_trip_report("B"), "empty": b""}, days_ago=30) == paid
-    # By now Spark's file source has forgotten the first file, and only the ledger knows it.
-    assert land(first, days_ago=0) == paid
+    assert payees(land(first, days_old=1), replay=True) == paid[:1]
+    assert payees(land({"b": one_trip_report("B"), "empty": b""}, days_old=60)) == paid
+    # With a new checkpoint the stream offers every file again, and only the ledger knows them.
+    assert payees(land(first, days_old=0, folder=str(tmp_path / "new checkpoint"))) == paid
     ledger = SettlementLedger(spark, folder)
     assert ledger.results().file_audit.count() == 3
     assert ledger.rejections().collect() == [("empty", None, "no_tables")]
