@@ -16,6 +16,7 @@ from haulpay.operators.records import (
     settle_records,
 )
 from haulpay.operators.sheets import DETAIL_SCHEMA, SUMMARY_SCHEMA, detail_lines, summary_of_detail
+from haulpay.plans.concurrency import run_together
 from haulpay.plans.settle import Settlement
 from haulpay.rules import Rules
 from haulpay.schemas import REPORT
@@ -66,11 +67,18 @@ class SettlementLedger:
         if records.isEmpty():
             return
         batch_id = max(self.file_audit.batch_ids(), default=-1) + 1
-        detail = self.detail.write(batch_id, detail_lines(settle_records(records, rules)))
-        self.summary.write(batch_id, summary_of_detail(detail))
-        table_audit = self.table_audit.write(batch_id, audit_tables(records, rules.policy))
-        file_audit = stage(audit_files(records))
-        self.quarantine.write(batch_id, rejections(file_audit, table_audit))
+
+        def write_sheets() -> None:
+            detail = self.detail.write(batch_id, detail_lines(settle_records(records, rules)))
+            self.summary.write(batch_id, summary_of_detail(detail))
+
+        def write_findings() -> DataFrame:
+            table_audit = self.table_audit.write(batch_id, audit_tables(records, rules.policy))
+            file_audit = stage(audit_files(records))
+            self.quarantine.write(batch_id, rejections(file_audit, table_audit))
+            return file_audit
+
+        _, file_audit = run_together(files.sparkSession, write_sheets, write_findings)
         self.file_audit.write(batch_id, file_audit)
 
     def results(self) -> Settlement:

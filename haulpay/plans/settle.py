@@ -25,6 +25,7 @@ from haulpay.operators.report_tables import Aliases
 from haulpay.operators.settlement import settle_trips
 from haulpay.operators.sheets import data_lines, detail_lines, summary_lines, summary_of_detail
 from haulpay.operators.totals import PAYEE, SUMMARY_AMOUNTS, driver_summary
+from haulpay.plans.concurrency import run_together
 from haulpay.report_format import HEADER_ALIASES
 from haulpay.rules import Rules
 from haulpay.schemas import REPORT
@@ -74,11 +75,20 @@ def settle_deliveries(deliveries: DataFrame, output_folder: str, rules: Rules) -
 @scratch_scope()
 def _settle_files(files: DataFrame, output_folder: str, rules: Rules) -> Settlement:
     records = stage(file_records(files, rules.header_aliases))
-    detail = write_dataset(detail_lines(settle_records(records, rules)), output_folder, "detail")
-    summary = write_dataset(summary_of_detail(detail), output_folder, "summary")
-    file_audit = write_dataset(audit_files(records), output_folder, "file_audit")
-    table_audit = write_dataset(audit_tables(records, rules.policy), output_folder, "table_audit")
-    return Settlement(detail, summary, file_audit, table_audit)
+
+    def write_sheets() -> tuple[DataFrame, DataFrame]:
+        lines = detail_lines(settle_records(records, rules))
+        detail = write_dataset(lines, output_folder, "detail")
+        return detail, write_dataset(summary_of_detail(detail), output_folder, "summary")
+
+    def write_audits() -> tuple[DataFrame, DataFrame]:
+        return (
+            write_dataset(audit_files(records), output_folder, "file_audit"),
+            write_dataset(audit_tables(records, rules.policy), output_folder, "table_audit"),
+        )
+
+    sheets, audits = run_together(files.sparkSession, write_sheets, write_audits)
+    return Settlement(*sheets, *audits)
 
 
 @scratch_scope()

@@ -6,10 +6,10 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
-from haulpay.sources.filesystem import TemporaryFolder
+from haulpay.sources.filesystem import TemporaryFolder, holds_only_spark_output
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Results stored batch by batch rely on this marker, whatever the cluster's default.
@@ -36,10 +36,17 @@ def load_rules(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POL
     )
 
 
+def dataset_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier result at ``path``, but never of other files."""
+    if not holds_only_spark_output(frame.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not an earlier result")
+    return frame.write.mode("overwrite").option(_SUCCESS_MARKER_SETTING, True)
+
+
 def write_dataset(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write dataset ``name`` in ``folder``, in place of an earlier one, and return its rows."""
     path = f"{folder}/{name}"
-    frame.write.mode("overwrite").option(_SUCCESS_MARKER_SETTING, True).parquet(path)
+    dataset_writer(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

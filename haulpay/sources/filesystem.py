@@ -36,6 +36,15 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().getPath()
 
 
+def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
+    """Whether a path is absent, or a folder of nothing but Spark's part files and markers."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        return True
+    _, spark_files = _resolve(spark, f"{path}/{{part-*,_*,.*.crc}}")
+    return len(filesystem.listStatus(location)) == len(filesystem.globStatus(spark_files) or ())
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that Spark has finished writing."""
     filesystem, markers = _resolve(spark, f"{folder}/*/_SUCCESS")

@@ -1,5 +1,6 @@
 """Results that are built up in batches must survive stops, replays and late input."""
 
+import time
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -7,11 +8,12 @@ from urllib.parse import urlparse
 import pytest
 from pytest import approx
 
+from haulpay.plans.concurrency import run_together
 from haulpay.plans.ledger import SettlementLedger
 from haulpay.plans.payroll import Payroll
 from haulpay.plans.trip_store import TripStore
 from haulpay.sources.batches import BatchedDataset, KeyedTable, arrival_periods
-from haulpay.sources.datasets import scratch_folder, scratch_scope, stage
+from haulpay.sources.datasets import scratch_folder, scratch_scope, stage, write_dataset
 from tests.builders import correction, day, delivery, one_trip_report, table, trips
 
 
@@ -54,6 +56,28 @@ def test_a_scope_removes_only_what_was_staged_within_it(spark):
     assert (before.exists(), within.exists(), staged_file().exists()) == (True, False, True)
 
 
+@pytest.mark.parametrize("name", ["detail", "detail/report.xls", "detail/2025/report.xls"])
+def test_a_result_never_replaces_other_files(spark, tmp_path, name):
+    file = tmp_path / name
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_dataset(spark.range(1), str(tmp_path), "detail")
+    assert file.read_text() == "kept"
+
+
+def test_jobs_run_together_all_end_before_a_failure_is_raised(spark):
+    ended = []
+
+    def slow():
+        time.sleep(0.2)
+        ended.append(spark.range(3).count())
+
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1 / 0, slow)
+    assert ended == [3]
+
+
 @pytest.mark.parametrize(
     ("days", "batch_count"), [(range(10), 3), ([62.1] * 4, 3), ([1], 1), ([], 2)]
 )
