@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from haulpay.functions.bonus import has_usable_rates, is_named, litres_at
 from haulpay.functions.text import is_unreadable_measure, loose_vehicle_no
-from haulpay.operators.cleaning import clean_trips, conform_trips, normalize_names
-from haulpay.operators.joins import lookup
-from haulpay.operators.lookups import attach_rate_card, classify_vehicles, current_entitlements
+from haulpay.operators.cleaning import clean_trips, conform_trips, named_trips, normalize_names
+from haulpay.operators.joins import lookup, not_matching
+from haulpay.operators.lookups import attach_rate_card, classify_vehicles, named_entitlements
 from haulpay.operators.settlement import distance_bands
 from haulpay.operators.similar_names import similar_pairs
 from haulpay.operators.windows import GroupTotals, with_windows
 from haulpay.rules import DISTANCE_BANDS, Rules
 from haulpay.schemas import MEASURES, POSITION, RATE_CELL, TABLE, TRIP_CELLS
+from haulpay.sources.datasets import stage
 
 # Litres filled may differ from distance over economy by a tenth, plus a margin for rounding.
 _FUEL_TOLERANCE_DIVISOR = 10
@@ -91,7 +92,7 @@ def unknown_vehicles(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
         .agg(F.min("vehicle_no").alias("suggested_no"))
         .where(F.col("loose_no") != "")
     )
-    unlisted = lookup(trips, vehicles.select("vehicle_no").distinct(), ["vehicle_no"], "left_anti")
+    unlisted = not_matching(trips, vehicles.select("vehicle_no").distinct())
     usage = clean_trips(unlisted).groupBy("vehicle_no").agg(
         F.count("*").alias("trip_count"),
         F.count_distinct("report_id").alias("report_count"),
@@ -102,10 +103,11 @@ def unknown_vehicles(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def entitlement_name_matches(trips: DataFrame, entitlements: DataFrame) -> DataFrame:
     """Unlisted drivers whose name is within two edits of one on the distance bonus list."""
-    listed = current_entitlements(entitlements).where(is_named())
-    spellings = trips.groupBy("driver").count()
-    drivers = normalize_names(spellings).groupBy("driver").agg(F.sum("count").alias("trip_count"))
-    unlisted = drivers.where(is_named()).join(listed, "driver", "left_anti")
+    listed = named_entitlements(entitlements)
+    # Staged, so that all work on the names is done per spelling and not per trip.
+    spellings = stage(trips.groupBy("driver").count())
+    drivers = named_trips(spellings).groupBy("driver").agg(F.sum("count").alias("trip_count"))
+    unlisted = drivers.join(listed, "driver", "left_anti")
     pairs = similar_pairs(
         unlisted, "driver", listed.withColumnRenamed("driver", "listed_name"), "listed_name"
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.functions.aggregates import sum_if, sums
-from haulpay.functions.bonus import exceeds_km, is_named, km_award
+from haulpay.functions.bonus import exceeds_km, km_award
 from haulpay.operators.cleaning import clean_trips
-from haulpay.operators.lookups import attach_entitlements, current_entitlements
+from haulpay.operators.joins import lookup_found
+from haulpay.operators.lookups import named_entitlements
 from haulpay.operators.totals import PAYEE
 from haulpay.rules import STANDARD_POLICY, Policy
 from haulpay.schemas import TABLE
@@ -22,7 +23,7 @@ def entitled_distances(trips: DataFrame, entitlements: DataFrame, policy: Policy
         F.sum("km").alias("total_km"),
         sum_if(~F.col("is_excluded"), F.col("km")).alias("regular_km"),
     )
-    return attach_entitlements(totals, entitlements, "inner").where(is_named())
+    return lookup_found(totals, named_entitlements(entitlements), ["driver"])
 
 
 def km_bonus_audit(
@@ -69,9 +70,8 @@ def entitlement_usage(
             *sums("paid_bonus"),
         )
     )
-    listed = current_entitlements(entitlements).where(is_named())
     unused = dict.fromkeys(["tables_driven", "tables_qualified", "paid_bonus"], 0)
-    return listed.join(usage, "driver", "left").fillna(unused)
+    return named_entitlements(entitlements).join(usage, "driver", "left").fillna(unused)
 
 
 def km_threshold_costs(

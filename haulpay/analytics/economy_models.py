@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from haulpay.functions import bonus
 from haulpay.operators.cleaning import clean_trips
-from haulpay.operators.joins import lookup
+from haulpay.operators.joins import filter_here, lookup
 from haulpay.operators.lookups import classify_vehicles
 from haulpay.operators.ridge import crossed_effects
 from haulpay.operators.settlement import FUEL_BONUS_INPUTS, recompute_fuel_bonus, settle_fuel
@@ -105,10 +105,14 @@ def predict_missing_economy(
     ``trip_role`` is ``missing`` where the trip has no sound reading, and ``test`` where it has
     one against which the prediction can be scored.
     """
-    hauls = classify_vehicles(clean_trips(trips, policy).where(bonus.is_haul()), vehicles)
+    cleaned = clean_trips(trips, policy)
     is_sound = bonus.is_plausible(F.col("km_per_l"))
     trains = F.coalesce(is_sound & (F.to_date("departed_at") < train_before), F.lit(False))
-    predicted = EconomyModel.fit(hauls.where(trains)).predict(hauls.where(~trains))
+    training, others = (
+        classify_vehicles(filter_here(cleaned, bonus.is_haul() & part), vehicles)
+        for part in (trains, ~trains)
+    )
+    predicted = EconomyModel.fit(training).predict(others)
     role = F.when(is_sound, "test").otherwise("missing").alias("trip_role")
     return predicted.select(*POSITION, role, "predicted_km_per_l")
 

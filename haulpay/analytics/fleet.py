@@ -8,7 +8,7 @@ from haulpay.functions.aggregates import sums
 from haulpay.functions.dates import month_label
 from haulpay.functions.text import non_empty
 from haulpay.operators.cleaning import clean_trips, normalize_names
-from haulpay.operators.joins import lookup
+from haulpay.operators.joins import filter_here, lookup_found
 from haulpay.operators.lookups import classify_vehicles
 from haulpay.operators.medians import exact_medians
 from haulpay.operators.settlement import distance_bands, settle_fuel
@@ -31,21 +31,19 @@ def economy_outliers(
     """Readings far from their vehicle's median, measured in its median absolute deviation."""
     economy = F.col("km_per_l")
     used = bonus.is_haul() & (economy > 0) & (F.col("vehicle_no") != "")
-    readings = clean_trips(trips, policy).where(used).select(*POSITION, "vehicle_no", "km_per_l")
+    hauls = filter_here(clean_trips(trips, policy), used)
+    readings = hauls.select(*POSITION, "vehicle_no", "km_per_l")
     counts = stage(readings.groupBy("vehicle_no", "km_per_l").count())
-    sizes = counts.groupBy("vehicle_no").agg(F.sum("count").alias("trip_count"))
-    medians = exact_medians(counts, ["vehicle_no"], "km_per_l", "median_km_per_l").join(
-        sizes.where(F.col("trip_count") >= min_trips), "vehicle_no", "left_semi"
-    )
+    medians = exact_medians(counts, ["vehicle_no"], "km_per_l", "median_km_per_l", min_trips)
     vehicle = ("vehicle_no", "median_km_per_l")
     deviation = F.abs(economy - F.col("median_km_per_l"))
     deviations = stage(
-        lookup(counts, medians, ["vehicle_no"], "inner")
+        lookup_found(counts, medians, ["vehicle_no"])
         .groupBy(*vehicle, deviation.alias("deviation"))
         .agg(*sums("count"))
     )
     spreads = exact_medians(deviations, vehicle, "deviation", "spread")
-    compared = lookup(readings, spreads, ["vehicle_no"], "inner")
+    compared = lookup_found(readings, spreads, ["vehicle_no"])
     return compared.where(deviation > OUTLIER_SPREADS * F.col("spread"))
 
 
@@ -59,8 +57,7 @@ def vehicle_economy_trend(trips: DataFrame, policy: Policy = STANDARD_POLICY) ->
     prior = by_day.rangeBetween(1 - 2 * _TREND_DAYS, -_TREND_DAYS)
     used = bonus.is_haul() & bonus.is_plausible(F.col("km_per_l")) & (F.col("vehicle_no") != "")
     return (
-        clean_trips(trips, policy)
-        .where(used & F.col("departed_at").isNotNull())
+        filter_here(clean_trips(trips, policy), used & F.col("departed_at").isNotNull())
         .groupBy("vehicle_no", F.col("departed_at").cast("date").alias("trip_day"))
         .agg(
             F.count("*").alias("trips"),
@@ -96,9 +93,8 @@ def route_fairness(trips: DataFrame, rules: Rules, min_trips: int = 5) -> DataFr
         F.sum("fuel_bonus").alias("fuel_bonus"),
     )
     counts = measured.groupBy(*route, "km_per_l").count()
-    medians = exact_medians(counts, route, "km_per_l", "median_km_per_l")
-    regular = figures.where(F.col("trip_count") >= min_trips).join(medians, list(route))
-    return regular.select(
+    medians = exact_medians(counts, route, "km_per_l", "median_km_per_l", min_trips)
+    return figures.join(medians, list(route)).select(
         *route, "trip_count", "driver_count", "median_km_per_l", "penalty_share", "fuel_bonus"
     )
 
@@ -109,7 +105,7 @@ def fit_fuel_curves(
     """Fit each vehicle's litres filled as a fixed amount per trip plus an amount per km."""
     km, fuel = F.col("km"), F.col("fuel_l")
     sound = ~F.col("is_excluded") & (fuel > 0) & bonus.is_plausible(F.try_divide(km, fuel))
-    fills = clean_trips(trips, policy).where(sound & (F.col("vehicle_no") != ""))
+    fills = filter_here(clean_trips(trips, policy), sound & (F.col("vehicle_no") != ""))
     curve = ("vehicle_no", "trip_count", "litres_per_trip", "litres_per_km")
     curves = (
         fills.groupBy("vehicle_no")
@@ -123,7 +119,7 @@ def fit_fuel_curves(
     )
     # The residuals take a second pass: from the moments, those of a close fit cancel to noise.
     residual = fuel - F.col("litres_per_trip") - F.col("litres_per_km") * km
-    fitted = lookup(fills, curves, ["vehicle_no"], "inner")
+    fitted = lookup_found(fills, curves, ["vehicle_no"])
     return fitted.groupBy(*curve).agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulpay.functions.aggregates import sums
 from haulpay.functions.text import normalize_name
 from haulpay.operators import report_tables as tables
-from haulpay.operators.joins import lookup
+from haulpay.operators.joins import lookup, lookup_found
 from haulpay.operators.report_tables import Aliases
 from haulpay.report_format import HEADER_ALIASES, TRIP_HEADERS
 from haulpay.schemas import TABLE
@@ -42,7 +42,7 @@ def suggest_header_aliases(
     )
     uses = rejected.select(each_header, "missing", "data_rows")
     return (
-        lookup(uses, suggestions, ["header"], "inner")
+        lookup_found(uses, suggestions, ["header"])
         .groupBy("header", "alias_for", "trip_column", "confidence")
         .agg(
             F.count("*").alias("table_count"),
@@ -61,7 +61,7 @@ def _shape(cell: Column) -> Column:
 def _cell_shapes(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """The ``shape`` of each filled cell of some tables, its ``header`` and all ``headers``."""
     return (
-        lookup(tables.select_data_rows(rows), layouts, TABLE, "inner")
+        lookup_found(tables.select_data_rows(rows), layouts, TABLE)
         .select("headers", F.posexplode("td").alias("at", "cell"))
         .where((F.col("cell") != "") & (F.col("at") < F.size("headers")))
         .withColumns({"header": F.get("headers", "at"), "shape": _shape(F.col("cell"))})

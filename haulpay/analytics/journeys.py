@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulpay.functions.bonus import is_continuous, is_named
+from haulpay.functions.bonus import is_continuous
 from haulpay.functions.text import non_empty
-from haulpay.operators.cleaning import clean_trips, normalize_names
+from haulpay.operators.cleaning import clean_trips, named_trips
 from haulpay.operators.components import component_roots
 from haulpay.operators.joins import lookup
 from haulpay.operators.windows import GroupTotals, Neighbours, RunningSums, with_windows
@@ -40,7 +40,7 @@ def continuous_journeys(trips: DataFrame) -> DataFrame:
 
 def crew_groups(trips: DataFrame) -> DataFrame:
     """Group the drivers who share jobs, directly or through others, across all reports."""
-    named = normalize_names(trips.select(*POSITION, "job_no", "driver")).where(is_named())
+    named = named_trips(trips.select(*POSITION, "job_no", "driver"))
     # Linking everyone to a job's first name connects its crew without listing the pairs.
     first_name = GroupTotals(JOB, {"crewmate": (F.min, "driver")})
     crews = with_windows(named.where(F.col("job_no") != ""), POSITION, first_name)

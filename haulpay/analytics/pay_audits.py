@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from haulpay.functions import bonus
 from haulpay.functions.aggregates import sum_if
 from haulpay.functions.text import non_empty, read_measure
-from haulpay.operators.cleaning import normalize_names
-from haulpay.operators.joins import lookup
+from haulpay.operators.cleaning import named_trips
+from haulpay.operators.joins import lookup_found
 from haulpay.operators.lookups import attach_rate_card
 from haulpay.operators.settlement import FULL_CREW, recompute_fuel_bonus, settle_fuel, settle_trips
 from haulpay.operators.totals import PAYEE
@@ -87,7 +87,7 @@ def jobs_paid_twice(trips: DataFrame, rules: Rules) -> DataFrame:
     """Jobs settled for one driver in several reports, and the bonus paid after the first."""
     claim = ("job_no", "driver")
     repeated = (
-        normalize_names(trips.where(F.col("job_no") != ""))
+        named_trips(trips.where(F.col("job_no") != ""))
         .groupBy(*claim, *REPORT)
         .agg(F.min("loaded_at").alias("loaded_at"))
         .groupBy(*claim)
@@ -95,11 +95,11 @@ def jobs_paid_twice(trips: DataFrame, rules: Rules) -> DataFrame:
             F.count("*").alias("report_count"),
             F.min(F.struct("loaded_at", "report_id"))["report_id"].alias("first_report_id"),
         )
-        .where((F.col("report_count") > 1) & bonus.is_named())
+        .where(F.col("report_count") > 1)
     )
     is_repeat = F.col("report_id") != F.col("first_report_id")
     return (
-        lookup(settle_fuel(trips, rules), repeated, claim, "inner")
+        lookup_found(settle_fuel(trips, rules), repeated, claim)
         .groupBy(*claim, "report_count", "first_report_id")
         .agg(
             F.count("*").alias("trip_count"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulpay.functions.text import contains_any, normalize_name, read_measure
+from haulpay.functions.text import WHITE_SPACE, contains_any, normalize_name, read_measure
 from haulpay.rules import EXCLUSION_TERMS, STANDARD_POLICY, Policy
 from haulpay.schemas import EXTRAS_TYPE, MEASURES, POSITION, require_columns
 
@@ -44,6 +44,11 @@ def clean_trips(trips: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame
     return flag_excluded_trips(readable, policy.exclusion_terms)
 
 
+def named_trips(trips: DataFrame) -> DataFrame:
+    """The raw trips that have a name, with the name normalised."""
+    return normalize_names(trips.where(F.col("driver").rlike(f"[^{WHITE_SPACE}]")))
+
+
 def zero_excluded_measures(trips: DataFrame) -> DataFrame:
     """Set the measures of excluded trips to 0. A column that the table lacks stays null."""
     excluded = F.col("is_excluded")

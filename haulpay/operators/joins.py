@@ -1,31 +1,50 @@
-"""Many-to-one joins and picking one row per key, both safe when one key holds most rows."""
+"""Many-to-one joins and picking rows, in forms that Spark plans well at any size and skew."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table with at most one row per key. Null keys match each other.
+def filter_here(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter that the optimizer leaves where it is written: each row gives one row or none.
 
-    The table's other columns replace any of the same name in ``rows``.
+    A plain filter on cleaned columns is moved below the cleaning, where it parses a cell once
+    more for every mention of it.
+    """
+    one_or_none = F.explode(F.when(condition, F.array(F.lit(True))))
+    return rows.withColumn("_kept", one_or_none).drop("_kept")
 
-    There is no broadcast hint, since these tables grow with the fleet: Spark broadcasts one that
-    is under its size threshold and shuffles a larger one. The null-safe condition gives that
-    shuffle exchanges of its own, which adaptive execution needs in order to split a hot key. A
-    plain equality would reuse the exchange of the aggregation that made the table unique.
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to a table with at most one row per key.
+
+    Null keys match each other, and the table's other columns replace any of the same name.
     """
-    table_keys = {key: f"_table_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(table_key)) for key, table_key in table_keys.items()]
-    rows = rows.drop(*(name for name in table.columns if name not in table_keys))
-    joined = rows.join(table.withColumnsRenamed(table_keys), same_keys, how)
-    return joined.drop(*table_keys.values())
+    rows = rows.drop(*(name for name in table.columns if name not in keys))
+    return _join(rows, table, keys, "left")
+
+
+def lookup_found(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As ``lookup``, without the rows that the table has no row for.
+
+    In an inner join Spark may broadcast the rows instead of the table, if their files compress
+    well. It would turn a filtered left join into one, so the matches are unpacked instead.
+    """
+    others = [name for name in table.columns if name not in keys]
+    packed = table.select(*keys, F.struct(*others).alias("_match"))
+    one_or_none = F.inline(F.when(F.col("_match").isNotNull(), F.array("_match")))
+    return lookup(rows.drop(*others), packed, keys).select("*", one_or_none).drop("_match")
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of that frame's columns."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+    return _join(rows, keys.distinct(), keys.columns, "left_semi")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``matching`` leaves out. No key may be repeated very often in ``keys``."""
+    return _join(rows, keys, keys.columns, "left_anti")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -42,3 +61,16 @@ def newer_than(
     version = F.struct(*order)
     compared = lookup(rows, stored.select(*keys, version.alias("_stored")), keys)
     return compared.where(F.col("_stored").isNull() | (version > F.col("_stored"))).drop("_stored")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join that Spark broadcasts while the table is under its size threshold, else shuffles.
+
+    There is no broadcast hint, since the tables grow with the data. The null-safe condition gives
+    the shuffle exchanges of its own, which adaptive execution needs in order to split a hot key. A
+    plain equality would reuse the exchange of the aggregation that made the table unique.
+    """
+    table_keys = {key: f"_table_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(table_key)) for key, table_key in table_keys.items()]
+    joined = rows.join(table.withColumnsRenamed(table_keys), same_keys, how)
+    return joined.drop(*table_keys.values())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulpay.functions.bonus import is_named
 from haulpay.operators.cleaning import normalize_names
 from haulpay.operators.joins import lookup
 from haulpay.schemas import RATE_CELL
@@ -26,12 +27,17 @@ def attach_rate_card(trips: DataFrame, rate_card: DataFrame) -> DataFrame:
     return lookup(trips, cells.withColumn("on_rate_card", F.lit(True)), RATE_CELL)
 
 
-def current_entitlements(entitlements: DataFrame) -> DataFrame:
-    """One row per normalised name, with the ``amount`` of its latest entry."""
-    latest_amount = F.max_by("amount", "entry_id").alias("amount")
-    return normalize_names(entitlements).groupBy("driver").agg(latest_amount)
+def attach_entitlements(trips: DataFrame, entitlements: DataFrame) -> DataFrame:
+    """Add the distance bonus ``amount`` of each trip's driver; null for an unlisted one."""
+    return lookup(trips, _current_entitlements(entitlements), ["driver"])
+
 
+def named_entitlements(entitlements: DataFrame) -> DataFrame:
+    """The people on the distance bonus list and their ``amount``, without any blank entry."""
+    return _current_entitlements(entitlements).where(is_named())
 
-def attach_entitlements(rows: DataFrame, entitlements: DataFrame, how: str = "left") -> DataFrame:
-    """Add the distance bonus ``amount`` of each row's driver; ``inner`` drops unlisted ones."""
-    return lookup(rows, current_entitlements(entitlements), ["driver"], how)
+
+def _current_entitlements(entitlements: DataFrame) -> DataFrame:
+    """One row per normalised name, with the amount of its latest entry."""
+    latest_amount = F.max_by("amount", "entry_id").alias("amount")
+    return normalize_names(entitlements).groupBy("driver").agg(latest_amount)

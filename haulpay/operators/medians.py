@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from haulpay.operators.windows import GroupTotals, RunningSums, with_windows
 
 
-def exact_medians(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The median ``value`` of each group, as column ``name``; of an even count, the middle mean.
+def exact_medians(
+    counts: DataFrame, keys: Sequence[str], value: str, name: str, min_size: int = 1
+) -> DataFrame:
+    """The median ``value``, as column ``name``, of each group with at least ``min_size`` values.
 
     ``counts`` has one row per group and distinct value, with its ``count``, and is read twice.
     Spark's own ``median`` holds all of a group's distinct values in the memory of one task. Here
@@ -23,4 +25,5 @@ def exact_medians(counts: DataFrame, keys: Sequence[str], value: str, name: str)
     )
     rank, size = F.col("_rank"), F.col("_size")
     middle = ranked.where((2 * rank >= size) & (2 * (rank - F.col("count")) <= size))
-    return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
+    median = (F.min(value) / 2 + F.max(value) / 2).alias(name)
+    return middle.where(size >= min_size).groupBy(*keys).agg(median)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.functions.text import non_empty
-from haulpay.operators.joins import lookup
+from haulpay.operators.joins import lookup_found
 from haulpay.operators.settlement import FULL_CREW
 from haulpay.report_format import (
     FIRST_DATA_ROW,
@@ -94,7 +94,7 @@ def attach_complete_layouts(
 ) -> DataFrame:
     """The ``body`` rows whose table in ``rows`` has the required headers, with its layout."""
     layouts = describe_layout(extract_headers(rows), aliases).where(has_required_headers())
-    return lookup(body, layouts, TABLE, "inner")
+    return lookup_found(body, layouts, TABLE)
 
 
 def named_cells() -> dict[str, Column]:
@@ -119,7 +119,7 @@ def bind_records(rows: DataFrame, aliases: Aliases = HEADER_ALIASES) -> DataFram
 
 def fit_row_width(rows: DataFrame) -> DataFrame:
     """Data rows with their ``cells`` padded or cut to the headers, and the ``width_change``."""
-    return lookup(select_data_rows(rows), extract_headers(rows), TABLE, "inner").select(
+    return lookup_found(select_data_rows(rows), extract_headers(rows), TABLE).select(
         *POSITION,
         F.transform("headers", lambda _, at: _cell(at)).alias("cells"),
         (F.size("headers") - F.size("td")).alias("width_change"),

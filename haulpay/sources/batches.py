@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulpay.operators.joins import latest, lookup, matching
+from haulpay.operators.joins import latest, matching, not_matching
 from haulpay.sources.datasets import write_dataset
 from haulpay.sources.filesystem import finished_subfolders
 
@@ -106,7 +106,7 @@ class KeyedTable:
             snapshot, changes = matching(snapshot, within), matching(changes, within)
         if not change_ids:
             return snapshot
-        unchanged = lookup(snapshot, changes.select(*self.keys), self.keys, "left_anti")
+        unchanged = not_matching(snapshot, changes.select(*self.keys))
         if len(change_ids) > 1:
             changes = latest(changes, self.keys, ["_batch_id"])
         return unchanged.union(changes.where(~F.col("_removed")).select(*snapshot.columns))

@@ -24,8 +24,8 @@ def settle_arriving_reports(
     """Settle report files as they land, into a ``SettlementLedger`` in ``folder``.
 
     The ledger knows every file name that it has finished, so a file is paid once however late it
-    is delivered again. The result is each driver's pay per report. The rules and prices
-    are fixed while the job runs; set it up anew to take in changes.
+    is delivered again. The result is each driver's pay per report. The rules and prices are fixed
+    while the job runs; set it up anew to take in changes.
     """
     ledger = SettlementLedger(spark, folder)
 

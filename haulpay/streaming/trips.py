@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulpay.functions.aggregates import sums
-from haulpay.functions.bonus import is_named, km_award
+from haulpay.functions.bonus import km_award
 from haulpay.functions.dates import arrived_late, week_start
 from haulpay.operators.cleaning import clean_trips
-from haulpay.operators.joins import lookup
-from haulpay.operators.lookups import classify_vehicles, current_entitlements
+from haulpay.operators.joins import lookup_found
+from haulpay.operators.lookups import classify_vehicles, named_entitlements
 from haulpay.operators.settlement import FULL_CREW, distance_bands, settle_trips
 from haulpay.operators.totals import PAY_COLUMNS, PAYEE, driver_summary
 from haulpay.plans.trip_store import TripStore
@@ -42,9 +42,8 @@ def track_km_bonus_progress(
         .agg(F.count("*").alias("trip_count"), F.sum("km").alias("total_km"))
     )
     total_km = F.col("total_km")
-    entitled = current_entitlements(entitlements).where(is_named())
     progress = (
-        lookup(totals, entitled, ["driver"], "inner")
+        lookup_found(totals, named_entitlements(entitlements), ["driver"])
         .withColumn("remaining_km", F.greatest(policy.award_km - total_km, F.lit(0.0)))
         .withColumn("km_bonus", km_award(total_km, policy))
         .drop("amount")

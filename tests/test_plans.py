@@ -4,11 +4,11 @@ import re
 
 from pyspark.sql import functions as F
 
-from haulpay.operators.joins import lookup
+from haulpay.operators.joins import lookup, lookup_found
 from haulpay.operators.records import file_records, settle_records
 from haulpay.operators.settlement import settle_by_report
 from haulpay.operators.sheets import detail_lines, summary_lines
-from haulpay.queries import data_checks, drivers, scenarios, settlement
+from haulpay.queries import data_checks, drivers, fleet, scenarios, settlement
 from haulpay.sources.datasets import load_rules, load_table, stage
 from tests.builders import settings
 
@@ -66,3 +66,15 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark):
         totals = lookup(rows, table, ["key"]).groupBy("key").agg(F.sum("count"), F.sum("payload"))
         assert sum(row[1] for row in totals.collect()) == 100_000
     assert "skew=true" in plan_of(totals)
+
+
+def test_a_lookup_never_broadcasts_the_rows(spark):
+    larger_table = spark.range(1000).selectExpr("id * 2 AS id", "id AS half")
+    found = lookup_found(spark.range(6), larger_table, ["id"]).where("half > 0")
+    assert sorted(found.collect()) == [(2, 1), (4, 2)]
+    assert "BuildLeft" not in plan_of(found)
+
+
+def test_filtering_on_a_measure_does_not_parse_it_again(spark, small_dir):
+    plan = plan_of(fleet.vehicle_economy_trend(spark, small_dir))
+    assert plan.count("regexp_extract(replace(km_per_l") == 1
