@@ -61,13 +61,9 @@ def compare_rate_proposals(trips: DataFrame, proposals: DataFrame, rules: Rules)
 
     The trips are settled once. A draft then reprices only the trips in the cells that it sets.
     """
-    current = stage(
-        settle_fuel(trips, rules).select(
-            *RATE_CELL,
-            *("driver", "crew_size", "is_excluded", "km", "km_per_l"),
-            F.col("fuel_bonus").alias("current_bonus"),
-        )
-    )
+    needed = (*RATE_CELL, "driver", "crew_size", "is_excluded", "km", "km_per_l")
+    settled = settle_fuel(trips, rules)
+    current = stage(settled.select(*needed, F.col("fuel_bonus").alias("current_bonus")))
     drafted = current.join(proposals.withColumn("on_rate_card", F.lit(True)), list(RATE_CELL))
     change = F.col("change")
     effects = (
@@ -92,7 +88,9 @@ def compare_rate_proposals(trips: DataFrame, proposals: DataFrame, rules: Rules)
             "proposal_id",
             current_bonus.alias("current_bonus"),
             (current_bonus + change).alias("proposed_bonus"),
-            *("trips_changed", "drivers_better", "drivers_worse"),
+            "trips_changed",
+            "drivers_better",
+            "drivers_worse",
         )
     )
 
@@ -154,19 +152,20 @@ def _formula_steps(policy: Policy) -> Column:
     """A trip's formula from factor 1, and the change to it where the trip falls short of target."""
     baseline, target, used = map(bonus.litres_at, ("baseline_rate", "target_rate", "km_per_l"))
     zero = F.lit(0.0)
+    # Every tier is linear in the three volumes, and the factor divides only the target's.
     terms = {
         "fixed": bonus.tier_litres(baseline, zero, used, policy),
         "scaled": bonus.tier_litres(zero, target, zero, policy),
     }
     beats_target = F.col("km_per_l") > F.col("target_rate")
     beats_baseline = F.col("km_per_l") > F.col("baseline_rate")
-    opening = [F.lit(1.0).alias("start"), F.lit(1).alias("trip_count")]
-    opening.append(F.col("bonus_litres").alias("current_litres"))
-    overtaken = F.when(beats_target, F.try_divide("km_per_l", "target_rate"))
-    change = [overtaken.alias("start"), F.lit(0).alias("trip_count"), zero.alias("current_litres")]
+    overtaken_at = F.when(beats_target, F.try_divide("km_per_l", "target_rate"))
+    opening = {"start": F.lit(1.0), "trip_count": F.lit(1), "current_litres": F.col("bonus_litres")}
+    change = {"start": overtaken_at, "trip_count": F.lit(0), "current_litres": zero}
     for name, tier in terms.items():
+        above = tier["above_target"]
         short = F.when(beats_baseline, tier["between"]).otherwise(tier["below_baseline"])
-        first = F.when(beats_target, tier["above_target"]).otherwise(short)
-        opening.append(bonus.crew_share(first).alias(name))
-        change.append(bonus.crew_share(short - tier["above_target"]).alias(name))
-    return F.array(F.struct(*opening), F.struct(*change))
+        opening[name] = bonus.crew_share(F.when(beats_target, above).otherwise(short))
+        change[name] = bonus.crew_share(short - above)
+    steps = (F.struct(*(step[name].alias(name) for name in step)) for step in (opening, change))
+    return F.array(*steps)

@@ -1,7 +1,9 @@
 """Ridge regression on two crossed factors, with the data and the coefficients both distributed.
 
-The second factor is eliminated in closed form, and the remaining system is solved by conjugate
-gradients in the form of Chronopoulos and Gear (1989), which needs one pass per iteration.
+The samples are reduced to cells: a level ``a`` of the first factor, a level ``b`` of the second,
+their number ``n`` and their ``total``. The second factor is eliminated in closed form. The system
+that remains is solved by preconditioned conjugate gradients, in the form of Chronopoulos and Gear
+(1989), which needs one pass over the cells per iteration.
 """
 
 from pyspark.sql import DataFrame
@@ -26,56 +28,60 @@ def crossed_effects(
             F.count("*").alias("n"), F.sum(response).alias("total")
         )
     )
-    first = _solve(cells, penalty, tolerance)
+    first = _first_effects(cells, penalty, tolerance)
     unexplained = lookup(cells, first.select("a", "effect"), ["a"]).withColumn(
         "total", F.col("total") - F.col("n") * F.col("effect")
     )
-    second = _shrunk_means(unexplained, penalty)
-    labelled = [
-        effects.select(F.lit(factor).alias("factor"), F.col(key).alias("level"), "count", "effect")
-        for effects, factor, key in zip((first, second), factors, "ab", strict=True)
-    ]
-    return labelled[0].union(labelled[1]).withColumnRenamed("count", "sample_count")
+    second = _second_effects(unexplained, penalty)
+    effects = first.select(F.lit(factors[0]), "*").union(second.select(F.lit(factors[1]), "*"))
+    return effects.toDF("factor", "level", "sample_count", "effect")
 
 
-def _shrunk_means(cells: DataFrame, penalty: float) -> DataFrame:
-    """The best effect of each ``b`` for explaining the cells' totals."""
+def _second_effects(cells: DataFrame, penalty: float) -> DataFrame:
+    """Each ``b``, its ``count``, and the ``effect`` that best explains the cells' totals alone."""
     count = F.sum("n")
     effect = F.sum("total") / (count + penalty)
     return cells.groupBy("b").agg(count.alias("count"), effect.alias("effect"))
 
 
-def _net_of_second(cells: DataFrame, targets: DataFrame, penalty: float) -> DataFrame:
-    """Per ``a``, the part of the targets' totals that the second factor would absorb."""
-    absorbing = lookup(cells, _shrunk_means(targets, penalty).select("b", "effect"), ["b"])
-    return absorbing.groupBy("a").agg(
-        F.sum("n").alias("count"),
-        F.sum("total").alias("total"),
-        F.sum(F.col("n") * F.col("effect")).alias("absorbed"),
+def _reduced_system(cells: DataFrame, penalty: float) -> DataFrame:
+    """Each ``a``, its ``count``, the ``diagonal`` of its equation and its ``residual`` at 0."""
+    n = F.col("n")
+    return (
+        lookup(cells, _second_effects(cells, penalty), ["b"])
+        .groupBy("a")
+        .agg(
+            F.sum(n).alias("count"),
+            (F.sum(n * (1 - n / (F.col("count") + penalty))) + penalty).alias("diagonal"),
+            F.sum(F.col("total") - n * F.col("effect")).alias("residual"),
+        )
     )
 
 
-def _solve(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """The ``effect`` and ``count`` of each ``a``.
-
-    An ``image`` is a vector multiplied by the matrix of the reduced system.
-    """
-    residual = F.col("residual")
-    guess = residual / (F.col("count") + penalty)
-    state = _net_of_second(cells, cells, penalty).select(
-        "a",
-        "count",
-        (F.col("total") - F.col("absorbed")).alias("residual"),
-        *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
+def _with_image(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Add ``image``: the column ``guess`` multiplied by the matrix of the reduced system."""
+    guessed = lookup(cells, state.select("a", "guess"), ["a"])
+    second = _second_effects(guessed.withColumn("total", F.col("n") * F.col("guess")), penalty)
+    absorbed = (
+        lookup(cells, second, ["b"])
+        .groupBy("a")
+        .agg(F.sum(F.col("n") * F.col("effect")).alias("absorbed"))
     )
+    image = (F.col("count") + penalty) * F.col("guess") - F.col("absorbed")
+    return state.join(absorbed, "a").withColumn("image", image).drop("absorbed")
+
+
+def _first_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Each ``a``, its ``count`` and its ``effect``."""
+    residual, guess, image = F.col("residual"), F.col("guess"), F.col("image")
+    at_zero = dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0))
+    state = _reduced_system(cells, penalty).withColumns(at_zero)
     last_norm, step = float("inf"), 1.0
     for _ in range(_MAX_ITERATIONS):
-        guessed = lookup(cells, state.select("a", guess.alias("guess")), ["a"])
-        targets = guessed.withColumn("total", F.col("n") * F.col("guess"))
-        absorbed = _net_of_second(cells, targets, penalty).select("a", "absorbed")
-        state = stage(state.join(absorbed, "a").withColumn("image", residual - F.col("absorbed")))
+        state = state.withColumn("guess", residual / F.col("diagonal"))
+        state = stage(_with_image(state, cells, penalty))
         largest, norm, curvature = state.agg(
-            F.max(F.abs(residual)), F.sum(residual * guess), F.sum(F.col("image") * guess)
+            F.max(F.abs(residual)), F.sum(residual * guess), F.sum(image * guess)
         ).first()
         # The penalty is the margin by which the normal equations are diagonally dominant, so no
         # effect is further from its optimum than the largest residual divided by it.
@@ -84,13 +90,13 @@ def _solve(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
         carry = norm / last_norm
         last_norm, step = norm, norm / (curvature - carry * norm / step)
         direction = guess + carry * F.col("direction")
-        direction_image = F.col("image") + carry * F.col("direction_image")
-        state = state.select(
-            "a",
-            "count",
-            (residual - step * direction_image).alias("residual"),
-            (F.col("effect") + step * direction).alias("effect"),
-            direction.alias("direction"),
-            direction_image.alias("direction_image"),
+        direction_image = image + carry * F.col("direction_image")
+        state = state.withColumns(
+            {
+                "effect": F.col("effect") + step * direction,
+                "residual": residual - step * direction_image,
+                "direction": direction,
+                "direction_image": direction_image,
+            }
         )
     raise ArithmeticError(f"the effects did not converge in {_MAX_ITERATIONS} iterations")

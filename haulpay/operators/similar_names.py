@@ -2,18 +2,24 @@
 
 Cut a name into eight segments. Two edits touch at most two of them, so a similar name contains the
 other six unchanged, shifted by whatever the edits inserted or deleted. Each name is therefore
-keyed by what remains when two segments are left out, and only names that share a key, and with it
-three quarters of their text, are compared. The number of keys does not grow with a name's length.
+keyed by what remains when two segments are left out, and only names that share a key are compared.
+The number of keys does not grow with a name's length.
+
+Names with a long common part crowd under one key. What was left out of similar names is itself at
+most two edits apart, so a crowded key is split by keying that rest in the same way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.functions.text import ascii_lower
+from haulpay.operators.joins import matching, not_matching
 from haulpay.session import task_count
+from haulpay.sources.datasets import stage
 
 MAX_EDITS = 2
 _SEGMENTS = 8
@@ -26,42 +32,64 @@ _GROWTHS = [
 ]
 
 
-def similar_pairs(left: DataFrame, left_name: str, right: DataFrame, right_name: str) -> DataFrame:
+def similar_pairs(
+    left: DataFrame, left_name: str, right: DataFrame, right_name: str, crowd: int = 2_000
+) -> DataFrame:
     """Join the rows whose names are within ``MAX_EDITS``, ignoring ASCII case.
 
     Adds ``edit_distance``. Each side must have distinct rows and column names of its own.
-    ``right`` gets about ten times as many keys, so it should be the smaller side.
+    ``right`` gets about ten times as many keys, so it should be the smaller side. A key that more
+    than ``crowd`` names of ``left`` share is split, which loses no pair.
     """
-    candidates = _keyed(left, left_name, _UNSHIFTED).join(
-        # Size estimates ignore the expansion into keys, and would get a large side broadcast.
-        _keyed(right, right_name, _GROWTHS).hint("merge"),
-        "_key",
+    left_text, right_text = ascii_lower(F.col(left_name)), ascii_lower(F.col(right_name))
+    candidates = _candidates(
+        left.withColumns({"_left": left_text, "_rest": left_text, "_key": F.lit(0)}),
+        right.withColumns({"_right": right_text, "_rest": right_text, "_key": F.lit(0)}),
+        crowd,
     )
-    distance = F.levenshtein(f"_{left_name}", f"_{right_name}", MAX_EDITS).alias("edit_distance")
-    pairs = candidates.select(*left.columns, *right.columns, distance)
+    distance = F.levenshtein("_left", "_right", MAX_EDITS).alias("edit_distance")
+    pairs = reduce(DataFrame.union, candidates).select(*left.columns, *right.columns, distance)
     return pairs.where(F.col("edit_distance") >= 0).distinct()
 
 
-def _keyed(names: DataFrame, name: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """One row per name and key, for each pair of left-out segments and each of their growths."""
-    text = F.col(f"_{name}")
-    first, second = F.col("_first"), F.col("_second")
-    shift, growth = F.col("_shift"), F.col("_growth")
+def _candidates(left: DataFrame, right: DataFrame, crowd: int) -> Iterator[DataFrame]:
+    """The pairs that share a key: first under the ordinary keys, then within the crowded ones."""
+    left, right = _keyed(left, _UNSHIFTED), _keyed(right, _GROWTHS)
+    # A rest no longer than the edits can be replaced whole, so it cannot tell names apart.
+    sizes = left.where(F.length("_rest") > MAX_EDITS).groupBy("_key").count()
+    crowded = stage(sizes.where(F.col("count") > crowd).select("_key"))
+    # Size estimates ignore the expansion into keys, and would get a large side broadcast.
+    yield not_matching(left, crowded).drop("_rest").join(right.drop("_rest").hint("merge"), "_key")
+    if not crowded.isEmpty():
+        left, right = stage(matching(left, crowded)), stage(matching(right, crowded))
+        yield from _candidates(left, right, crowd)
+
+
+def _keyed(names: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
+    """For each way to leave out two segments of ``_rest``: the new ``_key``, and those two."""
+    text = F.col("_rest")
+    cut = ("_first", "_second", "_shift", "_growth")
+    first, second, shift, growth = map(F.col, cut)
     length = F.length(text) - growth
 
     def start(segment: Column) -> Column:
         return F.floor(segment * length / _SEGMENTS).cast("int")
 
-    head = F.left(text, start(first))
-    middle = F.substr(text, start(first + 1) + shift + 1, start(second) - start(first + 1))
-    tail = F.right(text, length - start(second + 1))
-    key = F.xxhash64(length, first, second, head, middle, tail).alias("_key")
+    def between(begin: Column, end: Column) -> Column:
+        return F.substr(text, begin + 1, end - begin)
+
+    tail_start = start(second + 1) + growth
+    middle_start = F.least(start(first + 1) + shift, tail_start)
+    middle_end = F.least(start(second) + shift, tail_start)
+    head, tail = F.left(text, start(first)), F.substr(text, tail_start + 1)
+    key = F.xxhash64("_key", length, first, second, head, between(middle_start, middle_end), tail)
+    rest = F.concat(between(start(first), middle_start), between(middle_end, tail_start))
     return (
-        names.withColumn(f"_{name}", ascii_lower(F.col(name)))
         # Names are small and their keys many, so the tasks are not sized by the bytes of the names.
-        .repartition(task_count(names.sparkSession), text)
-        .select("*", F.inline(_cuts(growths)).alias("_first", "_second", "_shift", "_growth"))
-        .select(*names.columns, text, key)
+        names.repartition(task_count(names.sparkSession), "_key", text)
+        .select("*", F.inline(_cuts(growths)).alias(*cut))
+        .withColumns({"_key": key, "_rest": rest})
+        .drop(*cut)
     )
 
 

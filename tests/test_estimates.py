@@ -4,6 +4,7 @@ from collections import defaultdict
 from math import ceil, sqrt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -15,6 +16,8 @@ from haulpay.sources.datasets import load_rules, load_table
 from tests.builders import trips
 from tests.compare import connect, sql_rows
 
+on_more_trips = pytest.mark.parametrize("data_dir", ["medium", "awkward"], indirect=True)
+
 
 def settled_trips(data_dir, condition="true"):
     return sql_rows(connect(data_dir), f"FROM ({SETTLED_SQL}) WHERE {condition}")
@@ -31,10 +34,11 @@ def sizes(groups):
     return {key: len(rows) for key, rows in groups.items()}
 
 
-def test_quantiles_are_within_half_a_percent_of_their_rank(spark, medium_dir):
-    hauls = settled_trips(medium_dir, "km > 0 AND km_per_l > 0")
+@on_more_trips
+def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
+    hauls = settled_trips(data_dir, "km > 0 AND km_per_l > 0")
     cells = grouped(hauls, "vehicle_type", "distance_band")
-    result = fleet.approx_economy_quantiles(spark, medium_dir).collect()
+    result = fleet.approx_economy_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.trip_count for row in result} == sizes(cells)
     for row in result:
         readings = np.array([trip["km_per_l"] for trip in cells[row[:2]]])
@@ -44,14 +48,15 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, medium_dir):
             assert (readings <= estimate).sum() >= (share - 0.005) * len(readings) - 1
 
 
-def test_distinct_counts_are_within_five_percent(spark, medium_dir):
+@on_more_trips
+def test_distinct_counts_are_within_five_percent(spark, data_dir):
     rows = [
         trip | {"month": month}
-        for trip in settled_trips(medium_dir)
+        for trip in settled_trips(data_dir)
         for month in ("all", f"{trip['departed_at']:%Y-%m}" if trip["departed_at"] else "undated")
     ]
     cells = grouped(rows, "vehicle_type", "month")
-    result = fleet.approx_distinct_activity(spark, medium_dir).collect()
+    result = fleet.approx_distinct_activity(spark, data_dir).collect()
     assert {row[:2]: row.trip_count for row in result} == sizes(cells)
     for row in result:
         for name, estimate in zip(("job_no", "driver", "vehicle_no"), row[3:], strict=True):
@@ -59,10 +64,11 @@ def test_distinct_counts_are_within_five_percent(spark, medium_dir):
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_the_audit_sample_is_complete_fair_and_repeatable(spark, medium_dir):
-    raw, rules = load_table(spark, medium_dir, "trips"), load_rules(spark, medium_dir)
+@on_more_trips
+def test_the_audit_sample_is_complete_fair_and_repeatable(spark, data_dir):
+    raw, rules = load_table(spark, data_dir, "trips"), load_rules(spark, data_dir)
     sample = sorted(pay_audits.audit_sample(raw, rules).collect())
-    candidates = grouped(settled_trips(medium_dir, "abs(fuel_bonus) > 0.005"), "report_id")
+    candidates = grouped(settled_trips(data_dir, "abs(fuel_bonus) > 0.005"), "report_id")
     draws = grouped(sample, "report_id")
     assert draws.keys() == candidates.keys()
     from_first_half = 0

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulpay.operators.components import component_roots
-from haulpay.operators.similar_names import similar_pairs
+from haulpay.operators.similar_names import _candidates, similar_pairs
 from haulpay.queries.data_checks import entitlement_name_matches
 from haulpay.queries.drivers import crew_groups
 from haulpay.queries.settlement import CLEANED_SQL, ENTITLED_SQL
@@ -35,7 +36,8 @@ def groups_of(crews) -> dict:
     return group
 
 
-def test_every_similar_pair_is_found_at_every_length(spark):
+@pytest.mark.parametrize("crowd", [2_000, 1, 0])
+def test_every_similar_pair_is_found_at_every_length(spark, crowd):
     random, letters = Random(5), "abAéÉก้ 𝐀"
 
     def edited(name):
@@ -48,10 +50,20 @@ def test_every_similar_pair_is_found_at_every_length(spark):
     left = {"".join(random.choices(letters, k=length)) for length in [*range(20), 33, 90] * 3}
     right = {edited(name) for name in sorted(left) for _ in range(8)}
     names, others = (spark.createDataFrame(sorted(side), "string") for side in (left, right))
-    pairs = similar_pairs(names.toDF("name"), "name", others.toDF("other"), "other")
+    pairs = similar_pairs(names.toDF("name"), "name", others.toDF("other"), "other", crowd)
     assert sorted(pairs.collect()) == close_pairs(left, right)
 
 
+def test_names_with_a_long_common_part_are_not_all_compared(spark):
+    def names(count):
+        suffix = F.left(F.md5(F.col("id").cast("string")), F.lit(10))
+        name = F.concat(F.lit("relief driver of the head office "), suffix)
+        return spark.range(count).select(name.alias("_rest"), F.lit(0).alias("_key"))
+
+    compared = sum(pairs.count() for pairs in _candidates(names(3_000), names(200), crowd=500))
+    assert compared < 3_000 * 200 / 10
+
+
 def test_entitlement_name_matches(spark, data_dir):
     database = connect(data_dir)
     driven = Counter(trip["driver"] for trip in sql_rows(database, CLEANED_SQL) if trip["driver"])
