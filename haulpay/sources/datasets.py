@@ -7,9 +7,10 @@ from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
-from haulpay.sources.filesystem import TemporaryFolder, holds_only_spark_output
+from haulpay.sources.filesystem import TemporaryFolder, holds_only_spark_output, literal_path
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Results stored batch by batch rely on this marker, whatever the cluster's default.
@@ -23,7 +24,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The schema is the files' own. Under a declared one an absent column would be read as nulls and
     paid as nothing, where now it is an error.
     """
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return read_dataset(spark, f"{data_dir}/{name}.parquet")
+
+
+def read_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the Parquet dataset at exactly this path, whatever characters it holds."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(literal_path(path))
 
 
 def load_rules(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> Rules:
@@ -47,7 +54,7 @@ def write_dataset(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write dataset ``name`` in ``folder``, in place of an earlier one, and return its rows."""
     path = f"{folder}/{name}"
     dataset_writer(frame, path).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return read_dataset(frame.sparkSession, path, frame.schema)
 
 
 def stage(frame: DataFrame) -> DataFrame:

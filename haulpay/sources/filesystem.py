@@ -1,11 +1,17 @@
 """The few file system calls that Spark has no DataFrame API for, made through Hadoop."""
 
+import re
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+# The URI schemes that Hadoop and Arrow spell differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -36,6 +42,21 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().getPath()
 
 
+def literal_path(path: str) -> str:
+    """A path as Spark's readers must be given it, since they take ``[1]`` or ``*`` for patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def task_filesystem(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """A file system that can be sent to Python tasks, and what ``path`` is called in it."""
+    filesystem, location = _resolve(spark, path)
+    uri = filesystem.makeQualified(location).toUri()
+    if uri.getScheme() == "file":
+        return fs.LocalFileSystem(), uri.getPath()
+    scheme = _ARROW_SCHEMES.get(uri.getScheme(), uri.getScheme())
+    return fs.FileSystem.from_uri(f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}")
+
+
 def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
     """Whether a path is absent, or a folder of nothing but Spark's part files and markers."""
     filesystem, location = _resolve(spark, path)
