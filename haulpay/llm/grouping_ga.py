@@ -11,7 +11,6 @@ _UNPLACED = -1
 _MOST_BINS_INJECTED = 4
 _BINS_DISSOLVED = 3
 _SEED_JITTER = 0.02
-_MOST_SLACK = 0
 
 
 class Island:
@@ -21,7 +20,7 @@ class Island:
         self._lengths, self._capacity, self._random = lengths, capacity, random
 
     def founders(self, count: int) -> list[np.ndarray]:
-        """Best-fit decreasing, a least-slack packing, and best-fit in ever more disturbed orders."""
+        """Best-fit decreasing, best-fit in ever more disturbed orders, and least slack."""
         packings = []
         for founder in range(max(1, count - 1)):
             noise = self._random.normal(1, _SEED_JITTER * founder, len(self._lengths))

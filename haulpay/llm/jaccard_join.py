@@ -92,7 +92,7 @@ def drop_near_duplicates(
 
 
 def _linked_rows(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:
-    """Each row's identity, ``n_shingles``, ``n_links`` and, if linked, its group's ``first_row``."""
+    """Each row's identity, ``n_shingles``, ``n_links`` and any group's ``first_row``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column())
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     schema = "n_shingles long, node long, check long, bitmap binary, keys array<long>, n_keys long"

@@ -34,7 +34,7 @@ _ROUNDING = 1e-11
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Stored rows of ``id``, vector ``value`` and one of ``buckets`` per table, and their number."""
+    """``size`` stored rows of ``id``, vector ``value``, and one of ``buckets`` per table."""
 
     rows: DataFrame
     size: int
@@ -75,7 +75,7 @@ def probes_for_recall(
     they and their neighbours are collected.
     """
     chosen = stage(_usable(queries).orderBy(F.xxhash64("id")).limit(sample))
-    truth = _exhaustive(index, chosen, k, TileSize()).select("query_id", F.col("vec_id").alias("id"))
+    truth = _exhaustive(index, chosen, k, TileSize()).selectExpr("query_id", "vec_id AS id")
     wanted = index.rows.select("id", "buckets").join(F.broadcast(stage(truth)), "id")
     wanted = lookup_found(wanted, chosen.toDF("query_id", "value"), ["query_id"]).toArrow()
     hasher, probes = index.hasher, 1
@@ -184,7 +184,8 @@ class _Ranking:
         last = places == self._k - 1
         self._floors[owners[last]] = scores[order[last]] - self._margins[owners[last]]
         best = order[places < self._k]
-        self._pairs, self._scores, self._shortlist, self._waiting = pairs[:, best], scores[best], [], 0
+        self._pairs, self._scores = pairs[:, best], scores[best]
+        self._shortlist, self._waiting = [], 0
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:

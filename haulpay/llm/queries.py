@@ -92,7 +92,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its entities by kind, a digest of their spans, all spans, and the clean text."""
+    """Per document: its entities by kind, a digest of their spans, all spans and the clean text."""
     docs = load_table(spark, data_dir, "documents")
     return sanitise(docs, find_revealing_terms(docs)).select(
         "doc_id",

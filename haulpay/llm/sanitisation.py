@@ -89,7 +89,8 @@ def find_revealing_terms(
     unsafe = pairs.where(is_evident & (disclosure >= policy.threshold))
     unsafe = stage(unsafe.groupBy("form").agg(F.max(disclosure).alias("disclosure")))
 
-    terms = lookup_found(near.select("term").distinct(), unsafe.toDF("term", "disclosure"), ["term"])
+    terms = near.select("term").distinct()
+    terms = lookup_found(terms, unsafe.withColumnRenamed("form", "term"), ["term"])
     ladder = F.array_append(policy.generalise(F.col("term")), REMOVED)
     options = terms.select("*", F.posexplode(ladder).alias("step", "form"))
     safe = not_matching(options, unsafe.select("form")).groupBy("term", "disclosure")
@@ -139,7 +140,8 @@ def replace_texts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     is_null = F.col("text").isNull().alias("is_null")
     rows = docs.select("text", is_null, bundle(docs.drop("text").columns))
     sanitised = sanitise(rows, terms, keep=rows.columns)
-    return sanitised.select(unbundle(docs.columns, {"text": F.when(~F.col("is_null"), F.col("text"))}))
+    text = F.when(~F.col("is_null"), F.col("text"))
+    return sanitised.select(unbundle(docs.columns, {"text": text}))
 
 
 class _Reading:
@@ -172,7 +174,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         totals = [_COUNTS.empty_table().select(["term", "count"])]
         for _, texts in text_slices(batch):
             reading = _Reading(texts)
-            totals.append(pa.table([reading.words.distinct, reading.words.counts()], totals[0].schema))
+            words = reading.words
+            totals.append(pa.table({"term": words.distinct, "count": words.counts()}))
             near = [
                 counts
                 for row in reading.entities

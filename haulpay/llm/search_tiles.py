@@ -30,7 +30,7 @@ def is_finite_vector(vector: Column) -> Column:
 
 
 def one_row_per_id(frame: DataFrame, value: Column) -> DataFrame:
-    """Columns ``id`` and ``value``, without null ids. Of a repeated id the greatest value counts."""
+    """Columns ``id`` and ``value``, without nulls. Of a repeated id the greatest value counts."""
     rows = frame.select(F.col("vec_id").cast("long").alias("id"), value.alias("value"))
     return rows.dropna().groupBy("id").agg(F.max("value").alias("value"))
 
@@ -76,5 +76,6 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
     Spark applies the limit before the shuffle too, so a query brings ``k`` hits from each task.
     """
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.dense_rank().over(best_first).alias("rank"), "vec_id", "score")
+    rank = F.dense_rank().over(best_first).alias("rank")
+    ranked = hits.select("query_id", rank, "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()

@@ -28,7 +28,7 @@ def bundle(names: Sequence[str]) -> Column:
 
 
 def unbundle(names: Sequence[str], replaced: Mapping[str, Column]) -> list[Column]:
-    """The columns of a ``bundle`` again, with those in ``replaced`` in their place or after them."""
+    """The columns of a ``bundle`` again, with ``replaced`` ones in their place or after them."""
     columns = {name.lower(): F.col("carried")[name].alias(name) for name in names}
     return list((columns | {name: value.alias(name) for name, value in replaced.items()}).values())
 

@@ -64,7 +64,7 @@ def judge_urls(
     keep: Sequence[str] = ("page_id",),
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
-    """The columns in ``keep``, and ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``.
+    """Add to ``keep``: ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
     The longest rule that fits the ``url`` decides, the first of equally long ones; without one the
     template does. Labels are the rules' verdicts, and elsewhere ``is_bad``, which may be null.

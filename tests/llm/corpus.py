@@ -37,7 +37,10 @@ ODD_TEXTS = [
     "ภาษาไทย 漢字 😀",
 ]
 # Characters and words that tokenizers treat in special ways.
-AWKWARD_PARTS = [*"ab C  \n\t\r.,!'é\u00a0\u2003\u0085İß×1漢▁\u0301\x1c😀", "'s", "'re", " the", "     "]
+AWKWARD_PARTS = [
+    *"ab C  \n\t\r.,!'é\u00a0\u2003\u0085İß×1漢▁\u0301\x1c😀",
+    *["'s", "'re", " the", "     "],
+]
 
 
 def prose(words: int, seed: int, language: str = "ka") -> str:

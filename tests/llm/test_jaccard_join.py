@@ -54,7 +54,8 @@ def families() -> list[tuple]:
 def test_sets_have_the_plain_sizes_and_overlaps(texts, width):
     hashed = [set(one) for one in shingles.shingle_sets(pa.array(texts), width)]
     plain = [plain_set(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (hashed, plain)]
+    assert overlaps[0] == overlaps[1]
 
 
 @settings(deadline=None, max_examples=400)

@@ -33,7 +33,8 @@ def checked_sequences(rows: list[dict], capacity: int) -> dict[int, list[dict]]:
     sequences = defaultdict(list)
     for row in sorted(rows, key=lambda row: row["offset"]):
         earlier = sequences[row["sequence_id"]]
-        assert row["offset"] == sum(piece["length"] for piece in earlier) <= capacity - row["length"]
+        assert row["offset"] == sum(piece["length"] for piece in earlier)
+        assert row["offset"] + row["length"] <= capacity
         earlier.append(row)
     return sequences
 
@@ -96,7 +97,7 @@ def test_odd_rows_are_cut_packed_in_pools_and_assembled(spark, vocabulary):
 
     assembled = {row["sequence_id"]: row["tokens"] for row in rows_of(assemble_sequences(packed))}
     sequences = checked_sequences(placed, 64).items()
-    assert assembled == {key: b"".join(part["tokens"] for part in parts) for key, parts in sequences}
+    assert assembled == {key: b"".join(row["tokens"] for row in own) for key, own in sequences}
 
 
 @pytest.mark.parametrize("length", [None, 0, 9])

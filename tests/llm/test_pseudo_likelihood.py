@@ -59,7 +59,7 @@ def test_training_learns_what_only_both_sides_tell(spark):
     training = Training(window=1, mask_rate=1, averagings=2, batch=32)
     model = train_masked_model(frame_of(spark, [(n, sums(n)) for n in range(60)]), training)
     held_out = frame_of(spark, [(0, sums(100)), (1, sums(100, error=1))])
-    rows = {row["doc_id"]: row["pseudo_perplexity"] for row in rows_of(score_documents(held_out, model))}
+    rows = dict(score_documents(held_out, model).select("doc_id", "pseudo_perplexity").collect())
     # Either neighbour alone leaves three choices for each token. Both settle every third token.
     assert rows[0] < 2.3 and rows[1] > 6
 

@@ -96,7 +96,8 @@ def test_disclosure_is_the_revealed_share_of_the_information(letters):
 
 @pytest.mark.parametrize("broadcast_bytes", [1000, 0])
 def test_terms_are_generalised_or_removed_wherever_they_stand(letters, broadcast_bytes):
-    rows = {row["doc_id"]: row for row in rows_of(sanitise(*letters, broadcast_bytes=broadcast_bytes))}
+    sanitised = sanitise(*letters, broadcast_bytes=broadcast_bytes)
+    rows = {row["doc_id"]: row for row in rows_of(sanitised)}
     assert rows[0]["text"] == "we write to zor* [EMAIL] in 771*"
     assert rows[3]["spans"] == [{"kind": "term", "start": 2, "end": 9, "replacement": "zor*"}]
     assert rows[4]["text"] == "we write to [REDACTED] [IP]"

@@ -117,7 +117,8 @@ def test_starved_queries_get_all_candidates_among_odd_vectors(spark):
 
 
 def test_recall_against_brute_force(spark, small_dir):
-    vectors = {row["vec_id"]: np.array(row["embedding"]) for row in read_rows(small_dir, "embeddings")}
+    embeddings = read_rows(small_dir, "embeddings")
+    vectors = {row["vec_id"]: np.array(row["embedding"]) for row in embeddings}
     truth = brute_force([n for n in vectors if n % 20 == 0], vectors, np.dot, 20)
     found = rows_of(queries.approximate_neighbours(spark, small_dir))
     pairs = {(hit["query_id"], hit["vec_id"]): hit["score"] for hit in found}

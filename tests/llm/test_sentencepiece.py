@@ -21,6 +21,8 @@ from haulpay.llm.sentencepiece_model import (
 from tests.compare import rows_of
 from tests.llm.corpus import AWKWARD_PARTS, frame_of, odd_rows, read_rows, tokenizer_file
 
+AWKWARD_TEXT = st.lists(st.sampled_from([*AWKWARD_PARTS, "<s>", "<0x41>"])).map("".join)
+
 
 @pytest.fixture(scope="module")
 def model_file():
@@ -35,7 +37,8 @@ def field(number: int, payload: bytes) -> bytes:
 
 
 def piece(text: str, score: float = 0, kind: int = NORMAL) -> bytes:
-    return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+    score_and_kind = b"\x15" + struct.pack("<f", score) + b"\x18" + bytes([kind])
+    return field(1, field(1, text.encode()) + score_and_kind)
 
 
 def unigram_model(byte_fallback: bool, normalizer: bytes) -> bytes:
@@ -67,7 +70,7 @@ def rebuilt_and_original(request, model_file):
 
 
 @settings(deadline=None, max_examples=200, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from([*AWKWARD_PARTS, "<s>", "<0x41>"])).map("".join), min_size=1))
+@given(st.lists(AWKWARD_TEXT, min_size=1))
 def test_parity_with_the_original_library(rebuilt_and_original, texts):
     encode, decode, original = rebuilt_and_original
     ids, _, has_parity, _ = encode(pa.array(texts))
@@ -129,6 +132,7 @@ def test_an_empty_table(spark, model_file):
 
 def test_query_matches_the_original_library(spark, small_dir, model_file):
     original = SentencePieceProcessor(model_file=model_file)
-    found = {r["doc_id"]: r["token_ids"] for r in rows_of(queries.sentencepiece_ids(spark, small_dir))}
+    encoded = rows_of(queries.sentencepiece_ids(spark, small_dir))
+    found = {row["doc_id"]: row["token_ids"] for row in encoded}
     documents = read_rows(small_dir, "documents")
     assert found == {row["doc_id"]: original.encode(row["text"]) for row in documents}

@@ -15,7 +15,7 @@ def test_rules_decide_first_and_junk_templates_otherwise(spark, tmp_path):
     long_path = "/x" * 20_000
     expected = {
         "https://A.Example.COM/en/1?x=/y#z": ("a.example.com", "/en/1", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://badexample.com/en/1": ("badexample.com", "/en/1", "com/", "allow"),
         "http://example.com": ("example.com", "", None, "allow"),
         "http://net/es/?u=http://b.com/": ("net", "/es/", "net/es/", "block"),
@@ -27,7 +27,7 @@ def test_rules_decide_first_and_junk_templates_otherwise(spark, tmp_path):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = [(n, url, "<p>Plain words on a page.</p>" if n else None) for n, url in enumerate(expected)]
+    pages = [(n, url, "<p>Some plain words.</p>" if n else None) for n, url in enumerate(expected)]
     for n in range(6):
         pages.append((100 + n, f"http://junk.org/p/{n}", "<script>words</script><p>a$$$ b###</p>"))
         expected[f"http://junk.org/p/{n}"] = ("junk.org", f"/p/{n}", None, "block")

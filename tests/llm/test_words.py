@@ -38,7 +38,8 @@ def test_symbols_are_tokens_of_their_own():
 
 
 def test_runs_stay_under_the_limit_unless_they_hold_one():
-    assert list(bounded_runs(np.array([2, 2, 9, 0, 1, 3, 1]), 4)) == [(0, 2), (2, 3), (3, 6), (6, 7)]
+    runs = bounded_runs(np.array([2, 2, 9, 0, 1, 3, 1]), 4)
+    assert list(runs) == [(0, 2), (2, 3), (3, 6), (6, 7)]
 
 
 def test_bytes_that_are_not_utf8_are_replaced():
@@ -57,7 +58,7 @@ def encoder_and_tokenizer(request):
 
 
 @settings(deadline=None, max_examples=200)
-@given(texts=AWKWARD_TEXTS | st.lists(st.text()) | st.lists(st.text(st.characters(codec="latin-1"))))
+@given(texts=AWKWARD_TEXTS | st.lists(st.text() | st.text(st.characters(codec="latin-1"))))
 def test_fragments_give_the_ids_of_whole_texts(encoder_and_tokenizer, texts):
     encoder, tokenizer = encoder_and_tokenizer
     bounds, ids = encoder(pa.array(texts, pa.string()))
