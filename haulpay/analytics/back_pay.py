@@ -11,8 +11,9 @@ from haulpay.analytics.report_checks import mistaken_totals
 from haulpay.functions.bonus import HALF_SATANG
 from haulpay.operators.cleaning import conform_trips
 from haulpay.operators.corrections import apply_corrections
-from haulpay.operators.joins import lookup, matching
+from haulpay.operators.joins import lookup, matching, not_matching
 from haulpay.operators.records import row_records, settle_records
+from haulpay.operators.report_tables import Aliases, extract_headers
 from haulpay.operators.settlement import settle_by_report
 from haulpay.operators.totals import PAYEE, driver_summary
 from haulpay.operators.windows import GroupTotals, SplitFrame, with_windows
@@ -52,6 +53,24 @@ def dropped_trip_adjustments(rows: DataFrame, rules: Rules) -> DataFrame:
     return pay_differences(old, new)
 
 
+def alias_effects(rows: DataFrame, summary: DataFrame, aliases: Aliases, rules: Rules) -> DataFrame:
+    """A driver summary made under ``aliases``, beside what ``rules`` alone pay for the same rows.
+
+    A driver whom one side lacks has 0 there. An ``adjustment`` within half a satang is 0.
+    """
+    changed = [name for name in aliases if aliases[name] != rules.header_aliases.get(name, name)]
+    has_changed = F.arrays_overlap("headers", F.lit(changed).cast("array<string>"))
+    touched = stage(extract_headers(rows).where(has_changed).select(*REPORT).distinct())
+    records = stage(row_records(matching(rows, touched), rules.header_aliases))
+    columns = (*PAYEE, "trip_count", "total_bonus")
+    old = settle_records(records, rules).transform(driver_summary).union().select(*columns)
+    old = old.union(not_matching(summary, touched).select(*columns))
+    both = summary.join(old.toDF(*PAYEE, "old_trip_count", "old_total"), list(PAYEE), "full")
+    difference = F.col("total_bonus") - F.col("old_total")
+    adjustment = F.when(F.abs(difference) > HALF_SATANG, difference).otherwise(0.0)
+    return both.fillna(0).withColumn("adjustment", adjustment)
+
+
 def pay_differences(old: SplitFrame, new: SplitFrame) -> DataFrame:
     """The drivers whose summary total differs between two settlements, and the ``adjustment``."""
     old_pay, new_pay = (

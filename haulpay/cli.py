@@ -5,18 +5,22 @@ import inspect
 import math
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulpay import queries
+from haulpay.operators.report_tables import aliases_in_force
 from haulpay.operators.sheets import label_bands
 from haulpay.plans.settle import settle_report_folder
-from haulpay.rules import STANDARD_POLICY, Policy, Rules
+from haulpay.rules import STANDARD_POLICY, Policy
 from haulpay.schemas import TABLE_SCHEMAS
 from haulpay.session import build_session
 from haulpay.sources.csv_sheets import DETAIL_CSV, SUMMARY_CSV
 from haulpay.sources.datasets import load_rules, write_dataset
+from haulpay.sources.filesystem import literal_path
+from haulpay.sources.report_sheets import write_report_sheets
 from haulpay.standard_rules import standard_rules
 from haulpay.streaming.reports import settle_arriving_reports
 
@@ -48,6 +52,16 @@ def _parser() -> argparse.ArgumentParser:
         default=STANDARD_POLICY.fuel_price,
         help="baht per litre (default: %(default)s)",
     )
+    job.add_argument(
+        "--file-prices",
+        help="CSV with the header report_id,fuel_price, for files that have a price of their own",
+    )
+    job.add_argument(
+        "--aliases", help="CSV with the header alias_id,header,alias_for: other names for headers"
+    )
+    job.add_argument(
+        "--skip", help="regular expression for names that are only audited, such as partial uploads"
+    )
     rules = job.add_mutually_exclusive_group()
     rules.add_argument("--rules", help="folder with the three rule tables as Parquet")
     rules.add_argument(
@@ -59,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     settle = commands.add_parser("settle", parents=[job], help="settle all reports in a folder")
     settle.add_argument("--csv", action="store_true", help="also write both sheets as CSV")
+    settle.add_argument("--sheets", action="store_true", help="also write CSV files per report")
     settle.set_defaults(run=_settle)
     watch = commands.add_parser("watch", parents=[job], help="settle reports not yet settled")
     watch.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
@@ -66,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query and write its result")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     query.add_argument("data", help="folder of Parquet tables")
-    query.add_argument("output", help="folder for the result")
+    query.add_argument("output", help="folder for the result and whatever else the job writes")
     query.set_defaults(run=_query)
     return parser
 
@@ -78,32 +93,45 @@ def price(text: str) -> float:
     return value
 
 
-def _rules(spark: SparkSession, arguments: argparse.Namespace) -> Rules:
+def _read_csv(spark: SparkSession, path: str | None, schema: str) -> DataFrame | None:
+    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+    return reader.csv(literal_path(path), schema) if path else None
+
+
+def _job_options(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     policy = Policy(fuel_price=arguments.fuel_price)
     if arguments.rules:
-        return load_rules(spark, arguments.rules, policy)
-    entitlements = None
-    if arguments.entitlements:
-        reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
-        entitlements = reader.csv(arguments.entitlements, TABLE_SCHEMAS["entitlements"])
-    return standard_rules(spark, entitlements, policy)
+        rules = load_rules(spark, arguments.rules, policy)
+    else:
+        entitlements = _read_csv(spark, arguments.entitlements, TABLE_SCHEMAS["entitlements"])
+        rules = standard_rules(spark, entitlements, policy)
+    if arguments.aliases:
+        alias_list = _read_csv(spark, arguments.aliases, TABLE_SCHEMAS["header_aliases"])
+        rules = replace(rules, header_aliases=aliases_in_force(alias_list))
+    prices = _read_csv(spark, arguments.file_prices, "report_id string, fuel_price string")
+    return {"rules": rules, "fuel_prices": prices, "skip": arguments.skip}
 
 
 def _settle(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    rules = _rules(spark, arguments)
-    settlement = settle_report_folder(spark, arguments.reports, arguments.output, rules)
+    options = _job_options(spark, arguments)
+    settlement = settle_report_folder(spark, arguments.reports, arguments.output, **options)
+    detail = label_bands(settlement.detail)
     if arguments.csv:
-        DETAIL_CSV.write(label_bands(settlement.detail), arguments.output)
+        DETAIL_CSV.write(detail, arguments.output)
         SUMMARY_CSV.write(settlement.summary, arguments.output)
+    if arguments.sheets:
+        write_report_sheets(detail, settlement.summary, arguments.output)
     settlement.file_audit.groupBy("status").count().show()
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    rules = _rules(spark, arguments)
-    job = settle_arriving_reports(spark, arguments.reports, arguments.output, rules)
+    options = _job_options(spark, arguments)
+    job = settle_arriving_reports(spark, arguments.reports, arguments.output, **options)
     job.start(arguments.every).awaitTermination()
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = ready_made_queries()[arguments.name](spark, arguments.data)
+    query = ready_made_queries()[arguments.name]
+    writes = "output" in inspect.signature(query).parameters
+    result = query(spark, arguments.data, **({"output": arguments.output} if writes else {}))
     write_dataset(result, arguments.output, arguments.name)

@@ -6,9 +6,9 @@ times faster than ``html.parser``, and this step sees every byte of every report
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
-
-Row = tuple[list[str], list[str], str]
+from typing import NamedTuple
 
 # HTML elements that have no content and no end tag.
 _VOID_ELEMENTS = frozenset(
@@ -33,73 +33,87 @@ _TOKEN = re.compile(
 )
 
 
-class _TableCollector:
-    """Gathers texts, cells, rows and tables in the order in which they start.
+class Row(NamedTuple):
+    """Where a row's text lies in the document's, and the numbers of the cells inside it."""
+
+    start: int
+    end: int
+    th: range
+    td: range
+
+
+class Document:
+    """The text of a document, and its tables, rows and cells as ranges, in order of their start.
+
+    Rows and cells count at any depth, so those of a nested table belong to the outer one too.
+    Nothing closes implicitly and stray end tags are ignored. Comments, scripts, styles and a tag
+    cut off by the end of the file contribute nothing.
 
-    An element's content is whatever was gathered between its start and its end, so nested and
-    unclosed elements need no tree.
+    Unclosed elements contain all that follows them, so their texts can add up to the cube of the
+    document's length. Only the ranges are kept, and a text is made when it is asked for.
     """
 
-    def __init__(self) -> None:
-        self.texts: list[str] = []
-        self.found: dict[str, list] = {"table": [], "tr": [], "th": [], "td": []}
+    def __init__(self, html: str) -> None:
+        self._found: dict[str, list] = {"table": [], "tr": [], "th": [], "td": []}
         self._open: list[tuple] = []
         self._open_counts: Counter[str] = Counter()
-
-    def start(self, tag: str) -> None:
-        self._open.append((tag, len(self.texts), *map(len, self.found.values())))
+        self.text = "".join(self._scan(html))
+        while self._open:
+            self._close_innermost(len(self.text))
+
+    def tables(self) -> Iterator[list[Row]]:
+        """The rows of each table."""
+        return (self._found["tr"][start:end] for start, end in self._found["table"])
+
+    def cells(self, tag: str, numbers: range) -> list[str]:
+        """The stripped texts of some ``th`` or ``td`` cells."""
+        spans = self._found[tag][numbers.start : numbers.stop]
+        return [self.text[start:end].strip() for start, end in spans]
+
+    def whole_row(self, row: Row) -> tuple[list[str], list[str], str]:
+        """A row's ``th`` texts, its ``td`` texts, and all its text with white space evened out."""
+        row_text = " ".join(self.text[row.start : row.end].split())
+        return self.cells("th", row.th), self.cells("td", row.td), row_text
+
+    def _scan(self, html: str) -> list[str]:
+        texts, length = [], 0
+        for token in _TOKEN.finditer(html):
+            text, cell, cell_text, _, end, tag, close, bracket = token.groups()
+            if text or bracket:
+                texts.append(unescape(text) + (bracket or ""))
+                length += len(texts[-1])
+            if cell:
+                # A cell holding only text, as nearly all do, is taken in one step.
+                texts.append(cell_text := unescape(cell_text))
+                self._found[cell.lower()].append((length, length := length + len(cell_text)))
+            elif close and (tag := tag.lower()) not in _VOID_ELEMENTS:
+                if not end:
+                    self._start(tag, length)
+                if end or close == "/>":
+                    self._end(tag, length)
+        return texts
+
+    def _start(self, tag: str, position: int) -> None:
+        self._open.append((tag, position, *map(len, self._found.values())))
         self._open_counts[tag] += 1
-        if tag in self.found:
-            self.found[tag].append(None)
+        if tag in self._found:
+            self._found[tag].append(None)
 
-    def end(self, tag: str) -> None:
+    def _end(self, tag: str, position: int) -> None:
         """Close everything back to the nearest open ``tag``, if there is one."""
         if self._open_counts[tag]:
-            while self._close_innermost() != tag:
+            while self._close_innermost(position) != tag:
                 pass
 
-    def finish(self) -> list[list[Row]]:
-        while self._open:
-            self._close_innermost()
-        return self.found["table"]
-
-    def _close_innermost(self) -> str:
-        tag, text_at, table_at, tr_at, th_at, td_at = self._open.pop()
+    def _close_innermost(self, end: int) -> str:
+        tag, start, table_at, tr_at, th_at, td_at = self._open.pop()
         self._open_counts[tag] -= 1
-        found = self.found
+        found = self._found
         if tag == "tr":
-            row_text = " ".join("".join(self.texts[text_at:]).split())
-            found["tr"][tr_at] = (found["th"][th_at:], found["td"][td_at:], row_text)
+            cells = range(th_at, len(found["th"])), range(td_at, len(found["td"]))
+            found["tr"][tr_at] = Row(start, end, *cells)
         elif tag == "table":
-            found["table"][table_at] = found["tr"][tr_at:]
+            found["table"][table_at] = (tr_at, len(found["tr"]))
         elif tag in found:
-            found[tag][th_at if tag == "th" else td_at] = "".join(self.texts[text_at:]).strip()
+            found[tag][th_at if tag == "th" else td_at] = (start, end)
         return tag
-
-
-def find_tables(html: str) -> list[list[Row]]:
-    """Every table of a document as its rows of ``(th texts, td texts, whole text)``.
-
-    Rows and cells count at any depth, so those of a nested table belong to the outer one too.
-    Nothing closes implicitly and stray end tags are ignored. Comments, scripts, styles and a tag
-    cut off by the end of the file contribute nothing.
-    """
-    collector = _TableCollector()
-    texts, found = collector.texts, collector.found
-    for token in _TOKEN.finditer(html):
-        text, cell, cell_text, _, end, tag, close, bracket = token.groups()
-        if text:
-            texts.append(unescape(text))
-        if cell:
-            # A cell holding only text, as nearly all do, is taken in one step.
-            cell_text = unescape(cell_text)
-            texts.append(cell_text)
-            found[cell.lower()].append(cell_text.strip())
-        elif close and (tag := tag.lower()) not in _VOID_ELEMENTS:
-            if not end:
-                collector.start(tag)
-            if end or close == "/>":
-                collector.end(tag)
-        elif bracket:
-            texts.append(bracket)
-    return collector.finish()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.operators.joins import lookup
-from haulpay.sources.datasets import stage
+from haulpay.sources.datasets import Passes
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = stage(edges.where(F.col("node") != F.col("root")).distinct())
+    passes = Passes()
+    edges = passes.stage(edges.where(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        edges = passes.stage(_small_star(passes.stage(_large_star(edges))))
     return edges
 
 

@@ -1,73 +1,118 @@
 """Split HTML reports into tables and rows. This is the only step of settlement run in Python."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from haulpay.functions import markup
-from haulpay.report_format import HEADER_ROW
-from haulpay.schemas import POSITION
+from haulpay.report_format import HEADER_ROW, JOB_CELL, REQUIRED_HEADERS, TOTAL_LABEL
 
 # The helper travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
+_ROW_SCHEMA = (
+    "table_idx bigint, row_idx bigint, th array<string>, td array<string>, row_text string"
+)
 _SLICE_SCHEMA = (
-    "table_idx bigint, headers array<string>, "
-    "rows array<struct<row_idx:bigint, th:array<string>, td:array<string>, row_text:string>>"
+    "table_idx bigint, headers array<string>, rows array<struct<"
+    "row_idx:bigint, has_marker:boolean, cell_count:int, job_cell:string, td:array<string>>>"
 )
-_ROWS_PER_SLICE = 500
-_ROWS_PER_BATCH = 5_000
+# Sizes are in characters. A cell counts for its length and this much more, as does a row.
+_OVERHEAD = 8
+_SLICE_SIZE = 1 << 16
+_BATCH_SIZE = 1 << 20
+
+
+def extract_table_rows(documents: DataFrame) -> DataFrame:
+    """One row per table row: its position, its ``th`` and ``td`` texts, and its whole text."""
 
+    def rows_of(document: markup.Document) -> Iterator[tuple[tuple, int]]:
+        for table_idx, rows in enumerate(document.tables()):
+            for row_idx, row in enumerate(rows):
+                th, td, row_text = document.whole_row(row)
+                texts = [*th, *td, row_text]
+                size = sum(map(len, texts)) + _OVERHEAD * len(texts)
+                yield (table_idx, row_idx, th, td, row_text), size
 
-def split_tables(documents: DataFrame) -> DataFrame:
+    return _map_documents(documents.select("report_id", "html"), _ROW_SCHEMA, rows_of)
+
+
+def split_tables(documents: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Replace ``html`` by ``table_idx``, the table's ``headers`` and a slice of its ``rows``.
 
     The headers come with the rows, so cells can be named without a join. A long table gives
     several slices, which keeps Spark's rows small. A table without rows gives one empty slice,
     and a document without tables one with a null ``table_idx``, so audits can count both.
+
+    Only texts that settlement or an audit can use are made. A row brings the ``row_facts`` of
+    ``report_tables``, and as ``td`` its cells under the headers. A table that lacks a required
+    header has no ``td``, and those of its headers that are not required are null.
     """
+    required = {header for headers in REQUIRED_HEADERS.values() for header in headers}
+
+    def headers_of(document: markup.Document, numbers: range) -> tuple[list[str], int]:
+        """A table's headers, and how many cells of each row are of use."""
+        texts = (document.cells("th", range(number, number + 1))[0] for number in numbers)
+        relevant = [text if aliases.get(text, text) in required else None for text in texts]
+        names = {aliases.get(text, text) for text in relevant}
+        if all(names.intersection(headers) for headers in REQUIRED_HEADERS.values()):
+            return document.cells("th", numbers), len(numbers)
+        return relevant, 0
+
+    def slices_of(document: markup.Document) -> Iterator[tuple[tuple, int]]:
+        table_idx = None
+        for table_idx, rows in enumerate(document.tables()):
+            header_cells = rows[HEADER_ROW].th if len(rows) > HEADER_ROW else range(0)
+            headers, width = headers_of(document, header_cells)
+            header_size = sum(len(text or "") + _OVERHEAD for text in headers) + _OVERHEAD
+            read, size = [], 0
+            for row_idx, row in enumerate(rows):
+                if size >= max(_SLICE_SIZE, header_size):
+                    yield (table_idx, headers, read), header_size + size
+                    read, size = [], 0
+                has_marker = document.text.find(TOTAL_LABEL, row.start, row.end) >= 0
+                job_cell = "".join(document.cells("td", row.td[JOB_CELL : JOB_CELL + 1]))
+                td = document.cells("td", row.td[:width])
+                read.append((row_idx, has_marker, len(row.td), job_cell, td))
+                size += sum(map(len, td)) + len(job_cell) + _OVERHEAD * (len(td) + 2)
+            yield (table_idx, headers, read), header_size + size
+        if table_idx is None:
+            yield (None, [], []), _OVERHEAD
+
+    return _map_documents(documents, _SLICE_SCHEMA, slices_of)
+
+
+def _map_documents(
+    documents: DataFrame,
+    schema: str,
+    parts_of: Callable[[markup.Document], Iterator[tuple[tuple, int]]],
+) -> DataFrame:
+    """Replace ``html`` by the parts of each document, in batches bounded by the parts' sizes."""
     kept = [field for field in documents.schema if field.name != "html"]
-    slice_schema = StructType.fromDDL(_SLICE_SCHEMA)
-    slice_type = to_arrow_type(slice_schema)
-
-    def slices_of(html: str | None) -> Iterator[tuple]:
-        tables = markup.find_tables(html or "")
-        if not tables:
-            yield None, [], []
-        for table_idx, table in enumerate(tables):
-            headers = table[HEADER_ROW][0] if len(table) > HEADER_ROW else []
-            rows = [(row_idx, *row) for row_idx, row in enumerate(table)]
-            for start in range(0, len(rows) or 1, _ROWS_PER_SLICE):
-                yield table_idx, headers, rows[start : start + _ROWS_PER_SLICE]
-
-    def to_batch(batch: pa.RecordBatch, owners: list[int], slices: list[tuple]) -> pa.RecordBatch:
+    added = StructType.fromDDL(schema)
+    part_type = to_arrow_type(added)
+
+    def to_batch(batch: pa.RecordBatch, owners: list[int], parts: list[tuple]) -> pa.RecordBatch:
         carried = batch.drop_columns(["html"]).take(owners)
-        columns = [*carried.columns, *pa.array(slices, slice_type).flatten()]
-        return pa.record_batch(columns, names=[*carried.schema.names, *slice_schema.names])
+        columns = [*carried.columns, *pa.array(parts, part_type).flatten()]
+        return pa.record_batch(columns, names=[*carried.schema.names, *added.names])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, slices, row_count = [], [], 0
+            owners, parts, batch_size = [], [], 0
             for owner, html in enumerate(batch["html"]):
-                for table_slice in slices_of(html.as_py()):
+                for part, size in parts_of(markup.Document(html.as_py() or "")):
                     owners.append(owner)
-                    slices.append(table_slice)
-                    row_count += len(table_slice[-1]) + 1
-                    if row_count >= _ROWS_PER_BATCH:
-                        yield to_batch(batch, owners, slices)
-                        owners, slices, row_count = [], [], 0
-            if slices:
-                yield to_batch(batch, owners, slices)
+                    parts.append(part)
+                    batch_size += size
+                    if batch_size >= _BATCH_SIZE:
+                        yield to_batch(batch, owners, parts)
+                        owners, parts, batch_size = [], [], 0
+            if parts:
+                yield to_batch(batch, owners, parts)
 
-    return documents.mapInArrow(split, StructType([*kept, *slice_schema]))
-
-
-def extract_table_rows(documents: DataFrame) -> DataFrame:
-    """One row per table row: its position, its ``th`` and ``td`` texts, and its whole text."""
-    tables = split_tables(documents.select("report_id", "html"))
-    return tables.select("*", F.inline("rows")).select(*POSITION, "th", "td", "row_text")
+    return documents.mapInArrow(split, StructType([*kept, *added]))

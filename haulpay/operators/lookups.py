@@ -7,6 +7,7 @@ from haulpay.functions.bonus import is_named
 from haulpay.operators.cleaning import normalize_names
 from haulpay.operators.joins import lookup
 from haulpay.schemas import RATE_CELL
+from haulpay.session import is_broadcastable
 
 UNKNOWN_CLASS = "unknown"
 
@@ -32,6 +33,17 @@ def attach_entitlements(trips: DataFrame, entitlements: DataFrame) -> DataFrame:
     return lookup(trips, _current_entitlements(entitlements), ["driver"])
 
 
+def attach_class_and_entitlement(
+    trips: DataFrame, vehicles: DataFrame, entitlements: DataFrame
+) -> DataFrame:
+    """Both lookups with one shuffle of the trips at most, however large the two tables are."""
+    if is_broadcastable(vehicles) or is_broadcastable(entitlements):
+        return attach_entitlements(classify_vehicles(trips, vehicles), entitlements)
+    pairs = trips.select("vehicle_no", "driver").distinct()
+    known = attach_entitlements(classify_vehicles(pairs, vehicles), entitlements)
+    return lookup(trips, known, pairs.columns)
+
+
 def named_entitlements(entitlements: DataFrame) -> DataFrame:
     """The people on the distance bonus list and their ``amount``, without any blank entry."""
     return _current_entitlements(entitlements).where(is_named())

@@ -36,15 +36,16 @@ def file_records(files: DataFrame, aliases: Aliases = HEADER_ALIASES) -> DataFra
     A table without rows leaves one record with a null ``row_idx``, and a file without tables one
     with a null ``table_idx`` too.
     """
-    slices = split_tables(decode_reports(files).drop("byte_count"))
+    slices = split_tables(decode_reports(files).drop("byte_count"), aliases)
     rows = tables.describe_layout(slices, aliases).select("*", F.inline_outer("rows"))
-    return _read_rows(rows.drop("rows"))
+    facts = F.struct("has_marker", "cell_count", "job_cell")
+    return _read_rows(rows, facts).drop("rows", "has_marker", "job_cell")
 
 
 def row_records(rows: DataFrame, aliases: Aliases = HEADER_ALIASES) -> DataFrame:
     """The records of reports that were split into table rows earlier."""
     layouts = tables.describe_layout(tables.extract_headers(rows), aliases)
-    return _read_rows(lookup(rows, layouts, TABLE))
+    return _read_rows(lookup(rows, layouts, TABLE), tables.row_facts()).drop("th", "row_text")
 
 
 def record_trips(records: DataFrame, *carried: Column | str) -> DataFrame:
@@ -107,7 +108,8 @@ def audit_tables(records: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFr
 def audit_files(records: DataFrame) -> DataFrame:
     """For every file: ``settled`` or why not, and its numbers of tables, trips and jobs."""
     status = (
-        F.when(~F.col("is_readable"), "unreadable")
+        F.when(F.col("is_readable").isNull(), "skipped")
+        .when(~F.col("is_readable"), "unreadable")
         .when(F.col("table_count") == 0, "no_tables")
         .when(F.col("accepted_tables") == 0, "no_valid_table")
         .otherwise("settled")
@@ -133,15 +135,15 @@ def rejections(file_audit: DataFrame, table_audit: DataFrame) -> DataFrame:
     return rejected.select(*TABLE, F.col("status").alias("reason"))
 
 
-def _read_rows(rows: DataFrame) -> DataFrame:
-    is_trip = tables.is_data_row() & tables.has_required_headers()
-    facts = {
+def _read_rows(rows: DataFrame, facts: Column) -> DataFrame:
+    is_trip = tables.is_data_row(facts) & tables.has_required_headers()
+    roles = {
         "header_count": F.zeroifnull(F.array_size("headers")),
-        "cell_count": F.array_size("td"),
-        "is_marked": tables.is_marked_total(),
-        "is_data": tables.is_data_row(),
+        "cell_count": facts["cell_count"],
+        "is_marked": tables.is_marked_total(facts),
+        "is_data": tables.is_data_row(facts),
         "is_trip": F.coalesce(is_trip, F.lit(False)),
-        "counted_job": tables.counted_job(),
+        "counted_job": tables.counted_job(facts),
     }
-    read = rows.withColumns(facts | tables.named_cells())
-    return read.drop("th", "td", "row_text", "headers", "cell_at", "extras_at")
+    read = rows.withColumns(roles | tables.named_cells())
+    return read.drop("td", "headers", "cell_at", "extras_at")

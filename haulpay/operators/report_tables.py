@@ -24,17 +24,28 @@ from haulpay.report_format import (
 from haulpay.schemas import JOB, POSITION, TABLE, TRIP_CELLS
 
 Aliases = Mapping[str, str]
+MAX_ALIASES = 10_000
 
 
-def is_marked_total() -> Column:
+def row_facts() -> Column:
+    """What decides a row's role: ``has_marker``, its ``cell_count`` and its ``job_cell``."""
+    return F.struct(
+        F.col("row_text").contains(TOTAL_LABEL).alias("has_marker"),
+        F.array_size("td").alias("cell_count"),
+        F.get("td", JOB_CELL).alias("job_cell"),
+    )
+
+
+def is_marked_total(facts: Column | None = None) -> Column:
     """Whether a row below the headers has the word for total anywhere, even in a place name."""
-    return (F.col("row_idx") >= FIRST_DATA_ROW) & F.col("row_text").contains(TOTAL_LABEL)
+    facts = row_facts() if facts is None else facts
+    return (F.col("row_idx") >= FIRST_DATA_ROW) & facts["has_marker"]
 
 
-def is_data_row() -> Column:
+def is_data_row(facts: Column | None = None) -> Column:
     """Whether a row is below the headers, has data cells and is not marked as a total."""
-    below_headers = F.col("row_idx") >= FIRST_DATA_ROW
-    return below_headers & (F.size("td") > 0) & ~F.col("row_text").contains(TOTAL_LABEL)
+    facts = row_facts() if facts is None else facts
+    return (F.col("row_idx") >= FIRST_DATA_ROW) & (facts["cell_count"] > 0) & ~facts["has_marker"]
 
 
 def select_data_rows(rows: DataFrame) -> DataFrame:
@@ -48,6 +59,19 @@ def extract_headers(rows: DataFrame) -> DataFrame:
     return header_rows.select(*TABLE, F.col("th").alias("headers"))
 
 
+def aliases_in_force(alias_list: DataFrame, built_in: Aliases = HEADER_ALIASES) -> dict[str, str]:
+    """The clerks' list of aliases and the built-in ones as one mapping, the list applying first.
+
+    A header's entry with the greatest ``alias_id`` counts, and a null ``alias_for`` withdraws it.
+    Entries never chain. A list is reviewed by hand, so one of over ``MAX_ALIASES`` is refused.
+    """
+    current = alias_list.groupBy("header").agg(F.max_by("alias_for", "alias_id")).dropna()
+    listed = dict(current.limit(MAX_ALIASES + 1).collect())
+    if len(listed) > MAX_ALIASES:
+        raise ValueError(f"the list has more than {MAX_ALIASES} aliases")
+    return {**built_in, **{header: built_in.get(name, name) for header, name in listed.items()}}
+
+
 def canonicalize_headers(headers: Column, aliases: Aliases = HEADER_ALIASES) -> Column:
     """The headers with each alias replaced by the header that it stands for."""
     if not aliases:
@@ -71,7 +95,7 @@ def describe_layout(tables: DataFrame, aliases: Aliases = HEADER_ALIASES) -> Dat
         return ~entry.header.isin(*TRIP_HEADERS.values()) & (index_of(entry.header) == entry.at)
 
     lacking = [
-        F.when(~F.arrays_overlap(names, F.lit(list(headers))), column)
+        F.when(~F.arrays_overlap(names, F.lit(list(headers))).eqNullSafe(True), column)
         for column, headers in REQUIRED_HEADERS.items()
     ]
     indexed = F.transform(names, lambda name, at: F.struct(name.alias("header"), at.alias("at")))
@@ -154,9 +178,10 @@ def validate_tables(rows: DataFrame, aliases: Aliases = HEADER_ALIASES) -> DataF
     return tables.select(*TABLE, "headers", "missing", status)
 
 
-def counted_job() -> Column:
+def counted_job(facts: Column | None = None) -> Column:
     """The job that a row counts towards, or null. It is found by place, in any table."""
-    return F.when(is_data_row(), non_empty(F.get("td", JOB_CELL)))
+    facts = row_facts() if facts is None else facts
+    return F.when(is_data_row(facts), non_empty(facts["job_cell"]))
 
 
 def job_crew_counts(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.operators.joins import lookup
-from haulpay.sources.datasets import stage
+from haulpay.sources.datasets import Passes, stage
 
 _MAX_ITERATIONS = 1000
 
@@ -76,10 +76,10 @@ def _first_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFr
     residual, guess, image = F.col("residual"), F.col("guess"), F.col("image")
     at_zero = dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0))
     state = _reduced_system(cells, penalty).withColumns(at_zero)
-    last_norm, step = float("inf"), 1.0
+    last_norm, step, passes = float("inf"), 1.0, Passes()
     for _ in range(_MAX_ITERATIONS):
         state = state.withColumn("guess", residual / F.col("diagonal"))
-        state = stage(_with_image(state, cells, penalty))
+        state = passes.stage(_with_image(state, cells, penalty))
         largest, norm, curvature = state.agg(
             F.max(F.abs(residual)), F.sum(residual * guess), F.sum(image * guess)
         ).first()

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from haulpay.functions import bonus
 from haulpay.operators.cleaning import clean_trips, zero_excluded_measures
-from haulpay.operators.lookups import attach_entitlements, attach_rate_card, classify_vehicles
+from haulpay.operators.lookups import (
+    attach_class_and_entitlement,
+    attach_entitlements,
+    attach_rate_card,
+    classify_vehicles,
+)
 from haulpay.operators.windows import (
     GroupTotals,
     Neighbours,
@@ -86,15 +91,17 @@ def settle_by_report(
     """
     # With the neighbours last, the rows end up sorted by position, as the detail sheet needs them.
     windows = (_driver_km(), _job_rows(counts_for_crew), *windows, _km_around())
-    fuel = _settle_fuel(trips, rules, windows, fuel_price)
-    return fuel.transform(
-        lambda part: total_bonus(_award_once(part, rules.entitlements, rules.policy))
+    known = _by_report(trips, rules).transform(
+        lambda part: attach_class_and_entitlement(part, rules.vehicles, rules.entitlements)
     )
+    fuel = _settle_fuel(known, rules, windows, fuel_price)
+    return fuel.transform(lambda part: total_bonus(_award_once(part, rules.policy)))
 
 
 def settle_fuel(trips: DataFrame, rules: Rules, *windows: WindowColumns) -> DataFrame:
     """Settle only the fuel bonus of raw trips, keeping working columns such as the rates."""
-    return _settle_fuel(trips, rules, (_job_rows(), *windows, _km_around())).union()
+    known = _by_report(trips, rules).transform(lambda part: classify_vehicles(part, rules.vehicles))
+    return _settle_fuel(known, rules, (_job_rows(), *windows, _km_around())).union()
 
 
 def attach_crew_size(trips: DataFrame) -> DataFrame:
@@ -114,7 +121,8 @@ def award_km_bonus(
     trips: DataFrame, entitlements: DataFrame, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
     """Add the driver's ``total_km`` in the table, and ``km_bonus`` on their first trip in it."""
-    return _award_once(with_windows(trips, POSITION, _driver_km()), entitlements, policy)
+    totalled = with_windows(trips, POSITION, _driver_km())
+    return _award_once(attach_entitlements(totalled, entitlements), policy)
 
 
 def fuel_bonus_litres(banded: DataFrame, rules: Rules) -> DataFrame:
@@ -143,8 +151,12 @@ def total_bonus(rows: DataFrame) -> DataFrame:
     return rows.withColumn("total_bonus", F.col("fuel_bonus") + F.col("km_bonus"))
 
 
+def _by_report(trips: DataFrame, rules: Rules) -> SplitFrame:
+    return split_hot_keys(clean_trips(trips, rules.policy), "report_id")
+
+
 def _settle_fuel(
-    trips: DataFrame,
+    classified: SplitFrame,
     rules: Rules,
     windows: Sequence[WindowColumns],
     fuel_price: Column | None = None,
@@ -157,10 +169,11 @@ def _settle_fuel(
     def earn(part: DataFrame) -> DataFrame:
         # Excluded trips count towards bands and totals, so they are zeroed only after those.
         payable = zero_excluded_measures(_band(_size_crews(part), policy))
-        return price_bonus(split_shared_bonus(fuel_bonus_litres(payable, rules)), price)
+        earned = _earn_litres(attach_rate_card(payable, rules.rate_card), policy)
+        return price_bonus(split_shared_bonus(earned), price)
 
-    by_report = split_hot_keys(clean_trips(trips, policy), "report_id")
-    return by_report.with_windows(POSITION, *windows).transform(earn)
+    # The lookups that may shuffle are done by now, so nothing undoes the partitioning by report.
+    return classified.stage_hot().with_windows(POSITION, *windows).transform(earn)
 
 
 def _earn_litres(rated: DataFrame, policy: Policy) -> DataFrame:
@@ -201,11 +214,11 @@ def _driver_km() -> GroupTotals:
     return GroupTotals((*TABLE, "driver"), totals)
 
 
-def _award_once(trips: DataFrame, entitlements: DataFrame, policy: Policy) -> DataFrame:
+def _award_once(trips: DataFrame, policy: Policy) -> DataFrame:
     is_first = F.col("row_idx") == F.col("first_row_idx")
     award = F.when(is_first, bonus.km_award(F.col("total_km"), policy)).otherwise(0.0)
     # A null name means that the table has no name column, so its rows are no one person's.
     has_driver = F.col("driver").isNotNull()
-    return attach_entitlements(trips, entitlements).withColumns(
+    return trips.withColumns(
         {"total_km": F.when(has_driver, F.col("total_km")), "km_bonus": F.when(has_driver, award)}
     )

@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulpay.operators.joins import lookup
@@ -180,9 +180,10 @@ def split_hot_keys(rows: DataFrame, key: str) -> SplitFrame:
     spark = rows.sparkSession
     row_limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     tasks = task_count(spark)
-    large = rows.groupBy(key).count().where(F.col("count") > row_limit)
-    largest = large.orderBy(F.desc("count")).take(tasks)
-    fair_share = rows.count() / tasks if largest else 0
+    total = Observation()
+    sizes = rows.groupBy(key).count().observe(total, F.sum("count").alias("rows"))
+    largest = sizes.where(F.col("count") > row_limit).orderBy(F.desc("count")).take(tasks)
+    fair_share = total.get["rows"] / tasks if largest else 0
     counts = {value: count for value, count in largest if count > fair_share}
     if not counts:
         return SplitFrame(key, rows)

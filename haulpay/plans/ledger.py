@@ -21,9 +21,9 @@ from haulpay.plans.settle import Settlement
 from haulpay.rules import Rules
 from haulpay.schemas import REPORT
 from haulpay.session import task_count
-from haulpay.sources.batches import BatchedDataset, arrival_periods
+from haulpay.sources.batches import BatchedDataset, KeyedTable, arrival_periods
 from haulpay.sources.datasets import scratch_scope, stage
-from haulpay.sources.report_files import distinct_files
+from haulpay.sources.report_files import distinct_files, named_files, read_listed_files
 
 # At the usual 20 KB a report, about 100 MB of HTML for each task of a batch.
 _FILES_PER_TASK = 5_000
@@ -40,30 +40,53 @@ class SettlementLedger:
     The file audit is written last, and is the record of finished files, rejected ones included.
     Readers see only the batches that it has. Whatever a stopped batch left behind is therefore
     invisible, and the next batch takes the same number and writes over it.
+
+    Every ``index_every`` batches the finished names go into an index, so that telling new files
+    from finished ones does not reopen every batch ever written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, index_every: int = 16) -> None:
+        self._index = KeyedTable(spark, f"{folder}/finished", "report_id string", REPORT)
+        self._index_every = index_every
         self.detail = BatchedDataset(spark, f"{folder}/detail", DETAIL_SCHEMA)
         self.summary = BatchedDataset(spark, f"{folder}/summary", SUMMARY_SCHEMA)
         self.table_audit = BatchedDataset(spark, f"{folder}/table_audit", TABLE_AUDIT_SCHEMA)
         self.quarantine = BatchedDataset(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self.file_audit = BatchedDataset(spark, f"{folder}/file_audit", FILE_AUDIT_SCHEMA)
 
+    @scratch_scope()
     def settle_backlog(
         self, deliveries: DataFrame, rules: Rules, files_per_batch: int | None = None
     ) -> None:
         """Settle the unfinished files of a deliveries table in batches, by ``received_at``."""
-        backlog = self._unfinished(distinct_files(deliveries.select(*REPORT, "received_at")))
+        backlog = stage(self._unfinished(distinct_files(deliveries.select(*REPORT, "received_at"))))
         batch_size = files_per_batch or default_batch_size(deliveries.sparkSession)
         if batch_count := ceil(backlog.count() / batch_size):
             for period in arrival_periods(backlog, "received_at", batch_count):
                 files = deliveries.where(period).select(*REPORT, "fuel_price", "content")
-                self.settle(distinct_files(files), rules)
+                self.settle(files, rules)
+
+    @scratch_scope()
+    def settle_listed(
+        self, listing: DataFrame, folder: str, rules: Rules, files_per_batch: int | None = None
+    ) -> None:
+        """Settle the unfinished files of a folder's listing in batches. No others are opened."""
+        backlog = stage(self._unfinished(listing))
+        batch_size = files_per_batch or default_batch_size(listing.sparkSession)
+        for batch in range(batch_count := ceil(backlog.count() / batch_size)):
+            some = backlog.where(F.pmod(F.xxhash64(*REPORT), F.lit(batch_count)) == batch)
+            self._settle_batch(read_listed_files(some, folder), rules)
+
+    @scratch_scope()
+    def settle(self, deliveries: DataFrame, rules: Rules) -> None:
+        """Settle, as one batch, those of some delivered files that are not finished yet."""
+        if self.file_audit.batch_ids():
+            deliveries = named_files(deliveries, self._unfinished(deliveries.select(*REPORT)))
+        self._settle_batch(distinct_files(deliveries), rules)
 
     @scratch_scope()
-    def settle(self, files: DataFrame, rules: Rules) -> None:
-        """Settle, as one batch, those of some distinct files that are not finished yet."""
-        records = stage(file_records(self._unfinished(files), rules.header_aliases))
+    def _settle_batch(self, files: DataFrame, rules: Rules) -> None:
+        records = stage(file_records(files, rules.header_aliases))
         if records.isEmpty():
             return
         batch_id = max(self.file_audit.batch_ids(), default=-1) + 1
@@ -80,6 +103,8 @@ class SettlementLedger:
 
         _, file_audit = run_together(files.sparkSession, write_sheets, write_findings)
         self.file_audit.write(batch_id, file_audit)
+        if len(unindexed := self._unindexed_batches()) >= self._index_every:
+            self._index.merge(batch_id, self.file_audit.read(unindexed))
 
     def results(self) -> Settlement:
         """The sheets and audits of the finished files."""
@@ -111,5 +136,10 @@ class SettlementLedger:
         )
 
     def _unfinished(self, files: DataFrame) -> DataFrame:
-        finished = self.file_audit.read(self.file_audit.batch_ids())
+        recent = self.file_audit.read(self._unindexed_batches()).select(*REPORT)
+        finished = self._index.read(within=files.select(*REPORT)).union(recent)
         return files.join(finished, list(REPORT), "left_anti")
+
+    def _unindexed_batches(self) -> list[int]:
+        first = self._index.next_batch_id()
+        return [batch_id for batch_id in self.file_audit.batch_ids() if batch_id >= first]

@@ -1,6 +1,6 @@
 """Keep one current payroll per depot and month while depots export their months again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulpay.operators.joins import latest, lookup, matching, newer_than
@@ -44,12 +44,13 @@ class Payroll:
         """
         files = distinct_files(deliveries.select(*REPORT, "fuel_price", "content"))
         records = stage(file_records(files, rules.header_aliases))
-        exports = stage(_judge_exports(deliveries, records))
+        exports = stage(judge_exports(deliveries, records))
         usable = F.col("reason").isNull()
         self.quarantine.merge(self.quarantine.next_batch_id(), exports.where(~usable))
 
         candidates = latest(exports.where(usable).drop("reason"), PERIOD, EXPORT_ORDER)
-        winners = stage(newer_than(candidates, self.exports.read(), PERIOD, EXPORT_ORDER))
+        in_force = self.exports.read(within=exports.select(*PERIOD))
+        winners = stage(newer_than(candidates, in_force, PERIOD, EXPORT_ORDER))
         if winners.isEmpty():
             return
         settled = settle_records(matching(records, winners.select(*REPORT)), rules)
@@ -58,13 +59,13 @@ class Payroll:
         self.exports.merge(self.exports.next_batch_id(), winners)
 
 
-def _judge_exports(deliveries: DataFrame, records: DataFrame) -> DataFrame:
-    """Each file's period and export time, and the ``reason`` if it cannot be used."""
-    exports = distinct_files(deliveries.select(*PERIOD, *EXPORT_ORDER))
+def judge_exports(deliveries: DataFrame, records: DataFrame, *carried: Column) -> DataFrame:
+    """Each file's period, export time and ``carried`` columns, and any ``reason`` not to use it."""
+    exports = distinct_files(deliveries.select(*PERIOD, *EXPORT_ORDER, *carried))
     reason = (
         F.when(F.col("depot").isNull(), "no_depot")
         .when(F.col("pay_month").isNull(), "no_pay_month")
         .otherwise(F.nullif("status", F.lit("settled")))
     )
     audited = exports.join(audit_files(records), list(REPORT))
-    return audited.select(*PERIOD, *EXPORT_ORDER, reason.alias("reason"))
+    return audited.select(*exports.columns, reason.alias("reason"))

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulpay.analytics.back_pay import alias_effects
 from haulpay.operators.joins import lookup
 from haulpay.operators.records import (
     audit_files,
@@ -21,7 +22,7 @@ from haulpay.operators.records import (
     row_records,
     settle_records,
 )
-from haulpay.operators.report_tables import Aliases
+from haulpay.operators.report_tables import Aliases, aliases_in_force
 from haulpay.operators.settlement import settle_trips
 from haulpay.operators.sheets import data_lines, detail_lines, summary_lines, summary_of_detail
 from haulpay.operators.totals import PAYEE, SUMMARY_AMOUNTS, driver_summary
@@ -30,7 +31,12 @@ from haulpay.report_format import HEADER_ALIASES
 from haulpay.rules import Rules
 from haulpay.schemas import REPORT
 from haulpay.sources.datasets import scratch_scope, stage, write_dataset
-from haulpay.sources.report_files import distinct_files, read_report_folder
+from haulpay.sources.report_files import (
+    distinct_files,
+    list_report_folder,
+    read_listed_files,
+    read_report_folder,
+)
 
 
 @dataclass(frozen=True)
@@ -50,29 +56,31 @@ def attach_fuel_prices(files: DataFrame, fuel_prices: DataFrame | None) -> DataF
     return lookup(files, distinct_files(fuel_prices.select(*REPORT, "fuel_price")), REPORT)
 
 
+@scratch_scope()
 def settle_report_folder(
     spark: SparkSession,
     input_folder: str,
     output_folder: str,
     rules: Rules,
     fuel_prices: DataFrame | None = None,
+    skip: str | None = None,
 ) -> Settlement:
     """Settle a folder of HTML reports into ``detail``, ``summary`` and the two audits.
 
     ``fuel_prices`` gives a ``fuel_price`` per ``report_id``. A file without a usable one is paid
-    at the price of the policy.
+    at the price of the policy. Files whose names match ``skip`` are audited as ``skipped``.
     """
-    files = attach_fuel_prices(read_report_folder(spark, input_folder), fuel_prices)
-    return _settle_files(files, output_folder, rules)
+    listing = attach_fuel_prices(list_report_folder(spark, input_folder, skip), fuel_prices)
+    return _settle_files(read_listed_files(listing, input_folder), output_folder, rules)
 
 
+@scratch_scope()
 def settle_deliveries(deliveries: DataFrame, output_folder: str, rules: Rules) -> Settlement:
     """As ``settle_report_folder``, for a table of deliveries. Each file is settled once."""
     files = distinct_files(deliveries.select(*REPORT, "fuel_price", "content"))
     return _settle_files(files, output_folder, rules)
 
 
-@scratch_scope()
 def _settle_files(files: DataFrame, output_folder: str, rules: Rules) -> Settlement:
     records = stage(file_records(files, rules.header_aliases))
 
@@ -100,7 +108,8 @@ def summarise_report_folder(
     fuel_prices: DataFrame | None = None,
 ) -> DataFrame:
     """Write only the ``summary`` of a folder of reports, which is all that payroll needs."""
-    files = attach_fuel_prices(read_report_folder(spark, input_folder), fuel_prices)
+    listing = attach_fuel_prices(list_report_folder(spark, input_folder), fuel_prices)
+    files = read_listed_files(listing, input_folder)
     settled = settle_records(stage(file_records(files, rules.header_aliases)), rules)
     return write_dataset(summary_lines(settled), output_folder, "summary")
 
@@ -129,14 +138,27 @@ def settle_stored_rows(rows: DataFrame, output_folder: str, rules: Rules) -> Dat
     return write_dataset(summary, output_folder, "driver_summary")
 
 
+@scratch_scope()
+def settle_under_aliases(
+    rows: DataFrame, alias_list: DataFrame, output_folder: str, rules: Rules
+) -> DataFrame:
+    """As ``settle_stored_rows`` under a reviewed list of header aliases.
+
+    Also writes and returns ``alias_effects``: each driver's pay with the list and without it.
+    """
+    aliases = aliases_in_force(alias_list, rules.header_aliases)
+    summary = settle_stored_rows(rows, output_folder, replace(rules, header_aliases=aliases))
+    effects = alias_effects(rows, summary, aliases, rules)
+    return write_dataset(effects, output_folder, "alias_effects")
+
+
 @scratch_scope()
 def settle_trip_table(
     trips: DataFrame, output_folder: str, rules: Rules, fuel_price: float | None = None
 ) -> DataFrame:
     """Write the ``settled_trips`` of any raw trips table, by default at the policy's price."""
-    if fuel_price is not None:
-        rules = replace(rules, policy=replace(rules.policy, fuel_price=fuel_price))
-    return write_dataset(settle_trips(trips, rules), output_folder, "settled_trips")
+    settled = settle_trips(trips, rules.at_price(fuel_price))
+    return write_dataset(settled, output_folder, "settled_trips")
 
 
 def combine_trip_sources(sources: Mapping[str, DataFrame], output_folder: str) -> DataFrame:

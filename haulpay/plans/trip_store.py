@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulpay.operators.corrections import PRECEDENCE, winning_corrections
 from haulpay.operators.joins import newer_than
-from haulpay.schemas import POSITION, POSITION_FIELDS, TRIP_CELL_FIELDS, TRIP_CELLS
+from haulpay.schemas import POSITION, POSITION_FIELDS, REPORT, TRIP_CELL_FIELDS, TRIP_CELLS
 from haulpay.sources.batches import KeyedTable
 
 _SCHEMA = (
@@ -32,8 +32,9 @@ class TripStore:
 
     def merge(self, corrections: DataFrame) -> None:
         """Insert, amend and withdraw trips. Corrections that are not newer change nothing."""
+        stored = self._table.read(within=corrections.select(*REPORT))
         # Parquet statistics let this filter skip the original trips unread.
-        corrected = self._table.read().where(F.col("correction_id").isNotNull())
+        corrected = stored.where(F.col("correction_id").isNotNull())
         newer = newer_than(winning_corrections(corrections), corrected, POSITION, PRECEDENCE)
         self._table.merge(self._table.next_batch_id(), newer)
 

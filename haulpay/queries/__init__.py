@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of Parquet tables. Each is a function of ``(spark, data_dir)``.
 
-Queries whose job writes results put them in scratch space, and return what was written. To keep
-such results, call the job in ``haulpay.plans`` with an output folder.
+A query whose job writes results returns what was written. It keeps them in the folder given as
+``output``, and in scratch space without one.
 
 Beside a query stands, where SQL can express it, a plain DuckDB statement of its result over views
 named after the tables. It shares no code with the query, and the tests compare the two.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulpay.analytics import data_checks
+from haulpay.plans import exports
 from haulpay.queries.settlement import (
     CLEAN_TRIPS_SQL,
     CLEANED_SQL,
@@ -14,15 +15,15 @@ from haulpay.queries.settlement import (
     number_sql,
 )
 from haulpay.schemas import POSITION
-from haulpay.sources.datasets import load_rules, load_table, scratch_folder, write_dataset
+from haulpay.sources.datasets import load_rules, load_table, scratch_folder
 
 _UPPER, _LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ'", "'abcdefghijklmnopqrstuvwxyz'"
 
 
-def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the faulty trips with their raw cells for review, and list each trip's problems."""
-    faulty = data_checks.faulty_trips(load_table(spark, data_dir, "trips"))
-    written = write_dataset(faulty, scratch_folder(spark), "faulty_trips")
+    trips = load_table(spark, data_dir, "trips")
+    written = exports.write_faulty_trips(trips, output or scratch_folder(spark))
     return written.select(*POSITION, F.explode("problems").alias("problem"))
 
 
@@ -114,3 +115,9 @@ def entitlement_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers who miss their distance bonus because the list spells their name differently."""
     trips = load_table(spark, data_dir, "trips")
     return data_checks.entitlement_name_matches(trips, load_table(spark, data_dir, "entitlements"))
+
+
+def driver_register(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a register that unites the spellings of each driver's name."""
+    trips = load_table(spark, data_dir, "trips")
+    return exports.write_driver_register(trips, output or scratch_folder(spark))

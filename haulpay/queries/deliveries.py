@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulpay.analytics import report_checks
 from haulpay.operators import documents, records
 from haulpay.operators.report_tables import bind_records
+from haulpay.plans.pay_runs import PayLedger, run_weeks
 from haulpay.plans.payroll import Payroll
 from haulpay.plans.settle import combine_trip_sources
 from haulpay.sources.batches import arrival_periods
@@ -22,16 +23,16 @@ def extract_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.extract_table_rows(decode_reports(_files(spark, data_dir)))
 
 
-def audit_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_report_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write, for every table, whether it was accepted and what became of its rows."""
     audit = records.audit_tables(records.file_records(_files(spark, data_dir)))
-    return write_dataset(audit, scratch_folder(spark), "table_audit")
+    return write_dataset(audit, output or scratch_folder(spark), "table_audit")
 
 
-def audit_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write, for every delivered file, whether it can be settled and what it holds."""
     audit = records.audit_files(records.file_records(_files(spark, data_dir)))
-    return write_dataset(audit, scratch_folder(spark), "file_audit")
+    return write_dataset(audit, output or scratch_folder(spark), "file_audit")
 
 
 def reexport_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,20 +40,34 @@ def reexport_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_checks.reexport_changes(load_table(spark, data_dir, "report_files"))
 
 
-def upsert_reexported_reports(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def upsert_reexported_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
     """Merge the deliveries, in order of arrival, into one payroll per depot and month."""
-    payroll, rules = Payroll(spark, scratch_folder(spark)), load_rules(spark, data_dir)
-    deliveries = load_table(spark, data_dir, "report_files")
+    payroll = Payroll(spark, output or scratch_folder(spark))
+    deliveries, rules = load_table(spark, data_dir, "report_files"), load_rules(spark, data_dir)
     for period in arrival_periods(deliveries, "received_at", batches):
         payroll.merge(deliveries.where(period), rules)
     return payroll.lines.read()
 
 
-def union_trip_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_pay_ledger(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Post every week's pay run, reversing what re-exports replace, and return the ledger."""
+    ledger = PayLedger(spark, output or scratch_folder(spark))
+    deliveries, rules = load_table(spark, data_dir, "report_files"), load_rules(spark, data_dir)
+    if weeks := run_weeks(deliveries):
+        for batch in range(1, batches + 1):
+            ledger.post(deliveries, rules, through=weeks[(batch * len(weeks) - 1) // batches])
+    return ledger.entries()
+
+
+def union_trip_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the trips of the report files, the stored rows and the trips feed as one table."""
     sources = {
         "files": records.record_trips(records.file_records(_files(spark, data_dir))),
         "rows": bind_records(load_table(spark, data_dir, "report_rows")),
         "trips": load_table(spark, data_dir, "trips").drop("loaded_at"),
     }
-    return combine_trip_sources(sources, scratch_folder(spark))
+    return combine_trip_sources(sources, output or scratch_folder(spark))

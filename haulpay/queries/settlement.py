@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulpay.operators import cleaning, lookups, settlement, sheets, totals
+from haulpay.operators import cleaning, lookups, settlement, totals
 from haulpay.operators.windows import SplitFrame
+from haulpay.plans import exports
 from haulpay.plans.settle import settle_trip_table
+from haulpay.rules import Rules
 from haulpay.schemas import MEASURES, POSITION, RATE_CELL
-from haulpay.sources.csv_sheets import DETAIL_CSV, SUMMARY_CSV
-from haulpay.sources.datasets import load_rules, load_table, scratch_folder, write_dataset
+from haulpay.sources.datasets import load_rules, load_table, scratch_folder
 
 WHITE_SPACE_SQL = r"[\t-\r\x1c-\x1f\x85\pZ]"
 
@@ -35,6 +36,13 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_trips(load_table(spark, data_dir, "trips"))
 
 
+def _job_arguments(
+    spark: SparkSession, data_dir: str, output: str | None
+) -> tuple[DataFrame, str, Rules]:
+    trips = load_table(spark, data_dir, "trips")
+    return trips, output or scratch_folder(spark), load_rules(spark, data_dir)
+
+
 def _settled(spark: SparkSession, data_dir: str) -> SplitFrame:
     trips = load_table(spark, data_dir, "trips")
     return settlement.settle_by_report(trips, load_rules(spark, data_dir))
@@ -164,10 +172,9 @@ LEFT JOIN rate_card USING (vehicle_type, distance_band)
 """
 
 
-def settle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def settle_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Settle and write every trip: class, crew, band, fuel bonus, distance bonus and total."""
-    trips = load_table(spark, data_dir, "trips")
-    return settle_trip_table(trips, scratch_folder(spark), load_rules(spark, data_dir))
+    return settle_trip_table(*_job_arguments(spark, data_dir, output))
 
 
 SETTLE_TRIPS_SQL = f"""
@@ -241,17 +248,14 @@ FROM (SELECT * FROM amounts UNION ALL SELECT * FROM subtotals) GROUP BY report_i
 """
 
 
-def detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def detail_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the detail sheet: trips in document order, with subtotals and a grand total."""
-    lines = sheets.detail_lines(_settled(spark, data_dir))
-    return write_dataset(lines, scratch_folder(spark), "detail")
+    return exports.write_detail(*_job_arguments(spark, data_dir, output))
 
 
-def export_detail_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_detail_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the detail sheet as CSV with Thai labels, and read it back unchanged."""
-    folder = scratch_folder(spark)
-    DETAIL_CSV.write(sheets.detail_lines(_settled(spark, data_dir)), folder)
-    return DETAIL_CSV.read(spark, folder)
+    return exports.write_detail_csv(*_job_arguments(spark, data_dir, output))
 
 
 DETAIL_REPORT_SQL = f"""
@@ -268,11 +272,9 @@ FROM (
 """
 
 
-def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the summary sheet as CSV with Thai labels, and read it back unchanged."""
-    folder = scratch_folder(spark)
-    SUMMARY_CSV.write(sheets.summary_lines(_settled(spark, data_dir)), folder)
-    return SUMMARY_CSV.read(spark, folder)
+    return exports.write_summary_csv(*_job_arguments(spark, data_dir, output))
 
 
 SUMMARY_REPORT_SQL = f"""
@@ -289,3 +291,32 @@ UNION ALL
 SELECT report_id, count(*) + 1, 'grand_total', 'รวมทั้งหมด', sum(COLUMNS('bonus'))
 FROM lines GROUP BY report_id
 """
+
+
+def export_report_sheets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write each report's own detail and summary as one CSV file each, and read them back."""
+    lines = exports.write_sheets_per_report(*_job_arguments(spark, data_dir, output))
+    places = ("report_id", "sheet", "line_no", "row_kind", "table_idx", "row_idx")
+    return lines.select(*places, "driver", "job_no", "extras", *totals.SUMMARY_AMOUNTS)
+
+
+EXPORT_REPORT_SHEETS_SQL = f"""
+WITH detail AS ({DETAIL_REPORT_SQL}), own_columns AS (
+    SELECT report_id, list(header ORDER BY first_seen) AS headers FROM (
+        SELECT report_id, coalesce(extra.header, '') AS header, min([line_no, place]) AS first_seen
+        FROM (SELECT *, unnest(extras) AS extra, generate_subscripts(extras, 1) AS place
+              FROM detail)
+        GROUP BY ALL
+    ) GROUP BY report_id
+)
+SELECT report_id, 'detail' AS sheet, line_no, row_kind, table_idx, row_idx, driver, job_no,
+       [struct_pack(header := label,
+                    cell := [x.cell FOR x IN extras IF coalesce(x.header, '') = label][1])
+        FOR label IN coalesce(headers, [])] AS extras,
+       fuel_bonus, km_bonus, total_bonus
+FROM detail LEFT JOIN own_columns USING (report_id)
+UNION ALL BY NAME
+SELECT *, 'summary' AS sheet, [] AS extras FROM ({SUMMARY_REPORT_SQL})
+"""

@@ -110,10 +110,10 @@ FROM ({SELECT_DATA_ROWS_SQL}) WHERE td[3] <> '' GROUP BY report_id, td[3]
 """
 
 
-def settle_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def settle_staged_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Settle reports from their stored rows, and return the written driver summary."""
     rules = load_rules(spark, data_dir)
-    return settle_stored_rows(_rows(spark, data_dir), scratch_folder(spark), rules)
+    return settle_stored_rows(_rows(spark, data_dir), output or scratch_folder(spark), rules)
 
 
 SETTLE_STAGED_ROWS_SQL = f"""

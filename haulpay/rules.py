@@ -1,7 +1,8 @@
 """The bonus scheme: its parameters and its three rule tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -63,3 +64,9 @@ class Rules:
         require_columns(self.vehicles, ("vehicle_no", "vehicle_type", "priority"), "vehicles")
         require_columns(self.rate_card, (*RATE_CELL, "baseline_rate", "target_rate"), "rate_card")
         require_columns(self.entitlements, ("entry_id", "driver", "amount"), "entitlements")
+
+    def at_price(self, fuel_price: float | None) -> Self:
+        """The same rules at another fuel price, if one is given."""
+        if fuel_price is None:
+            return self
+        return replace(self, policy=replace(self.policy, fuel_price=fuel_price))

@@ -41,6 +41,7 @@ TABLE_SCHEMAS = {
     "rate_card": _RATE_FIELDS,
     "rate_proposals": f"proposal_id bigint, {_RATE_FIELDS}",
     "fuel_prices": "notice_id bigint, valid_from timestamp_ntz, price double",
+    "header_aliases": "alias_id bigint, header string, alias_for string",
 }
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,3 +29,21 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks the session spreads a large stage over."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which is huge where it knows nothing."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_broadcastable(frame: DataFrame) -> bool:
+    """Whether Spark would broadcast this frame in a join without being told to."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def fills_the_cluster(frame: DataFrame) -> bool:
+    """Whether reading this frame gives every core a full split."""
+    spark = frame.sparkSession
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return estimated_bytes(frame) >= split_bytes * spark.sparkContext.defaultParallelism

@@ -5,17 +5,29 @@ writes in proportion to what it changes, and never touches a finished one. A fol
 writer at a time.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulpay.operators.joins import latest, matching, not_matching
-from haulpay.sources.datasets import write_dataset
-from haulpay.sources.filesystem import finished_subfolders
-
+from haulpay.sources.datasets import dataset_writer
+from haulpay.sources.filesystem import (
+    BUCKET_COLUMN,
+    finished_subfolders,
+    literal_path,
+    make_folder,
+    matching_names,
+)
+
+BUCKETS_SETTING = "spark.haulpay.stateBuckets"
+DEFAULT_BUCKETS = 8
+
+_BUCKETS_PREFIX = "buckets-"
 _BATCH_PREFIX = "batch-"
 _INITIAL_BATCH = -1
 
@@ -37,37 +49,85 @@ def arrival_periods(rows: DataFrame, arrived_at: str, count: int) -> list[Column
     return [start & end for start, end in zip(starts, ends, strict=True)]
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Deals rows into ``count`` buckets by a hash of their ``key``."""
+
+    key: str
+    count: int
+
+    def of_row(self) -> Column:
+        """A row's bucket, which does not depend on the type that its key comes in."""
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(self.count))
+
+
 @dataclass(frozen=True)
 class BatchedDataset:
-    """A dataset kept as one Parquet folder per numbered batch."""
+    """A dataset kept as one Parquet folder per numbered batch, with subfolders for any buckets."""
 
     spark: SparkSession
     folder: str
     schema: str
+    buckets: Buckets | None = None
+    _listed_buckets: dict[int, set[int]] = field(default_factory=dict, init=False, repr=False)
 
     def batch_ids(self) -> list[int]:
         """The batches that were written to the end, in order."""
         names = finished_subfolders(self.spark, self.folder)
         return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
 
+    def buckets_in(self, batch_id: int) -> set[int]:
+        """The buckets in which a finished batch has rows."""
+        if batch_id not in self._listed_buckets:
+            names = matching_names(self.spark, self._path(batch_id), f"{BUCKET_COLUMN}=*")
+            self._listed_buckets[batch_id] = {int(name.partition("=")[2]) for name in names}
+        return self._listed_buckets[batch_id]
+
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Write a batch, over any earlier attempt at it, and return its stored rows."""
         columns = [F.col(each.name).cast(each.dataType) for each in StructType.fromDDL(self.schema)]
-        return write_dataset(rows.select(*columns), self.folder, f"{_BATCH_PREFIX}{batch_id}")
+        rows, path = rows.select(*columns), self._path(batch_id)
+        if self.buckets:
+            rows = rows.withColumn(BUCKET_COLUMN, self.buckets.of_row())
+            rows = rows.hint("rebalance", BUCKET_COLUMN)
+        partitions = [BUCKET_COLUMN] if self.buckets else None
+        dataset_writer(rows, path).parquet(path, partitionBy=partitions)
+        return self.read([batch_id])
 
     def read(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""
-        if not batch_ids:
+        return self._read_folders(list(map(self._path, batch_ids)))
+
+    def read_buckets(self, wanted: Mapping[int, set[int]]) -> DataFrame:
+        """The rows of the given buckets of each given batch."""
+        folders = []
+        for batch_id, buckets in wanted.items():
+            path = self._path(batch_id)
+            if buckets == self.buckets_in(batch_id):
+                folders.append(path)
+            else:
+                folders += [f"{path}/{BUCKET_COLUMN}={bucket}" for bucket in buckets]
+        return self._read_folders(folders)
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema).where(F.lit(False))
-        paths = [f"{self.folder}/{_BATCH_PREFIX}{batch_id}" for batch_id in batch_ids]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
+
+    def _path(self, batch_id: int) -> str:
+        return f"{self.folder}/{_BATCH_PREFIX}{batch_id}"
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the batches of changes since.
+    """A table with one row per key, in hash buckets of its first key column.
+
+    Each bucket is a snapshot and the batches of changes since. A batch reads and writes only the
+    buckets that it touches. Once ``snapshot_every`` batches have changed a bucket they are folded
+    into a new snapshot of it, which bounds the work of reading. Older folders are then unused, and
+    are left for a retention job to remove.
 
-    Every ``snapshot_every`` batches the changes are folded into a new snapshot, which bounds the
-    work of reading. Older folders are then unused, and are left for a retention job to remove.
+    A new table takes its number of buckets from ``BUCKETS_SETTING``, and keeps it for good.
     """
 
     def __init__(
@@ -80,9 +140,10 @@ class KeyedTable:
     ) -> None:
         self.keys = tuple(keys)
         self._snapshot_every = snapshot_every
-        self._snapshots = BatchedDataset(spark, f"{folder}/snapshots", schema)
+        self._buckets = Buckets(self.keys[0], _bucket_count(spark, folder))
+        self._snapshots = BatchedDataset(spark, f"{folder}/snapshots", schema, self._buckets)
         change_schema = f"{schema}, _batch_id bigint, _removed boolean"
-        self._changes = BatchedDataset(spark, f"{folder}/changes", change_schema)
+        self._changes = BatchedDataset(spark, f"{folder}/changes", change_schema, self._buckets)
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -99,15 +160,22 @@ class KeyedTable:
         return max([_INITIAL_BATCH, *self._snapshots.batch_ids(), *self._changes.batch_ids()]) + 1
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match ``within`` on some of the key columns."""
-        snapshot_ids, change_ids = self._live_batches()
-        snapshot, changes = self._snapshots.read(snapshot_ids), self._changes.read(change_ids)
+        """The current rows, or those that match ``within`` on the first or more key columns."""
+        buckets = set(range(self._buckets.count))
+        if within is not None and self.exists():
+            buckets = {row[0] for row in within.select(self._buckets.of_row()).distinct().collect()}
+        return self._read_buckets(buckets, within)
+
+    def _read_buckets(self, buckets: set[int], within: DataFrame | None = None) -> DataFrame:
+        folded, changed = self._live_batches(buckets)
+        snapshot = self._snapshots.read_buckets(folded)
+        changes = self._changes.read_buckets(changed)
         if within is not None:
             snapshot, changes = matching(snapshot, within), matching(changes, within)
-        if not change_ids:
+        if not changed:
             return snapshot
         unchanged = not_matching(snapshot, changes.select(*self.keys))
-        if len(change_ids) > 1:
+        if len(changed) > 1:
             changes = latest(changes, self.keys, ["_batch_id"])
         return unchanged.union(changes.where(~F.col("_removed")).select(*snapshot.columns))
 
@@ -129,11 +197,33 @@ class KeyedTable:
         if batch_id < self.next_batch_id():
             return
         self._changes.write(batch_id, changes.withColumn("_batch_id", F.lit(batch_id)))
-        _, change_ids = self._live_batches()
-        if len(change_ids) >= self._snapshot_every:
-            self._snapshots.write(batch_id, self.read())
-
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        snapshot_ids = self._snapshots.batch_ids()[-1:]
-        folded = max(snapshot_ids, default=_INITIAL_BATCH)
-        return snapshot_ids, [each for each in self._changes.batch_ids() if each > folded]
+        _, changed = self._live_batches(self._changes.buckets_in(batch_id))
+        counts = Counter(chain.from_iterable(changed.values()))
+        if due := {bucket for bucket in counts if counts[bucket] >= self._snapshot_every}:
+            self._snapshots.write(batch_id, self._read_buckets(due))
+
+    def _live_batches(self, buckets: set[int]) -> tuple[dict[int, set[int]], dict[int, set[int]]]:
+        """By batch, those of the buckets for which its snapshot, and its changes, still count."""
+        snapshot_ids, change_ids = set(self._snapshots.batch_ids()), set(self._changes.batch_ids())
+        folded, changed, unfolded = {}, {}, set(buckets)
+        for batch_id in sorted(snapshot_ids | change_ids, reverse=True):
+            if not unfolded:
+                break
+            is_snapshot = batch_id in snapshot_ids
+            if is_snapshot and (found := unfolded & self._snapshots.buckets_in(batch_id)):
+                folded[batch_id] = found
+                unfolded -= found
+            if batch_id in change_ids and (found := unfolded & self._changes.buckets_in(batch_id)):
+                changed[batch_id] = found
+        return folded, changed
+
+
+def _bucket_count(spark: SparkSession, folder: str) -> int:
+    """The number recorded in the name of an empty subfolder, which is made if there is none."""
+    if recorded := matching_names(spark, folder, f"{_BUCKETS_PREFIX}*"):
+        return int(recorded[0].removeprefix(_BUCKETS_PREFIX))
+    if any(finished_subfolders(spark, f"{folder}/{part}") for part in ("snapshots", "changes")):
+        raise ValueError(f"{folder} holds a table without buckets; build it anew in another folder")
+    count = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    make_folder(spark, f"{folder}/{_BUCKETS_PREFIX}{count}")
+    return count

@@ -4,7 +4,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -66,15 +65,27 @@ def stage(frame: DataFrame) -> DataFrame:
     return write_dataset(frame, scratch_folder(frame.sparkSession), "staged")
 
 
+class Passes:
+    """Stages the passes of an iteration, and removes each as soon as the next is written."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """As ``stage``. The frame that the previous call returned cannot be read afterwards."""
+        superseded, self._latest = self._latest, _temporary_folder(frame.sparkSession)
+        staged = write_dataset(frame, self._latest.uri, "staged")
+        if superseded:
+            superseded.remove()
+        return staged
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir``.
 
     It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    folder = TemporaryFolder(spark, _shared_folder(spark))
-    if scope := _SCOPE.get():
-        scope.callback(folder.remove)
-    return folder.uri
+    return _temporary_folder(spark).uri
 
 
 @contextmanager
@@ -85,6 +96,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -92,5 +110,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="haulpay-")).as_uri())
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"

@@ -1,22 +1,18 @@
 """Streams of the files that land in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from haulpay.schemas import TABLE_SCHEMAS
+from haulpay.sources.filesystem import literal_path
 
 # By default Spark skips a file that was last modified a week before the newest one. A late
 # delivery that is moved into the folder keeps its old time, and would be lost without a trace.
 _ANY_AGE = "36500d"
 
 
-def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A stream reader that takes every new file, however old, in batches of bounded size."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-
-
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the declared schema of ``table``."""
-    return file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS[table]).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(literal_path(folder))

@@ -1,14 +1,19 @@
 """The few file system calls that Spark has no DataFrame API for, made through Hadoop."""
 
 import re
+from collections.abc import Sequence
 from urllib.parse import quote
 from uuid import uuid4
 
-import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+BUCKET_COLUMN = "bucket"
+
+# The names that Spark gives to data files, to its markers, and to the checksums of both.
+_PART = "part-[0-9]*-????????-????-????-????-????????????[-.]c[0-9][0-9][0-9]{.csv,*.parquet}"
+_SPARK_FILES = f"{{{_PART},.{_PART}.crc,_SUCCESS,._SUCCESS.crc,_temporary}}"
 # The URI schemes that Hadoop and Arrow spell differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -36,12 +41,6 @@ class TemporaryFolder:
         self._filesystem.cancelDeleteOnExit(self._location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """A path from the root of its file system, without scheme or host."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.makeQualified(location).toUri().getPath()
-
-
 def literal_path(path: str) -> str:
     """A path as Spark's readers must be given it, since they take ``[1]`` or ``*`` for patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -58,23 +57,33 @@ def task_filesystem(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]
 
 
 def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
-    """Whether a path is absent, or a folder of nothing but Spark's part files and markers."""
+    """Whether a path is absent, or a folder of nothing but what Spark's writers put there."""
     filesystem, location = _resolve(spark, path)
     if not filesystem.exists(location):
         return True
-    _, spark_files = _resolve(spark, f"{path}/{{part-*,_*,.*.crc}}")
-    return len(filesystem.listStatus(location)) == len(filesystem.globStatus(spark_files) or ())
+    partitions = matching_names(spark, path, f"{BUCKET_COLUMN}=[0-9]*")
+    recognised = len(partitions) + len(_glob(spark, path, _SPARK_FILES))
+    return recognised == len(filesystem.listStatus(location)) and all(
+        holds_only_spark_output(spark, f"{path}/{partition}") for partition in partitions
+    )
 
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that Spark has finished writing."""
-    filesystem, markers = _resolve(spark, f"{folder}/*/_SUCCESS")
-    return [found.getPath().getParent().getName() for found in filesystem.globStatus(markers) or ()]
+    return [found.getPath().getParent().getName() for found in _glob(spark, folder, "*/_SUCCESS")]
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern."""
+    return [found.getPath().getName() for found in _glob(spark, folder, pattern)]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it exists."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file in the listing that Spark made for a scan."""
-    spark = scan.sparkSession
-    # DataFrame.inputFiles gives the same list, but with a call into the JVM for every file.
-    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
-    return spark.createDataFrame(pa.table({"uri": pa.array(uris.splitlines(), pa.string())}))
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    filesystem, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    return filesystem.globStatus(location) or ()

@@ -3,53 +3,135 @@
 Either way a file is a row with ``report_id`` (its name) and ``content`` (its bytes).
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-from haulpay.session import task_count
-from haulpay.sources.feeds import file_stream
-from haulpay.sources.filesystem import absolute_path, listed_files
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from haulpay.session import fills_the_cluster, task_count
+from haulpay.sources.datasets import stage
+from haulpay.sources.filesystem import task_filesystem
 
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 8 << 20
+_BROADCAST_BYTES = 32 << 20
 
-def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in a folder, whatever its extension, or for the one file given.
 
-    A file in a subfolder is named by its path from ``folder``, so two depots may use one name. As
-    everywhere in Spark, names that start with a dot or an underscore are taken for markers or
-    unfinished uploads, and are not read.
-    """
-    scan = _scan(spark, folder)
-    files = _named_content(scan, folder).coalesce(task_count(spark))
-    return files.unionByName(_empty_files(scan, folder))
+def read_report_folder(spark: SparkSession, folder: str, skip: str | None = None) -> DataFrame:
+    """One row per file in a folder, whatever its name, or for the one file given."""
+    return read_listed_files(list_report_folder(spark, folder, skip), folder)
 
 
-def stream_report_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The non-empty files of a folder as a stream. They must be moved in complete."""
-    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    scan = reader.load(folder, recursiveFileLookup=True)
-    return _named_content(scan, folder)
+def list_report_folder(spark: SparkSession, folder: str, skip: str | None = None) -> DataFrame:
+    """The ``report_id`` and ``path`` of every file, listed by the executors a level at a time.
 
+    A file in a subfolder is named by its path from ``folder``, so two depots may use one name.
+    Spark's own readers are no use here: they hide empty files and names that start with a dot or
+    an underscore. To leave out unfinished uploads, give a regular expression as ``skip``. A file
+    in whose name it is found gets ``is_skipped``, and is audited but not read.
+    """
+    filesystem, root = task_filesystem(spark, folder)
+    root_type = filesystem.get_file_info(root).type
+    if root_type == fs.FileType.NotFound:
+        raise FileNotFoundError(folder)
+    prefix = root.rstrip("/") + "/"
 
-def empty_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of 0 bytes in a folder, which ``stream_report_folder`` does not deliver."""
-    return _empty_files(_scan(spark, folder), folder)
+    def entry(info: fs.FileInfo) -> tuple:
+        try:
+            is_usable = info.type in (fs.FileType.File, fs.FileType.Directory)
+            path = info.path if is_usable else None
+            return info.path.removeprefix(prefix), path, info.type == fs.FileType.Directory
+        except UnicodeDecodeError as error:
+            return error.object.decode(errors="backslashreplace").removeprefix(prefix), None, False
+
+    def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fields = pa.struct({"report_id": pa.string(), "path": pa.string(), "is_folder": pa.bool_()})
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            infos = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            for start in range(0, len(infos), _ENTRIES_PER_BATCH):
+                entries = map(entry, infos[start : start + _ENTRIES_PER_BATCH])
+                yield pa.RecordBatch.from_struct_array(pa.array(entries, fields))
+
+    folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
+    files = folders.select(F.substring_index("path", "/", -1).alias("report_id"), "path")
+    if has_folders := root_type == fs.FileType.Directory:
+        files = files.limit(0)
+    while has_folders:
+        level = folders.mapInArrow(list_level, "report_id string, path string, is_folder boolean")
+        level = stage(level)
+        files = files.union(level.where("NOT is_folder").drop("is_folder"))
+        has_folders = not level.where("is_folder").isEmpty()
+        folders = level.where("is_folder").select("path").repartition(task_count(spark))
+    return files.withColumn("is_skipped", F.col("report_id").rlike(skip)) if skip else files
+
+
+def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
+    """Replace the ``path`` in a folder's listing by the ``content``; null if it cannot be opened.
+
+    A failure that may pass, such as a lost connection, fails the task so that Spark tries again.
+    """
+    spark = listing.sparkSession
+    filesystem, _ = task_filesystem(spark, folder)
+
+    def content_of(path: str | None) -> bytes | None:
+        if path is None:
+            return None
+        try:
+            with filesystem.open_input_stream(path, compression=None) as file:
+                return file.read()
+        except (FileNotFoundError, PermissionError):
+            return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, byte_count = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), 1):
+                contents.append(content_of(path))
+                byte_count += len(contents[-1] or b"")
+                if byte_count >= _BYTES_PER_BATCH or done == len(batch):
+                    files = batch[done - len(contents) : done].drop_columns(["path"])
+                    yield files.append_column("content", pa.array(contents, pa.binary()))
+                    contents, byte_count = [], 0
+
+    if "is_skipped" in listing.columns:
+        listing = listing.withColumn("path", F.when(~F.col("is_skipped"), F.col("path")))
+    schema = listing.drop("path").withColumn("content", F.lit(None).cast("binary")).schema
+    return listing.repartition(task_count(spark), "report_id").mapInArrow(read, schema)
 
 
 def distinct_files(deliveries: DataFrame) -> DataFrame:
-    """One row per file name. Deliveries of the same name are copies of each other."""
+    """One row per file name. Deliveries of the same name are copies of each other.
+
+    Of a large archive only the contents of the repeated files are shuffled, if their names are few
+    enough to broadcast. A small one is shuffled whole, since that also spreads out the parsing.
+    """
+    if "content" in deliveries.columns and fills_the_cluster(deliveries):
+        repeated = deliveries.groupBy("report_id").count().where(F.col("count") > 1)
+        if (names := _broadcast_names(repeated)) is not None:
+            copies = deliveries.join(names, "report_id", "left_semi").dropDuplicates(["report_id"])
+            return deliveries.join(names, "report_id", "left_anti").union(copies)
     return deliveries.dropDuplicates(["report_id"])
 
 
+def named_files(deliveries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The deliveries whose ``report_id`` is wanted, picked without a shuffle if those are few."""
+    names = _broadcast_names(wanted)
+    return deliveries.join(wanted if names is None else names, "report_id", "left_semi")
+
+
 def decode_reports(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``byte_count``, ``is_readable`` and the ``html`` text.
 
     Line ends become LF. A file that is not valid UTF-8 has no text: a repaired one could
-    misspell a name or a number without anyone noticing.
+    misspell a name or a number without anyone noticing. A file without content is not readable
+    either, and of a skipped one that is unknown.
     """
     text = F.col("content").cast("string")
-    is_readable = F.is_valid_utf8(text)
+    is_readable = F.coalesce(F.is_valid_utf8(text), F.lit(False))
+    if "is_skipped" in files.columns:
+        is_readable = F.when(~F.col("is_skipped"), is_readable)
     for line_end in ("\r\n", "\r"):
         text = F.replace(text, F.lit(line_end), F.lit("\n"))
     decoded = {
@@ -57,29 +139,10 @@ def decode_reports(files: DataFrame) -> DataFrame:
         "is_readable": is_readable,
         "html": F.when(is_readable, text),
     }
-    return files.withColumns(decoded).drop("content")
-
-
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-
+    return files.withColumns(decoded).drop("content", "is_skipped")
 
-def _named_content(scan: DataFrame, folder: str) -> DataFrame:
-    root = absolute_path(scan.sparkSession, folder)
-    return scan.select(_report_id(F.col("_metadata.file_path"), root), "content")
 
-
-def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
-    """Spark lists empty files but gives no row for them, and the audit must show them."""
-    root = absolute_path(scan.sparkSession, folder)
-    listed = listed_files(scan).select(_report_id(F.col("uri"), root))
-    unread = listed.join(_named_content(scan, folder), "report_id", "left_anti")
-    return unread.withColumn("content", F.lit(b""))
-
-
-def _report_id(uri: Column, root: str) -> Column:
-    # In a file's URI a plus sign is itself, but url_decode would make it a space.
-    path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    prefix = root.rstrip("/") + "/"
-    below_root = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
-    return below_root.otherwise(F.substring_index(path, "/", -1)).alias("report_id")
+def _broadcast_names(files: DataFrame) -> DataFrame | None:
+    names = stage(files.select("report_id"))
+    byte_count = names.agg(F.sum(F.octet_length("report_id") + 32)).first()[0] or 0
+    return F.broadcast(names) if byte_count <= _BROADCAST_BYTES else None

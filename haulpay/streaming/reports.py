@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from haulpay.functions.dates import arrived_late
 from haulpay.operators.sheets import data_lines
 from haulpay.operators.totals import PAY_COLUMNS
-from haulpay.plans.ledger import SettlementLedger, default_batch_size
+from haulpay.plans.ledger import SettlementLedger
 from haulpay.plans.settle import attach_fuel_prices
 from haulpay.rules import Rules
-from haulpay.sources.report_files import empty_report_files, stream_report_folder
+from haulpay.sources.report_files import list_report_folder
 from haulpay.streaming.job import StreamJob, keep_period_totals
 
 
@@ -20,24 +20,29 @@ def settle_arriving_reports(
     rules: Rules,
     fuel_prices: DataFrame | None = None,
     files_per_batch: int | None = None,
+    skip: str | None = None,
 ) -> StreamJob:
     """Settle report files as they land, into a ``SettlementLedger`` in ``folder``.
 
-    The ledger knows every file name that it has finished, so a file is paid once however late it
-    is delivered again. The result is each driver's pay per report. The rules and prices are fixed
-    while the job runs; set it up anew to take in changes.
+    Spark's file source hides some names, and keeps all others in one process. The stream is
+    therefore only a clock: at each trigger the executors list the folder, and the ledger says
+    which files are new. A file is paid once however late it is delivered again. Files must be
+    moved in complete, or be uploaded under a name that matches ``skip``.
+
+    The result is each driver's pay per report. The rules and prices are fixed while the job runs;
+    set it up anew to take in changes.
     """
     ledger = SettlementLedger(spark, folder)
 
-    def store_batch(files: DataFrame, _batch_id: int) -> None:
-        arrived = files.unionByName(empty_report_files(spark, input_folder))
-        ledger.settle(attach_fuel_prices(arrived, fuel_prices), rules)
+    def store_batch(_tick: DataFrame, _batch_id: int) -> None:
+        listing = attach_fuel_prices(list_report_folder(spark, input_folder, skip), fuel_prices)
+        ledger.settle_listed(listing, input_folder, rules, files_per_batch)
 
     def pay() -> DataFrame:
         return data_lines(ledger.results().summary).select(*PAY_COLUMNS)
 
-    files = stream_report_folder(spark, input_folder, files_per_batch or default_batch_size(spark))
-    return StreamJob(files, folder, store_batch, pay)
+    clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return StreamJob(clock, folder, store_batch, pay)
 
 
 def track_intake_health(deliveries: DataFrame, folder: str) -> StreamJob:

@@ -162,6 +162,17 @@ def _rule_tables(random: Random) -> dict[str, list[dict]]:
         "entitlements": rows(
             ("entry_id", "driver", "amount"), [(at, *row) for at, row in enumerate(entitlements)]
         ),
+        "header_aliases": rows(
+            ("alias_id", "header", "alias_for"),
+            [
+                (1, "พขร.", "ชื่อ พขร."),
+                (2, "", "กิโลเมตร"),
+                (3, "เรท", "ต้นทาง"),
+                (4, "เรท", None),
+                (5, "ชื่อ-นามสกุล", "พขร."),
+                (6, "เลข Job", "เลข Job"),
+            ],
+        ),
         "fuel_prices": [
             {
                 "notice_id": number,

@@ -12,6 +12,8 @@ from haulpay.schemas import EXTRAS_TYPE, TABLE_SCHEMAS
 
 START = datetime(2025, 1, 6)
 HEADERS = ["ลำดับ", "ชื่อ พขร.", "เลข Job", "เบอร์รถ", "ต้นทาง", "กิโลเมตร", "เรท"]
+# 27 KB without end tags, whose cells hold nearly three billion characters between them.
+UNCLOSED_REPORT = ("<table>" + ("<tr>" + "<td>1234" * 8) * 400 + "</table>").encode()
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -48,6 +50,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, bytes]) -> None:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
 def trip_rows(*changes: dict) -> list[dict]:
     """Consecutive sound trips of one table, each with some of its values changed."""
     return [

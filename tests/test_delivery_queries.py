@@ -1,6 +1,7 @@
 """The queries over HTML files, against a whole-tree parse followed by SQL."""
 
 from collections import defaultdict
+from datetime import timedelta
 from itertools import pairwise
 
 import pytest
@@ -86,3 +87,23 @@ def test_reexport_changes(spark, data_dir, expected):
                     )
     assert changes
     assert_same_rows(deliveries.reexport_changes(spark, data_dir), changes)
+
+
+def test_the_pay_ledger_follows_each_weeks_winner(spark, data_dir, expected):
+    received = {file["report_id"]: file["received_at"].date() for file in expected.files}
+    week_of = {name: day - timedelta(day.weekday()) for name, day in received.items()}
+    pay, entries = expected.pay(), []
+    for (depot, pay_month), exports in expected.exports_by_period().items():
+        previous = None
+        for week in sorted({week_of[name] for name in exports}):
+            winner = [name for name in exports if week_of[name] <= week][-1]
+            kinds = {previous: "reversal", winner: "payment"} if winner != previous else {}
+            entries += [
+                {"run_week": week, "depot": depot, "pay_month": pay_month}
+                | {"report_id": line["report_id"], "driver": line["driver"], "entry_kind": kind}
+                | {"amount": line["total_bonus"] * (1 if kind == "payment" else -1)}
+                for line in pay
+                if (kind := kinds.get(line["report_id"]))
+            ]
+            previous = winner
+    assert_same_rows(deliveries.post_pay_ledger(spark, data_dir, batches=2), entries)

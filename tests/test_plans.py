@@ -1,6 +1,7 @@
 """The shapes of the physical plans that the jobs rely on at scale."""
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,9 @@ from haulpay.operators.settlement import settle_by_report
 from haulpay.operators.sheets import detail_lines, summary_lines
 from haulpay.queries import data_checks, drivers, fleet, scenarios, settlement
 from haulpay.sources.datasets import load_rules, load_table, stage
+from haulpay.sources.report_files import distinct_files
 from tests.builders import settings
+from tests.compare import assert_same_rows, connect, sql_rows
 
 
 def plan_of(frame) -> str:
@@ -28,6 +31,37 @@ def test_each_sheet_shuffles_the_trips_once_and_runs_no_python(spark, small_dir)
         assert not re.search("Python|Arrow|SinglePartition", plan_of(sheet))
 
 
+def shuffles_carrying(frame, column: str) -> int:
+    execution = frame._jdf.queryExecution()
+    formatted = frame._sc._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", formatted))
+
+
+def test_large_rule_tables_add_one_shuffle_of_the_trips(spark, small_dir):
+    trips, rules = load_table(spark, small_dir, "trips"), load_rules(spark, small_dir)
+    unused = spark.range(20_000).selectExpr("-1 - id AS entry_id", "md5(string(id)) AS name")
+    vehicles = unused.selectExpr("name", "'flatbed'", "1")
+    large = replace(
+        rules,
+        vehicles=stage(rules.vehicles.union(vehicles)),
+        entitlements=stage(rules.entitlements.union(unused.selectExpr("*", "1D"))),
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        detail = detail_lines(settle_by_report(trips, large))
+        assert shuffles_carrying(detail, "extras") == 2
+        assert_same_rows(detail, sql_rows(connect(small_dir), settlement.DETAIL_REPORT_SQL))
+
+
+def test_files_delivered_once_are_not_shuffled(spark, awkward_dir):
+    deliveries = load_table(spark, awkward_dir, "report_files").select("report_id", "content")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        files = distinct_files(deliveries)
+    delivered_once, _ = re.split(r"\n   \+- ", plan_of(files))
+    assert "LeftAnti" in delivered_once and "Exchange hashpartitioning" not in delivered_once
+    assert files.count() < deliveries.count()
+    assert_same_rows(files, deliveries.distinct())
+
+
 def test_report_files_are_parsed_once_and_their_rows_shuffled_once(spark, small_dir):
     records = file_records(load_table(spark, small_dir, "report_files"))
     assert plan_of(records).count("MapInArrow") == 1

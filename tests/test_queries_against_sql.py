@@ -34,6 +34,7 @@ def test_only_queries_that_have_other_tests_lack_sql():
         "budget_neutral_targets",
         "cluster_drivers",
         "crew_groups",
+        "driver_register",
         "driver_vehicle_effects",
         "entitlement_name_matches",
         "no_reading_overpayments",

@@ -4,6 +4,7 @@ import time
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import pytest
 from pytest import approx
@@ -12,9 +13,18 @@ from haulpay.plans.concurrency import run_together
 from haulpay.plans.ledger import SettlementLedger
 from haulpay.plans.payroll import Payroll
 from haulpay.plans.trip_store import TripStore
-from haulpay.sources.batches import BatchedDataset, KeyedTable, arrival_periods
-from haulpay.sources.datasets import scratch_folder, scratch_scope, stage, write_dataset
-from tests.builders import correction, day, delivery, one_trip_report, table, trips
+from haulpay.sources.batches import BUCKETS_SETTING, BatchedDataset, KeyedTable, arrival_periods
+from haulpay.sources.datasets import Passes, scratch_folder, scratch_scope, stage, write_dataset
+from tests.builders import (
+    UNCLOSED_REPORT,
+    correction,
+    day,
+    delivery,
+    one_trip_report,
+    settings,
+    table,
+    trips,
+)
 
 
 def stop_before_writing(monkeypatch, folder_name: str) -> None:
@@ -56,7 +66,26 @@ def test_a_scope_removes_only_what_was_staged_within_it(spark):
     assert (before.exists(), within.exists(), staged_file().exists()) == (True, False, True)
 
 
-@pytest.mark.parametrize("name", ["detail", "detail/report.xls", "detail/2025/report.xls"])
+def test_a_pass_is_removed_once_the_next_is_written(spark):
+    passes = Passes()
+    first = passes.stage(spark.range(3, numPartitions=1))
+    [uri] = first.inputFiles()
+    assert passes.stage(first.where("id > 0")).count() == 2
+    assert not Path(urlparse(uri).path).exists()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "detail",
+        "detail/report.xls",
+        "detail/2025/report.xls",
+        "detail/_notes.txt",
+        "detail/part-time drivers.xlsx",
+        "detail/part-1.parquet",
+        "detail/bucket=1/notes.txt",
+    ],
+)
 def test_a_result_never_replaces_other_files(spark, tmp_path, name):
     file = tmp_path / name
     file.parent.mkdir(parents=True, exist_ok=True)
@@ -115,12 +144,30 @@ def test_keyed_table(spark, tmp_path, snapshot_every):
         stored.create(rows(z=0))
 
 
+def test_a_one_report_batch_reads_and_folds_only_its_own_bucket(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "report_id string, pay int", ["report_id"], 2)
+
+    rows = spark.range(100).selectExpr("string(id) AS report_id", "0 AS pay")
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        opened().create(rows)
+    stored, one = opened(), rows.where("report_id = '7'").select("report_id")
+    for batch_id in range(3):
+        stored.replace(batch_id, one, one.selectExpr("*", f"{batch_id + 1} AS pay"))
+
+    [own] = [bucket.name for bucket in tmp_path.glob("snapshots/batch-1/bucket=*")]
+    opened_files = {Path(uri).parts[-4:-1] for uri in stored.read(within=one).inputFiles()}
+    assert opened_files == {("snapshots", "batch-1", own), ("changes", "batch-2", own)}
+    assert len(list(tmp_path.glob("snapshots/batch--1/bucket=*"))) == 5
+    assert dict(stored.read().collect()) == {str(n): 3 * (n == 7) for n in range(100)}
+
+
 def test_a_batch_without_its_marker_is_ignored_and_then_replaced(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
-    unfinished = tmp_path / "changes" / "batch-0"
+    unfinished = tmp_path / "changes" / "batch-0" / "bucket=3"
     unfinished.mkdir(parents=True)
     # Half a Parquet file, made up for the test.
-    (unfinished / "part-0.parquet").write_bytes(b"PAR1")
+    (unfinished / f"part-00000-{uuid4()}.c000.snappy.parquet").write_bytes(b"PAR1")
     assert stored.read().isEmpty()
     stored.merge(stored.next_batch_id(), spark.range(2))
     assert stored.read().count() == 2
@@ -129,7 +176,11 @@ def test_a_batch_without_its_marker_is_ignored_and_then_replaced(spark, tmp_path
 def test_a_stopped_settlement_resumes_and_pays_each_file_once(spark, rules, tmp_path, monkeypatch):
     early = [delivery("a", one_trip_report("Driver A")), delivery("empty", b"")]
     late = [delivery("b", one_trip_report("Driver A", "Driver B"), exported=5, fuel_price="10")]
-    SettlementLedger(spark, str(tmp_path)).settle(table(spark, "report_files", early), rules)
+    late.append(delivery("unclosed", UNCLOSED_REPORT, exported=5))
+    indexing = SettlementLedger(spark, str(tmp_path), index_every=1)
+    indexing.settle(table(spark, "report_files", early), rules)
+    opened_files = indexing._unfinished(table(spark, "report_files", early)).inputFiles()
+    assert opened_files and all("/finished/" in uri for uri in opened_files)
 
     # Had "a" been settled again, this changed copy would show in its total.
     backlog = table(spark, "report_files", [delivery("a", one_trip_report("X", "Y")), *late, *late])
@@ -148,8 +199,13 @@ def test_a_stopped_settlement_resumes_and_pays_each_file_once(spark, rules, tmp_
         ("a", "settled", 3, 2, approx(3000)),
         ("b", "settled", 4, 3, approx(2000)),
         ("empty", "no_tables", 0, 0, None),
+        ("unclosed", "no_valid_table", 0, 0, None),
     ]
-    assert ledger.rejections().collect() == [("empty", None, "no_tables")]
+    assert set(ledger.rejections().collect()) == {
+        ("empty", None, "no_tables"),
+        ("unclosed", None, "no_valid_table"),
+        ("unclosed", 0, "no_header"),
+    }
 
 
 def test_payroll_follows_the_latest_usable_export(spark, rules, tmp_path, monkeypatch):
