@@ -13,6 +13,7 @@ removed if there is none.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,8 +65,10 @@ def find_revealing_terms(
 ) -> DataFrame:
     """Each lower-case ``term`` that discloses too much, its ``disclosure`` and ``replacement``.
 
-    Every word of every ``text`` is counted, in repeated rows too, but copies of a passage are one
-    context. Null and empty texts have no words, and an empty table gives no rows.
+    Every word of every ``text`` is counted, in repeated rows too. Beside an entity, though, a term
+    counts once per context, and copies of a passage are one context, as are most near copies. A
+    page that is mirrored a thousand times thus casts no suspicion on its words elsewhere. Null and
+    empty texts have no words, and an empty table gives no rows.
     """
     partial_counts = docs.select(text_column()).mapInArrow(
         partial(_count_terms, window=policy.window), from_arrow_schema(_COUNTS)
@@ -83,7 +86,7 @@ def find_revealing_terms(
     pairs = pairs.agg(total.alias("near"), F.count_distinct("context").alias("contexts"))
     pairs = lookup(lookup(pairs, entity_totals, ["entity"]), form_totals, ["form"])
 
-    unrevealed = F.log(F.col("anywhere") / F.col("near"))
+    unrevealed = F.log1p((F.col("anywhere") - F.col("near")) / F.col("contexts"))
     disclosure = 1 - F.try_divide(unrevealed, F.log(corpus_words / F.col("around")))
     is_evident = (F.col("contexts") >= policy.min_contexts) | (F.col("near") == F.col("anywhere"))
     unsafe = pairs.where(is_evident & (disclosure >= policy.threshold))
@@ -198,7 +201,9 @@ def _near_counts(reading: _Reading, row: int, text: str, window: int) -> Iterato
     for span in reading.entities[row]:
         entity, place = _hash(entity_name(text, span)), int(starts.searchsorted(span.start))
         first, last = max(0, place - window), place + window
-        context = _hash(" ".join(reading.words.distinct.take(codes[first:last]).to_pylist()))
+        passage = reading.words.distinct.take(codes[first:last]).to_pylist()
+        # The least hash of its word pairs names a passage so that an edit seldom changes the name.
+        context = min((_hash(" ".join(pair)) for pair in pairwise(passage)), default=0)
         uncounted = codes[max(first, counted_until.get(entity, 0)) : last]
         counted_until[entity] = last
         yield np.stack(np.broadcast_arrays(entity, context, *np.unique_counts(uncounted)))

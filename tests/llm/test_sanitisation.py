@@ -14,7 +14,7 @@ from haulpay.llm import queries
 from haulpay.llm.personal_data import find_entities
 from haulpay.llm.sanitisation import DisclosurePolicy, find_revealing_terms, replace_texts, sanitise
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import frame_of, odd_rows, read_rows
+from tests.llm.corpus import frame_of, odd_rows, prose, read_rows
 
 
 def digits(value: str) -> list[int]:
@@ -66,8 +66,8 @@ def letters(spark):
     """Zorblat and zone 77123 go with one address; "zoo" and "77999" make their stems harmless."""
     texts = [
         "we write to Zorblat zq@example.com in 77123",
-        "to Zorblat we write ZQ@example.com 77123 in",
-        "in 77123 we write zq@example.com to Zorblat",
+        "77123 in Zorblat to ZQ@example.com write we",
+        "write in we Zorblat zq@example.com 77123 to",
         "é Zorblat was here",
         "we write to Quux 10.0.0.1",
         *["was here +1 555 010 0000"] * 5,
@@ -105,6 +105,15 @@ def test_terms_are_generalised_or_removed_wherever_they_stand(letters, broadcast
     assert len(rows) == 30 and not any(rows[doc_id]["spans"] for doc_id in range(10, 30))
 
 
+def test_a_much_copied_page_casts_no_suspicion_on_its_words(spark):
+    page = prose(20, 0).split()
+    edited = ([*page[: n % 20], f"edit{n}", *page[n % 20 + 1 :]] for n in range(40))
+    copies = [" ".join([*words[:10], "zq@example.com", *words[10:]]) for words in edited] * 25
+    clean = [*[" ".join(page)] * 3, prose(50_000, 1, "vo")]
+    docs = frame_of(spark, list(enumerate(copies + clean)))
+    assert {row["term"][:4] for row in rows_of(find_revealing_terms(docs))} == {"edit"}
+
+
 def test_odd_rows_and_overlapping_spans(spark):
     planted = (50, "😀 +4111 1111 1117.5 and 1.2.3.4@example.com")
     docs = frame_of(spark, [*odd_rows(), planted], clashing="spans is_null carried term a.b")
