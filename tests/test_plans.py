@@ -10,6 +10,7 @@ from haulpay.operators.records import file_records, settle_records
 from haulpay.operators.settlement import settle_by_report
 from haulpay.operators.sheets import detail_lines, summary_lines
 from haulpay.queries import data_checks, drivers, fleet, scenarios, settlement
+from haulpay.session import estimated_bytes
 from haulpay.sources.datasets import load_rules, load_table, stage
 from haulpay.sources.report_files import distinct_files
 from tests.builders import settings
@@ -54,7 +55,8 @@ def test_large_rule_tables_add_one_shuffle_of_the_trips(spark, small_dir):
 
 def test_files_delivered_once_are_not_shuffled(spark, awkward_dir):
     deliveries = load_table(spark, awkward_dir, "report_files").select("report_id", "content")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+    split_bytes = estimated_bytes(deliveries) // spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         files = distinct_files(deliveries)
     delivered_once, _ = re.split(r"\n   \+- ", plan_of(files))
     assert "LeftAnti" in delivered_once and "Exchange hashpartitioning" not in delivered_once
