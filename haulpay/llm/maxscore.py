@@ -40,7 +40,7 @@ def quantise(embeddings: DataFrame, scale: int) -> DataFrame:
 
 
 def top_k(
-    queries: DataFrame, rows: DataFrame, k: int, tile: TileSize = TileSize(queries=512)
+    queries: DataFrame, rows: DataFrame, k: int, tile: TileSize = TileSize(rows=16_384)
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
