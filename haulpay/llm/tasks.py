@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 
 
 def text_column() -> Column:
@@ -69,6 +69,8 @@ def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.Stri
     texts = valid_texts(batch["text"])
     for start, end in bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
         yield batch[start:end], texts[start:end]
+        # Arrow's allocator would hold on to the slice's buffers, which NumPy cannot reuse.
+        pa.default_memory_pool().release_unused()
 
 
 def valid_texts(texts: pa.Array) -> pa.StringArray:

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from haulpay.llm.tasks import list_array, list_parts, per_worker
 from haulpay.llm.words import Words, byte_in, split_runs, string_array, utf8_bytes
 
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 24 << 20
 _TEXTS_PER_CALL = 4096
 # The last byte but one of the white space characters outside ASCII, and of the marker U+2581.
 _WIDE_SPACE_BYTES = b"\x80\x81\x96\x9a\xa0\xc2"
@@ -44,15 +44,19 @@ _LOCAL_STEPS = (
 
 
 class FragmentMemo:
-    """Remembers an Arrow value for each string, and starts afresh at ``_MEMO_BYTES``."""
+    """Remembers an Arrow value for each string, in about ``_MEMO_BYTES`` at most.
+
+    When it is full it keeps the older half, since frequent strings tend to be met first.
+    """
 
     def __init__(self, compute: Callable[[list[str]], pa.Array]) -> None:
         self._compute = compute
-        self._forget()
+        self._keys, self._values = pa.array([], pa.string()), compute([])
 
     def __call__(self, distinct: pa.StringArray) -> pa.Array:
         if self._keys.nbytes + self._values.nbytes > _MEMO_BYTES:
-            self._forget()
+            half = len(self._keys) // 2
+            self._keys, self._values = self._keys[:half], self._values[:half]
         asked = pc.index_in(self._keys, distinct).fill_null(-1).to_numpy()
         slots = np.full(len(distinct), -1)
         slots[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
@@ -66,9 +70,6 @@ class FragmentMemo:
         self._values = pa.concat_arrays([self._values, *values])
         return self._values.take(slots)
 
-    def _forget(self) -> None:
-        self._keys, self._values = pa.array([], pa.string()), self._compute([])
-
 
 class DocumentEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)``, plus an end id.
