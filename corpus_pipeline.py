@@ -16,28 +16,44 @@ from haulpay.sources.datasets import load_table, scratch_folder, scratch_scope,
 # Low enough for a document that is evenly split between three known languages.
 MIN_LANGUAGE_SCORE = 0.3
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 6 MB at a time, unless the session has a size of its own.
+
+    The buffers behind Spark's default of 66 MB lie outside the heap and are not given back, which
+    adds up over the stages of one application.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "6m")
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` from the text, and drop documents in no language that the labelled ones teach.
 
     Null and empty texts, and others without a letter, have no language and go.
     """
+    use_small_batches(spark)
     return keep_identified(docs, learn_languages(docs), MIN_LANGUAGE_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of five-word shingles, and that row once."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and the terms that reveal it, and recount ``n_chars``. No row goes."""
+    use_small_batches(spark)
     masked = replace_texts(docs, find_revealing_terms(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a sequence of at most 1024 tokens."""
+    use_small_batches(spark)
     return packing_plan(docs)
 
 
