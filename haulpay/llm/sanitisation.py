@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulpay.llm.personal_data import Span, entity_name, find_entities
-from haulpay.llm.tasks import bundle, list_array, map_texts, text_column, text_slices, unbundle
+from haulpay.llm.tasks import (
+    bundle,
+    list_array,
+    map_texts,
+    named,
+    text_column,
+    text_slices,
+    unbundle,
+)
 from haulpay.llm.words import alphanumeric_words, is_continuation, utf8_bytes
 from haulpay.operators.joins import lookup, lookup_found, not_matching
 from haulpay.sources.datasets import stage
@@ -123,7 +131,7 @@ def sanitise(
         return map_texts(docs, keep, _RESULT, lambda texts: _sanitise(texts, *shared.value.columns))
 
     # Texts whose hashes collide are only offered each other's terms, which does no harm.
-    kept = [f"`{name}`" for name in keep if name != "text"]
+    kept = [named(name) for name in keep if name != "text"]
     keyed = docs.select(*kept, text_column(), F.xxhash64(text_column()).alias("_text_hash"))
     words = map_texts(keyed, ["_text_hash"], "terms array<string>", _list_terms)
     words = words.select("_text_hash", F.explode(F.array_distinct("terms")).alias("term"))

@@ -22,14 +22,20 @@ def text_column() -> Column:
     return F.col("text").cast("string").alias("text")
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if that holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def bundle(names: Sequence[str]) -> Column:
     """Some columns as one struct, ``carried``, in which their names clash with no others."""
-    return F.struct(F.lit(0).alias("_"), *(f"`{name}`" for name in names)).alias("carried")
+    fields = (named(name).alias(f"_{name}") for name in names)
+    return F.struct(F.lit(0).alias("never_empty"), *fields).alias("carried")
 
 
 def unbundle(names: Sequence[str], replaced: Mapping[str, Column]) -> list[Column]:
     """The columns of a ``bundle`` again, with ``replaced`` ones in their place or after them."""
-    columns = {name.lower(): F.col("carried")[name].alias(name) for name in names}
+    columns = {name.lower(): F.col("carried")[f"_{name}"].alias(name) for name in names}
     return list((columns | {name: value.alias(name) for name, value in replaced.items()}).values())
 
 
@@ -49,7 +55,7 @@ def map_texts(
     added = StructType.fromDDL(schema)
     replaced = {name.lower() for name in added.names}
     kept = [name for name in keep if name.lower() not in replaced]
-    others = [f"`{name}`" for name in (*kept, *extra_inputs) if name != "text"]
+    others = [named(name) for name in (*kept, *extra_inputs) if name != "text"]
     inputs = docs.select(*others, text_column())
     types = to_arrow_schema(added).types
     names = [*kept, *added.names]

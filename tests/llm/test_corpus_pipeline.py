@@ -23,7 +23,7 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
         (7, "123 456", "ka"),
         (8, "ภาษาไทย " * 30, None),
     ]
-    extras = "score lang_pred spans n_links carried"
+    extras = "score lang_pred spans n_links carried _ never_empty meta.title back`tick"
     frame_of(spark, rows, clashing=extras).write.parquet(f"{tmp_path}/documents.parquet")
     packed = rows_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"))
 
