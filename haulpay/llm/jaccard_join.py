@@ -9,8 +9,13 @@ The join misses no link. Each step only discards pairs that it can prove dissimi
 4. In a tile, bit counts of hashed bitmaps bound the overlap of each pair from above.
 5. Only for sets that are left with a possible partner is the text fetched again, to intersect the
    sorted shingles exactly. A tile returns a spanning forest and counts, never its pairs.
+
+Counting links takes every tile of a band. Removing near duplicates only needs the groups, so in a
+crowded band it first links the strips along a tree, and then skips the pairs inside the largest
+group. A crowd of near copies then costs in proportion to its size, and not to the square of it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from math import log
@@ -18,7 +23,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.llm import shingles
@@ -48,10 +53,15 @@ class Similarity:
 
 @dataclass(frozen=True)
 class TaskSizes:
-    """How much one task or broadcast holds. None of these affects the result."""
+    """How much one task or broadcast holds. None of these affects the result.
+
+    A band is crowded beyond ``paired_strips``. Its tree takes three more tiles per set, which
+    would not pay in a band that has only a few.
+    """
 
     strip_sets: int = 1024
     strip_shingles: int = 1_000_000
+    paired_strips: int = 16
     keys: int = 1_000_000
     edges: int = 1_000_000
     broadcast_rows: int = 500_000
@@ -67,7 +77,7 @@ def jaccard_groups(
     no links. Repeated rows are copies of each other. A null id takes part, but names no component
     that has another. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = _linked_rows(docs, similarity, sizes)
+    rows = _linked_rows(docs, similarity, sizes, _every_link)
     component_id = F.coalesce("first_row.doc_id", "doc_id").alias("component_id")
     return rows.select("doc_id", "n_shingles", component_id, "n_links")
 
@@ -80,7 +90,7 @@ def drop_near_duplicates(
     It is the one with the smallest id, or any one of them if that is repeated or all are null.
     Rows without words are in no group and all stay.
     """
-    linked = _linked_rows(docs, similarity, sizes).where(F.col("n_links") > 0)
+    linked = _linked_rows(docs, similarity, sizes, _connecting_links).where(F.col("n_links") > 0)
     stays = F.struct(*_ROW).eqNullSafe(F.col("first_row")).alias("stays")
     verdicts = stage(linked.groupBy(*_ROW, stays).agg((F.count("*") > 1).alias("is_repeated")))
     kept = _select_rows(docs, verdicts.where("is_repeated OR NOT stays"), "left_anti", sizes)
@@ -91,8 +101,10 @@ def drop_near_duplicates(
     return kept.union(one_each.toDF(*_ROW, "row").select("row.*"))
 
 
-def _linked_rows(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:
-    """Each row's identity, ``n_shingles``, ``n_links`` and any group's ``first_row``."""
+def _linked_rows(
+    docs: DataFrame, similarity: Similarity, sizes: TaskSizes, find_links: Callable
+) -> DataFrame:
+    """Each row's identity, ``n_shingles``, the ``n_links`` found and any group's ``first_row``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column())
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     schema = "n_shingles long, node long, check long, bitmap binary, keys array<long>, n_keys long"
@@ -110,9 +122,9 @@ def _linked_rows(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> D
     sets = stage(sets)
     key_count = sketches.agg(F.sum("n_keys")).first()[0] or 0
     blocks = components(edges_by_shared_key(worded, key_count, sizes.keys), sizes.edges)
-    links = _link_sets(texts, _tiles(sets, blocks, similarity, sizes), similarity, sizes)
+    members = _members(sets, blocks, similarity, sizes)
 
-    groups = _groups(sets, links, sizes)
+    groups = _groups(sets, *find_links(texts, members, similarity, sizes))
     rows = lookup(sketches.select(*_ROW, "n_shingles", "node", "check"), groups, ["node", "check"])
     return rows.withColumn("n_links", F.coalesce("n_links", F.lit(0)))
 
@@ -133,10 +145,10 @@ def _sketch(texts: pa.StringArray, similarity: Similarity) -> list:
     ]
 
 
-def _tiles(
+def _members(
     sets: DataFrame, blocks: DataFrame, similarity: Similarity, sizes: TaskSizes
 ) -> DataFrame:
-    """Each set that is not alone in its block, once for every tile that it belongs to.
+    """Each set in each band where it is not alone, and its ``strip`` among the band's ``strips``.
 
     A set is at home in its own band and a guest in the one below. Two guests are not compared.
     """
@@ -147,13 +159,81 @@ def _tiles(
     bands = F.posexplode(F.array(band, band - 1)).alias("is_guest", "band")
     members = stage(blocked.select("*", bands).drop("node", "check"))
 
-    strips = F.greatest(F.count("*") / sizes.strip_sets, F.sum("n_shingles") / sizes.strip_shingles)
+    strips = _strip_count(F.count("*"), F.sum("n_shingles"), sizes)
     has_pairs = (F.count("*") > 1) & (F.min("is_guest") == 0)
-    cells = members.groupBy(*_CELL).agg(F.ceil(strips).alias("strips"), has_pairs.alias("used"))
+    cells = members.groupBy(*_CELL).agg(strips.alias("strips"), has_pairs.alias("used"))
     members = lookup_found(members, cells.where("used").drop("used"), _CELL)
-    members = members.withColumn("strip", F.pmod(F.xxhash64("set_id"), F.col("strips")))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
-    return members.select(
+    return members.withColumn("strip", _strip_among(F.col("strips")))
+
+
+def _strip_count(set_count: Column, shingle_count: Column, sizes: TaskSizes) -> Column:
+    return F.ceil(F.greatest(set_count / sizes.strip_sets, shingle_count / sizes.strip_shingles))
+
+
+def _strip_among(strips: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), strips)
+
+
+def _strips_below(end: Column) -> Column:
+    return F.sequence(F.lit(0), end - 1)
+
+
+def _every_link(
+    texts: DataFrame, members: DataFrame, similarity: Similarity, sizes: TaskSizes
+) -> tuple[DataFrame, DataFrame]:
+    """The links of all tiles, each counted once, and the roots of the sets that they connect."""
+    links = _link_sets(texts, _tiles(members, _strips_below(F.col("strips"))), similarity, sizes)
+    return links, _roots(links, sizes)
+
+
+def _connecting_links(
+    texts: DataFrame, members: DataFrame, similarity: Similarity, sizes: TaskSizes
+) -> tuple[DataFrame, DataFrame]:
+    """The same roots as ``_every_link``, from links whose counts only show that a set has some."""
+    strip, strips = F.col("strip"), F.col("strips")
+    is_crowded = strips > sizes.paired_strips
+    relatives = F.array(strip, F.floor((strip - 1) / 2), 2 * strip + 1, 2 * strip + 2)
+    in_tree = F.filter(relatives, lambda other: other.between(0, strips - 1))
+    tiles = _tiles(members, F.when(is_crowded, in_tree).otherwise(_strips_below(strips)))
+    links = _link_sets(texts, tiles, similarity, sizes)
+    roots = _roots(links, sizes)
+
+    crowded = lookup(members.where(is_crowded), roots, ["set_id"])
+    crowded = crowded.withColumn("root", F.coalesce("root", "set_id"))
+    if (divided := stage(_divided_cells(crowded, sizes))).isEmpty():
+        return links, roots
+    tiles = _outsider_tiles(lookup_found(crowded, divided, _CELL))
+    links = links.union(_link_sets(texts, tiles, similarity, sizes))
+    return links, _roots(links, sizes)
+
+
+def _divided_cells(members: DataFrame, sizes: TaskSizes) -> DataFrame:
+    """Per cell with several groups: the ``largest`` one's root, its strips, and the others'."""
+    groups = members.groupBy(*_CELL, "root").agg(
+        F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles")
+    )
+    largest = F.max(F.struct("sets", "shingles", "root"))
+    outside = (F.sum(name) - largest[name] for name in ("sets", "shingles"))
+    cells = groups.groupBy(*_CELL).agg(
+        largest["root"].alias("largest"),
+        _strip_count(largest["sets"], largest["shingles"], sizes).alias("inner_strips"),
+        _strip_count(*outside, sizes).alias("outer_strips"),
+    )
+    return cells.where(F.col("outer_strips") > 0)
+
+
+def _outsider_tiles(members: DataFrame) -> DataFrame:
+    """Tiles for all pairs but those inside the largest group. The outsiders' strips come first."""
+    is_outsider = F.col("root") != F.col("largest")
+    inner, outer = F.col("inner_strips"), F.col("outer_strips")
+    strip = F.when(is_outsider, _strip_among(outer)).otherwise(outer + _strip_among(inner))
+    reach = F.when(is_outsider, outer + inner).otherwise(outer)
+    return _tiles(members.withColumn("strip", strip), _strips_below(reach))
+
+
+def _tiles(members: DataFrame, other_strips: Column) -> DataFrame:
+    """Each member, once for every tile that its strip forms with one of ``other_strips``."""
+    return members.withColumn("other", F.explode(other_strips)).select(
         *_CELL,
         F.least("strip", "other").alias("row_strip"),
         F.greatest("strip", "other").alias("column_strip"),
@@ -207,12 +287,16 @@ def _possible_pairs(
     return left, right, np.triu(possible, 1) if row_strip == column_strip else possible
 
 
-def _groups(sets: DataFrame, links: DataFrame, sizes: TaskSizes) -> DataFrame:
+def _roots(links: DataFrame, sizes: TaskSizes) -> DataFrame:
+    return components(links, sizes.edges).toDF("set_id", "root")
+
+
+def _groups(sets: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
     """For each set with copies or links: its fingerprint, ``n_links`` and ``first_row``."""
     others = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("linked").alias("linked"))
     n_links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
     linked = lookup(sets, others, ["set_id"]).withColumn("n_links", n_links).where("n_links > 0")
-    linked = lookup(linked, components(links, sizes.edges).toDF("set_id", "root"), ["set_id"])
+    linked = lookup(linked, roots, ["set_id"])
     root = F.coalesce("root", "set_id").alias("root")
     linked = stage(linked.select("node", "check", "n_links", "first_row", root))
     firsts = linked.groupBy("root").agg(F.min("first_row").dropFields("is_nameless"))

@@ -7,13 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from haulpay.llm import queries, shingles
+from haulpay.llm import jaccard_join, queries, shingles
 from haulpay.llm.graphs import star_edges
 from haulpay.llm.jaccard_join import Similarity, TaskSizes, drop_near_duplicates, jaccard_groups
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.llm.corpus import database_of, frame_of, odd_rows, prose
 
-SMALL_TASKS = TaskSizes(strip_sets=8, strip_shingles=2000, keys=900, edges=60, broadcast_rows=0)
+SMALL_TASKS = TaskSizes(
+    strip_sets=8, strip_shingles=2000, paired_strips=2, keys=900, edges=60, broadcast_rows=0
+)
 
 
 def plain_set(text: str | None, width: int) -> set:
@@ -103,6 +105,40 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(drop_near_duplicates(docs), expected)
 
 
+def edited(*marks: str) -> str:
+    """One text of 200 words, with every tenth word replaced by the next mark."""
+    words = [f"w{n}" for n in range(200)]
+    words[10 : 10 + 10 * len(marks) : 10] = marks
+    return " ".join(words)
+
+
+def test_removal_finds_a_single_link_into_a_crowd(spark):
+    crowd = [edited(f"own{n}") for n in range(80)]
+    # Texts four edits apart are linked, and those five apart are not.
+    hangers_on = [edited(f"own{n}", *[f"more{n}"] * 4) for n in range(12)]
+    couples = [edited(f"half{n}", *[f"couple{n // 2}"] * 4) for n in range(12)]
+    rows = [*enumerate(crowd + hangers_on + couples, 1000), *families()]
+    firsts = {row["component_id"] for row in brute_force(rows, Similarity())}
+    kept = rows_of(drop_near_duplicates(frame_of(spark, rows), sizes=SMALL_TASKS))
+    assert sorted(row["doc_id"] for row in kept) == sorted(firsts)
+    assert sum(doc_id >= 1000 for doc_id in firsts) == 1 + len(couples) // 2
+
+
+def test_removing_a_crowd_takes_work_in_proportion_to_its_size(spark, monkeypatch):
+    tile_rows, link_sets = [], jaccard_join._link_sets
+
+    def counted(texts, tiles, *others):
+        tile_rows.append(tiles.count())
+        return link_sets(texts, tiles, *others)
+
+    monkeypatch.setattr(jaccard_join, "_link_sets", counted)
+    docs = frame_of(spark, [(n, edited(f"own{n}")) for n in range(800)])
+    kept = rows_of(drop_near_duplicates(docs, sizes=TaskSizes(strip_sets=20)))
+    assert [row["doc_id"] for row in kept] == [0]
+    # Pairing all 40 strips would put each set into 40 tiles.
+    assert sum(tile_rows) <= 4 * 800
+
+
 def test_an_empty_table(spark):
     assert rows_of(jaccard_groups(frame_of(spark, []))) == []
 
