@@ -4,12 +4,14 @@ A changed trip can move a neighbour's band, a co-driver's share or a distance aw
 concerned is settled both ways. Reports that nothing touches are not settled at all.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.analytics.report_checks import mistaken_totals
 from haulpay.functions.bonus import HALF_SATANG
-from haulpay.operators.cleaning import conform_trips
+from haulpay.operators.cleaning import conform_trips, normalize_names
 from haulpay.operators.corrections import apply_corrections
 from haulpay.operators.joins import lookup, matching, not_matching
 from haulpay.operators.records import row_records, settle_records
@@ -53,6 +55,28 @@ def dropped_trip_adjustments(rows: DataFrame, rules: Rules) -> DataFrame:
     return pay_differences(old, new)
 
 
+def register_adjustments(trips: DataFrame, register: DataFrame, rules: Rules) -> DataFrame:
+    """How each person's pay changes if all spellings of their name are paid as one driver.
+
+    ``register`` gives a normalised ``driver`` its ``person_name``, once, and a name that it lacks
+    is a person of its own. ``old_total`` is what the spellings earn apart. An entitlement under any
+    of them becomes the person's, and the latest entry counts.
+    """
+    aliases = register.select("driver", "person_name")
+    aliases = stage(aliases.where(F.col("driver") != F.col("person_name")))
+
+    def united(rows: DataFrame) -> DataFrame:
+        known = lookup(normalize_names(rows), aliases, ["driver"])
+        return known.withColumn("driver", F.coalesce("person_name", "driver")).drop("person_name")
+
+    spellings = aliases.select(F.explode(F.array("driver", "person_name")).alias("driver"))
+    payees = matching(normalize_names(trips.select(*PAYEE).distinct()), spellings)
+    touched = stage(matching(_cells(trips), payees.select(*REPORT)))
+    old = united(_pay(settle_by_report(touched, rules))).groupBy(*PAYEE).sum("total_bonus")
+    united_rules = replace(rules, entitlements=stage(united(rules.entitlements)))
+    return _adjustments(old, _pay(settle_by_report(stage(united(touched)), united_rules)))
+
+
 def alias_effects(rows: DataFrame, summary: DataFrame, aliases: Aliases, rules: Rules) -> DataFrame:
     """A driver summary made under ``aliases``, beside what ``rules`` alone pay for the same rows.
 
@@ -73,12 +97,17 @@ def alias_effects(rows: DataFrame, summary: DataFrame, aliases: Aliases, rules:
 
 def pay_differences(old: SplitFrame, new: SplitFrame) -> DataFrame:
     """The drivers whose summary total differs between two settlements, and the ``adjustment``."""
-    old_pay, new_pay = (
-        settled.transform(driver_summary).union().select(*PAYEE, F.col("total_bonus").alias(name))
-        for settled, name in ((old, "old_total"), (new, "new_total"))
-    )
+    return _adjustments(_pay(old), _pay(new))
+
+
+def _pay(settled: SplitFrame) -> DataFrame:
+    return settled.transform(driver_summary).union().select(*PAYEE, "total_bonus")
+
+
+def _adjustments(old_pay: DataFrame, new_pay: DataFrame) -> DataFrame:
     return (
-        old_pay.join(new_pay, list(PAYEE), "full")
+        old_pay.toDF(*PAYEE, "old_total")
+        .join(new_pay.toDF(*PAYEE, "new_total"), list(PAYEE), "full")
         .fillna(0.0, ["old_total", "new_total"])
         .withColumn("adjustment", F.col("new_total") - F.col("old_total"))
         .where(F.abs("adjustment") > HALF_SATANG)

@@ -7,7 +7,7 @@ import pytest
 
 from haulpay.cli import ready_made_queries
 from haulpay.operators import windows
-from haulpay.queries.settlement import DETAIL_REPORT_SQL
+from haulpay.queries.settlement import DETAIL_REPORT_SQL, DRIVER_SUMMARY_SQL, name_sql
 from tests.builders import settings
 from tests.compare import assert_same_rows, connect, sql_rows
 
@@ -39,6 +39,7 @@ def test_only_queries_that_have_other_tests_lack_sql():
         "entitlement_name_matches",
         "no_reading_overpayments",
         "predict_missing_economy",
+        "register_adjustments",
         "suggest_header_aliases",
         "suspicious_claims",
     }
@@ -49,6 +50,32 @@ def test_query_matches_its_sql(spark, data_dir, name):
     check(spark, data_dir, name)
 
 
+def test_register_adjustments_equal_settling_all_reports_again(spark, medium_dir):
+    def united(table: str) -> str:
+        return f"""
+        SELECT t.* REPLACE (coalesce(person_name, t.driver) AS driver)
+        FROM {table} t LEFT JOIN persons ON persons.driver = {name_sql("t.driver")}
+        """
+
+    database = connect(medium_dir)
+    database.register("persons", QUERIES["driver_register"](spark, medium_dir).toArrow())
+    database.execute(f"CREATE TABLE apart AS {DRIVER_SUMMARY_SQL}")
+    for table in ("trips", "entitlements"):
+        database.execute(f"CREATE TABLE united_{table} AS {united(table)}")
+        database.execute(f"CREATE OR REPLACE VIEW {table} AS FROM united_{table}")
+    statement = f"""
+    SELECT report_id, driver, old_total, total_bonus AS new_total,
+           new_total - old_total AS adjustment
+    FROM (SELECT report_id, driver, sum(total_bonus) AS old_total
+          FROM ({united("apart")}) GROUP BY ALL)
+    JOIN ({DRIVER_SUMMARY_SQL}) USING (report_id, driver)
+    WHERE abs(adjustment) > 0.005
+    """
+    expected = sql_rows(database, statement)
+    assert expected, "the data should give the query something to find"
+    assert_same_rows(QUERIES["register_adjustments"](spark, medium_dir), expected)
+
+
 @pytest.mark.parametrize(
     "name",
     [

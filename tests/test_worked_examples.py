@@ -118,6 +118,33 @@ def test_dropped_trips_and_their_adjustments(check):
     check("dropped_trip_adjustments", expected, report_rows=rows)
 
 
+def test_register_adjustments(check):
+    # The names are made up.
+    trips = [
+        *(trip("Somchai", 2400), trip(" Somchai ", 2400), trip("Somchay", 400)),
+        *(trip("Niran", 2400), trip("Niran", 2200), trip("Nirun", 400)),
+        *(trip("Wichai", 5200), trip("Wichay", 5200)),
+        *(trip("Prasart"), trip(""), trip(None)),
+        *[trip("Prasert", 2600, report_id="well spelt")] * 2,
+    ]
+    amounts = {"Somchai": 1500, "Niran": 700, "Wichai": 200, "Wichay": 100, "Prasart": 300}
+    entitlements = records(
+        "entry_id driver amount", *((n, *entry) for n, entry in enumerate(amounts.items()))
+    )
+    # Somchai passes 5000 km and Niran only reaches it. Wichai keeps the later of two awards, and
+    # Prasert gets the one listed under a misspelling.
+    expected = [
+        ("r", "Somchai", 11_700, 13_200, 1500),
+        ("r", "Wichai", 23_700, 23_500, -200),
+        ("well spelt", "Prasert", 11_700, 12_000, 300),
+    ]
+    check("register_adjustments", expected, trips, entitlements=entitlements)
+
+
+def test_register_adjustments_without_misspellings(check):
+    check("register_adjustments", [], [trip("A", 5200)])
+
+
 def test_settle_with_header_aliases(check):
     def headers(km_header: str) -> list[str]:
         return [km_header if header == "กิโลเมตร" else header for header in HEADERS]
