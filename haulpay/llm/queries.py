@@ -5,10 +5,12 @@ Tokenizer files are looked up in ``tokenizer_dir``, which defaults to the enviro
 """
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulpay.llm.chat_windows import Budget, format_windows, read_windows
 from haulpay.llm.jaccard_join import Similarity, jaccard_groups
 from haulpay.llm.language_mixture import identify_languages, learn_languages
 from haulpay.llm.maxscore import quantise, top_k
@@ -20,7 +22,11 @@ from haulpay.llm.sanitisation import find_revealing_terms, sanitise
 from haulpay.llm.sentencepiece_codec import encode_pieces
 from haulpay.llm.token_store import read_token_store, write_token_store
 from haulpay.llm.url_templates import ALLOW, BLOCK, Rule, judge_urls, looks_like_junk
-from haulpay.sources.datasets import load_table, scratch_folder
+from haulpay.llm.vector_codes import encode_vectors, train_codebooks
+from haulpay.llm.vectors import scaled_integers
+from haulpay.llm.whitening import fit_whitening, whiten
+from haulpay.operators.joins import lookup
+from haulpay.sources.datasets import load_table, scratch_folder, stage
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -169,6 +175,102 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(load_table(spark, data_dir, "documents"), Similarity(words=3, percent=90))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's whitened value on each of the first 16 components of the distinct vectors.
+
+    Entries are counted in 64ths, from a million. ``n`` is the number of distinct vectors, and
+    ``deviation`` is n^2 times a vector's squared distance from their mean: exact, or null beyond
+    64 bits. ``explained`` and ``identity_error`` are those of the ``Whitening``.
+    """
+    vector = F.transform(scaled_integers(F.col("embedding"), 64), lambda x: x + 1_000_000)
+    rows = _staged_vectors(spark, data_dir, vector)
+    distinct = stage(rows.select("vector").distinct())
+    model = fit_whitening(distinct, components=16, column="vector")
+    rows = rows.withColumn("deviation", _deviation(distinct, model.count))
+    whitened = whiten(rows, model, column="vector", keep=["vec_id", "deviation"])
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code under eight codebooks of 16 entries, with components in 4096ths.
+
+    ``error`` is the squared distance to what the code stands for, and ``label_error`` its sum over
+    the rows of the same label, null being a label too. Either is null beyond 64 bits.
+    """
+    rows = _staged_vectors(spark, data_dir, scaled_integers(F.col("embedding"), 4096), "label")
+    codebooks = train_codebooks(rows, parts=8, entries=16, rounds=6)
+    codes = stage(encode_vectors(rows, codebooks, keep=["vec_id", "label"]))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    digest = sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return lookup(codes, codes.groupBy("label").agg(total), ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations in windows of 1024 tokens, and digest what is read back from those.
+
+    ``turns_sha256`` covers each turn's role and text, a line break after each, and ``loss_sha256``
+    all that lies under the loss mask. A digest needs its conversation in one row, which formatting
+    does not, so this is a check for conversations of up to some hundred megabytes.
+    """
+    windows = read_windows(format_windows(turns, Budget(tokens=SEQUENCE_TOKENS)))
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    read = [F.array_join(lines, "").alias("listed"), F.array_join("targets", "").alias("learned")]
+    conversations = windows.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(F.struct("first_turn", *read))).alias("windows"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.max("n_tokens").alias("most_tokens"),
+    )
+    learned = F.array_join("windows.learned", "")
+    return conversations.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("windows.listed", ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        "formatted_chars",
+        F.size("windows").alias("n_windows"),
+        "most_tokens",
+    )
+
+
+def _staged_vectors(spark: SparkSession, data_dir: str, vector: Column, *kept: str) -> DataFrame:
+    rows = load_table(spark, data_dir, "embeddings").select("vec_id", *kept, vector.alias("vector"))
+    return stage(rows).where(F.col("vector").isNotNull())
+
+
+def _deviation(vectors: DataFrame, count: int) -> Column:
+    """The sum of (``count`` * x - S)^2 over a vector, where S sums that entry of ``vectors``."""
+    entries = vectors.select(F.posexplode("vector"))
+    sums = entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(38, 0)"))).collect()
+    # With S as count * whole + rest, nothing overflows unless the result does.
+    means = [divmod(int(total), count) for _, total in sorted(sums)]
+    whole, rest = (F.lit([mean[part] for mean in means]).cast("array<long>") for part in (0, 1))
+
+    def square(mean: Column, at: Column) -> Column:
+        entry = F.coalesce(F.get("vector", at), F.lit(0))
+        scaled = F.try_subtract(F.try_multiply(F.try_subtract(entry, mean), F.lit(count)), rest[at])
+        return F.try_multiply(scaled, scaled)
+
+    zero = F.lit(0).cast("long")
+    return F.aggregate(F.transform(whole, square), zero, lambda a, b: F.try_add(a, b))
+
+
 def _is_query() -> Column:
     return F.col("vec_id") % 20 == 0
 
