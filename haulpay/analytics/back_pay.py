@@ -15,7 +15,7 @@ from haulpay.operators.cleaning import conform_trips, normalize_names
 from haulpay.operators.corrections import apply_corrections
 from haulpay.operators.joins import lookup, matching, not_matching
 from haulpay.operators.records import row_records, settle_records
-from haulpay.operators.report_tables import Aliases, extract_headers
+from haulpay.operators.report_tables import Aliases, extract_headers, with_canonical_headers
 from haulpay.operators.settlement import settle_by_report
 from haulpay.operators.totals import PAYEE, driver_summary
 from haulpay.operators.windows import GroupTotals, SplitFrame, with_windows
@@ -82,9 +82,9 @@ def alias_effects(rows: DataFrame, summary: DataFrame, aliases: Aliases, rules:
 
     A driver whom one side lacks has 0 there. An ``adjustment`` within half a satang is 0.
     """
-    changed = [name for name in aliases if aliases[name] != rules.header_aliases.get(name, name)]
-    has_changed = F.arrays_overlap("headers", F.lit(changed).cast("array<string>"))
-    touched = stage(extract_headers(rows).where(has_changed).select(*REPORT).distinct())
+    as_before = with_canonical_headers(extract_headers(rows), rules.header_aliases, "old")
+    changed = with_canonical_headers(as_before, aliases, "new").where(F.col("old") != F.col("new"))
+    touched = stage(changed.select(*REPORT).distinct())
     records = stage(row_records(matching(rows, touched), rules.header_aliases))
     columns = (*PAYEE, "trip_count", "total_bonus")
     old = settle_records(records, rules).transform(driver_summary).union().select(*columns)

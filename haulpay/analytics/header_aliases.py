@@ -26,10 +26,11 @@ def suggest_header_aliases(
     ``data_rows`` measure the rejected tables with that header, and ``recovered_tables`` those
     that lack nothing else.
     """
+    described = tables.describe_layout(tables.summarise_tables(rows), aliases)
     layouts = stage(
-        tables.describe_layout(tables.summarise_tables(rows), aliases)
+        tables.with_canonical_headers(described, aliases, "names")
         .withColumn("status", tables.table_status(F.size("headers")))
-        .withColumn("headers", tables.canonicalize_headers(F.col("headers"), aliases))
+        .withColumn("headers", F.col("names"))
         .select(*TABLE, "headers", "missing", "status", "data_rows")
     )
     accepted = layouts.where(F.col("status") == "accepted")

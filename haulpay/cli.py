@@ -6,21 +6,21 @@ import math
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulpay import queries
 from haulpay.operators.report_tables import aliases_in_force
-from haulpay.operators.sheets import label_bands
-from haulpay.plans.settle import settle_report_folder
+from haulpay.plans.settle import export_csv, export_sheets, settle_report_folder
 from haulpay.rules import STANDARD_POLICY, Policy
 from haulpay.schemas import TABLE_SCHEMAS
 from haulpay.session import build_session
-from haulpay.sources.csv_sheets import DETAIL_CSV, SUMMARY_CSV
-from haulpay.sources.datasets import load_rules, write_dataset
+from haulpay.sources.datasets import load_rules
+from haulpay.sources.discovery import DEFAULT_TRUST
 from haulpay.sources.filesystem import literal_path
-from haulpay.sources.report_sheets import write_report_sheets
+from haulpay.sources.publication import publish_dataset
 from haulpay.standard_rules import standard_rules
 from haulpay.streaming.reports import settle_arriving_reports
 
@@ -77,6 +77,12 @@ def _parser() -> argparse.ArgumentParser:
     settle.set_defaults(run=_settle)
     watch = commands.add_parser("watch", parents=[job], help="settle reports not yet settled")
     watch.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
+    watch.add_argument(
+        "--relist-hours",
+        type=float,
+        default=DEFAULT_TRUST / timedelta(hours=1),
+        help="list even an unchanged folder again after this long (default: %(default)s)",
+    )
     watch.set_defaults(run=_watch)
     query = commands.add_parser("query", help="run a ready-made query and write its result")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
@@ -114,18 +120,14 @@ def _job_options(spark: SparkSession, arguments: argparse.Namespace) -> dict:
 
 def _settle(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = _job_options(spark, arguments)
+    options["exports"] = [export_csv] * arguments.csv + [export_sheets] * arguments.sheets
     settlement = settle_report_folder(spark, arguments.reports, arguments.output, **options)
-    detail = label_bands(settlement.detail)
-    if arguments.csv:
-        DETAIL_CSV.write(detail, arguments.output)
-        SUMMARY_CSV.write(settlement.summary, arguments.output)
-    if arguments.sheets:
-        write_report_sheets(detail, settlement.summary, arguments.output)
     settlement.file_audit.groupBy("status").count().show()
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = _job_options(spark, arguments)
+    options["trust"] = timedelta(hours=arguments.relist_hours)
     job = settle_arriving_reports(spark, arguments.reports, arguments.output, **options)
     job.start(arguments.every).awaitTermination()
 
@@ -134,4 +136,4 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     query = ready_made_queries()[arguments.name]
     writes = "output" in inspect.signature(query).parameters
     result = query(spark, arguments.data, **({"output": arguments.output} if writes else {}))
-    write_dataset(result, arguments.output, arguments.name)
+    publish_dataset(result, arguments.output, arguments.name)

@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 UNDATED = "undated"
 LATE_AFTER_HOURS = 168
 
+_DAY_MONTH_YEAR = r"\A([0-9]{2})/([0-9]{2})/(?!0000)([0-9]{4})\z"
+
+
+def day_month_year(text: Column) -> Column:
+    """The date that a text gives as exactly ``dd/MM/yyyy``; null for any other, or no such day."""
+    reordered = F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1")
+    return F.when(text.rlike(_DAY_MONTH_YEAR), reordered.try_cast("date"))
+
 
 def month_label(moment: Column) -> Column:
     """The month as ``yyyy-MM``, or ``undated`` for null."""

@@ -41,7 +41,7 @@ def extract_table_rows(documents: DataFrame) -> DataFrame:
     return _map_documents(documents.select("report_id", "html"), _ROW_SCHEMA, rows_of)
 
 
-def split_tables(documents: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+def split_tables(documents: DataFrame, aliases: Mapping[str, str] | None) -> DataFrame:
     """Replace ``html`` by ``table_idx``, the table's ``headers`` and a slice of its ``rows``.
 
     The headers come with the rows, so cells can be named without a join. A long table gives
@@ -50,15 +50,19 @@ def split_tables(documents: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
 
     Only texts that settlement or an audit can use are made. A row brings the ``row_facts`` of
     ``report_tables``, and as ``td`` its cells under the headers. A table that lacks a required
-    header has no ``td``, and those of its headers that are not required are null.
+    header has no ``td``, and those of its headers that are not required are null. Without the
+    ``aliases`` at hand, that is known only of a table with too few headers.
     """
     required = {header for headers in REQUIRED_HEADERS.values() for header in headers}
+    meaning = aliases or {}
 
     def headers_of(document: markup.Document, numbers: range) -> tuple[list[str], int]:
         """A table's headers, and how many cells of each row are of use."""
+        if aliases is None and len(numbers) >= len(REQUIRED_HEADERS):
+            return document.cells("th", numbers), len(numbers)
         texts = (document.cells("th", range(number, number + 1))[0] for number in numbers)
-        relevant = [text if aliases.get(text, text) in required else None for text in texts]
-        names = {aliases.get(text, text) for text in relevant}
+        relevant = [text if meaning.get(text, text) in required else None for text in texts]
+        names = {meaning.get(text, text) for text in relevant}
         if all(names.intersection(headers) for headers in REQUIRED_HEADERS.values()):
             return document.cells("th", numbers), len(numbers)
         return relevant, 0

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from haulpay.functions.text import contains_any, finite_decimal
 from haulpay.operators import report_tables as tables
 from haulpay.operators.documents import split_tables
+from haulpay.operators.hot_keys import HotKeys, count_hot_keys
 from haulpay.operators.joins import lookup
 from haulpay.operators.report_tables import Aliases
 from haulpay.operators.settlement import settle_by_report
-from haulpay.operators.windows import SplitFrame
+from haulpay.operators.windows import SplitFrame, split_by
 from haulpay.report_format import HEADER_ALIASES
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
 from haulpay.schemas import POSITION, REPORT, TABLE, TRIP_CELLS
@@ -36,7 +37,8 @@ def file_records(files: DataFrame, aliases: Aliases = HEADER_ALIASES) -> DataFra
     A table without rows leaves one record with a null ``row_idx``, and a file without tables one
     with a null ``table_idx`` too.
     """
-    slices = split_tables(decode_reports(files).drop("byte_count"), aliases)
+    at_hand = None if isinstance(aliases, DataFrame) else aliases
+    slices = split_tables(decode_reports(files).drop("byte_count"), at_hand)
     rows = tables.describe_layout(slices, aliases).select("*", F.inline_outer("rows"))
     facts = F.struct("has_marker", "cell_count", "job_cell")
     return _read_rows(rows, facts).drop("rows", "has_marker", "job_cell")
@@ -53,12 +55,14 @@ def record_trips(records: DataFrame, *carried: Column | str) -> DataFrame:
     return records.where("is_trip").select(*POSITION, *TRIP_CELLS, "extras", *carried)
 
 
-def settle_records(records: DataFrame, rules: Rules) -> SplitFrame:
+def settle_records(records: DataFrame, rules: Rules, hot: HotKeys | None = None) -> SplitFrame:
     """Settle the trips among staged records, each at its ``fuel_price`` if that is a plain number.
 
     Crews are counted by each row's ``counted_job``, in rejected tables too, but looked up by the
     trip's ``job_no``. Nearly always the two are the same cell. The other counted rows go along as
     stand-in trips in tables with negative numbers, which saves joining the counts to the trips.
+
+    The ``hot`` reports are counted, unless staging the records has already found them.
     """
     if "fuel_price" not in records.columns:
         records = records.withColumn("fuel_price", F.lit(None))
@@ -76,8 +80,9 @@ def settle_records(records: DataFrame, rules: Rules) -> SplitFrame:
         F.col("counted_job").alias("job_no"),
         F.lit(True).alias("is_counted"),
     )
+    counted = trips.unionByName(stand_ins, allowMissingColumns=True)
     settled = settle_by_report(
-        trips.unionByName(stand_ins, allowMissingColumns=True),
+        split_by(counted, hot or count_hot_keys(records, *REPORT)),
         rules,
         counts_for_crew=F.col("is_counted"),
         fuel_price=F.col("fuel_price"),
@@ -107,8 +112,11 @@ def audit_tables(records: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFr
 
 def audit_files(records: DataFrame) -> DataFrame:
     """For every file: ``settled`` or why not, and its numbers of tables, trips and jobs."""
+    if "is_alias" not in records.columns:
+        records = records.withColumn("is_alias", F.lit(False))
     status = (
-        F.when(F.col("is_readable").isNull(), "skipped")
+        F.when(F.col("is_alias"), "alias")
+        .when(F.col("is_readable").isNull(), "skipped")
         .when(~F.col("is_readable"), "unreadable")
         .when(F.col("table_count") == 0, "no_tables")
         .when(F.col("accepted_tables") == 0, "no_valid_table")
@@ -121,7 +129,7 @@ def audit_files(records: DataFrame) -> DataFrame:
         "distinct_jobs": F.count_distinct("counted_job"),
     }
     return (
-        records.groupBy(*REPORT, "is_readable")
+        records.groupBy(*REPORT, "is_alias", "is_readable")
         .agg(*(count.alias(name) for name, count in counts.items()))
         .select(*REPORT, status.alias("status"), *counts)
     )

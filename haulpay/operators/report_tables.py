@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.functions.text import non_empty
-from haulpay.operators.joins import lookup_found
+from haulpay.operators.joins import lookup, lookup_found, not_matching
 from haulpay.operators.settlement import FULL_CREW
 from haulpay.report_format import (
     FIRST_DATA_ROW,
@@ -22,9 +22,11 @@ from haulpay.report_format import (
     TRIP_HEADERS,
 )
 from haulpay.schemas import JOB, POSITION, TABLE, TRIP_CELLS
+from haulpay.sources.datasets import stage
 
-Aliases = Mapping[str, str]
-MAX_ALIASES = 10_000
+# A short list of aliases is a mapping. A long one stays a table of ``header`` and ``alias_for``.
+Aliases = Mapping[str, str] | DataFrame
+SHORT_ALIAS_LIST = 1_000
 
 
 def row_facts() -> Column:
@@ -59,20 +61,43 @@ def extract_headers(rows: DataFrame) -> DataFrame:
     return header_rows.select(*TABLE, F.col("th").alias("headers"))
 
 
-def aliases_in_force(alias_list: DataFrame, built_in: Aliases = HEADER_ALIASES) -> dict[str, str]:
-    """The clerks' list of aliases and the built-in ones as one mapping, the list applying first.
+def aliases_in_force(
+    alias_list: DataFrame, built_in: Aliases = HEADER_ALIASES, short: int = SHORT_ALIAS_LIST
+) -> Aliases:
+    """The clerks' list of aliases and the built-in ones as one, the list applying first.
 
     A header's entry with the greatest ``alias_id`` counts, and a null ``alias_for`` withdraws it.
-    Entries never chain. A list is reviewed by hand, so one of over ``MAX_ALIASES`` is refused.
+    Entries never chain. Up to ``short`` aliases are collected and become part of the plan. More
+    stay a table and are joined, with the same results.
     """
-    current = alias_list.groupBy("header").agg(F.max_by("alias_for", "alias_id")).dropna()
-    listed = dict(current.limit(MAX_ALIASES + 1).collect())
-    if len(listed) > MAX_ALIASES:
-        raise ValueError(f"the list has more than {MAX_ALIASES} aliases")
-    return {**built_in, **{header: built_in.get(name, name) for header, name in listed.items()}}
+    latest_entry = F.max_by("alias_for", "alias_id").alias("alias_for")
+    listed = alias_list.groupBy("header").agg(latest_entry).dropna()
+    if isinstance(built_in, Mapping):
+        if len(few := listed.take(short + 1)) <= short:
+            return {**built_in, **{header: built_in.get(name, name) for header, name in few}}
+        built_in = alias_list.sparkSession.createDataFrame(list(built_in.items()), listed.schema)
+    onward = lookup(listed, built_in.toDF("alias_for", "meaning"), ["alias_for"])
+    onward = onward.select("header", F.coalesce("meaning", "alias_for").alias("alias_for"))
+    return stage(onward.union(not_matching(built_in, listed.select("header"))))
+
+
+def with_canonical_headers(tables: DataFrame, aliases: Aliases, name: str) -> DataFrame:
+    """Add, under ``name``, the ``headers`` with each alias replaced.
+
+    A table of aliases is joined to the distinct layouts only, which are few. ``tables`` is staged
+    for that, since it is read twice.
+    """
+    if isinstance(aliases, Mapping):
+        return tables.withColumn(name, canonicalize_headers(F.col("headers"), aliases))
+    tables = stage(tables)
+    places = tables.select("headers").distinct().select("*", F.posexplode("headers"))
+    meanings = lookup(places.withColumnRenamed("col", "header"), aliases, ["header"])
+    placed = F.struct("pos", F.coalesce("alias_for", "header").alias("meaning"))
+    names = F.sort_array(F.collect_list(placed))["meaning"].alias(name)
+    return lookup(tables, meanings.groupBy("headers").agg(names), ["headers"])
 
 
-def canonicalize_headers(headers: Column, aliases: Aliases = HEADER_ALIASES) -> Column:
+def canonicalize_headers(headers: Column, aliases: Mapping[str, str] = HEADER_ALIASES) -> Column:
     """The headers with each alias replaced by the header that it stands for."""
     if not aliases:
         return headers
@@ -104,8 +129,7 @@ def describe_layout(tables: DataFrame, aliases: Aliases = HEADER_ALIASES) -> Dat
         "cell_at": F.struct(*(index_of(TRIP_HEADERS[name]).alias(name) for name in TRIP_CELLS)),
         "extras_at": F.filter(indexed, is_extra),
     }
-    named = tables.withColumn("_names", canonicalize_headers(F.col("headers"), aliases))
-    return named.withColumns(layout).drop("_names")
+    return with_canonical_headers(tables, aliases, "_names").withColumns(layout).drop("_names")
 
 
 def has_required_headers() -> Column:

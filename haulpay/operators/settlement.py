@@ -6,6 +6,7 @@ shuffle. The single steps are also offered alone; they take the output of ``clea
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ from haulpay.operators.windows import (
 )
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
 from haulpay.schemas import JOB, POSITION, TABLE
+from haulpay.session import is_broadcastable
+
+# Raw trips, which may come with their hot reports already set apart.
+Trips = DataFrame | SplitFrame
 
 SETTLED_COLUMNS = (
     *POSITION,
@@ -63,7 +68,7 @@ FUEL_BONUS_INPUTS = (
 FULL_CREW = 2
 
 
-def settle_trips(trips: DataFrame, rules: Rules) -> DataFrame:
+def settle_trips(trips: Trips, rules: Rules) -> DataFrame:
     """Settle raw trips, one per position with the cells as text, into ``SETTLED_COLUMNS``.
 
     An input that lacks a required column is refused with a ValueError.
@@ -72,7 +77,7 @@ def settle_trips(trips: DataFrame, rules: Rules) -> DataFrame:
 
 
 def settle_by_report(
-    trips: DataFrame,
+    trips: Trips,
     rules: Rules,
     *windows: WindowColumns,
     counts_for_crew: Column | None = None,
@@ -98,7 +103,7 @@ def settle_by_report(
     return fuel.transform(lambda part: total_bonus(_award_once(part, rules.policy)))
 
 
-def settle_fuel(trips: DataFrame, rules: Rules, *windows: WindowColumns) -> DataFrame:
+def settle_fuel(trips: Trips, rules: Rules, *windows: WindowColumns) -> DataFrame:
     """Settle only the fuel bonus of raw trips, keeping working columns such as the rates."""
     known = _by_report(trips, rules).transform(lambda part: classify_vehicles(part, rules.vehicles))
     return _settle_fuel(known, rules, (_job_rows(), *windows, _km_around())).union()
@@ -151,8 +156,13 @@ def total_bonus(rows: DataFrame) -> DataFrame:
     return rows.withColumn("total_bonus", F.col("fuel_bonus") + F.col("km_bonus"))
 
 
-def _by_report(trips: DataFrame, rules: Rules) -> SplitFrame:
-    return split_hot_keys(clean_trips(trips, rules.policy), "report_id")
+def _by_report(trips: Trips, rules: Rules) -> SplitFrame:
+    if isinstance(trips, DataFrame):
+        return split_hot_keys(clean_trips(trips, rules.policy), "report_id")
+    if trips.is_clustered and not all(map(is_broadcastable, (rules.vehicles, rules.entitlements))):
+        # Looking up a large rule table shuffles the trips out of their buckets.
+        trips = replace(trips, is_clustered=False)
+    return trips.transform(lambda part: clean_trips(part, rules.policy))
 
 
 def _settle_fuel(

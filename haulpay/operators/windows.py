@@ -1,7 +1,7 @@
 """Window columns that stay spread over the cluster when one key holds a large share of the rows.
 
 A plain window sends each of its partitions to one task. That suits a depot's report, but not the
-head office's. The keys are therefore counted first:
+head office's. The hot keys are therefore found first:
 
 * Ordinary keys are shuffled once, and all the windows run on that partitioning.
 * Hot keys are cut into consecutive pieces and shuffled once by piece. Each piece is summarised
@@ -14,16 +14,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from haulpay.operators.hot_keys import DEFAULT_HOT_KEY_ROWS, HotKeys, count_hot_keys, row_limit
 from haulpay.operators.joins import lookup
 from haulpay.session import task_count
 from haulpay.sources.datasets import stage
 
-HOT_KEY_ROWS_SETTING = "spark.haulpay.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
 _PIECE = "_piece"
 _IS_INPUT = "_is_input"
 _MIN_PIECES = 4
@@ -135,12 +133,14 @@ class SplitFrame:
     """Rows held as two frames: those of ordinary keys, and those of hot keys if there are any.
 
     While the two stay apart, any number of windows and steps share the ordinary rows' one shuffle.
+    They need none if the frame ``is_clustered``: stored in buckets by the key.
     """
 
     key: str
     ordinary: DataFrame
     hot: DataFrame | None = None
     rows_per_piece: float = DEFAULT_HOT_KEY_ROWS
+    is_clustered: bool = False
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a step that never combines rows of different keys."""
@@ -158,7 +158,7 @@ class SplitFrame:
         ``Neighbours`` and ``RunningSums`` must be a prefix of it; those of ``GroupTotals`` need
         only include the key.
         """
-        ordinary = self.ordinary.repartition(self.key)
+        ordinary = self.ordinary if self.is_clustered else self.ordinary.repartition(self.key)
         for window in windows:
             ordinary = window.whole(ordinary, order)
         if self.hot is None:
@@ -172,25 +172,18 @@ class SplitFrame:
 
 
 def split_hot_keys(rows: DataFrame, key: str) -> SplitFrame:
-    """Count the rows per key and set the hot keys apart. Stage a costly input first.
-
-    A key is hot if it has more rows than the setting allows and more than one task's fair share.
-    Fewer keys than there are tasks can have that, which bounds what is collected.
-    """
-    spark = rows.sparkSession
-    row_limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    tasks = task_count(spark)
-    total = Observation()
-    sizes = rows.groupBy(key).count().observe(total, F.sum("count").alias("rows"))
-    largest = sizes.where(F.col("count") > row_limit).orderBy(F.desc("count")).take(tasks)
-    fair_share = total.get["rows"] / tasks if largest else 0
-    counts = {value: count for value, count in largest if count > fair_share}
-    if not counts:
-        return SplitFrame(key, rows)
-    listed = F.col(key).isin([value for value in counts if value is not None])
-    is_hot = F.col(key).isNull() | listed if None in counts else F.col(key).isNotNull() & listed
-    rows_per_piece = max(row_limit / _MIN_PIECES, sum(counts.values()) / tasks)
-    return SplitFrame(key, rows.where(~is_hot), rows.where(is_hot), rows_per_piece)
+    """Count the rows per key and set the hot keys apart. Stage a costly input first."""
+    return split_by(rows, count_hot_keys(rows, key))
+
+
+def split_by(rows: DataFrame, hot: HotKeys) -> SplitFrame:
+    """Set apart the keys that are known to be hot. This runs no job."""
+    if not hot.counts:
+        return SplitFrame(hot.key, rows)
+    spark, is_hot = rows.sparkSession, hot.include_row()
+    fair_share = sum(hot.counts.values()) / task_count(spark)
+    rows_per_piece = max(row_limit(spark) / _MIN_PIECES, fair_share)
+    return SplitFrame(hot.key, rows.where(~is_hot), rows.where(is_hot), rows_per_piece)
 
 
 def with_windows(rows: DataFrame, order: Sequence[str], *windows: WindowColumns) -> DataFrame:

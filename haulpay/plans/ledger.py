@@ -5,6 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulpay.operators.hot_keys import stage_with_hot_keys
 from haulpay.operators.records import (
     FILE_AUDIT_SCHEMA,
     QUARANTINE_SCHEMA,
@@ -19,7 +20,7 @@ from haulpay.operators.sheets import DETAIL_SCHEMA, SUMMARY_SCHEMA, detail_lines
 from haulpay.plans.concurrency import run_together
 from haulpay.plans.settle import Settlement
 from haulpay.rules import Rules
-from haulpay.schemas import REPORT
+from haulpay.schemas import POSITION, REPORT
 from haulpay.session import task_count
 from haulpay.sources.batches import BatchedDataset, KeyedTable, arrival_periods
 from haulpay.sources.datasets import scratch_scope, stage
@@ -86,14 +87,14 @@ class SettlementLedger:
 
     @scratch_scope()
     def _settle_batch(self, files: DataFrame, rules: Rules) -> None:
-        records = stage(file_records(files, rules.header_aliases))
+        records, hot = stage_with_hot_keys(file_records(files, rules.header_aliases), POSITION)
         if records.isEmpty():
             return
         batch_id = max(self.file_audit.batch_ids(), default=-1) + 1
 
         def write_sheets() -> None:
-            detail = self.detail.write(batch_id, detail_lines(settle_records(records, rules)))
-            self.summary.write(batch_id, summary_of_detail(detail))
+            detail = self.detail.write(batch_id, detail_lines(settle_records(records, rules, hot)))
+            self.summary.write(batch_id, summary_of_detail(detail, hot))
 
         def write_findings() -> DataFrame:
             table_audit = self.table_audit.write(batch_id, audit_tables(records, rules.policy))

@@ -69,3 +69,11 @@ def judge_exports(deliveries: DataFrame, records: DataFrame, *carried: Column) -
     )
     audited = exports.join(audit_files(records), list(REPORT))
     return audited.select(*exports.columns, reason.alias("reason"))
+
+
+def mark_superseded(exports: DataFrame) -> DataFrame:
+    """Give the reason ``superseded`` to each usable judged export but the latest of its period."""
+    is_usable, version = F.col("reason").isNull(), F.struct(*EXPORT_ORDER)
+    newest = exports.where(is_usable).groupBy(*PERIOD).agg(F.max(version).alias("_newest"))
+    reason = F.coalesce("reason", F.when(version < F.col("_newest"), "superseded"))
+    return lookup(exports, newest, PERIOD).withColumn("reason", reason).drop("_newest")

@@ -1,19 +1,23 @@
-"""One-shot jobs: settle or import reports and write the results to an output folder.
+"""One-shot jobs: settle or import reports and publish the results in an output folder.
 
-Each result is a dataset with a fixed name in that folder, and a rerun replaces it. Files and
-tables that cannot be used are reported and stop nothing.
+Each result is a dataset with a fixed name in that folder. A rerun replaces all of a job's results
+together, and one that stops replaces none. Files and tables that cannot be used are reported and
+stop nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulpay.analytics.back_pay import alias_effects
+from haulpay.operators.hot_keys import HotKeys, stage_with_hot_keys
 from haulpay.operators.joins import lookup
 from haulpay.operators.records import (
+    FILE_AUDIT_SCHEMA,
+    TABLE_AUDIT_SCHEMA,
     audit_files,
     audit_tables,
     file_records,
@@ -23,20 +27,40 @@ from haulpay.operators.records import (
     settle_records,
 )
 from haulpay.operators.report_tables import Aliases, aliases_in_force
-from haulpay.operators.settlement import settle_trips
-from haulpay.operators.sheets import data_lines, detail_lines, summary_lines, summary_of_detail
+from haulpay.operators.settlement import Trips, settle_trips
+from haulpay.operators.sheets import (
+    DETAIL_SCHEMA,
+    SUMMARY_SCHEMA,
+    data_lines,
+    detail_lines,
+    label_bands,
+    summary_lines,
+    summary_of_detail,
+)
 from haulpay.operators.totals import PAYEE, SUMMARY_AMOUNTS, driver_summary
 from haulpay.plans.concurrency import run_together
 from haulpay.report_format import HEADER_ALIASES
 from haulpay.rules import Rules
-from haulpay.schemas import REPORT
-from haulpay.sources.datasets import scratch_scope, stage, write_dataset
+from haulpay.schemas import POSITION, REPORT
+from haulpay.sources.csv_sheets import DETAIL_CSV, SUMMARY_CSV
+from haulpay.sources.datasets import scratch_scope, stage
+from haulpay.sources.publication import Publication, publish_dataset, read_published
 from haulpay.sources.report_files import (
     distinct_files,
     list_report_folder,
     read_listed_files,
     read_report_folder,
 )
+from haulpay.sources.report_sheets import SHEET_INDEX, write_report_sheets
+
+_SETTLEMENT = {
+    "detail": DETAIL_SCHEMA,
+    "summary": SUMMARY_SCHEMA,
+    "file_audit": FILE_AUDIT_SCHEMA,
+    "table_audit": TABLE_AUDIT_SCHEMA,
+}
+_FILE_RESULTS = (*_SETTLEMENT, DETAIL_CSV.name, SUMMARY_CSV.name, SHEET_INDEX)
+_ROW_RESULTS = ("detail", "table_audit", "driver_summary", "alias_effects")
 
 
 @dataclass(frozen=True)
@@ -48,6 +72,40 @@ class Settlement:
     file_audit: DataFrame
     table_audit: DataFrame
 
+    def overview(self) -> DataFrame:
+        """What the four results hold of each report that is in any, to see that they agree."""
+
+        def per_report(rows: DataFrame, **columns: Column) -> DataFrame:
+            return rows.groupBy(*REPORT).agg(*(columns[name].alias(name) for name in columns))
+
+        count = F.count("*")
+        fuel_bonus = F.max(F.when(F.col("row_kind") == "grand_total", F.col("fuel_bonus")))
+        parts = (
+            self.file_audit.select(*REPORT, "status"),
+            per_report(self.table_audit, audited_tables=count),
+            per_report(self.detail, detail_lines=count, detail_fuel_bonus=fuel_bonus),
+            per_report(self.summary, summary_lines=count, summary_fuel_bonus=fuel_bonus),
+        )
+        joined = reduce(lambda left, right: left.join(right, list(REPORT), "full"), parts)
+        counts = ["audited_tables", "detail_lines", "summary_lines"]
+        amounts = ["detail_fuel_bonus", "summary_fuel_bonus"]
+        return joined.fillna(0, counts).select(*REPORT, "status", *counts, *amounts)
+
+
+# Writes a further form of a settlement, to be published together with it.
+Export = Callable[[Settlement, Publication], None]
+
+
+def export_csv(settlement: Settlement, publication: Publication) -> None:
+    """Both sheets with Thai labels, as the datasets ``detail_csv`` and ``summary_csv``."""
+    DETAIL_CSV.write(label_bands(settlement.detail), publication.drafts)
+    SUMMARY_CSV.write(settlement.summary, publication.drafts)
+
+
+def export_sheets(settlement: Settlement, publication: Publication) -> None:
+    """A detail file and a summary file for each report, in ``sheets``."""
+    write_report_sheets(label_bands(settlement.detail), settlement.summary, publication)
+
 
 def attach_fuel_prices(files: DataFrame, fuel_prices: DataFrame | None) -> DataFrame:
     """Give each file the ``fuel_price`` listed for its ``report_id``, if any."""
@@ -64,35 +122,54 @@ def settle_report_folder(
     rules: Rules,
     fuel_prices: DataFrame | None = None,
     skip: str | None = None,
+    exports: Sequence[Export] = (),
+    progress: Callable[[str], None] | None = None,
 ) -> Settlement:
     """Settle a folder of HTML reports into ``detail``, ``summary`` and the two audits.
 
     ``fuel_prices`` gives a ``fuel_price`` per ``report_id``. A file without a usable one is paid
-    at the price of the policy. Files whose names match ``skip`` are audited as ``skipped``.
+    at the price of the policy. Files whose names match ``skip`` are audited as ``skipped``. The
+    ``exports`` are published with the rest, and an earlier run's are withdrawn in any case.
+    ``progress`` is told of each dataset once it is written.
     """
     listing = attach_fuel_prices(list_report_folder(spark, input_folder, skip), fuel_prices)
-    return _settle_files(read_listed_files(listing, input_folder), output_folder, rules)
+    with Publication(spark, output_folder, _FILE_RESULTS, progress) as publication:
+        settlement = _write_settlement(read_listed_files(listing, input_folder), rules, publication)
+        for export in exports:
+            export(settlement, publication)
+    return published_settlement(spark, output_folder)
 
 
 @scratch_scope()
 def settle_deliveries(deliveries: DataFrame, output_folder: str, rules: Rules) -> Settlement:
     """As ``settle_report_folder``, for a table of deliveries. Each file is settled once."""
     files = distinct_files(deliveries.select(*REPORT, "fuel_price", "content"))
-    return _settle_files(files, output_folder, rules)
+    with Publication(deliveries.sparkSession, output_folder, _FILE_RESULTS) as publication:
+        _write_settlement(files, rules, publication)
+    return published_settlement(deliveries.sparkSession, output_folder)
+
+
+def published_settlement(spark: SparkSession, output_folder: str) -> Settlement:
+    """The four results of the last run that was committed, whatever became of later ones."""
+    datasets = _SETTLEMENT.items()
+    return Settlement(*(read_published(spark, output_folder, *dataset) for dataset in datasets))
+
 
+def _staged_records(files: DataFrame, rules: Rules) -> tuple[DataFrame, HotKeys]:
+    return stage_with_hot_keys(file_records(files, rules.header_aliases), POSITION)
 
-def _settle_files(files: DataFrame, output_folder: str, rules: Rules) -> Settlement:
-    records = stage(file_records(files, rules.header_aliases))
+
+def _write_settlement(files: DataFrame, rules: Rules, publication: Publication) -> Settlement:
+    records, hot = _staged_records(files, rules)
 
     def write_sheets() -> tuple[DataFrame, DataFrame]:
-        lines = detail_lines(settle_records(records, rules))
-        detail = write_dataset(lines, output_folder, "detail")
-        return detail, write_dataset(summary_of_detail(detail), output_folder, "summary")
+        detail = publication.write(detail_lines(settle_records(records, rules, hot)), "detail")
+        return detail, publication.write(summary_of_detail(detail, hot), "summary")
 
     def write_audits() -> tuple[DataFrame, DataFrame]:
         return (
-            write_dataset(audit_files(records), output_folder, "file_audit"),
-            write_dataset(audit_tables(records, rules.policy), output_folder, "table_audit"),
+            publication.write(audit_files(records), "file_audit"),
+            publication.write(audit_tables(records, rules.policy), "table_audit"),
         )
 
     sheets, audits = run_together(files.sparkSession, write_sheets, write_audits)
@@ -107,35 +184,35 @@ def summarise_report_folder(
     rules: Rules,
     fuel_prices: DataFrame | None = None,
 ) -> DataFrame:
-    """Write only the ``summary`` of a folder of reports, which is all that payroll needs."""
+    """Publish only the ``summary`` of a folder of reports, which is all that payroll needs."""
     listing = attach_fuel_prices(list_report_folder(spark, input_folder), fuel_prices)
-    files = read_listed_files(listing, input_folder)
-    settled = settle_records(stage(file_records(files, rules.header_aliases)), rules)
-    return write_dataset(summary_lines(settled), output_folder, "summary")
+    with Publication(spark, output_folder, _FILE_RESULTS) as publication:
+        records, hot = _staged_records(read_listed_files(listing, input_folder), rules)
+        publication.write(summary_lines(settle_records(records, rules, hot)), "summary")
+    return publication.published("summary")
 
 
 @scratch_scope()
 def import_report_folder(
     spark: SparkSession, input_folder: str, output_folder: str, aliases: Aliases = HEADER_ALIASES
 ) -> DataFrame:
-    """Write the raw ``trips`` of a folder of reports, and a ``quarantine`` list of the rest."""
+    """Publish the raw ``trips`` of a folder of reports, and a ``quarantine`` list of the rest."""
     records = stage(file_records(read_report_folder(spark, input_folder), aliases))
-    rejected = rejections(audit_files(records), audit_tables(records))
-    write_dataset(rejected, output_folder, "quarantine")
-    return write_dataset(record_trips(records), output_folder, "trips")
+    with Publication(spark, output_folder, ("trips", "quarantine")) as publication:
+        publication.write(rejections(audit_files(records), audit_tables(records)), "quarantine")
+        publication.write(record_trips(records), "trips")
+    return publication.published("trips")
 
 
 @scratch_scope()
 def settle_stored_rows(rows: DataFrame, output_folder: str, rules: Rules) -> DataFrame:
     """Settle reports from their stored table rows, without reading the HTML again.
 
-    Writes ``detail``, ``table_audit`` and ``driver_summary``, and returns the last.
+    Publishes ``detail``, ``table_audit`` and ``driver_summary``, and returns the last.
     """
-    records = stage(row_records(rows, rules.header_aliases))
-    write_dataset(audit_tables(records, rules.policy), output_folder, "table_audit")
-    detail = write_dataset(detail_lines(settle_records(records, rules)), output_folder, "detail")
-    summary = driver_summary(data_lines(detail)).select(*PAYEE, "trip_count", *SUMMARY_AMOUNTS)
-    return write_dataset(summary, output_folder, "driver_summary")
+    with Publication(rows.sparkSession, output_folder, _ROW_RESULTS) as publication:
+        _write_row_settlement(rows, rules, publication)
+    return publication.published("driver_summary")
 
 
 @scratch_scope()
@@ -144,28 +221,37 @@ def settle_under_aliases(
 ) -> DataFrame:
     """As ``settle_stored_rows`` under a reviewed list of header aliases.
 
-    Also writes and returns ``alias_effects``: each driver's pay with the list and without it.
+    Also publishes and returns ``alias_effects``: each driver's pay with the list and without it.
     """
     aliases = aliases_in_force(alias_list, rules.header_aliases)
-    summary = settle_stored_rows(rows, output_folder, replace(rules, header_aliases=aliases))
-    effects = alias_effects(rows, summary, aliases, rules)
-    return write_dataset(effects, output_folder, "alias_effects")
+    with Publication(rows.sparkSession, output_folder, _ROW_RESULTS) as publication:
+        summary = _write_row_settlement(rows, replace(rules, header_aliases=aliases), publication)
+        publication.write(alias_effects(rows, summary, aliases, rules), "alias_effects")
+    return publication.published("alias_effects")
+
+
+def _write_row_settlement(rows: DataFrame, rules: Rules, publication: Publication) -> DataFrame:
+    records, hot = stage_with_hot_keys(row_records(rows, rules.header_aliases), POSITION)
+    publication.write(audit_tables(records, rules.policy), "table_audit")
+    detail = publication.write(detail_lines(settle_records(records, rules, hot)), "detail")
+    summary = driver_summary(data_lines(detail)).select(*PAYEE, "trip_count", *SUMMARY_AMOUNTS)
+    return publication.write(summary, "driver_summary")
 
 
 @scratch_scope()
 def settle_trip_table(
-    trips: DataFrame, output_folder: str, rules: Rules, fuel_price: float | None = None
+    trips: Trips, output_folder: str, rules: Rules, fuel_price: float | None = None
 ) -> DataFrame:
-    """Write the ``settled_trips`` of any raw trips table, by default at the policy's price."""
+    """Publish the ``settled_trips`` of any raw trips table, by default at the policy's price."""
     settled = settle_trips(trips, rules.at_price(fuel_price))
-    return write_dataset(settled, output_folder, "settled_trips")
+    return publish_dataset(settled, output_folder, "settled_trips")
 
 
 def combine_trip_sources(sources: Mapping[str, DataFrame], output_folder: str) -> DataFrame:
-    """Write ``combined_trips``: every row of every source, with its name as ``source_kind``.
+    """Publish ``combined_trips``: every row of every source, with its name as ``source_kind``.
 
     Columns are matched by name, and are null for the rows of a source that lacks them.
     """
     tagged = [sources[kind].select(F.lit(kind).alias("source_kind"), "*") for kind in sources]
     combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    return write_dataset(combined, output_folder, "combined_trips")
+    return publish_dataset(combined, output_folder, "combined_trips")

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from haulpay.analytics import report_checks
 from haulpay.operators import documents, records
 from haulpay.operators.report_tables import bind_records
+from haulpay.plans import pay_history
 from haulpay.plans.pay_runs import PayLedger, run_weeks
 from haulpay.plans.payroll import Payroll
 from haulpay.plans.settle import combine_trip_sources
 from haulpay.sources.batches import arrival_periods
-from haulpay.sources.datasets import load_rules, load_table, scratch_folder, write_dataset
+from haulpay.sources.datasets import load_rules, load_table, scratch_folder
+from haulpay.sources.publication import publish_dataset
 from haulpay.sources.report_files import decode_reports, distinct_files
 
 
@@ -26,13 +28,13 @@ def extract_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_report_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write, for every table, whether it was accepted and what became of its rows."""
     audit = records.audit_tables(records.file_records(_files(spark, data_dir)))
-    return write_dataset(audit, output or scratch_folder(spark), "table_audit")
+    return publish_dataset(audit, output or scratch_folder(spark), "table_audit")
 
 
 def audit_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write, for every delivered file, whether it can be settled and what it holds."""
     audit = records.audit_files(records.file_records(_files(spark, data_dir)))
-    return write_dataset(audit, output or scratch_folder(spark), "file_audit")
+    return publish_dataset(audit, output or scratch_folder(spark), "file_audit")
 
 
 def reexport_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +73,11 @@ def union_trip_sources(spark: SparkSession, data_dir: str, output: str | None =
         "trips": load_table(spark, data_dir, "trips").drop("loaded_at"),
     }
     return combine_trip_sources(sources, output or scratch_folder(spark))
+
+
+def build_pay_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the current trips of all three sources, settled and dated, with a folder per month."""
+    names = ("report_files", "report_rows", "trips", "trip_corrections")
+    sources = (load_table(spark, data_dir, name) for name in names)
+    folder, rules = output or scratch_folder(spark), load_rules(spark, data_dir)
+    return pay_history.build_pay_history(*sources, folder, rules)

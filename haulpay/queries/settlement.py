@@ -8,6 +8,7 @@ from haulpay.plans import exports
 from haulpay.plans.settle import settle_trip_table
 from haulpay.rules import Rules
 from haulpay.schemas import MEASURES, POSITION, RATE_CELL
+from haulpay.sources.bucketed_trips import read_bucketed_trips, store_bucketed_trips
 from haulpay.sources.datasets import load_rules, load_table, scratch_folder
 
 WHITE_SPACE_SQL = r"[\t-\r\x1c-\x1f\x85\pZ]"
@@ -272,6 +273,18 @@ FROM (
 """
 
 
+def settle_bucketed_trips(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the trips in buckets by report, and write the detail sheet from those, unshuffled."""
+    trips, folder, rules = _job_arguments(spark, data_dir, output)
+    store_bucketed_trips(trips, folder)
+    return exports.write_detail(read_bucketed_trips(spark, folder), folder, rules)
+
+
+SETTLE_BUCKETED_TRIPS_SQL = DETAIL_REPORT_SQL
+
+
 def summary_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the summary sheet as CSV with Thai labels, and read it back unchanged."""
     return exports.write_summary_csv(*_job_arguments(spark, data_dir, output))

@@ -22,7 +22,11 @@ TRIP_HEADERS = {
     "fuel_l": "น้ำมัน(ลิตร)",
 }
 
-# Other spellings of those headers. The export garbles the fuel header with 22 spaces.
+# The headers of two other columns, "date" and "destination", which play no part in settlement.
+DATE_HEADER = "วันที่"
+DESTINATION_HEADER = "ปลายทาง"
+
+# Other spellings of the trip headers. The export garbles the fuel header with 22 spaces.
 HEADER_ALIASES = {
     "ชื่อ พขร.": "ชื่อ-นามสกุล",
     "น้ำม                      มัน(ลิตร)": "น้ำมัน(ลิตร)",

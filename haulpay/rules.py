@@ -51,14 +51,14 @@ class Rules:
         rate_card: Baseline and target km per litre, one row per vehicle class and band.
         entitlements: Distance bonus amounts. Where a name is repeated, the latest entry wins.
         policy: Thresholds, shares and the default fuel price.
-        header_aliases: Report headers to read as other headers.
+        header_aliases: Report headers to read as other headers, from ``aliases_in_force``.
     """
 
     vehicles: DataFrame
     rate_card: DataFrame
     entitlements: DataFrame
     policy: Policy = STANDARD_POLICY
-    header_aliases: Mapping[str, str] = field(default_factory=HEADER_ALIASES.copy)
+    header_aliases: Mapping[str, str] | DataFrame = field(default_factory=HEADER_ALIASES.copy)
 
     def __post_init__(self) -> None:
         require_columns(self.vehicles, ("vehicle_no", "vehicle_type", "priority"), "vehicles")

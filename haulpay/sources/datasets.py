@@ -1,11 +1,11 @@
 """Parquet datasets: the input tables, written results and staged intermediate ones."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
@@ -26,7 +26,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_dataset(spark, f"{data_dir}/{name}.parquet")
 
 
-def read_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_dataset(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
     """Read the Parquet dataset at exactly this path, whatever characters it holds."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(literal_path(path))
@@ -65,6 +67,21 @@ def stage(frame: DataFrame) -> DataFrame:
     return write_dataset(frame, scratch_folder(frame.sparkSession), "staged")
 
 
+def stage_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """As ``stage``, and also give some aggregates of the rows, gathered as they are written."""
+    measures = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return stage(frame.observe(measures, *named)), measures.get
+
+
+def stage_pages(spark: SparkSession, pages: Iterable[DataFrame], schema: str) -> DataFrame:
+    """Stage frames as one. Each is written, and can be forgotten, before the next is made."""
+    folder = scratch_folder(spark)
+    for page in pages:
+        page.write.mode("append").parquet(folder)
+    return read_dataset(spark, folder, schema)
+
+
 class Passes:
     """Stages the passes of an iteration, and removes each as soon as the next is written."""
 

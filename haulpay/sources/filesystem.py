@@ -1,26 +1,38 @@
 """The few file system calls that Spark has no DataFrame API for, made through Hadoop."""
 
 import re
-from collections.abc import Sequence
-from urllib.parse import quote
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
-BUCKET_COLUMN = "bucket"
+from haulpay.sources.arrow_stores import open_store
 
 # The names that Spark gives to data files, to its markers, and to the checksums of both.
-_PART = "part-[0-9]*-????????-????-????-????-????????????[-.]c[0-9][0-9][0-9]{.csv,*.parquet}"
+_WRITE_ID = "????????-????-????-????-????????????"
+_PART = f"part-[0-9]*-{_WRITE_ID}{{-,.,_[0-9]*.}}c[0-9][0-9][0-9]{{.csv,*.parquet}}"
 _SPARK_FILES = f"{{{_PART},.{_PART}.crc,_SUCCESS,._SUCCESS.crc,_temporary}}"
-# The URI schemes that Hadoop and Arrow spell differently.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The failures to open a file that trying again would not mend.
+_LASTING_FAILURES = (
+    "java.io.FileNotFoundException",
+    "java.nio.file.AccessDeniedException",
+    "org.apache.hadoop.security.AccessControlException",
+)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    """The file system of a path, under the same settings as Spark's readers and writers have."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(_hadoop_settings(spark)), location
+
+
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().newHadoopConf()
 
 
 class TemporaryFolder:
@@ -29,16 +41,21 @@ class TemporaryFolder:
     It chooses its own name, so nothing but this run's own files can ever be removed.
     """
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self._filesystem, self._location = _resolve(spark, f"{parent}/haulpay-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "haulpay-") -> None:
+        self.name = f"{prefix}{uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, f"{parent}/{self.name}")
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)
         self.uri: str = self._filesystem.makeQualified(self._location).toString()
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._filesystem.cancelDeleteOnExit(self._location)
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._filesystem.delete(self._location, True)
-        self._filesystem.cancelDeleteOnExit(self._location)
+        self.keep()
 
 
 def literal_path(path: str) -> str:
@@ -47,13 +64,22 @@ def literal_path(path: str) -> str:
 
 
 def task_filesystem(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
-    """A file system that can be sent to Python tasks, and what ``path`` is called in it."""
+    """A file system that can be sent to Python tasks, and what ``path`` is called in it.
+
+    Hadoop follows any mount table to the store that holds the path, and supplies the settings.
+    OSError is raised if that store is out of Arrow's reach.
+    """
     filesystem, location = _resolve(spark, path)
-    uri = filesystem.makeQualified(location).toUri()
-    if uri.getScheme() == "file":
-        return fs.LocalFileSystem(), uri.getPath()
-    scheme = _ARROW_SCHEMES.get(uri.getScheme(), uri.getScheme())
-    return fs.FileSystem.from_uri(f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}")
+    location, unmade = filesystem.makeQualified(location), ""
+    while not (location.isRoot() or filesystem.exists(location)):
+        location, unmade = location.getParent(), f"/{location.getName()}{unmade}"
+    uri, settings = filesystem.resolvePath(location).toUri(), _hadoop_settings(spark)
+    inside = uri.getPath().rstrip("/") + unmade
+    store, root = open_store(
+        uri.getScheme(), uri.getAuthority() or "", inside, settings.getPropsWithPrefix
+    )
+    store.get_file_info(root)
+    return store, root
 
 
 def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
@@ -61,7 +87,7 @@ def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     if not filesystem.exists(location):
         return True
-    partitions = matching_names(spark, path, f"{BUCKET_COLUMN}=[0-9]*")
+    partitions = matching_names(spark, path, "?*=*")
     recognised = len(partitions) + len(_glob(spark, path, _SPARK_FILES))
     return recognised == len(filesystem.listStatus(location)) and all(
         holds_only_spark_output(spark, f"{path}/{partition}") for partition in partitions
@@ -78,10 +104,69 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [found.getPath().getName() for found in _glob(spark, folder, pattern)]
 
 
+def folder_entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool, int, int]]:
+    """Each entry's name, whether it is a folder, its size, and its time in nanoseconds.
+
+    Remote stores are asked a page at a time, and mount points are followed. A folder that has
+    gone has no entries.
+    """
+    filesystem, location = _resolve(spark, folder)
+    if filesystem.isDirectory(location):
+        entries = filesystem.listStatusIterator(location)
+        while entries.hasNext():
+            path = (entry := entries.next()).getPath()
+            if not (is_file := entry.isFile()) and entry.isSymlink():
+                is_file = (entry := filesystem.getFileStatus(path)).isFile()
+            yield path.getName(), not is_file, entry.getLen(), entry.getModificationTime() * 10**6
+
+
+def file_content(spark: SparkSession, path: str) -> bytes | None:
+    """A file's bytes, or None if it is gone, forbidden, or named as Hadoop does not allow."""
+    try:
+        filesystem, location = _resolve(spark, path)
+        with closing(filesystem.open(location)) as stream:
+            return bytes(stream.readAllBytes())
+    except IllegalArgumentException:
+        return None
+    except Py4JJavaError as error:
+        gateway = spark.sparkContext._gateway
+        if any(is_instance_of(gateway, error.java_exception, kind) for kind in _LASTING_FAILURES):
+            return None
+        raise
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, which means the same wherever it is used."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at a path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at a path."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isDirectory(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder, unless it exists."""
     filesystem, location = _resolve(spark, path)
-    filesystem.mkdirs(location)
+    if not filesystem.mkdirs(location):
+        raise OSError(f"{path} could not be made")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or a folder. Nothing is ever replaced."""
+    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if filesystem.exists(new):
+        raise FileExistsError(target)
+    if not (filesystem.mkdirs(new.getParent()) and filesystem.rename(old, new)):
+        raise OSError(f"{source} could not be moved to {target}")
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:

@@ -4,19 +4,27 @@ Either way a file is a row with ``report_id`` (its name) and ``content`` (its by
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulpay.operators.balancing import deal_by_weight
+from haulpay.operators.joins import lookup
 from haulpay.session import fills_the_cluster, task_count
-from haulpay.sources.datasets import stage
-from haulpay.sources.filesystem import task_filesystem
+from haulpay.sources.datasets import stage, stage_pages
+from haulpay.sources.filesystem import file_content, literal_path
+from haulpay.sources.folder_tree import FolderTree
 
-_ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 8 << 20
+_BYTES_PER_TASK = 128 << 20
+# Opening a file takes about as long as parsing this much of it.
+_OPENING_BYTES = 4 << 10
 _BROADCAST_BYTES = 32 << 20
+_CONTENTS = "path string, content binary"
+# The paths that Spark's readers pass over or cannot open.
+_REFUSED_BY_SPARK = r"/[._][^/]*\z|\._COPYING_\z|(?s)\A[^/]*+(//[^/]*)?+.*:"
 
 
 def read_report_folder(spark: SparkSession, folder: str, skip: str | None = None) -> DataFrame:
@@ -25,55 +33,35 @@ def read_report_folder(spark: SparkSession, folder: str, skip: str | None = None
 
 
 def list_report_folder(spark: SparkSession, folder: str, skip: str | None = None) -> DataFrame:
-    """The ``report_id`` and ``path`` of every file, listed by the executors a level at a time.
+    """The ``report_id``, ``path`` and ``byte_count`` of every file, on any Hadoop file system.
 
     A file in a subfolder is named by its path from ``folder``, so two depots may use one name.
-    Spark's own readers are no use here: they hide empty files and names that start with a dot or
-    an underscore. To leave out unfinished uploads, give a regular expression as ``skip``. A file
-    in whose name it is found gets ``is_skipped``, and is audited but not read.
+    Spark's own listing is no use here: it hides empty files and names that start with a dot or
+    an underscore. To leave out unfinished uploads, give a regular expression as ``skip``.
     """
-    filesystem, root = task_filesystem(spark, folder)
-    root_type = filesystem.get_file_info(root).type
-    if root_type == fs.FileType.NotFound:
-        raise FileNotFoundError(folder)
-    prefix = root.rstrip("/") + "/"
+    return listing_of(FolderTree(spark, folder).files(), skip)
 
-    def entry(info: fs.FileInfo) -> tuple:
-        try:
-            is_usable = info.type in (fs.FileType.File, fs.FileType.Directory)
-            path = info.path if is_usable else None
-            return info.path.removeprefix(prefix), path, info.type == fs.FileType.Directory
-        except UnicodeDecodeError as error:
-            return error.object.decode(errors="backslashreplace").removeprefix(prefix), None, False
-
-    def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields = pa.struct({"report_id": pa.string(), "path": pa.string(), "is_folder": pa.bool_()})
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            infos = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            for start in range(0, len(infos), _ENTRIES_PER_BATCH):
-                entries = map(entry, infos[start : start + _ENTRIES_PER_BATCH])
-                yield pa.RecordBatch.from_struct_array(pa.array(entries, fields))
-
-    folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
-    files = folders.select(F.substring_index("path", "/", -1).alias("report_id"), "path")
-    if has_folders := root_type == fs.FileType.Directory:
-        files = files.limit(0)
-    while has_folders:
-        level = folders.mapInArrow(list_level, "report_id string, path string, is_folder boolean")
-        level = stage(level)
-        files = files.union(level.where("NOT is_folder").drop("is_folder"))
-        has_folders = not level.where("is_folder").isEmpty()
-        folders = level.where("is_folder").select("path").repartition(task_count(spark))
-    return files.withColumn("is_skipped", F.col("report_id").rlike(skip)) if skip else files
+
+def listing_of(entries: DataFrame, skip: str | None = None) -> DataFrame:
+    """The listing of some files of a ``FolderTree``.
+
+    A file in whose name ``skip`` is found gets ``is_skipped``, as does a second name for something
+    that is listed already. Either is audited but not read.
+    """
+    listing = entries.drop("parent", "is_folder", "changed_at")
+    reasons = [F.col("report_id").rlike(skip)] if skip else []
+    reasons += [F.col("is_alias")] if "is_alias" in listing.columns else []
+    return listing.withColumn("is_skipped", F.array_max(F.array(*reasons))) if reasons else listing
 
 
 def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Replace the ``path`` in a folder's listing by the ``content``; null if it cannot be opened.
+    """Replace ``path`` and ``byte_count`` by the ``content``, which is null if it cannot be opened.
 
-    A failure that may pass, such as a lost connection, fails the task so that Spark tries again.
+    The files are dealt to the tasks by their sizes. A failure that may pass, such as a lost
+    connection, fails the task so that Spark tries again.
     """
-    spark = listing.sparkSession
-    filesystem, _ = task_filesystem(spark, folder)
+    tree = FolderTree(listing.sparkSession, folder)
+    filesystem = tree.filesystem
 
     def content_of(path: str | None) -> bytes | None:
         if path is None:
@@ -97,8 +85,42 @@ def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
 
     if "is_skipped" in listing.columns:
         listing = listing.withColumn("path", F.when(~F.col("is_skipped"), F.col("path")))
-    schema = listing.drop("path").withColumn("content", F.lit(None).cast("binary")).schema
-    return listing.repartition(task_count(spark), "report_id").mapInArrow(read, schema)
+    if filesystem is None:
+        return _read_through_hadoop(stage(listing), tree.page)
+    weight = F.when(F.col("path").isNotNull(), F.col("byte_count")).otherwise(0) + _OPENING_BYTES
+    dealt = deal_by_weight(listing, "report_id", weight, _BYTES_PER_TASK).drop("byte_count")
+    schema = dealt.drop("path").withColumn("content", F.lit(None).cast("binary")).schema
+    return dealt.mapInArrow(read, schema)
+
+
+def _read_through_hadoop(listing: DataFrame, page: int) -> DataFrame:
+    """Read from a store that Python tasks cannot reach, by giving Spark's reader pages of paths.
+
+    The executors do the reading. Only the files that this reader refuses, because they are empty
+    or for their names, are fetched by the driver, a few megabytes at a time.
+    """
+    spark, readable = listing.sparkSession, listing.where(F.col("path").isNotNull())
+    is_refused = F.col("path").rlike(_REFUSED_BY_SPARK) | (F.col("byte_count") == 0)
+
+    def paths(files: DataFrame) -> Iterator[str]:
+        return (row.path for row in files.select("path").toLocalIterator())
+
+    def contents() -> Iterator[DataFrame]:
+        accepted = map(literal_path, paths(readable.where(~is_refused)))
+        while some := list(islice(accepted, page)):
+            yield spark.read.load(some, "binaryFile").select("path", "content")
+        fetched, byte_count = [], 0
+        for path in paths(readable.where(is_refused)):
+            fetched.append((path, content := file_content(spark, path)))
+            byte_count += len(content or b"") + _OPENING_BYTES
+            if byte_count >= _BYTES_PER_BATCH:
+                yield spark.createDataFrame(fetched, _CONTENTS)
+                fetched, byte_count = [], 0
+        yield spark.createDataFrame(fetched, _CONTENTS)
+
+    # Reports compress so well that their stored size must not tempt Spark to broadcast them.
+    found = stage_pages(spark, contents(), _CONTENTS).hint("merge")
+    return lookup(listing, found, ["path"]).drop("path", "byte_count")
 
 
 def distinct_files(deliveries: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streaming jobs over arriving report files."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from haulpay.operators.totals import PAY_COLUMNS
 from haulpay.plans.ledger import SettlementLedger
 from haulpay.plans.settle import attach_fuel_prices
 from haulpay.rules import Rules
-from haulpay.sources.report_files import list_report_folder
+from haulpay.sources.discovery import DEFAULT_TRUST, FolderWatch
+from haulpay.sources.report_files import listing_of
 from haulpay.streaming.job import StreamJob, keep_period_totals
 
 
@@ -21,22 +24,28 @@ def settle_arriving_reports(
     fuel_prices: DataFrame | None = None,
     files_per_batch: int | None = None,
     skip: str | None = None,
+    trust: timedelta = DEFAULT_TRUST,
 ) -> StreamJob:
     """Settle report files as they land, into a ``SettlementLedger`` in ``folder``.
 
     Spark's file source hides some names, and keeps all others in one process. The stream is
-    therefore only a clock: at each trigger the executors list the folder, and the ledger says
-    which files are new. A file is paid once however late it is delivered again. Files must be
-    moved in complete, or be uploaded under a name that matches ``skip``.
+    therefore only a clock: at each trigger a ``FolderWatch``, with the given ``trust`` in folder
+    times, offers what may be new, and the ledger is asked about those files alone. An idle trigger
+    opens neither a listing nor the ledger. A file is paid once however late it is delivered again.
+    Files must be moved in complete, or be uploaded under a name that matches ``skip``.
 
     The result is each driver's pay per report. The rules and prices are fixed while the job runs;
     set it up anew to take in changes.
     """
     ledger = SettlementLedger(spark, folder)
+    watch = FolderWatch(spark, input_folder, f"{folder}/folder_marks", trust)
 
     def store_batch(_tick: DataFrame, _batch_id: int) -> None:
-        listing = attach_fuel_prices(list_report_folder(spark, input_folder, skip), fuel_prices)
-        ledger.settle_listed(listing, input_folder, rules, files_per_batch)
+        discovery = watch.look()
+        if discovery.files is not None:
+            listing = attach_fuel_prices(listing_of(discovery.files, skip), fuel_prices)
+            ledger.settle_listed(listing, input_folder, rules, files_per_batch)
+        watch.remember(discovery)
 
     def pay() -> DataFrame:
         return data_lines(ledger.results().summary).select(*PAY_COLUMNS)

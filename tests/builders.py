@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from html import escape
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -134,3 +135,12 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def mounted(spark, **folders: Path):
+    """A Hadoop mount table of local folders for the length of a block, as its address."""
+    name = f"store{uuid4().hex}"
+    links = {f"fs.viewfs.mounttable.{name}.link./{at}": folders[at].as_uri() for at in folders}
+    with settings(spark, links):
+        yield f"viewfs://{name}"

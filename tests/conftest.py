@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from haulpay.operators.windows import HOT_KEY_ROWS_SETTING
+from haulpay.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from haulpay.session import build_session
 from haulpay.standard_rules import standard_rules
 from tests import awkward_data

@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from haulpay.cli import ready_made_queries
-from haulpay.operators import windows
+from haulpay.operators import hot_keys, windows
 from haulpay.queries.settlement import DETAIL_REPORT_SQL, DRIVER_SUMMARY_SQL, name_sql
 from tests.builders import settings
 from tests.compare import assert_same_rows, connect, sql_rows
@@ -90,7 +90,7 @@ def test_register_adjustments_equal_settling_all_reports_again(spark, medium_dir
 )
 def test_hot_keys_change_no_result(spark, awkward_dir, name):
     with (
-        settings(spark, {windows.HOT_KEY_ROWS_SETTING: "8"}),
+        settings(spark, {hot_keys.HOT_KEY_ROWS_SETTING: "8"}),
         patch.object(windows, "_cut", wraps=windows._cut) as cut,
     ):
         check(spark, awkward_dir, name)
