@@ -55,19 +55,21 @@ def map_texts(
     added = StructType.fromDDL(schema)
     replaced = {name.lower() for name in added.names}
     kept = [name for name in keep if name.lower() not in replaced]
-    others = [named(name) for name in (*kept, *extra_inputs) if name != "text"]
-    inputs = docs.select(*others, text_column())
-    types = to_arrow_schema(added).types
-    names = [*kept, *added.names]
+    # Columns travel under numbers, since Spark cannot hand every name to Python.
+    alias = {name: f"_{at}" for at, name in enumerate((*kept, *extra_inputs)) if name != "text"}
+    inputs = docs.select(*(named(name).alias(alias[name]) for name in alias), text_column())
+    carried, types = [alias.get(name, name) for name in kept], to_arrow_schema(added).types
+    names = [*carried, *added.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch):
-                made = compute(texts, *(rows[name] for name in extra_inputs))
+                made = compute(texts, *(rows[alias[name]] for name in extra_inputs))
                 columns = [pa.array(values, kind) for values, kind in zip(made, types, strict=True)]
-                yield pa.record_batch([*rows.select(kept).columns, *columns], names=names)
+                yield pa.record_batch([*rows.select(carried).columns, *columns], names=names)
 
-    return inputs.mapInArrow(run, StructType([*(inputs.schema[name] for name in kept), *added]))
+    fields = StructType([*(inputs.schema[name] for name in carried), *added])
+    return inputs.mapInArrow(run, fields).toDF(*kept, *added.names)
 
 
 def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:
