@@ -1,6 +1,6 @@
 """Judge URLs by explicit rules, and else by what is known of URLs of the same shape on their host.
 
-A host's paths form a tree, which is grown a level at a time with DataFrame operations only:
+A host's paths form a tree, which is grown to any depth with DataFrame operations only:
 
 1. Numbers and hexadecimal ids in a segment become ``{n}`` and ``{id}``, and a segment that few URLs
    under its parent share becomes ``*``.
@@ -8,19 +8,21 @@ A host's paths form a tree, which is grown a level at a time with DataFrame oper
    labels. Those that the test cannot tell from the rest of their sort are merged, subtrees and all.
 
 The way from the root to a URL is its *template*, which is rejected if its labels are bad enough.
+A pass takes every node as far as its next fork, so even a very long path needs only a few.
 """
 
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.llm.tasks import bundle, unbundle
-from haulpay.operators.joins import lookup
-from haulpay.sources.datasets import stage
+from haulpay.operators.joins import lookup, lookup_found
+from haulpay.sources.datasets import stage, stage_measured
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -28,7 +30,9 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _HEXADECIMAL_ID = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)\b"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w++;"
 _COUNTS = ("urls", "labelled", "bad")
-_NODE = ["host", "template"]
+_TEMPLATE = ["host", "template"]
+# A node, as the last fork above it and the number of levels since.
+_NODE = ["fork", "depth"]
 
 
 class Rule(NamedTuple):
@@ -43,13 +47,11 @@ class Rule(NamedTuple):
 class TreeSettings:
     """How the tree is grown and when a template is rejected.
 
-    The last of the ``levels`` takes the whole rest of a longer path as its segment. A segment
-    keeps its name from ``min_urls`` URLs. Two branches are compared from ``min_labels`` labels
-    each, and differ from a z-score of ``significance``. A template's purity is its share of bad
-    labels after adding ``prior_labels`` that are half bad, and it is rejected from ``min_purity``.
+    A segment keeps its name from ``min_urls`` URLs. Two branches are compared from ``min_labels``
+    labels each, and differ from a z-score of ``significance``. A template's purity is its share of
+    bad labels after adding ``prior_labels`` that are half bad. It is rejected from ``min_purity``.
     """
 
-    levels: int = 6
     min_urls: int = 5
     min_labels: int = 5
     significance: float = 2.58
@@ -70,8 +72,9 @@ def judge_urls(
     template does. Labels are the rules' verdicts, and elsewhere ``is_bad``, which may be null.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is judged with its like.
-    Repeated rows each count and each get a row. A template without labels is allowed, an empty
-    table gives no rows, and new columns replace kept ones of the same name.
+    Every segment of a very long path counts. Repeated rows each count and each get a row. A
+    template without labels is allowed, an empty table gives no rows, and new columns replace kept
+    ones of the same name.
     """
     urls = pages.select(bundle(keep), is_bad.alias("is_bad"), *_host_and_path(F.col("url")))
     urls = urls.select("*", _fitting_rule(rules).alias("fit"), _shape(F.col("path")).alias("shape"))
@@ -80,7 +83,7 @@ def judge_urls(
     shapes = urls.groupBy("host", "shape").agg(
         F.count("*").alias("urls"), F.count(label).alias("labelled"), F.count_if(label).alias("bad")
     )
-    judged = lookup(urls, _templates(stage(shapes), settings), ["host", "shape"])
+    judged = lookup(urls, _templates(shapes, settings), ["host", "shape"])
     by_template = F.when(F.col("purity") >= settings.min_purity, BLOCK).otherwise(ALLOW)
     added = {
         "host": F.col("host"),
@@ -130,18 +133,39 @@ def _shape(path: Column) -> Column:
 
 def _templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``template`` of each host and shape, and its ``purity``."""
-    segments = F.split("shape", "/", settings.levels)
-    depth = shapes.agg(F.max(F.size(segments))).first()[0] or 0
-    shapes = shapes.withColumn("template", F.lit(""))
-    for level in range(depth):
-        shapes = shapes.withColumn("segment", F.get(segments, level))
-        names = _branch_names(shapes.where(F.col("segment").isNotNull()), settings)
-        deeper = F.concat_ws("/", "template", "name").alias("template")
-        shapes = lookup(shapes, names, [*_NODE, "segment"])
-        shapes = stage(shapes.select("host", "shape", *_COUNTS, deeper))
-    prior = settings.prior_labels
+    start = {"id": F.monotonically_increasing_id(), "template": F.lit(""), "level": F.lit(0)}
+    growing, grown = stage(shapes.withColumns(start)), []
+    is_growing = F.col("level") < F.size(F.split("shape", "/"))
+    while growing is not None:
+        deeper = _to_next_fork(growing, settings)
+        deeper, found = stage_measured(deeper, left=F.count_if(is_growing))
+        grown.append(deeper.where(~is_growing))
+        growing = deeper.where(is_growing) if found["left"] else None
+
+    shapes, prior = reduce(DataFrame.union, grown), settings.prior_labels
     purity = F.try_divide(F.sum("bad") + prior / 2, F.sum("labelled") + prior).alias("purity")
-    return lookup(shapes, shapes.groupBy(*_NODE).agg(purity), _NODE).drop(*_COUNTS)
+    return lookup(shapes[[*_TEMPLATE, "shape"]], shapes.groupBy(_TEMPLATE).agg(purity), _TEMPLATE)
+
+
+def _to_next_fork(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each ``template`` through the first level at which its shapes get different names.
+
+    Down to that level the shapes stay in one node, so all those levels can be named at once.
+    """
+    segments = F.split("shape", "/")
+    rest = F.slice(segments, F.col("level") + 1, F.size(segments))
+    places = shapes.withColumn("fork", F.unhex(F.md5(F.concat(*_TEMPLATE))))
+    places = places.select("id", "fork", *_COUNTS, F.posexplode(rest).alias("depth", "segment"))
+    names = stage(_branch_names(places, settings))
+
+    nodes = names.groupBy(_NODE).agg((F.min("name") != F.max("name")).alias("is_fork"))
+    ends = nodes.where("is_fork").groupBy("fork").agg(F.min("depth").alias("last_depth"))
+    sure = lookup(names, ends, ["fork"]).where("last_depth IS NULL OR depth <= last_depth")
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "name")))["name"].alias("names")
+    steps = lookup_found(places, sure, [*_NODE, "segment"]).groupBy("id").agg(in_order)
+    template, level = F.concat_ws("/", "template", "names"), F.col("level") + F.size("names")
+    deeper = lookup(shapes, steps, ["id"]).withColumns({"template": template, "level": level})
+    return deeper.drop("names")
 
 
 def _branch_names(shapes: DataFrame, settings: TreeSettings) -> DataFrame:

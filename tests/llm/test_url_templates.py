@@ -1,11 +1,16 @@
+import random
+import re
+from collections import Counter, defaultdict
+from math import sqrt
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from haulpay.llm import queries
-from haulpay.llm.url_templates import Rule, TreeSettings, judge_urls
+from haulpay.llm.url_templates import Rule, judge_urls
 from tests.compare import rows_of
-from tests.llm.corpus import frame_of, write_table
+from tests.llm.corpus import frame_of, read_rows, write_table
 
 LABELLED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "is_spam": pa.bool_()})
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -51,8 +56,7 @@ def test_similar_branches_merge_and_impure_templates_are_rejected(spark):
     ]
     rows = [(None, f"https://{url}", bad) for url, bad in urls]
     pages = frame_of(spark, rows, LABELLED, clashing="host verdict shape is_bad")
-    judged = judge_urls(pages, [], F.col("is_spam"), ["url", "host"], TreeSettings(levels=3))
-    judged = rows_of(judged)
+    judged = rows_of(judge_urls(pages, [], F.col("is_spam"), ["url", "host"]))
     found = {row["url"][8:]: (row["template"], row["purity"], row["verdict"]) for row in judged}
 
     assert len(judged) == len(rows)
@@ -64,6 +68,62 @@ def test_similar_branches_merge_and_impure_templates_are_rejected(spark):
     assert found["d.org/0123456789abcdef0123/x/y/z"] == ("/{id}/x/y/z", 1 / 7, "allow")
 
 
+def test_a_spam_branch_is_blocked_at_any_depth(spark):
+    stems = ["", "/a/b/c/d/e", "/x" * 20_000]
+    sections = [(stem, part) for stem in stems for part in ("spam", "news")]
+    urls = [f"https://a.org{stem}/{part}/{'z' * n}" for stem, part in sections for n in range(1, 9)]
+    pages = frame_of(spark, [(n, url, "spam" in url) for n, url in enumerate(urls)], LABELLED)
+    blocked = judge_urls(pages, [], F.col("is_spam")).select("page_id", F.col("verdict") == "block")
+    assert dict(blocked.collect()) == {n: "spam" in url for n, url in enumerate(urls)}
+
+
+def side(own: list[bool], everyone: list[bool]) -> int | None:
+    if (others := len(everyone) - len(own)) == 0:
+        return None
+    share = sum(everyone) / len(everyone)
+    difference = sum(own) / len(own) - (sum(everyone) - sum(own)) / others
+    limit = 2.58 * sqrt(share * (1 - share) * (1 / len(own) + 1 / others))
+    return (difference > limit) - (difference < -limit)
+
+
+def plain_tree(urls: list[tuple], template: str = "") -> dict[int, tuple]:
+    """One level at a time, for the id, the remaining segments and the label of a host's URLs."""
+    ended = {page_id: bad for page_id, segments, bad in urls if not segments}
+    known = [bad for bad in ended.values() if bad is not None]
+    found = dict.fromkeys(ended, (template, pytest.approx((sum(known) + 1) / (len(known) + 2))))
+
+    sizes, branches = Counter(segments[0] for _, segments, _ in urls if segments), defaultdict(list)
+    for page_id, (first, *rest), bad in (url for url in urls if url[1]):
+        branches[first if sizes[first] >= 5 else "*"].append((page_id, rest, bad))
+    labels = {name: [bad for *_, bad in own if bad is not None] for name, own in branches.items()}
+    labels = {name: own for name, own in labels.items() if len(own) >= 5}
+    sorts = {name: side(own, sum(labels.values(), [])) for name, own in labels.items()}
+    for name, sort in sorts.items():
+        alike = [bad for other in labels if sorts[other] == sort for bad in labels[other]]
+        if side(labels[name], alike) == 0:
+            branches[("{typical}", "{dirtier}", "{cleaner}")[sort]] += branches.pop(name)
+    for name, own in branches.items():
+        found |= plain_tree(own, f"{template}/{name}")
+    return found
+
+
+def test_templates_match_a_plain_tree_on_the_sample_and_on_random_paths(spark, medium_dir):
+    rng, hosts = random.Random(0), defaultdict(list)
+    urls = [page["url"] for page in read_rows(medium_dir, "pages")]
+    paths = (rng.choices("abcd7", [9, 9, 3, 1, 1], k=rng.randint(1, 9)) for _ in range(900))
+    urls += ["/".join(["https://forks.org", *path]) for path in paths]
+    labels = [rng.choice([None, rng.random() < 0.1 + 0.8 * ("/a/b" in url)]) for url in urls]
+    rows = list(zip(range(len(urls)), urls, labels))
+    for page_id, url, bad in rows:
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        segments = re.sub("[0-9]+", "{n}", path.strip("/")).split("/")
+        hosts[host.lower()].append((page_id, segments, bad))
+
+    judged = rows_of(judge_urls(frame_of(spark, rows, LABELLED), [], F.col("is_spam")))
+    expected = {key: value for own in hosts.values() for key, value in plain_tree(own).items()}
+    assert {row["page_id"]: (row["template"], row["purity"]) for row in judged} == expected
+
+
 def test_an_empty_table_and_a_mistyped_rule(spark):
     pages = frame_of(spark, [], LABELLED)
     assert rows_of(judge_urls(pages, queries.URL_RULES, F.col("is_spam"))) == []
