@@ -29,7 +29,6 @@ from haulpay.llm.words import letter_words, utf8_bytes
 from haulpay.sources.datasets import scratch_scope, stage
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _ORDERS = (1, 2, 3, 4)
 _BUCKET_BITS = 17
@@ -40,21 +39,27 @@ _SMOOTHING = 0.01
 _MOST_EVIDENCE = 14.0
 _EM_STEPS, _REFIT_STEPS = 8, 4
 _CELLS_PER_STEP = 1 << 17
+_LANGUAGES_PER_BLOCK = 32
+# Text bytes times languages, for the texts whose words are scored together.
+_SCORED_BYTES = 32 << 20
+
+# The buckets that a language uses, and their log-probabilities.
+Profile = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """One row of n-gram log-probabilities for each language, and a flat one for all others."""
+    """The n-grams of each language, at 8 bytes per used bucket and so 1 MB at most."""
 
     languages: list[str]
-    log_probabilities: np.ndarray
+    profiles: list[Profile]
 
 
 def learn_languages(labelled: DataFrame) -> LanguageProfiles:
-    """Count the n-grams of every whole ``text`` under its ``lang``.
+    """Count the n-grams of every whole ``text`` under its ``lang``, for any number of labels.
 
     Rows without a letter, or with a null or ``und`` label, teach nothing. Repeated rows count each
-    time. Only the summed counts are collected, 2^17 for each of at most ``MAX_LANGUAGES``.
+    time. Only the summed counts are collected, a block of languages at a time.
     """
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), text_column())
     partial = rows.where(F.col("lang") != UNDETERMINED).mapInArrow(
@@ -62,17 +67,12 @@ def learn_languages(labelled: DataFrame) -> LanguageProfiles:
     )
     with scratch_scope():
         totals = stage(partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
-        names = totals.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-        if len(names) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-        languages = sorted(row.lang for row in names)
-        row = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-        cells = totals.select((row * _BUCKETS + F.col("bucket")).alias("cell"), "count").toArrow()
-    counts = np.zeros((len(languages) + 1, _BUCKETS))
-    counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    counts[-1] = 1
-    smoothed = (1 - _SMOOTHING) * counts / counts.sum(axis=1, keepdims=True) + _SMOOTHING / _BUCKETS
-    return LanguageProfiles(languages, np.log(smoothed).astype(np.float32))
+        languages, profiles = sorted(row.lang for row in totals[["lang"]].distinct().collect()), []
+        for first in range(0, len(languages), _LANGUAGES_PER_BLOCK):
+            block = languages[first : first + _LANGUAGES_PER_BLOCK]
+            cells = totals.where(F.col("lang").isin(block)).toArrow()
+            profiles += [_profile(cells.filter(pc.equal(cells["lang"], name))) for name in block]
+    return LanguageProfiles(languages, profiles)
 
 
 def identify_languages(
@@ -90,13 +90,19 @@ def identify_languages(
     probability that no language left out is the right one instead.
 
     A text that is null or has no letter gets ``und``, 0 and an empty list, as does every text if
-    no language was learned. Rows are independent, so null and repeated ids pass through and an
-    empty table gives no rows. New columns replace kept ones of the same name.
+    no language was learned. A very long text is read whole. Rows are independent, so null and
+    repeated ids pass through and an empty table gives no rows. New columns replace kept ones of
+    the same name.
     """
     names = pa.array([*profiles.languages, UNDETERMINED])
-    table = docs.sparkSession.sparkContext.broadcast(profiles.log_probabilities)
+    table = docs.sparkSession.sparkContext.broadcast(profiles.profiles)
 
     def identify(texts: pa.StringArray) -> list:
+        runs = bounded_runs(pc.binary_length(texts).to_numpy() + 8, _SCORED_BYTES // len(names))
+        parts = zip(*(identify_some(texts[start:end]) for start, end in runs), strict=True)
+        return [pa.concat_arrays(map(pa.array, column)) for column in parts]
+
+    def identify_some(texts: pa.StringArray) -> list:
         shares, alone = _mixtures(texts, table.value, penalty)
         best, score = _main_language(shares, alone)
         order = np.argsort(-shares, axis=1, kind="stable")
@@ -141,6 +147,22 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def _profile(cells: pa.Table) -> Profile:
+    counts = cells["count"].to_numpy()
+    smoothed = (1 - _SMOOTHING) * counts / counts.sum() + _SMOOTHING / _BUCKETS
+    return cells["bucket"].to_numpy().astype(np.int32), np.log(smoothed).astype(np.float32)
+
+
+def _log_probabilities(profiles: list[Profile]) -> Iterator[np.ndarray]:
+    """Each language's row of all buckets, then a flat row for all others. The extra bucket is 0."""
+    unseen = np.append(np.full(_BUCKETS, np.log(_SMOOTHING / _BUCKETS)), 0).astype(np.float32)
+    for buckets, logs in profiles:
+        row = unseen.copy()
+        row[buckets] = logs
+        yield row
+    yield np.append(np.full(_BUCKETS, -np.log(_BUCKETS)), 0).astype(np.float32)
+
+
 def _ngram_buckets(words: pa.StringArray) -> tuple[list[np.ndarray], np.ndarray]:
     """Per order, the bucket of the n-gram at each byte of the padded words; and their bounds.
 
@@ -157,29 +179,28 @@ def _ngram_buckets(words: pa.StringArray) -> tuple[list[np.ndarray], np.ndarray]
     return buckets, bounds
 
 
-def _word_likelihoods(words: pa.StringArray, table: np.ndarray) -> np.ndarray:
+def _word_likelihoods(words: pa.StringArray, profiles: list[Profile]) -> np.ndarray:
     """Each word's likelihood in each language, relative to its best one."""
     buckets, bounds = _ngram_buckets(words)
-    logs = np.empty((len(table), len(words)), np.float32)
-    for language, row in enumerate(table):
-        padded = np.append(row, np.float32(0))
-        logs[language] = np.add.reduceat(sum(map(padded.take, buckets)), bounds[:-1])
+    logs = np.empty((len(profiles) + 1, len(words)), np.float32)
+    for language, row in enumerate(_log_probabilities(profiles)):
+        logs[language] = np.add.reduceat(sum(map(row.take, buckets)), bounds[:-1])
     # Every order describes the same bytes, so the orders are averaged.
     return np.exp(np.maximum((logs - logs.max(axis=0)) / len(_ORDERS), -_MOST_EVIDENCE))
 
 
 def _mixtures(
-    texts: pa.StringArray, table: np.ndarray, penalty: float
+    texts: pa.StringArray, profiles: list[Profile], penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per text and language: its selected share, and the log-likelihood of that language alone."""
-    shares, alone = np.zeros((2, len(texts), len(table)))
+    shares, alone = np.zeros((2, len(texts), len(profiles) + 1))
     words = letter_words(texts)
-    if len(table) == 1 or not len(words.codes):
+    if not profiles or not len(words.codes):
         return shares, alone
-    by_word = _word_likelihoods(words.distinct, table)
+    by_word = _word_likelihoods(words.distinct, profiles)
     sizes = np.diff(words.bounds)
     worded = np.flatnonzero(sizes)
-    for first, last in bounded_runs(sizes[worded], _CELLS_PER_STEP // len(table)):
+    for first, last in bounded_runs(sizes[worded], _CELLS_PER_STEP // len(by_word)):
         rows = worded[first:last]
         codes = words.codes[words.bounds[rows[0]] : words.bounds[rows[-1] + 1]]
         likelihoods = by_word.take(codes, axis=1)

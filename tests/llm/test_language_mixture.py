@@ -1,14 +1,12 @@
+from collections import Counter
+from itertools import combinations
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from haulpay.llm import queries
-from haulpay.llm.language_mixture import (
-    MAX_LANGUAGES,
-    identify_languages,
-    keep_identified,
-    learn_languages,
-)
+from haulpay.llm.language_mixture import identify_languages, keep_identified, learn_languages
 from tests.compare import rows_of
 from tests.llm.corpus import SYLLABLES, frame_of, odd_rows, prose, read_rows, write_table
 
@@ -59,8 +57,8 @@ def test_the_end_of_a_long_text_counts(spark, profiles):
 
 
 def test_odd_rows_each_get_a_result(spark, profiles):
-    docs = frame_of(spark, odd_rows(), clashing="score lang_pred carried")
-    rows = rows_of(identify_languages(docs, profiles, keep=["doc_id", "text", "score"]))
+    docs = frame_of(spark, odd_rows(), clashing="score lang_pred carried meta.title")
+    rows = rows_of(identify_languages(docs, profiles, ["doc_id", "text", "score", "meta.title"]))
     assert len(rows) == len(odd_rows())
     for row in rows:
         has_letter = any(map(str.isalpha, row["text"] or ""))
@@ -82,9 +80,44 @@ def test_nothing_learned_and_nothing_to_judge(spark, profiles):
     assert identified(spark, profiles, []) == []
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError, match="different values"):
-        learn_languages(frame_of(spark, [(n, "a", str(n)) for n in range(MAX_LANGUAGES + 1)]))
+def test_three_hundred_languages_are_learned_and_told_apart(spark):
+    words = [chr(0x4E00 + 7 * n) * 3 + chr(0x6000 + 11 * n) for n in range(300)]
+    docs = frame_of(spark, [(n, f"{word} " * 5, f"l{n}") for n, word in enumerate(words)])
+    found = identified(spark, learn_languages(docs), words)
+    assert [row["lang_pred"] for row in found] == [f"l{n}" for n in range(300)]
+
+
+def ngrams(word: str) -> list[bytes]:
+    padded = f" {word} ".encode()
+    return [padded[at : at + n] for n in (1, 2, 3, 4) for at in range(len(padded) - n + 1)]
+
+
+def plain_mixture(text: str, counts: dict[str, Counter]) -> dict[str, float]:
+    """The best of all sets of languages, each fitted to convergence, with unhashed n-grams."""
+
+    def log_likelihood(word: str, seen: Counter) -> float:
+        frequencies = np.array([seen[ngram] for ngram in ngrams(word)]) / seen.total()
+        return np.log(0.99 * frequencies + 0.01 / 2**17).sum() / 4
+
+    logs = np.array([[log_likelihood(w, seen) for seen in counts.values()] for w in text.split()])
+    likelihoods, fits = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -14)), []
+    for chosen in (list(some) for n in (1, 2, 3) for some in combinations(range(3), n)):
+        weights = np.ones(len(chosen))
+        for _ in range(200):
+            joint = likelihoods[:, chosen] * weights
+            weights = (joint / joint.sum(axis=1, keepdims=True)).mean(axis=0)
+        fit = np.log(joint.sum(axis=1)).sum() - len(chosen) * 4 * np.log1p(len(logs))
+        fits.append((fit, dict(zip(np.array(list(counts))[chosen], weights))))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def test_mixtures_match_trying_every_set_of_languages(spark, profiles):
+    taught = {lang: " ".join(prose(300, seed, lang) for seed in range(4)) for lang in SYLLABLES}
+    counts = {lang: Counter(sum(map(ngrams, taught[lang].split()), [])) for lang in taught}
+    sizes = np.random.default_rng(0).choice([0, 1, 8, 40, 90], (40, 3)) + [0, 0, 5]
+    texts = [" ".join(map(prose, own, [n] * 3, SYLLABLES)) for n, own in enumerate(sizes)]
+    for text, row in zip(texts, identified(spark, profiles, texts), strict=True):
+        assert shares(row) == pytest.approx(plain_mixture(text, counts), abs=0.002)
 
 
 def test_held_out_accuracy(spark, medium_dir):
