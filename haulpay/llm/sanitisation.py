@@ -7,7 +7,7 @@ the term reveals ln(p(e | t) / p(e)) of them. Their ratio is the term's *disclos
 the term settles who is meant (Sánchez and Batet, "C-sanitized", JASIST 2016).
 
 A term that discloses too much gives way to its most specific generalisation that does not, and is
-removed if there is none.
+removed if there is none. A class is measured like a term, by all the words that it covers.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -24,15 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulpay.llm.personal_data import Span, entity_name, find_entities
-from haulpay.llm.tasks import (
-    bundle,
-    list_array,
-    map_texts,
-    named,
-    text_column,
-    text_slices,
-    unbundle,
-)
+from haulpay.llm.tasks import bundle, list_array, map_texts, text_column, text_slices, unbundle
 from haulpay.llm.words import alphanumeric_words, is_continuation, utf8_bytes
 from haulpay.operators.joins import lookup, lookup_found, not_matching
 from haulpay.sources.datasets import stage
@@ -46,10 +38,13 @@ _COUNTS = pa.schema(
 _RESULT = "text string, spans array<struct<kind:string, start:long, end:long, replacement:string>>"
 
 
-def initial_letters(term: Column) -> Column:
-    """Generalise a term to its first three characters, then to its first: 10115, 101*, 1*."""
-    prefixes = [F.when(F.length(term) > n, F.concat(term.substr(1, n), F.lit("*"))) for n in (3, 1)]
-    return F.array_compact(F.array(*prefixes))
+def shape_classes(term: Column) -> Column:
+    """Generalise a term to classes that keep none of its characters: [5-DIGIT NUMBER], [NUMBER]."""
+    is_number = term.rlike(r"\A\p{Nd}+\z")
+    kind = F.when(is_number, "NUMBER").when(term.rlike(r"\p{Nd}"), "CODE").otherwise("WORD")
+    unit = F.when(is_number, "DIGIT").otherwise("CHARACTER")
+    sized = F.concat(F.length(term).cast("string"), F.lit("-"), unit, F.lit(" "), kind)
+    return F.array(*(F.concat(F.lit("["), name, F.lit("]")) for name in (sized, kind)))
 
 
 @dataclass(frozen=True)
@@ -65,7 +60,7 @@ class DisclosurePolicy:
     window: int = 10
     threshold: float = 0.95
     min_contexts: int = 3
-    generalise: Callable[[Column], Column] = initial_letters
+    generalise: Callable[[Column], Column] = shape_classes
 
 
 def find_revealing_terms(
@@ -120,30 +115,16 @@ def sanitise(
     ``find_revealing_terms``, gets its replacement and a span of kind ``term``. Spans are in code
     points, ordered by start; where they overlap, the first one's replacement covers them all.
 
-    A null text is read as empty, and so comes back empty and without spans. Null and repeated ids
-    pass through, an empty table gives no rows, and new columns replace kept ones of the same name.
-    Terms of up to ``broadcast_bytes`` in all are broadcast. More are joined, with the same result.
+    A null text is read as empty, and so comes back empty and without spans. A very long one is
+    read whole. Null and repeated ids pass through, an empty table gives no rows, and new columns
+    replace kept ones of the same name. Terms of up to ``broadcast_bytes`` in all are broadcast.
+    More are joined, with the same result.
     """
-    terms = terms.select("term", "replacement")
+    rows, terms = docs.select(text_column(), bundle(keep)), terms.select("term", "replacement")
     entry_bytes = F.octet_length("term") + F.octet_length("replacement") + 8
-    if (terms.agg(F.sum(entry_bytes)).first()[0] or 0) <= broadcast_bytes:
-        shared = docs.sparkSession.sparkContext.broadcast(terms.toArrow().combine_chunks())
-        return map_texts(docs, keep, _RESULT, lambda texts: _sanitise(texts, *shared.value.columns))
-
-    # Texts whose hashes collide are only offered each other's terms, which does no harm.
-    kept = [named(name) for name in keep if name != "text"]
-    keyed = docs.select(*kept, text_column(), F.xxhash64(text_column()).alias("_text_hash"))
-    words = map_texts(keyed, ["_text_hash"], "terms array<string>", _list_terms)
-    words = words.select("_text_hash", F.explode(F.array_distinct("terms")).alias("term"))
-    found = lookup_found(words, terms, ["term"]).distinct().groupBy("_text_hash")
-    found = found.agg(F.collect_list(F.struct(*terms.columns)).alias("_terms"))
-    return map_texts(
-        lookup(keyed, found, ["_text_hash"]),
-        keep,
-        _RESULT,
-        lambda texts, own_terms: _sanitise(texts, *own_terms.flatten().flatten()),
-        extra_inputs=["_terms"],
-    )
+    is_small = (terms.agg(F.sum(entry_bytes)).first()[0] or 0) <= broadcast_bytes
+    sanitised = _with_broadcast_terms(rows, terms) if is_small else _with_joined_terms(rows, terms)
+    return sanitised.select(unbundle(keep, {name: F.col(name) for name in ("text", "spans")}))
 
 
 def replace_texts(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -155,6 +136,27 @@ def replace_texts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return sanitised.select(unbundle(docs.columns, {"text": text}))
 
 
+def _with_broadcast_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(terms.toArrow().combine_chunks().columns)
+    return map_texts(rows, ["carried"], _RESULT, lambda texts: _sanitise(texts, *shared.value))
+
+
+def _with_joined_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    # Texts whose hashes collide are only offered each other's terms, which does no harm.
+    keyed = rows.withColumn("text_hash", F.xxhash64("text"))
+    words = map_texts(keyed, ["text_hash"], "terms array<string>", _list_terms)
+    words = words.select("text_hash", F.explode(F.array_distinct("terms")).alias("term"))
+    found = lookup_found(words, terms, ["term"]).distinct().groupBy("text_hash")
+    found = found.agg(F.collect_list(F.struct(*terms.columns)).alias("terms"))
+    return map_texts(
+        lookup(keyed, found, ["text_hash"]),
+        ["carried"],
+        _RESULT,
+        lambda texts, own_terms: _sanitise(texts, *own_terms.flatten().flatten()),
+        extra_inputs=["terms"],
+    )
+
+
 class _Reading:
     """The words and the entities of a slice of texts."""
 

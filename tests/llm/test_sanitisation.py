@@ -2,13 +2,17 @@
 
 import re
 import time
+from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import pairwise
 from math import log
 
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from haulpay.llm import queries
 from haulpay.llm.personal_data import find_entities
@@ -61,6 +65,12 @@ def test_long_runs_take_linear_time():
     assert time.process_time() - started < 10
 
 
+def stems(term):
+    """A caller's own ladder: 10115, 101*, 1*."""
+    prefixes = [F.when(F.length(term) > n, F.concat(term.substr(1, n), F.lit("*"))) for n in (3, 1)]
+    return F.array_compact(F.array(*prefixes))
+
+
 @pytest.fixture(scope="module")
 def letters(spark):
     """Zorblat and zone 77123 go with one address; "zoo" and "77999" make their stems harmless."""
@@ -74,7 +84,7 @@ def letters(spark):
         *["we write to a zoo in 77199 and zorro was here " * 20] * 20,
     ]
     docs = frame_of(spark, list(enumerate(texts)))
-    return docs, find_revealing_terms(docs, DisclosurePolicy(threshold=0.9))
+    return docs, find_revealing_terms(docs, DisclosurePolicy(threshold=0.9, generalise=stems))
 
 
 def test_disclosure_is_the_revealed_share_of_the_information(letters):
@@ -105,6 +115,55 @@ def test_terms_are_generalised_or_removed_wherever_they_stand(letters, broadcast
     assert len(rows) == 30 and not any(rows[doc_id]["spans"] for doc_id in range(10, 30))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1000, 0])
+def test_both_paths_keep_columns_of_any_name(spark, letters, broadcast_bytes):
+    names = "_text_hash text_hash _terms terms carried meta.title"
+    docs = frame_of(spark, [(1, "Quux")], clashing=names)
+    [row] = rows_of(sanitise(docs, letters[1], names.split(), broadcast_bytes).drop("spans"))
+    assert row == dict.fromkeys(names.split(), "extra") | {"text": "[REDACTED]"}
+
+
+def plain_terms(texts: list[str]) -> list[dict]:
+    """The default policy word by word, for lower-case texts with one address at most."""
+
+    def forms(term: str) -> list[str]:
+        kind = "NUMBER" if term.isdigit() else "WORD" if term.isalpha() else "CODE"
+        unit = "DIGIT" if term.isdigit() else "CHARACTER"
+        return [term, f"[{len(term)}-{unit} {kind}]", f"[{kind}]"]
+
+    words = re.findall(r"\w+", " ".join(texts))
+    anywhere, beside = Counter(form for word in words for form in forms(word)), defaultdict(list)
+    for found in filter(None, (re.fullmatch(r"(.*) (\S+@\S+) (.*)", text) for text in texts)):
+        passage = found[1].split()[-10:] + found[3].split()[:10]
+        context = min(xxhash.xxh3_64_intdigest(" ".join(two).encode()) for two in pairwise(passage))
+        beside[found[2]] += [(word, context) for word in passage]
+    unsafe = {}
+    for near in beside.values():
+        for form in {form for word, _ in near for form in forms(word)}:
+            contexts = [context for word, context in near if form in forms(word)]
+            distinct, elsewhere = len(set(contexts)), anywhere[form] - len(contexts)
+            prior, posterior = len(near) / len(words), distinct / (distinct + elsewhere)
+            disclosure = log(posterior / prior) / -log(prior)
+            if disclosure >= 0.95 and (distinct >= 3 or not elsewhere):
+                unsafe[form] = max(disclosure, unsafe.get(form, 0))
+    ladders = {term: [*forms(term), "[REDACTED]"] for term in unsafe if term.isalnum()}
+    safe = {term: next(form for form in ladders[term] if form not in unsafe) for term in ladders}
+    return [{"term": t, "disclosure": unsafe[t], "replacement": safe[t]} for t in ladders]
+
+
+def test_terms_rise_to_classes_as_a_plain_count_says(spark):
+    texts = [f"{prose(15, n)} zorblat zq@example.com 77123 {prose(15, -n)}" for n in range(1, 13)]
+    texts += ["zorblat sings", "a7 ab@example.com 2370498197049882"]
+    texts += [f"{prose(200, n)} {10_000 + n}" for n in range(20, 40)]
+    terms = rows_of(find_revealing_terms(frame_of(spark, list(enumerate(texts)))))
+    assert_same_rows(terms, plain_terms(texts))
+    found = {row["term"]: (row["disclosure"] < 1, row["replacement"]) for row in terms}
+    assert found["zorblat"] == (True, "[7-CHARACTER WORD]")
+    assert found["77123"] == (False, "[5-DIGIT NUMBER]")
+    assert found["2370498197049882"] == (False, "[NUMBER]")
+    assert found["a7"] == (False, "[REDACTED]")
+
+
 def test_a_much_copied_page_casts_no_suspicion_on_its_words(spark):
     page = prose(20, 0).split()
     edited = ([*page[: n % 20], f"edit{n}", *page[n % 20 + 1 :]] for n in range(40))
