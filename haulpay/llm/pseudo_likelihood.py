@@ -8,36 +8,36 @@ into classes by frequency, and
 The first factor comes from a ``WindowNetwork`` and the second from counts over the whole corpus,
 so there is no vocabulary limit. The sum of the logarithms over a document is its
 pseudo-log-likelihood (Salazar et al., "Masked Language Model Scoring", ACL 2020).
+
+Masks and training groups follow from hashes of the texts, and sums over tasks are in fixed point.
+The model therefore depends on the corpus and the settings, and not on partitions or machines.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulpay.llm.tasks import (
-    bundle,
-    list_array,
-    map_texts,
-    per_worker,
-    run_sums,
-    text_column,
-    text_slices,
-    unbundle,
-)
+from haulpay.llm.shingles import mix
+from haulpay.llm.tasks import bounded_runs, offsets_of, run_sums, unbundle
+from haulpay.llm.token_classes import EDGE, UNIT, Vocabulary, count_vocabulary, encode_texts
 from haulpay.llm.window_network import WindowNetwork
-from haulpay.llm.words import words_and_symbols
-from haulpay.operators.joins import lookup
-from haulpay.sources.datasets import stage
+from haulpay.llm.words import string_array, utf8_bytes
+from haulpay.session import task_count
+from haulpay.sources.datasets import read_dataset, scratch_folder, scratch_scope
 
-_EDGE = 0
 _TOKENS_PER_STEP = 1024
+_TOKENS_PER_PARCEL = 4096
+_SYMBOL_BYTES_PER_SLICE = 1 << 20
+_PARCELS = "key long, examples binary, turn long"
+_WEIGHT_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,12 @@ class Training:
     """The size of the model and the course of its training.
 
     The ``embedded_tokens`` most frequent tokens are inputs of their own, and the others are known
-    to the network by class. The counts of the ``broadcast_tokens`` most frequent go to every task;
-    the rest form the last class, and their counts stay in a table. An epoch reads every document
-    once and masks ``mask_rate`` of its tokens, in ``averagings`` parts: after each, the networks
-    that the tasks have trained are averaged.
+    to the network by class. An epoch masks ``mask_rate`` of the tokens of every distinct text, and
+    deals them to ``averagings`` turns. In a turn, each group of about ``group_examples`` trains a
+    copy of the network, and the copies are averaged.
+
+    The counts of the ``broadcast_tokens`` most frequent tokens go to every task, and the others are
+    joined. That number changes no score.
     """
 
     window: int = 3
@@ -59,57 +61,31 @@ class Training:
     broadcast_tokens: int = 1 << 19
     mask_rate: float = 0.15
     epochs: int = 1
-    averagings: int = 3
+    averagings: int = 6
+    group_examples: int = 1 << 18
     batch: int = 512
     learning_rate: float = 0.01
     seed: int = 0
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The frequent tokens by ascending hash. The other arrays end with an entry for all others."""
-
-    hashes: np.ndarray
-    classes: np.ndarray
-    symbols: np.ndarray
-    log_shares: np.ndarray
-    class_counts: np.ndarray
-
-
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network, and the ``count`` of every ``token`` of its corpus, by hash."""
+    """A trained network, and the vocabulary of its corpus."""
 
-    counts: DataFrame
     vocabulary: Vocabulary
     network: WindowNetwork
     weights: np.ndarray
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
-    """Learn from every whole ``text``. Repeated rows count each time, and null texts are empty.
+    """Learn from every whole ``text``, however long. Null texts are empty.
 
-    Only weights and the frequent tokens are collected. The weights depend a little on how the
-    rows are partitioned. Without any token, the model finds every text certain.
+    Repeated texts count each time in the frequencies, and train the network once. Without any
+    token, the model finds every text certain.
     """
-    texts = docs.select(text_column())
-    partial_counts = texts.mapInArrow(_count_tokens, "token long, count long")
-    counts = stage(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    vocabulary = _vocabulary(counts, training)
-    network = WindowNetwork(
-        symbols=int(vocabulary.symbols.max()) + 1,
-        classes=len(vocabulary.class_counts),
-        window=training.window,
-        embedding=training.embedding,
-        hidden=training.hidden,
-    )
-    weights = network.initial_weights(vocabulary.class_counts, training.seed)
-    model = MaskedModel(counts, vocabulary, network, weights)
-    part = F.pmod(F.xxhash64("text"), F.lit(training.averagings))
-    for turn in range(training.epochs * training.averagings):
-        some_texts = texts.where(part == turn % training.averagings)
-        model = replace(model, weights=_averaged_weights(some_texts, model, training, turn))
-    return model
+    vocabulary = _vocabulary(docs, training)
+    with scratch_scope():
+        return _trained(encode_texts(docs, vocabulary, keep=()), vocabulary, training)
 
 
 def score_documents(
@@ -122,133 +98,138 @@ def score_documents(
     Null and repeated ids pass through, equal texts tie, and an empty table gives no rows. New
     columns replace kept ones of the same name.
     """
-    vocabulary, network, weights = model.vocabulary, model.network, model.weights
-    scorer = per_worker(docs.sparkSession, lambda: partial(_score, vocabulary, network, weights))
-    rows = docs.select(text_column(), bundle(keep))
-    schema = "n_tokens long, known_part double, rare array<long>"
-    scored = map_texts(rows, ["carried"], schema, lambda texts: scorer()(texts))
-    scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    rare = lookup(scored.select("row", F.explode("rare").alias("token")), model.counts, ["token"])
-    # In fixed point the sum does not depend on the order of its terms.
-    rare_part = F.sum(F.log("count").cast("decimal(18, 12)")).cast("double").alias("rare_part")
-    scored = lookup(scored.drop("rare"), rare.groupBy("row").agg(rare_part), ["row"])
-    total = F.col("known_part") + F.coalesce("rare_part", F.lit(0.0))
-    added = {
-        "n_tokens": F.col("n_tokens"),
-        "pseudo_log_likelihood": total,
-        "pseudo_perplexity": F.exp(F.try_divide(-total, F.col("n_tokens"))),
-    }
-    return scored.select(unbundle(keep, added))
+    return _scored(encode_texts(docs, model.vocabulary, keep), model, keep)
 
 
-class _Tokens:
-    """The tokens of a slice of texts, as the network sees them."""
+def score_corpus(
+    docs: DataFrame, training: Training = Training(), keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """As ``score_documents`` under a model of these very documents, which are encoded only once."""
+    vocabulary = _vocabulary(docs, training)
+    encoded = encode_texts(docs, vocabulary, keep)
+    return _scored(encoded, _trained(encoded, vocabulary, training), keep)
 
-    def __init__(self, texts: pa.StringArray, vocabulary: Vocabulary, window: int) -> None:
-        words = words_and_symbols(texts)
-        hashes, known = words.hashes().view(np.int64), vocabulary.hashes
-        entries = known.searchsorted(hashes)
-        entries[np.append(known, 0)[entries] != hashes] = len(known)
-        self.bounds, self.entries = words.bounds, entries[words.codes]
-        self.rare_positions = np.flatnonzero(self.entries == len(known))
-        self.rare_hashes = hashes[words.codes[self.rare_positions]]
-        self._classes = vocabulary.classes[entries][words.codes]
 
-        # Edge symbols stand between the texts, so that no window reaches into another.
-        gaps = np.repeat(window * np.arange(1, len(texts) + 1), np.diff(words.bounds))
+class _Contexts:
+    """The symbols of some texts, with edges between them so that no window reaches another text."""
+
+    def __init__(self, texts: pa.Array, window: int) -> None:
+        data, bounds = utf8_bytes(texts.cast(pa.binary()))
+        self.bounds = bounds // 2
+        gaps = np.repeat(window * np.arange(1, len(texts) + 1), np.diff(self.bounds))
         self._places = np.arange(len(gaps)) + gaps
-        self._symbols = np.full(len(gaps) + window * (len(texts) + 1), _EDGE)
-        self._symbols[self._places] = vocabulary.symbols[entries][words.codes]
-        self._neighbours = np.delete(np.arange(-window, window + 1), window)
-
-    def examples(self, positions: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        """The contexts of some tokens, and their classes."""
-        contexts = self._symbols.take(self._places[positions, None] + self._neighbours)
-        return contexts, self._classes[positions]
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        slices = (words_and_symbols(texts) for _, texts in text_slices(batch))
-        found = [np.stack([words.hashes().view(np.int64), words.counts()]) for words in slices]
-        hashes, counts = np.concatenate(found, axis=1)
-        tokens, group = np.unique(hashes, return_inverse=True)
-        yield pa.record_batch({"token": tokens, "count": np.bincount(group, counts).astype(int)})
-
-
-def _vocabulary(counts: DataFrame, training: Training) -> Vocabulary:
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") > _highest_rare_count(counts, training)).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
-    hashes, frequencies = frequent["token"].to_numpy(), frequent["count"].to_numpy()
-
-    classes = _equal_mass_classes(frequencies, training.classes - 1)
-    classes = np.append(classes, classes.max(initial=-1) + 1)
-    class_counts = np.bincount(classes, np.append(frequencies, total - frequencies.sum() + 1))
-    log_shares = np.log(np.append(frequencies, 1) / class_counts[classes])
-    symbols = _EDGE + 1 + classes
-    embedded = min(training.embedded_tokens, len(hashes))
-    symbols[:embedded] = symbols[-1] + 1 + np.arange(embedded)
-    order = np.append(np.argsort(hashes), len(hashes))
-    arrays = (values[order] for values in (classes, symbols, log_shares))
-    return Vocabulary(hashes[order[:-1]], *arrays, class_counts)
-
-
-def _highest_rare_count(counts: DataFrame, training: Training) -> int:
-    """The lowest count that no more than ``broadcast_tokens`` tokens exceed."""
-    histogram = counts.groupBy("count").agg(F.count("*").alias("tokens")).orderBy(F.desc("count"))
-    histogram = histogram.limit(training.broadcast_tokens + 1).toArrow()
-    too_many = np.cumsum(histogram["tokens"].to_numpy()) > training.broadcast_tokens
-    return int(histogram["count"].to_numpy()[too_many].max(initial=0))
-
-
-def _equal_mass_classes(frequencies: np.ndarray, count: int) -> np.ndarray:
-    """Classes for descending frequencies, each taking its share of what the earlier ones left."""
-    reached, classes, start = np.cumsum(frequencies), np.zeros(len(frequencies), np.int32), 0
-    for number in range(count):
-        if start < len(frequencies):
-            classes[start:] = number
-            before = reached[start] - frequencies[start]
-            start = reached.searchsorted(before + (reached[-1] - before) / (count - number)) + 1
-    return classes
-
-
-def _averaged_weights(
-    texts: DataFrame, model: MaskedModel, training: Training, turn: int
+        self._symbols = np.full(len(gaps) + window * (len(texts) + 1), EDGE, np.uint16)
+        self._symbols[self._places] = data.view(np.uint16)
+        self._offsets = np.append(np.delete(np.arange(-window, window + 1), window), 0)
+
+    def examples(self, positions: np.ndarray | slice) -> np.ndarray:
+        """For each of some tokens, its neighbours' symbols and then its own."""
+        return self._symbols.take(self._places[positions, None] + self._offsets)
+
+
+def _vocabulary(docs: DataFrame, training: Training) -> Vocabulary:
+    sizes = training.classes, training.embedded_tokens, training.broadcast_tokens
+    return count_vocabulary(docs, *sizes)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = pc.binary_length(batch["symbols"]).to_numpy()
+        yield from (batch[start:end] for start, end in bounded_runs(sizes, _SYMBOL_BYTES_PER_SLICE))
+
+
+@scratch_scope()
+def _trained(encoded: DataFrame, vocabulary: Vocabulary, training: Training) -> MaskedModel:
+    spark, classes = encoded.sparkSession, vocabulary.classes
+    shape = len(classes.of_symbol), len(classes.counts), training.window
+    network = WindowNetwork(*shape, training.embedding, training.hidden)
+    weights = network.initial_weights(classes.counts, training.seed)
+
+    masked = encoded.select("symbols").mapInArrow(partial(_masked, training=training), _PARCELS)
+    masked.write.parquet(folder := f"{scratch_folder(spark)}/masked", partitionBy="turn")
+    parcels = read_dataset(spark, folder, _PARCELS)
+    per_turn = training.mask_rate * classes.counts.sum() / training.averagings
+    groups = max(1, ceil(per_turn / training.group_examples))
+    for turn in range(training.epochs * training.averagings):
+        train = partial(_train_group, network, classes.of_symbol, weights, training, turn)
+        averaged = _averaged(parcels.where(F.col("turn") == turn), groups, train)
+        weights = averaged if len(averaged) else weights
+    return MaskedModel(vocabulary, network, weights)
+
+
+def _masked(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
+    """The masked examples of every epoch, in parcels from some thousand tokens of one text each."""
+    for rows in _slices(batches):
+        contexts = _Contexts(rows["symbols"], training.window)
+        sizes, texts = np.diff(contexts.bounds), rows["symbols"].to_pylist()
+        places = (np.arange(sizes.sum()) - np.repeat(contexts.bounds[:-1], sizes)).astype(np.uint64)
+        for epoch in range(training.epochs):
+            hashes = map(partial(xxhash.xxh3_64_intdigest, seed=training.seed << 16 | epoch), texts)
+            seeds = np.repeat(np.fromiter(hashes, np.uint64), sizes)
+            masked = np.flatnonzero(mix(seeds + places) <= training.mask_rate * 2.0**64)
+            keys = mix(~seeds[masked] + places[masked] // _TOKENS_PER_PARCEL)
+            # Copies of a text have the same keys, and must still give a parcel each.
+            parcel_starts = masked - (places[masked] % _TOKENS_PER_PARCEL).astype(np.intp)
+            _, firsts, counts = np.unique(parcel_starts, return_index=True, return_counts=True)
+            keys, turns = np.divmod((keys[firsts] >> 1).astype(np.int64), training.averagings)
+
+            examples = contexts.examples(masked)
+            bounds = offsets_of(counts) * examples.shape[1] * examples.itemsize
+            packed = string_array(bounds, examples.ravel()).view(pa.binary())
+            turns += epoch * training.averagings
+            yield pa.record_batch({"key": keys, "examples": packed, "turn": turns})
+
+
+def _averaged(parcels: DataFrame, groups: int, train: partial) -> np.ndarray:
+    """The mean of the weights that the groups reach, or nothing if there are no examples."""
+
+    def cells(group: pa.Table) -> pa.Table:
+        units = np.rint(train(group) / _WEIGHT_UNIT).astype(np.int64)
+        return pa.table({"cell": np.arange(len(units)), "units": units})
+
+    dealt = parcels.distinct().withColumn("group", F.col("key") % groups)
+    # The groups' work is large for their bytes, so adaptive execution must not merge their tasks.
+    spread = dealt.repartition(task_count(parcels.sparkSession), "group").groupBy("group")
+    by_cell = spread.applyInArrow(cells, "cell long, units long").groupBy("cell")
+    means = by_cell.agg((F.sum("units") / F.count("*")).alias("units")).toArrow().sort_by("cell")
+    return (means["units"].to_numpy() * _WEIGHT_UNIT).astype(np.float32)
+
+
+def _train_group(
+    network: WindowNetwork,
+    class_of: np.ndarray,
+    weights: np.ndarray,
+    training: Training,
+    turn: int,
+    parcels: pa.Table,
 ) -> np.ndarray:
-    """Train a copy of the network in every task, and average them by the examples they saw."""
-    network, weights, vocabulary = model.network, model.weights, model.vocabulary
-    shared_vocabulary = per_worker(texts.sparkSession, lambda: vocabulary)
+    data, _ = utf8_bytes(parcels.sort_by("key")["examples"].cast(pa.binary()).combine_chunks())
+    examples = data.view(np.uint16).reshape(-1, 2 * training.window + 1)
+    order = np.random.default_rng([training.seed, turn]).permutation(len(examples))
+    steps = np.split(order, range(training.batch, len(order), training.batch))
+    batches = ((examples[s, :-1].astype(np.intp), class_of[examples[s, -1]]) for s in steps)
     rate = training.learning_rate * (1 - turn / (training.epochs * training.averagings))
+    return network.trained(weights, batches, rate)
 
-    def masked_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        random = np.random.default_rng([training.seed, turn, TaskContext.get().partitionId()])
-        for _, some_texts in chain.from_iterable(map(text_slices, batches)):
-            tokens = _Tokens(some_texts, shared_vocabulary(), network.window)
-            masked = np.flatnonzero(random.random(len(tokens.entries)) < training.mask_rate)
-            random.shuffle(masked)
-            for start in range(0, len(masked), training.batch):
-                yield tokens.examples(masked[start : start + training.batch])
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trained, examples = network.trained(weights, masked_batches(batches), rate)
-        weighted = np.append(trained.astype(np.float64), 1) * examples
-        yield pa.record_batch({"cell": np.arange(len(weighted)), "value": weighted})
-
-    cells = texts.mapInArrow(train, "cell long, value double").groupBy("cell")
-    sums = cells.agg(F.sum("value").alias("value")).toArrow().sort_by("cell")["value"].to_numpy()
-    return (sums[:-1] / sums[-1]).astype(np.float32) if sums.any() else weights
-
-
-def _score(
-    vocabulary: Vocabulary, network: WindowNetwork, weights: np.ndarray, texts: pa.StringArray
-) -> list:
-    """Per text: its tokens, its score but for the counts of its rare tokens, and those tokens."""
-    tokens = _Tokens(texts, vocabulary, network.window)
-    logs = vocabulary.log_shares[tokens.entries]
-    for start in range(0, len(logs), _TOKENS_PER_STEP):
-        step = slice(start, start + _TOKENS_PER_STEP)
-        logs[step] += network.log_probabilities(weights, *tokens.examples(step))
-    rare = list_array(tokens.rare_positions.searchsorted(tokens.bounds), tokens.rare_hashes)
-    return [np.diff(tokens.bounds), run_sums(logs, tokens.bounds, np.float64), rare]
+
+def _scored(encoded: DataFrame, model: MaskedModel, keep: Sequence[str]) -> DataFrame:
+    network, weights, class_of = model.network, model.weights, model.vocabulary.classes.of_symbol
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches):
+            contexts = _Contexts(rows["symbols"], network.window)
+            logs = np.empty(contexts.bounds[-1], np.float32)
+            for start in range(0, len(logs), _TOKENS_PER_STEP):
+                some = contexts.examples(step := slice(start, start + _TOKENS_PER_STEP))
+                logs[step] = network.log_probabilities(weights, some[:, :-1], class_of[some[:, -1]])
+            totals = run_sums(logs, contexts.bounds, np.float64) + UNIT * rows["shares"].to_numpy()
+            sizes = np.diff(contexts.bounds)
+            yield pa.record_batch({"carried": rows["carried"], "n_tokens": sizes, "total": totals})
+
+    schema = encoded.selectExpr("carried", "bigint(NULL) n_tokens", "double(NULL) total").schema
+    added = {
+        "n_tokens": F.col("n_tokens"),
+        "pseudo_log_likelihood": F.col("total"),
+        "pseudo_perplexity": F.exp(F.try_divide(-F.col("total"), F.col("n_tokens"))),
+    }
+    return encoded.mapInArrow(score, schema).select(unbundle(keep, added))

@@ -33,7 +33,7 @@ def shingle_sets(texts: pa.StringArray, width: int) -> list[np.ndarray]:
     for step in range(1, width):
         ended = starts[(sizes > 0) & (sizes <= step)]
         finished = shingles[ended]
-        shingles[:-step] = _mix(shingles[:-step]) + hashes[step:]
+        shingles[:-step] = mix(shingles[:-step]) + hashes[step:]
         shingles[ended] = finished
     ends = starts + np.minimum(sizes, np.maximum(1, sizes - width + 1))
     return [_sorted_distinct(shingles[start:end]) for start, end in zip(starts, ends, strict=True)]
@@ -112,6 +112,13 @@ def confirmed_links(
         yield own, others[unshared <= _allowed_unshared(sizes[own], sizes[others], percent)]
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers, one to one."""
+    for multiplier in _MIXERS:
+        values = (values ^ values >> 31) * multiplier
+    return values ^ values >> 31
+
+
 def _allowed_unshared(size: np.ndarray, other_size: np.ndarray, percent: int) -> np.ndarray:
     """The most shingles that may be in just one of two linked sets of these sizes."""
     return (size + other_size) * (100 - percent) // (100 + percent)
@@ -130,12 +137,6 @@ def _fold(bitmaps: np.ndarray, width: int) -> np.ndarray:
     return np.bitwise_xor.reduce(bitmaps.reshape(*bitmaps.shape[:-1], -1, width), axis=-2)
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    for multiplier in _MIXERS:
-        values = (values ^ values >> 31) * multiplier
-    return values ^ values >> 31
-
-
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     is_new = np.ones(len(values), bool)

@@ -64,9 +64,9 @@ class WindowNetwork:
 
     def trained(
         self, weights: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float
-    ) -> tuple[np.ndarray, int]:
-        """The weights after one Adam step per batch of contexts and targets; the examples seen."""
-        weights, examples = weights.copy(), 0
+    ) -> np.ndarray:
+        """The weights after one Adam step per batch of contexts and targets."""
+        weights = weights.copy()
         first, second = np.zeros_like(weights), np.zeros_like(weights)
         for step, (contexts, targets) in enumerate(batches, 1):
             gradient = self.gradient(weights, contexts, targets)
@@ -74,8 +74,7 @@ class WindowNetwork:
             second += (1 - _SECOND_DECAY) * (gradient * gradient - second)
             unbiased_rate = rate * (1 - _SECOND_DECAY**step) ** 0.5 / (1 - _FIRST_DECAY**step)
             weights -= unbiased_rate * first / (np.sqrt(second) + _EPSILON)
-            examples += len(targets)
-        return weights, examples
+        return weights
 
     def _forward(self, weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
         """The inputs by row, and the hidden units and the logits (at most 0) by column."""

@@ -5,10 +5,17 @@ from math import exp, log
 
 import numpy as np
 import pytest
+import xxhash
 
 from haulpay.llm import queries
-from haulpay.llm.pseudo_likelihood import Training, score_documents, train_masked_model
+from haulpay.llm.pseudo_likelihood import (
+    Training,
+    score_corpus,
+    score_documents,
+    train_masked_model,
+)
 from haulpay.llm.window_network import WindowNetwork
+from haulpay.sources.datasets import load_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import frame_of, odd_rows, prose, read_rows
 
@@ -64,6 +71,46 @@ def test_training_learns_what_only_both_sides_tell(spark):
     assert rows[0] < 2.3 and rows[1] > 6
 
 
+def test_trained_scores_match_a_token_by_token_version(spark):
+    corpus = [prose(150, seed) for seed in range(8)]
+    training = Training(classes=6, embedded_tokens=9, broadcast_tokens=20, averagings=2, batch=8)
+    docs, counts = frame_of(spark, list(enumerate(corpus))), Counter(" ".join(corpus).split())
+    model = train_masked_model(docs, training)
+    classes = model.vocabulary.classes
+    embedded = {int(hashed) % 2**64: at for at, hashed in enumerate(classes.embedded)}
+
+    def symbol(token: str) -> int:
+        if (at := embedded.get(xxhash.xxh3_64_intdigest(token.encode()))) is not None:
+            return 1 + len(classes.counts) + at
+        return 1 + classes.of_count[classes.least_counts <= counts[token]][-1]
+
+    masses = Counter({len(classes.counts) - 1: 1})
+    for token, count in counts.items():
+        masses[classes.of_symbol[symbol(token)]] += count
+    embeddings, to_hidden, hidden_bias, to_class, class_bias = model.network._layers(model.weights)
+    assert to_class.any()
+    for row in rows_of(score_documents(docs, model)):
+        tokens, total = corpus[row["doc_id"]].split(), 0
+        symbols = [0, 0, 0, *map(symbol, tokens), 0, 0, 0]
+        for at, token in enumerate(tokens):
+            inputs = embeddings[symbols[at : at + 3] + symbols[at + 4 : at + 7]].reshape(-1, 1)
+            odds = np.exp(to_class @ np.maximum(to_hidden @ inputs + hidden_bias, 0) + class_bias)
+            own = classes.of_symbol[symbol(token)]
+            total += log(odds[own, 0] / odds.sum() * counts[token] / masses[own])
+        assert row["pseudo_log_likelihood"] == pytest.approx(total, rel=1e-6)
+
+
+def test_scores_depend_on_neither_partitions_nor_the_broadcast_limit(spark, small_dir):
+    def scores(partitions: int, broadcast_tokens: int) -> dict:
+        docs = load_table(spark, small_dir, "documents")
+        docs = docs.union(docs.where("doc_id % 9 = 0")).repartition(partitions)
+        training = Training(averagings=2, group_examples=2000, broadcast_tokens=broadcast_tokens)
+        return dict(score_corpus(docs, training).select("doc_id", "pseudo_perplexity").collect())
+
+    whole = pytest.approx(scores(1, 1 << 19), rel=1e-6)
+    assert scores(32, 3000) == whole and scores(211, 0) == whole
+
+
 def test_odd_rows_score_as_they_would_alone(spark):
     docs = frame_of(spark, odd_rows(), clashing="n_tokens row rare")
     model = train_masked_model(docs, Training(averagings=1, broadcast_tokens=300))
@@ -94,4 +141,4 @@ def test_query_beats_token_frequencies(spark, medium_dir):
     by_frequency = sum(count * log(count / total) for count in counts.values())
     rows = rows_of(queries.document_pseudo_likelihoods(spark, medium_dir))
     assert len(rows) == len(texts) and sum(row["n_tokens"] for row in rows) == total
-    assert sum(row["pseudo_log_likelihood"] for row in rows) > by_frequency
+    assert sum(row["pseudo_log_likelihood"] for row in rows) > by_frequency + total * log(1.5)
