@@ -8,9 +8,11 @@ from bisect import bisect_left, insort
 import numpy as np
 
 _UNPLACED = -1
-_MOST_BINS_INJECTED = 4
-_BINS_DISSOLVED = 3
-_SEED_JITTER = 0.02
+_FEWEST_DISSOLVED = 3
+_DISSOLVED_PER_INJECTED = 8
+_SEED_JITTER, _REPAIR_JITTER = 0.02, 2.0
+# Breeding ends after this many children in a row save no bin, or more if they hold few items.
+_PATIENCE, _PATIENCE_ITEMS = 20, 300_000
 
 
 class Island:
@@ -20,25 +22,23 @@ class Island:
         self._lengths, self._capacity, self._random = lengths, capacity, random
 
     def founders(self, count: int) -> list[np.ndarray]:
-        """Best-fit decreasing, best-fit in ever more disturbed orders, and least slack."""
-        packings = []
-        for founder in range(max(1, count - 1)):
-            noise = self._random.normal(1, _SEED_JITTER * founder, len(self._lengths))
-            order = np.argsort(-self._lengths * noise, kind="stable")
-            packings.append(self._best_fit(np.full(len(order), _UNPLACED), order))
-        return packings + [self._least_slack()] * (count > 1)
+        """Best-fit decreasing, and best-fit in ever more disturbed orders."""
+        items = np.arange(len(self._lengths))
+        orders = (self._disturbed(items, _SEED_JITTER * founder) for founder in range(count))
+        return [self._best_fit(np.full(len(items), _UNPLACED), order) for order in orders]
 
     def evolve(self, packings: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
-        """The ``size`` best packings, best first, after breeding so many children one by one.
+        """The ``size`` best packings, best first, after breeding up to so many children.
 
         The result does not depend on the order in which the packings are given.
         """
         given = sorted(packings, key=np.ndarray.tobytes)
         ranked = sorted({cost(bins, self._lengths): bins for bins in given}.items())[:size]
         fewest_possible = -(-self._lengths.sum() // self._capacity)
-        for _ in range(children):
-            (fewest_found, _), _ = ranked[0]
-            if fewest_found == fewest_possible:
+        patience, found_at = max(_PATIENCE, _PATIENCE_ITEMS // len(self._lengths)), {}
+        for number in range(children):
+            (fewest, _), _ = ranked[0]
+            if fewest == fewest_possible or number - found_at.setdefault(fewest, number) > patience:
                 break
             recipient = self._random.integers(len(ranked), size=2).min()
             donor = self._random.integers(len(ranked))
@@ -49,45 +49,59 @@ class Island:
     def crossover(self, recipient: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Inject well-filled bins of the donor, and repair the recipient around them.
 
-        The recipient's bins that now hold a duplicate are removed, as are a few badly filled
-        ones by way of mutation. Their other items are put back by best-fit decreasing.
+        The recipient's bins that now hold a duplicate are removed. By way of mutation so are some
+        others, from a few to nearly all, drawn by their room and by the short items they tie up.
+        The displaced items first fill what bins they can exactly, and the rest go by best-fit.
         """
         own_fills, donor_fills = _fills(recipient, self._lengths), _fills(donor, self._lengths)
+        reach = int(_FEWEST_DISSOLVED * len(own_fills) ** self._random.random())
+
         offered = donor_fills[donor]
         gains = (offered > own_fills[recipient]) & (offered >= donor_fills.mean())
-        count = self._random.integers(1, _MOST_BINS_INJECTED + 1) if gains.any() else 0
+        count = 1 + reach // _DISSOLVED_PER_INJECTED if gains.any() else 0
         injected = np.isin(donor, self._random.choice(donor[gains], count))
 
-        room = np.cumsum(self._capacity - own_fills)
-        dissolved = np.searchsorted(room, self._random.random(_BINS_DISSOLVED) * room[-1])
-        removed = np.isin(recipient, np.concatenate([recipient[injected], dissolved]))
+        weights = self._capacity - own_fills, np.bincount(recipient) - 1
+        dissolved = [self._drawn(np.cumsum(weight), reach) for weight in weights]
+        removed = np.isin(recipient, np.concatenate([recipient[injected], *dissolved]))
         child = np.where(removed, _UNPLACED, recipient)
         child[injected] = len(own_fills) + donor[injected]
-        return self._best_fit(child, np.flatnonzero(child == _UNPLACED))
+        self._fill_exactly(child, np.flatnonzero(child == _UNPLACED))
+        # A few items are worth trying in any order, and many only in nearly the best one.
+        rest = np.flatnonzero(child == _UNPLACED)
+        return self._best_fit(child, self._disturbed(rest, _REPAIR_JITTER / (1 + len(rest))))
+
+    def _disturbed(self, items: np.ndarray, jitter: float) -> np.ndarray:
+        """The items longest first, by lengths that are off by about ``jitter`` of themselves."""
+        noise = self._random.normal(1, jitter, len(items))
+        return items[np.argsort(-self._lengths[items] * noise, kind="stable")]
+
+    def _drawn(self, summed_weights: np.ndarray, count: int) -> np.ndarray:
+        return summed_weights.searchsorted(self._random.random(count) * summed_weights[-1])
 
-    def _least_slack(self) -> np.ndarray:
-        """Complete each long item with one or two others that fill its bin, and best-fit the rest.
+    def _fill_exactly(self, bins: np.ndarray, items: np.ndarray) -> None:
+        """Give each long item a new bin with one or two others that fill it, where there are such.
 
         Using two of middling length saves the short items, which best-fit runs out of.
         """
-        left = np.bincount(self._lengths, minlength=self._capacity + 1)
-        ends = np.cumsum(left[::-1])[::-1]
-        bins, count = np.full(len(self._lengths), _UNPLACED), 0
+        left = np.bincount(self._lengths[items], minlength=self._capacity + 1)
+        ends, number = np.cumsum(left[::-1])[::-1], bins.max() + 1
 
         for length in np.flatnonzero(left)[::-1].tolist():
             room = self._capacity - length
-            sizes = np.arange(room + 1)
             while left[length]:
-                free = left[: room + 1] - (sizes == length)
-                pairs = np.minimum(free, free[::-1]) - (2 * sizes == room)
-                if not free[room] and pairs.max() <= 0:
-                    break
-                partners = [room] if free[room] else [pairs.argmax(), room - pairs.argmax()]
+                partners = [room]
+                if left[room] <= (room == length):
+                    sizes = np.arange(room + 1)
+                    free = left[: room + 1] - (sizes == length)
+                    pairs = np.minimum(free, free[::-1]) - (2 * sizes == room)
+                    if pairs[best := pairs.argmax()] <= 0:
+                        break
+                    partners = [best, room - best]
                 for member in (length, *partners):
-                    bins[ends[member] - left[member]] = count
+                    bins[items[ends[member] - left[member]]] = number
                     left[member] -= 1
-                count += 1
-        return self._best_fit(bins, np.flatnonzero(bins == _UNPLACED))
+                number += 1
 
     def _best_fit(self, bins: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Put each item in the fullest bin with room for it, and number the bins without gaps."""

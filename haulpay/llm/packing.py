@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from haulpay.llm.grouping_ga import Island
 from haulpay.llm.tasks import offsets_of, ranges, text_column, text_slices
 from haulpay.llm.tokenization import document_encoder, token_bytes
+from haulpay.operators.windows import RunningSums, with_windows
 from haulpay.session import task_count
 from haulpay.sources.datasets import stage
 
 _PIECES = "doc_id long, piece int, start long, length long, tokens binary"
+_ORDER = ("length", "tie", "key")
 _PACKINGS = "pool long, island int, lengths array<int>, bins array<int>"
 
 
@@ -63,13 +65,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     best-fit decreasing would. All columns are carried along, but only lengths reach the islands;
     earlier ``sequence_id`` and ``offset`` columns are replaced. Repeated rows each get a place,
     an empty table gives no rows, and a length that is null or outside 1 to ``capacity`` is refused.
+
+    Equal lengths are ordered by a hash of the whole row. Which pieces share a sequence, and in what
+    order, thus follows from the rows alone; only the sequences' numbers depend on partitioning.
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select(F.struct("*").alias("row"), F.col("length").cast("int").alias("length"))
-    numbered = rows.sortWithinPartitions("length").withColumns(
-        {"key": F.monotonically_increasing_id(), "first_pool": F.hash(F.spark_partition_id())}
-    )
-    numbered = stage(numbered)
+    tie, key = F.xxhash64(F.col("row").cast("string")), F.monotonically_increasing_id()
+    numbered = stage(rows.withColumns({"tie": tie, "key": key}))
     is_short = F.col("length") < capacity
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     short_count, misfits = numbered.agg(F.count_if(is_short), F.count_if(~fits)).first()
@@ -78,19 +81,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
     # Dealing sorted pieces in turn gives every pool the same mix of lengths.
     pools = max(1, ceil(short_count / evolution.pool_pieces))
-    pool = F.pmod(F.col("key") + F.col("first_pool"), F.lit(pools))
-    short = numbered.where(is_short).withColumn("pool", pool)
-    packings = _best_packings(short, pools, capacity, evolution)
+    short = numbered.where(is_short)
+    ranked = with_windows(short.drop("row"), _ORDER, RunningSums(["length"], {"rank": F.lit(1)}))
+    pool = F.pmod(F.col("rank") + F.hash("length"), F.lit(pools)).alias("pool")
+    dealt = stage(ranked.select("key", "length", "rank", pool))
+    packings = _best_packings(dealt, pools, capacity, evolution)
     bins = packings.select("pool", F.posexplode("bins").alias("item", "bin"))
 
-    longest_first = Window.partitionBy("pool").orderBy(F.desc("length"), "key")
+    longest_first = Window.partitionBy("pool").orderBy(F.desc("length"), "rank")
     in_bin = Window.partitionBy("pool", "bin").orderBy("item")
-    items = short.withColumn("item", F.row_number().over(longest_first) - 1)
-    packed = items.join(bins.hint("shuffle_hash"), ["pool", "item"]).select(
-        "row",
+    items = dealt.withColumn("item", F.row_number().over(longest_first) - 1)
+    places = items.join(bins.hint("shuffle_hash"), ["pool", "item"]).select(
+        "key",
         F.first("key").over(in_bin).alias("sequence_id"),
         (F.sum("length").over(in_bin) - F.col("length")).alias("offset"),
     )
+    packed = short.join(places.hint("shuffle_hash"), "key").select("row", "sequence_id", "offset")
     alone = numbered.where(~is_short).select("row", "key", F.lit(0).cast("long"))
     return packed.union(alone).select("row.*", "sequence_id", "offset")
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from haulpay.llm import queries
+from haulpay.llm import packing, queries
 from haulpay.llm.grouping_ga import Island, cost
 from haulpay.llm.packing import Evolution, assemble_sequences, cut_documents, pack_pieces
 from haulpay.sources.datasets import stage
@@ -63,7 +63,7 @@ def hard_lengths(bins: int) -> np.ndarray:
 def test_children_are_valid_packings_and_evolution_beats_its_founders():
     lengths = hard_lengths(30)
     island = Island(lengths, 100, np.random.default_rng(0))
-    *founders, _least_slack = island.founders(7)
+    founders = island.founders(6)
     for _ in range(50):
         fills = np.bincount(island.crossover(founders[0], founders[-1]), lengths)
         assert fills.min() > 0 and fills.max() <= 100 and fills.sum() == lengths.sum()
@@ -75,10 +75,51 @@ def test_a_large_pool_comes_within_one_bin_of_its_volume():
     lengths = np.random.default_rng(0).lognormal(6.2, 0.9, 8000).astype(int) % 1023 + 1
     lengths = np.sort(lengths)[::-1]
     island = Island(lengths, 1024, np.random.default_rng(0))
-    fills = np.bincount(island.evolve(island.founders(6), 6, 60)[0], lengths)
+    founders = island.founders(6)
+    fills = np.bincount(island.evolve(founders, 6, 60)[0], lengths)
+    assert len(fills) < min(cost(founder, lengths)[0] for founder in founders)
     assert fills.max() <= 1024 and len(fills) <= -(-lengths.sum() // 1024) + 1
 
 
+def fewest_bins(lengths: list[int], capacity: int, rooms: tuple = ()) -> int:
+    """The optimum, by trying every place for every item."""
+    if not lengths:
+        return len(rooms)
+    first, *rest = lengths
+    options = {(*rooms[:at], room - first, *rooms[at + 1 :]) for at, room in enumerate(rooms)}
+    options = {tuple(sorted(each)) for each in (*options, (*rooms, capacity - first))}
+    return min(fewest_bins(rest, capacity, each) for each in options if each[0] >= 0)
+
+
+def test_small_cases_reach_the_optimum_also_where_best_fit_does_not():
+    rng, improved = np.random.default_rng(0), 0
+    for _ in range(40):
+        lengths = np.sort(rng.integers(18, 50, 9))[::-1]
+        island, fewest = Island(lengths, 100, rng), fewest_bins(lengths.tolist(), 100)
+        assert cost(island.evolve(island.founders(6), 6, 300)[0], lengths)[0] == fewest
+        improved += fewest < best_fit_decreasing(lengths, 100)
+    assert improved
+
+
+def test_only_an_islands_best_packing_migrates_to_the_next(spark):
+    lengths, tight, loose = [6, 6, 4, 4], [0, 1, 0, 1], [0, 1, 2, 3]
+    residents = [(0, 0, lengths, tight), (0, 0, lengths, loose), (0, 2, lengths, loose)]
+    packings = spark.createDataFrame(residents, packing._PACKINGS)
+    moved = packing._run_epoch(packings, 1, 10, Evolution(islands=3, children_per_epoch=0))
+    expected = [(0, tight), (0, loose), (0, loose), (1, tight), (2, loose)]
+    assert sorted(moved.select("island", "bins").collect()) == expected
+
+
+def test_ties_are_settled_by_the_rows_and_not_by_their_partitions(spark):
+    def sequences(partitions: int) -> set:
+        pieces = spark.range(300).selectExpr("id", "id % 7 + 1 AS length").repartition(partitions)
+        packed = pack_pieces(pieces, 10, Evolution(pool_pieces=100, islands=2, epochs=1))
+        placed = checked_sequences(rows_of(packed), 10).values()
+        return {tuple(piece["id"] for piece in sequence) for sequence in placed}
+
+    assert sequences(1) == sequences(7)
+
+
 def test_islands_beat_best_fit_decreasing(spark):
     lengths = hard_lengths(30)
     pieces = spark.createDataFrame([(int(length),) for length in lengths], "length long")
