@@ -6,6 +6,8 @@ window. The terms whose bounds together cannot beat the k-th best score so far a
 their lists are never traversed, only probed for rows that could still make it.
 """
 
+from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +23,12 @@ from haulpay.llm.search_tiles import (
     one_row_per_id,
     search_tiles,
 )
-from haulpay.llm.tasks import offsets_of
+from haulpay.llm.tasks import offsets_of, run_sums
 from haulpay.sources.datasets import stage
 
 # Windows grow, so that a threshold is found cheaply and then applied to many rows at once.
 _FIRST_WINDOW, _WINDOW_GROWTH, _LARGEST_WINDOW = 512, 6, 32_768
+_OVERFLOW = 2**63 - 1
 
 
 def quantise(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -48,7 +51,7 @@ def top_k(
     Every row but the one with the query's own id is a candidate, with score 0 if they share no
     term. Weights may be negative, and a null one is 0. Ties go to the smaller id. A row with a
     null id or map takes no part, a repeated id counts once, with its greatest list of entries,
-    and an empty side gives no rows. Scores that could overflow 64 bits are refused.
+    and an empty side gives no rows. Only a returned score that overflows 64 bits is an error.
     """
     entries = F.map_entries(F.col("weights").cast("map<long, long>"))
     entries = F.sort_array(F.filter(entries, lambda entry: entry["value"] != 0))
@@ -57,7 +60,10 @@ def top_k(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(_Vectors.of(block), _Vectors.of(shard.sort_by("id")), k)
 
-    return best_hits(search_tiles(queries, rows, search, "long", tile), k)
+    hits = best_hits(search_tiles(queries, rows, search, "long", tile), k)
+    refusal = F.raise_error("the weights are too large for 64-bit scores")
+    score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(refusal)
+    return hits.withColumn("score", score)
 
 
 class Postings:
@@ -137,23 +143,24 @@ class _Vectors(NamedTuple):
         bounds = offsets_of(pc.list_value_length(table["value"]).to_numpy())
         return cls(table["id"].to_numpy(), bounds, terms, weights)
 
-    def largest_norm(self) -> float:
-        owners = np.repeat(np.arange(len(self.ids)), np.diff(self.bounds))
-        return np.bincount(owners, self.weights.astype(np.float64) ** 2).max(initial=1) ** 0.5
+    def norms(self) -> np.ndarray:
+        """Each vector's length, and at least 1."""
+        squares = run_sums(self.weights.astype(np.float64) ** 2, self.bounds, np.float64)
+        return np.sqrt(squares).clip(min=1)
 
 
 def _search_shard(queries: _Vectors, shard: _Vectors, k: int) -> pa.Table:
-    largest_score = queries.largest_norm() * shard.largest_norm()
-    if largest_score >= 2**63:
-        raise OverflowError("the weights are too large for 64-bit scores")
-    score_type = np.int32 if largest_score < 2**30 else np.int64
-    windows = _windows(shard._replace(weights=shard.weights.astype(score_type)), queries.terms)
-
-    hits = [np.empty((3, 0), np.int64)]
-    for query_id, start, end in zip(queries.ids, queries.bounds, queries.bounds[1:]):
+    """Each query is scored in the narrowest integers that are sure to hold its scores."""
+
+    @cache
+    def windows(score_type: type) -> list[PostingWindow]:
+        return _windows(shard._replace(weights=shard.weights.astype(score_type)), queries.terms)
+
+    hits, reaches = [np.empty((3, 0), np.int64)], queries.norms() * shard.norms().max(initial=1)
+    for query_id, reach, (start, end) in zip(queries.ids, reaches, pairwise(queries.bounds)):
         query = dict(zip(queries.terms[start:end].tolist(), queries.weights[start:end].tolist()))
         ids = scores = np.empty(0, np.int64)
-        for window in windows:
+        for window in windows(np.int32 if reach < 2**30 else np.int64 if reach < 2**62 else object):
             # Later rows have greater ids, so they need more than a tie.
             threshold = int(scores[-1]) if len(scores) == k else -np.inf
             new_ids, new_scores = window.above(query, threshold)
@@ -161,6 +168,7 @@ def _search_shard(queries: _Vectors, shard: _Vectors, k: int) -> pa.Table:
             ids, scores = np.append(ids, new_ids[others]), np.append(scores, new_scores[others])
             best = np.argsort(-scores, kind="stable")[:k]
             ids, scores = ids[best], scores[best]
+        scores = scores.clip(-_OVERFLOW, _OVERFLOW).astype(np.int64)
         hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
     return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "vec_id", "score"])
 

@@ -3,9 +3,13 @@
 The buckets of a table are dealt into *cells* of about half a shard each. A query travels only to
 the cells that hold a bucket it probes, and the rows there are scored exactly. How many buckets to
 probe is measured: ``probes_for_recall`` compares the index with brute force.
+
+The hash sees only direction, but an inner product favours long vectors. Rows are therefore put in
+*bands* by length, each with buckets and a number of probes of its own. The few long rows are then
+searched widely, and the many short ones hardly at all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -30,15 +34,26 @@ _CELL = ["table", "cell"]
 _VALUES_PER_STEP = 1 << 20
 # A bound on the relative rounding error of an inner product, with a wide margin.
 _ROUNDING = 1e-11
+# Bands start at these quantiles of length, unless that is within this ratio of the last start.
+_BAND_QUANTILES, _BAND_RATIO = [0.0, *(1 - 0.5**step for step in range(1, 7))], 1.02
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """``size`` stored rows of ``id``, vector ``value``, and one of ``buckets`` per table."""
+    """``size`` stored rows of ``id``, vector ``value``, and one of ``buckets`` per table.
+
+    ``band_shares`` has each band's share of the rows, shortest first. Bucket numbers run on from
+    one band to the next.
+    """
 
     rows: DataFrame
     size: int
     hasher: CrossPolytopeHash
+    band_shares: np.ndarray
+
+    def share_scored(self, probes: Sequence[int]) -> float:
+        """The products that a query takes on average, as a share of those of brute force."""
+        return float(self.band_shares @ probes) * self.hasher.tables / self.hasher.buckets
 
 
 def build_index(
@@ -51,7 +66,10 @@ def build_index(
     vector. Short vectors are padded with zeros, and other columns are ignored.
     """
     vectors = stage(_usable(embeddings))
-    size, dimension = vectors.agg(F.count("*"), F.max(F.size("value"))).first()
+    norm = F.aggregate("value", F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x) ** 0.5
+    facts = F.count("*"), F.max(F.size("value")), F.percentile_approx(norm, _BAND_QUANTILES)
+    size, dimension, quantiles = vectors.agg(*facts).first()
+    starts, shares = _bands(quantiles or [0.0])
     bits = max(1, (size // bucket_rows).bit_length())
     hasher = CrossPolytopeHash(dimension or 1, tables, bits, seed)
 
@@ -59,17 +77,19 @@ def build_index(
         for batch in _steps(batches, hasher.width):
             matrix = _matrix(batch["value"], hasher.width)
             buckets = np.stack([hasher.home_buckets(matrix, table) for table in range(tables)], 1)
+            bands = starts.searchsorted(np.linalg.norm(matrix, axis=1), "right")
+            buckets += bands[:, None] * hasher.buckets
             lists = list_array(np.arange(len(batch) + 1) * tables, buckets.ravel())
             yield batch.append_column("buckets", lists)
 
     schema = f"{vectors.schema.toDDL()}, buckets array<long>"
-    return NeighbourIndex(stage(vectors.mapInArrow(hash_rows, schema)), size, hasher)
+    return NeighbourIndex(stage(vectors.mapInArrow(hash_rows, schema)), size, hasher, shares)
 
 
 def probes_for_recall(
     index: NeighbourIndex, queries: DataFrame, k: int, recall: float, sample: int = 256
-) -> int:
-    """The fewest probes per table that find ``recall`` of the true ``k`` nearest rows.
+) -> list[int]:
+    """For each band, the probes per table that most cheaply find ``recall`` of the ``k`` nearest.
 
     It is measured on up to ``sample`` of the queries, searched by brute force in all rows. Only
     they and their neighbours are collected.
@@ -81,23 +101,22 @@ def probes_for_recall(
     hasher, probes = index.hasher, 1
     _, first, query = np.unique(wanted["query_id"], return_index=True, return_inverse=True)
     vectors = _matrix(wanted["value"].take(first), hasher.width)
-    homes = list_parts(wanted["buckets"])[1].reshape(-1, hasher.tables)
-    while len(homes):
-        needed = np.full(len(homes), probes + 1)
+    stored = list_parts(wanted["buckets"])[1].reshape(-1, hasher.tables)
+    bands, homes = stored[:, 0] // hasher.buckets, stored % hasher.buckets
+    needed = np.full(len(homes), np.inf)
+    while np.isinf(needed).sum() > (1 - recall) / 2 * len(needed):
+        probes *= 4
         for table in range(hasher.tables):
             hit = _probed(hasher, vectors, table, probes)[query] == homes[:, table, None]
             needed = np.where(hit.any(axis=1), np.minimum(needed, hit.argmax(axis=1) + 1), needed)
-        if (enough := int(np.quantile(needed, recall, method="higher"))) <= probes:
-            return enough
-        probes *= 4
-    return probes
+    return _cheapest_probes(needed, bands, index.band_shares, recall)
 
 
 def nearest_neighbours(
     index: NeighbourIndex,
     queries: DataFrame,
     k: int,
-    probes: int,
+    probes: int | Sequence[int],
     tile: TileSize = TileSize(queries=16_384, rows=131_072),
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -105,16 +124,19 @@ def nearest_neighbours(
     The score is the inner product of the original vectors in double precision, and ties go to the
     smaller id. A query never finds the row with its own id. One whose buckets hold fewer than
     ``k`` rows is searched exhaustively, so it gets ``k``, or all there are. An empty index or no
-    queries give no rows.
+    queries give no rows. ``probes`` is one number, or one for each band.
     """
     hasher, cells = index.hasher, max(1, ceil(2 * index.size / tile.rows))
-    queries = stage(_usable(queries))
+    queries, by_band = stage(_usable(queries)), np.broadcast_to(probes, index.band_shares.shape)
+    total = int(by_band.sum())
 
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _steps(batches, probes + min(probes, cells) * hasher.width):
+        for batch in _steps(batches, total + min(total, cells) * hasher.width):
             vectors = _matrix(batch["value"], hasher.width)
             for table in range(hasher.tables):
-                yield _visits(batch, table, _probed(hasher, vectors, table, probes), cells)
+                closest = _probed(hasher, vectors, table, int(by_band.max()))
+                banded = [closest[:, :n] + band * hasher.buckets for band, n in enumerate(by_band)]
+                yield _visits(batch, table, np.hstack(banded), cells)
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return _search_buckets(_Ranking(visitors, residents, hasher.width, k), visitors, residents)
@@ -188,6 +210,31 @@ class _Ranking:
         self._shortlist, self._waiting = [], 0
 
 
+def _bands(lengths: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """From the lengths at the quantiles: where each band but the first starts, and all shares."""
+    kept = [0]
+    for at, length in enumerate(lengths):
+        if length > _BAND_RATIO * lengths[kept[-1]]:
+            kept.append(at)
+    return np.take(lengths, kept)[1:], np.diff(np.take(_BAND_QUANTILES, kept), append=1)
+
+
+def _cheapest_probes(
+    needed: np.ndarray, bands: np.ndarray, shares: np.ndarray, recall: float
+) -> list[int]:
+    """Raise, time and again, the probes of the band that finds most neighbours per row scored."""
+    probes = np.ones(len(shares))
+    while (is_found := needed <= probes[bands]).sum() < recall * len(needed):
+        offers = []
+        for band, share in enumerate(shares):
+            missed = np.sort(needed[(bands == band) & ~is_found])
+            yields = np.arange(1, len(missed) + 1) / ((missed - probes[band]) * share)
+            offers += zip(yields, missed, [band] * len(missed), strict=True)
+        _, raised, band = max(offers)
+        probes[band] = raised
+    return probes.astype(int).tolist()
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     # Single precision is kept where it is given, which halves every shuffle.
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"

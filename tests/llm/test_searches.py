@@ -3,11 +3,17 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from haulpay.llm import queries
 from haulpay.llm.cross_polytope import CrossPolytopeHash, hadamard
 from haulpay.llm.maxscore import Postings, PostingWindow, quantise, top_k
-from haulpay.llm.neighbours import build_index, exact_neighbours, nearest_neighbours
+from haulpay.llm.neighbours import (
+    build_index,
+    exact_neighbours,
+    nearest_neighbours,
+    probes_for_recall,
+)
 from haulpay.llm.search_tiles import TileSize
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.llm.corpus import EMBEDDINGS, database_of, frame_of, read_rows, write_table
@@ -78,6 +84,15 @@ def test_maxscore_on_odd_vectors(spark):
     assert found == [(0, 1, 2, 12), (0, 2, 3, 12), (0, 3, 4, 0), (0, 4, 5, 0), (0, 5, 1, -4)]
 
 
+def test_maxscore_refuses_only_a_returned_score_that_overflows(spark):
+    vectors = [(0, [1e8, 0]), (1, [0.5, 0.5]), (2, [0.25, 1]), (3, [-1e8, 0])]
+    rows = quantise(frame_of(spark, vectors, EMBEDDINGS), 64)
+    found = ranked(top_k(rows.where("vec_id = 0"), rows, 2))
+    assert found == [(0, 1, 1, 64 * 10**8 * 32), (0, 2, 2, 64 * 10**8 * 16)]
+    with pytest.raises(SparkRuntimeException, match="too large"):
+        top_k(rows.where("vec_id = 0"), rows, 3).collect()
+
+
 def test_maxscore_query_matches_its_sql(spark, small_dir):
     expected = sql_rows(database_of(small_dir, "embeddings"), queries.HIGHEST_INNER_PRODUCTS_SQL)
     assert_same_rows(queries.highest_inner_products(spark, small_dir), expected)
@@ -116,6 +131,21 @@ def test_starved_queries_get_all_candidates_among_odd_vectors(spark):
     assert ranked(found) == [(0, 1, 2, 0.75), (0, 2, 3, 0.75), (0, 3, 1, -0.25)]
 
 
+def test_varied_lengths_are_searched_cheaply_with_recall_on_other_queries(spark):
+    rng = np.random.default_rng(2)
+    matrix = rng.normal(size=(20_000, 64)) * rng.lognormal(0, 0.4, (20_000, 1))
+    rows = frame_of(spark, list(enumerate(matrix.astype(np.float32))), EMBEDDINGS)
+    index = build_index(rows)
+    probes = probes_for_recall(index, rows.where("vec_id % 100 = 1"), 20, recall=0.95)
+    found = nearest_neighbours(index, rows.where("vec_id % 100 = 0"), 20, probes)
+
+    products = matrix[::100] @ matrix.T
+    products[np.arange(200), np.arange(200) * 100] = -np.inf
+    truth = np.argsort(-products)[:, :20]
+    hits = [hit["vec_id"] in truth[hit["query_id"] // 100] for hit in rows_of(found)]
+    assert sum(hits) >= 0.9 * truth.size and index.share_scored(probes) < 0.2
+
+
 def test_recall_against_brute_force(spark, small_dir):
     embeddings = read_rows(small_dir, "embeddings")
     vectors = {row["vec_id"]: np.array(row["embedding"]) for row in embeddings}
