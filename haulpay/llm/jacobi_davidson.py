@@ -31,9 +31,9 @@ class Search:
     """
 
     spare_pairs: int = 4
-    blocks: int = 6
-    inner_steps: int = 8
-    outer_steps: int = 500
+    blocks: int = 3
+    inner_steps: int = 4
+    outer_steps: int = 1000
     seed: int = 0
 
 

@@ -63,7 +63,7 @@ def fit_whitening(
     component's largest entry is positive.
     """
     vectors = _finite_vectors(rows, column, keep=()).select("vector")
-    count, width, least = vectors.agg(F.count("*"), F.max(F.size("vector")), F.min("vector")).first()
+    count, width, least = vectors.selectExpr("count(*)", "max(size(vector))", "min(vector)").first()
     width, least, divisor = width or 0, least or [], max(count, 1)
     origin = np.pad(np.array(least, np.float64), (0, width - len(least)))
     packed = stage(map_vectors(vectors, width, "packed binary", lambda some: _pack(some - origin)))
@@ -131,7 +131,7 @@ def _with_positive_peaks(pairs: Eigenpairs) -> Eigenpairs:
 
 
 def _pack(matrix: np.ndarray) -> list:
-    """Rows as bytes, which Spark hands to Python whole where it would copy a list entry by entry."""
+    """Rows as bytes, which Spark hands to Python whole where it copies a list entry by entry."""
     bounds = np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize
     return [string_array(bounds, matrix.ravel()).view(pa.binary())]
 

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -46,7 +48,7 @@ def test_eigenpairs_reach_double_precision_in_a_small_subspace(name):
         return root @ (root.T @ block)
 
     values, vectors, _ = largest_eigenpairs(multiply, 400, 8)
-    assert max(widths) <= 72
+    assert max(widths) <= 36
     assert values == pytest.approx(np.trim_zeros(SPECTRA[name][:8]), rel=1e-8)
     assert vectors.T @ vectors == pytest.approx(np.eye(len(values)), abs=1e-13)
     residuals = np.linalg.norm(multiply(vectors) - vectors * values, axis=0)
@@ -56,9 +58,10 @@ def test_eigenpairs_reach_double_precision_in_a_small_subspace(name):
 def test_the_correction_equations_are_what_makes_it_converge():
     root = with_spectrum(SPECTRA["flat"])
     multiply = (root @ root.T).dot
-    assert len(largest_eigenpairs(multiply, 400, 8, Search(outer_steps=25)).values) == 8
+    search = Search(blocks=6, inner_steps=8, outer_steps=25)
+    assert len(largest_eigenpairs(multiply, 400, 8, search).values) == 8
     with pytest.raises(ArithmeticError, match="did not converge"):
-        largest_eigenpairs(multiply, 400, 8, Search(outer_steps=25, inner_steps=1))
+        largest_eigenpairs(multiply, 400, 8, replace(search, inner_steps=1))
 
 
 def test_vectors_far_from_zero_are_whitened_among_odd_rows(spark):
