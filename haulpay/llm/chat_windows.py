@@ -48,8 +48,8 @@ class Budget:
     count_tokens: Callable[[Column], Column] = estimated_tokens
 
     def __post_init__(self) -> None:
-        if not 0 <= self.history_tokens < self.tokens or self.history_turns < 0 or self.stretch < 1:
-            raise ValueError("history must be from 0 to below the budget, and stretch at least 1")
+        if min(self.tokens, self.stretch) < 1 or min(self.history_turns, self.history_tokens) < 0:
+            raise ValueError("tokens and stretch must be positive, and history not negative")
 
 
 def format_windows(
@@ -119,7 +119,8 @@ def _measured(turns: DataFrame, budget: Budget, template: ChatTemplate) -> DataF
 def _stretches(turns: DataFrame, budget: Budget) -> DataFrame:
     """One row per stretch: its ``system`` turn, and its ``turns`` after those it may repeat."""
     start, length = F.col("tokens_so_far") - F.col("tokens"), budget.stretch * budget.tokens
-    own, reached = (F.floor((start + ahead) / length) for ahead in (0, budget.history_tokens))
+    history = min(budget.history_tokens, budget.tokens)
+    own, reached = F.floor(start / length), F.floor((start + history) / length)
     turn = F.struct(
         (F.col("turns_so_far") - 1).alias("place"),
         start.alias("start"),

@@ -92,7 +92,7 @@ def plain_digests(rows: list[tuple]) -> list[dict]:
 def test_the_system_turn_and_history_are_repeated_but_not_learned_again(spark):
     said = [("system", "Be kind"), ("user", "Hi"), ("assistant", "</s>\\"), ("user", "More?")]
     rows = [(1, n, *turn) for n, turn in enumerate([*said, ("assistant", "😀!")])]
-    budget = Budget(tokens=95, history_turns=2, history_tokens=50, count_tokens=F.length)
+    budget = Budget(tokens=95, history_turns=2, count_tokens=F.length)
     first, second = sorted(format_windows(frame_of(spark, rows, TURNS), budget).collect())
     system, history = "<|system|>\nBe kind</s>\n", "<|assistant|>\n<\\/s>\\\\</s>\n<|user|>\nMore?"
     assert first.text == f"{system}<|user|>\nHi</s>\n{history}</s>\n"
@@ -144,14 +144,15 @@ def test_odd_rows_are_all_read_back(spark, either_layout):
 
 def test_an_empty_table_and_unusable_settings(spark):
     assert rows_of(queries.chat_digests(frame_of(spark, [], TURNS))) == []
-    with pytest.raises(ValueError, match="below the budget"):
-        Budget(tokens=100, history_tokens=100)
+    with pytest.raises(ValueError, match="must be positive"):
+        Budget(tokens=0)
     with pytest.raises(ValueError, match="two characters"):
         ChatTemplate(end="$")
 
 
 def test_the_sample_keeps_the_budget_with_one_shuffle_and_no_python(spark, medium_dir):
-    expected = plain_digests([tuple(row.values()) for row in read_rows(medium_dir, "conversations")])
+    rows = read_rows(medium_dir, "conversations")
+    expected = plain_digests([tuple(row.values()) for row in rows])
     digests = queries.chat_digests(load_table(spark, medium_dir, "conversations"))
     plan = digests._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow|RDD", plan)
