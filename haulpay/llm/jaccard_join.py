@@ -3,19 +3,20 @@
 The join misses no link. Each step only discards pairs that it can prove dissimilar:
 
 1. Documents with equal sets are one *set* from here on, however many copies there are.
-2. Sets that no chain of shared ``blocking_keys`` connects fall into different *blocks*.
-3. In a block, a set can only be linked within its *size band* and to the next. Two such bands
-   are cut into strips of bounded size, and each pair of strips is a *tile*, the work of one call.
+2. Sets that no chain of shared ``blocking_keys`` connects fall into different *blocks*. Boilerplate
+   can hold a large block together, so that is split again by its sets' ``meeting_points``.
+3. In a block, a set can only be linked within its *size band* and to the next. Two such bands, a
+   *cell*, are cut into strips of bounded size. A pair of strips is a *tile*, the work of one call.
 4. In a tile, bit counts of hashed bitmaps bound the overlap of each pair from above.
 5. Only for sets that are left with a possible partner is the text fetched again, to intersect the
    sorted shingles exactly. A tile returns a spanning forest and counts, never its pairs.
 
-Counting links takes every tile of a band. Removing near duplicates only needs the groups, so in a
-crowded band it first links the strips along a tree, and then skips the pairs inside the largest
-group. A crowd of near copies then costs in proportion to its size, and not to the square of it.
+Counting links takes every tile of a cell. The groups alone need far fewer: each strip is compared
+with itself and a few *pivots*, and after that only different groups that still meet somewhere are.
+Templates and crowds of near copies then cost in proportion to their size. What remains quadratic
+is a crowd whose sets all just miss each other, which only the bitmaps can tell apart.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from math import log
@@ -28,8 +29,9 @@ from pyspark.sql import functions as F
 
 from haulpay.llm import shingles
 from haulpay.llm.graphs import components, edges_by_shared_key
-from haulpay.llm.tasks import list_array, map_texts, offsets_of, text_column, text_slices
-from haulpay.operators.joins import lookup, lookup_found
+from haulpay.llm.prefix_filter import meeting_points
+from haulpay.llm.tasks import list_array, map_texts, offsets_of, text_column
+from haulpay.operators.joins import latest, lookup, lookup_found
 from haulpay.session import task_count
 from haulpay.sources.datasets import stage
 
@@ -37,6 +39,9 @@ _CELL = ["block", "band"]
 _TILE = [*_CELL, "row_strip", "column_strip"]
 # What tells the rows of a document table apart. Rows that agree in both are interchangeable.
 _ROW = ["doc_id", "text_hash"]
+_SET = ["set_id", "copies", "n_shingles", "bitmap", *_ROW]
+# Pivots make a strip larger by one part in this many.
+_SETS_PER_PIVOT = 16
 
 
 @dataclass(frozen=True)
@@ -53,33 +58,32 @@ class Similarity:
 
 @dataclass(frozen=True)
 class TaskSizes:
-    """How much one task or broadcast holds. None of these affects the result.
+    """How much one task or broadcast holds. None of these affects the result."""
 
-    A band is crowded beyond ``paired_strips``. Its tree takes three more tiles per set, which
-    would not pay in a band that has only a few.
-    """
-
-    strip_sets: int = 1024
-    strip_shingles: int = 1_000_000
-    paired_strips: int = 16
+    strip_sets: int = 512
+    strip_shingles: int = 500_000
     keys: int = 1_000_000
     edges: int = 1_000_000
     broadcast_rows: int = 500_000
 
 
 def jaccard_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), sizes: TaskSizes = TaskSizes()
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    sizes: TaskSizes = TaskSizes(),
+    count_links: bool = False,
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and, if asked, ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of other
-    rows linked directly, copies included. A text that is null or has no words has no shingles and
-    no links. Repeated rows are copies of each other. A null id takes part, but names no component
+    rows linked directly, copies included. A pair exactly at the threshold is linked. A text that is
+    null or has no words has no shingles and no links, and a very long one is shingled whole, in
+    one task. Repeated rows are copies of each other. A null id takes part, but names no component
     that has another. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = _linked_rows(docs, similarity, sizes, _every_link)
+    rows = _linked_rows(docs, similarity, sizes, count_links)
     component_id = F.coalesce("first_row.doc_id", "doc_id").alias("component_id")
-    return rows.select("doc_id", "n_shingles", component_id, "n_links")
+    return rows.select("doc_id", "n_shingles", component_id, *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(
@@ -88,9 +92,10 @@ def drop_near_duplicates(
     """Keep one row of each group of ``jaccard_groups``, with all its columns.
 
     It is the one with the smallest id, or any one of them if that is repeated or all are null.
-    Rows without words are in no group and all stay.
+    Rows whose text is null or has no words are in no group and all stay. Very long texts are
+    compared whole, other columns may have any name, and an empty table stays empty.
     """
-    linked = _linked_rows(docs, similarity, sizes, _connecting_links).where(F.col("n_links") > 0)
+    linked = _linked_rows(docs, similarity, sizes, count_links=False).where(F.col("n_links") > 0)
     stays = F.struct(*_ROW).eqNullSafe(F.col("first_row")).alias("stays")
     verdicts = stage(linked.groupBy(*_ROW, stays).agg((F.count("*") > 1).alias("is_repeated")))
     kept = _select_rows(docs, verdicts.where("is_repeated OR NOT stays"), "left_anti", sizes)
@@ -102,7 +107,7 @@ def drop_near_duplicates(
 
 
 def _linked_rows(
-    docs: DataFrame, similarity: Similarity, sizes: TaskSizes, find_links: Callable
+    docs: DataFrame, similarity: Similarity, sizes: TaskSizes, count_links: bool
 ) -> DataFrame:
     """Each row's identity, ``n_shingles``, the ``n_links`` found and any group's ``first_row``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column())
@@ -122,9 +127,15 @@ def _linked_rows(
     sets = stage(sets)
     key_count = sketches.agg(F.sum("n_keys")).first()[0] or 0
     blocks = components(edges_by_shared_key(worded, key_count, sizes.keys), sizes.edges)
-    members = _members(sets, blocks, similarity, sizes)
-
-    groups = _groups(sets, *find_links(texts, members, similarity, sizes))
+    blocked, points = _split_large_blocks(texts, _blocked(sets, blocks, sizes), similarity, sizes)
+    if count_links or points is None:
+        tiles = _tiles(_members(blocked, similarity, sizes), _strips_below(F.col("strips")))
+        links = _link_sets(texts, tiles, similarity, sizes, count_links)
+        roots = _roots(links, sizes)
+    else:
+        links, roots = _connecting_links(texts, blocked, points, similarity, sizes)
+
+    groups = _groups(sets, links, roots)
     rows = lookup(sketches.select(*_ROW, "n_shingles", "node", "check"), groups, ["node", "check"])
     return rows.withColumn("n_links", F.coalesce("n_links", F.lit(0)))
 
@@ -145,24 +156,63 @@ def _sketch(texts: pa.StringArray, similarity: Similarity) -> list:
     ]
 
 
-def _members(
-    sets: DataFrame, blocks: DataFrame, similarity: Similarity, sizes: TaskSizes
-) -> DataFrame:
-    """Each set in each band where it is not alone, and its ``strip`` among the band's ``strips``.
+def _blocked(sets: DataFrame, blocks: DataFrame, sizes: TaskSizes) -> DataFrame:
+    """The sets that are not alone, with their ``block``, its ``strips`` and its ``smallest`` size.
 
-    A set is at home in its own band and a guest in the one below. Two guests are not compared.
+    A block is named after one of its sets. ``root`` names the group that a set is known to be in.
     """
     roots = blocks.select("root", "root").toDF("node", "root").distinct()
-    blocked = lookup_found(sets, blocks.union(roots).toDF("node", "block"), ["node"])
+    blocked = lookup_found(sets.select("*", "first_row.*"), blocks.union(roots), ["node"])
+    blocked = stage(blocked.select(*_SET, "root"))
+    facts = blocked.groupBy("root").agg(
+        F.min("set_id").alias("block"),
+        _strip_count(F.count("*"), F.sum("n_shingles"), sizes).alias("strips"),
+        F.min("n_shingles").alias("smallest"),
+    )
+    return stage(lookup(blocked, facts, ["root"]).withColumn("root", F.col("set_id")))
+
+
+def _split_large_blocks(
+    texts: DataFrame, blocked: DataFrame, similarity: Similarity, sizes: TaskSizes
+) -> tuple[DataFrame, DataFrame | None]:
+    """Regroup the blocks of several strips by their meeting points, and also give those, if any.
+
+    A set that can meet no other leaves. The rest get their ``slack``, which is the larger the
+    fewer shingles a set has to itself.
+    """
+    small, large = blocked.where("strips = 1"), blocked.where("strips > 1")
+    if large.isEmpty():
+        return small, None
+    share = F.xxhash64("block", _strip_among(F.col("strips"))).alias("share")
+    shares = _with_texts(large.select("set_id", "smallest", share, *_ROW), texts, sizes)
+    points = meeting_points(stage(shares), similarity.words, similarity.percent)
+
+    parts = components(points.select("set_id", "leader").toDF("a", "b"), sizes.edges)
+    met = points.groupBy("set_id").agg(F.max("slack").alias("slack"))
+    met = lookup(met, parts.toDF("set_id", "block"), ["set_id"])
+    split = lookup_found(large, met.withColumn("block", F.coalesce("block", "set_id")), ["set_id"])
+    return stage(split.unionByName(small, allowMissingColumns=True)), points
+
+
+def _banded(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set at home in its own ``band``, and as a guest in the one below."""
     # Bands are a little wider than they need be, so that rounding cannot part linked sets.
     band = F.floor(F.log("n_shingles") / (log(100 / similarity.percent) + 1e-6))
-    bands = F.posexplode(F.array(band, band - 1)).alias("is_guest", "band")
-    members = stage(blocked.select("*", bands).drop("node", "check"))
+    return sets.select("*", F.posexplode(F.array(band, band - 1)).alias("is_guest", "band"))
+
+
+def _members(blocked: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:
+    """Each set in each cell with pairs to compare, and its ``strip`` among the cell's ``strips``.
 
-    strips = _strip_count(F.count("*"), F.sum("n_shingles"), sizes)
-    has_pairs = (F.count("*") > 1) & (F.min("is_guest") == 0)
-    cells = members.groupBy(*_CELL).agg(strips.alias("strips"), has_pairs.alias("used"))
-    members = lookup_found(members, cells.where("used").drop("used"), _CELL)
+    Two guests are not compared, since they are both at home in the next cell.
+    """
+    members = _banded(blocked, similarity)
+    cells = members.groupBy(*_CELL).agg(
+        F.count("*").alias("sets"),
+        _strip_count(F.count("*"), F.sum("n_shingles"), sizes).alias("strips"),
+        F.min("is_guest").alias("all_guests"),
+    )
+    members = lookup_found(members, cells.where("sets > 1 AND all_guests = 0"), _CELL)
     return members.withColumn("strip", _strip_among(F.col("strips")))
 
 
@@ -178,35 +228,58 @@ def _strips_below(end: Column) -> Column:
     return F.sequence(F.lit(0), end - 1)
 
 
-def _every_link(
-    texts: DataFrame, members: DataFrame, similarity: Similarity, sizes: TaskSizes
-) -> tuple[DataFrame, DataFrame]:
-    """The links of all tiles, each counted once, and the roots of the sets that they connect."""
-    links = _link_sets(texts, _tiles(members, _strips_below(F.col("strips"))), similarity, sizes)
-    return links, _roots(links, sizes)
-
-
 def _connecting_links(
-    texts: DataFrame, members: DataFrame, similarity: Similarity, sizes: TaskSizes
+    texts: DataFrame,
+    blocked: DataFrame,
+    points: DataFrame,
+    similarity: Similarity,
+    sizes: TaskSizes,
 ) -> tuple[DataFrame, DataFrame]:
-    """The same roots as ``_every_link``, from links whose counts only show that a set has some."""
-    strip, strips = F.col("strip"), F.col("strips")
-    is_crowded = strips > sizes.paired_strips
-    relatives = F.array(strip, F.floor((strip - 1) / 2), 2 * strip + 1, 2 * strip + 2)
-    in_tree = F.filter(relatives, lambda other: other.between(0, strips - 1))
-    tiles = _tiles(members, F.when(is_crowded, in_tree).otherwise(_strips_below(strips)))
+    """Links that connect whatever all links do, and the roots that they lead to."""
+    members = stage(_members(blocked, similarity, sizes))
+    crowded = members.where("strips > 1")
+    tiles = _tiles(members.unionByName(_visiting_pivots(crowded)), F.array("strip"))
     links = _link_sets(texts, tiles, similarity, sizes)
     roots = _roots(links, sizes)
 
-    crowded = lookup(members.where(is_crowded), roots, ["set_id"])
-    crowded = crowded.withColumn("root", F.coalesce("root", "set_id"))
-    if (divided := stage(_divided_cells(crowded, sizes))).isEmpty():
+    open_sets = lookup(crowded.select(*_SET, "block").distinct(), roots, ["set_id"])
+    open_sets = stage(open_sets.withColumn("root", F.coalesce("root", "set_id")))
+    if open_sets.isEmpty() or (meeting := stage(_meeting_sets(open_sets, points, sizes))).isEmpty():
         return links, roots
-    tiles = _outsider_tiles(lookup_found(crowded, divided, _CELL))
+    members = _banded(meeting, similarity)
+    tiles = _outsider_tiles(lookup_found(members, _divided_cells(members, sizes), _CELL))
     links = links.union(_link_sets(texts, tiles, similarity, sizes))
     return links, _roots(links, sizes)
 
 
+def _visiting_pivots(members: DataFrame) -> DataFrame:
+    """A few sets of each cell, once in each of its other strips.
+
+    They are those with the most slack, like the original that many copies were edited from.
+    """
+    seats = F.ceil(F.col("sets") / F.col("strips") / _SETS_PER_PIVOT)
+    seated = members.withColumn("seat", F.pmod(F.hash("set_id"), seats))
+    pivots = latest(seated, [*_CELL, "seat"], ["slack", "set_id"]).drop("seat")
+    others = F.array_remove(_strips_below(F.col("strips")), F.col("strip"))
+    return pivots.withColumn("strip", F.explode(others))
+
+
+def _meeting_sets(sets: DataFrame, points: DataFrame, sizes: TaskSizes) -> DataFrame:
+    """The sets that meet one of another group, once in each ``block`` where they are compared.
+
+    A rare shingle is a block of its own, so that a chain of them makes no large one. The common
+    shingles of a block are mostly held by the same sets, and stay together.
+    """
+    held = lookup_found(points, sets.select("set_id", "block", "root"), ["set_id"])
+    divided = held.groupBy("shingle").agg(
+        (F.min("root") < F.max("root")).alias("is_divided"),
+        (F.count("*") <= sizes.strip_sets).alias("is_rare"),
+    )
+    held = lookup_found(held, divided.where("is_divided"), ["shingle"])
+    block = F.when(F.col("is_rare"), F.col("shingle")).otherwise(F.col("block")).alias("block")
+    return lookup(held.select("set_id", block).distinct(), sets.drop("block"), ["set_id"])
+
+
 def _divided_cells(members: DataFrame, sizes: TaskSizes) -> DataFrame:
     """Per cell with several groups: the ``largest`` one's root, its strips, and the others'."""
     groups = members.groupBy(*_CELL, "root").agg(
@@ -237,27 +310,36 @@ def _tiles(members: DataFrame, other_strips: Column) -> DataFrame:
         *_CELL,
         F.least("strip", "other").alias("row_strip"),
         F.greatest("strip", "other").alias("column_strip"),
-        *("strip", "is_guest", "set_id", "copies", "n_shingles", "bitmap"),
-        *(f"first_row.{name}" for name in _ROW),
+        *("strip", "is_guest", "root", *_SET),
     )
 
 
 def _link_sets(
-    texts: DataFrame, tiles: DataFrame, similarity: Similarity, sizes: TaskSizes
+    texts: DataFrame,
+    tiles: DataFrame,
+    similarity: Similarity,
+    sizes: TaskSizes,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Per tile and linked set ``a``: a set ``b`` of its group, and the rows it is ``linked`` to."""
+    """Per tile and linked set ``a``: a set ``b`` of its group, and the rows it is ``linked`` to.
+
+    Without ``count_links``, pairs that are connected already are skipped, and not counted.
+    """
 
     def screen(tile: pa.Table) -> pa.Table:
         left, right, possible = _possible_pairs(tile, similarity)
         return tile.take(np.union1d(left[possible.any(axis=1)], right[possible.any(axis=0)]))
 
     def confirm(tile: pa.Table) -> pa.Table:
-        slices = (texts for batch in tile.to_batches() for _, texts in text_slices(batch))
-        sets = [one for texts in slices for one in shingles.shingle_sets(texts, similarity.words)]
+        sets = shingles.table_sets(tile, similarity.words)
         set_ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
         linked, group = np.zeros(len(sets), np.int64), np.arange(len(sets))
-        pairs = _possible_pairs(tile, similarity)
-        for own, partners in shingles.confirmed_links(sets, *pairs, similarity.percent):
+        left, right, wanted = _possible_pairs(tile, similarity)
+        if not count_links:
+            rows = zip(left, wanted, strict=True)
+            wanted = (row & (group[right] != group[own]) for own, row in rows)
+        found = shingles.confirmed_links(sets, left, right, wanted, similarity.percent)
+        for own, partners in found:
             linked[own] += copies[partners].sum()
             linked[partners] += copies[own]
             joins = np.zeros(len(sets), bool)
@@ -268,9 +350,7 @@ def _link_sets(
     # A tile's work goes with the square of its rows, so their bytes must not decide on the tasks.
     tasks = task_count(texts.sparkSession)
     screened = tiles.repartition(tasks, *_TILE).groupBy(*_TILE).applyInArrow(screen, tiles.schema)
-    screened = stage(screened)
-    wanted = _select_rows(texts, screened, "left_semi", sizes).distinct()
-    with_texts = lookup(screened, wanted, _ROW).repartition(tasks, *_TILE)
+    with_texts = _with_texts(stage(screened), texts, sizes).repartition(tasks, *_TILE)
     return stage(with_texts.groupBy(*_TILE).applyInArrow(confirm, "a long, b long, linked long"))
 
 
@@ -283,7 +363,8 @@ def _possible_pairs(
     left, right = np.flatnonzero(strip == row_strip), np.flatnonzero(strip == column_strip)
     bitmaps, set_sizes = tile["bitmap"].to_pylist(), tile["n_shingles"].to_numpy()
     possible = shingles.possible_links(bitmaps, set_sizes, left, right, similarity.percent)
-    possible &= ~(is_guest[left, None] & is_guest[right])
+    roots = tile["root"].to_numpy()
+    possible &= (roots[left, None] != roots[right]) & ~(is_guest[left, None] & is_guest[right])
     return left, right, np.triu(possible, 1) if row_strip == column_strip else possible
 
 
@@ -303,6 +384,11 @@ def _groups(sets: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(linked, firsts.toDF("root", "first_row"), ["root"]).drop("root")
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame, sizes: TaskSizes) -> DataFrame:
+    """Stored rows with their ``text``. No other texts are shuffled while the rows are few."""
+    return lookup(rows, _select_rows(texts, rows, "left_semi", sizes).distinct(), _ROW)
+
+
 def _select_rows(docs: DataFrame, listed: DataFrame, how: str, sizes: TaskSizes) -> DataFrame:
     """Semi- or anti-join documents to a stored list of rows. A short list spares them a shuffle."""
     keys = listed.select(*_ROW).distinct().toDF("_listed_id", "_listed_hash")

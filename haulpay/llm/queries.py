@@ -54,7 +54,7 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scored
 QUALIFY rank <= 20
 """
-NEAR_DUPLICATE_GROUPS_SQL = r"""
+NEAR_DUPLICATE_LINKS_SQL = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -87,6 +87,7 @@ SELECT doc_id, n AS n_shingles,
     (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes
 """
+NEAR_DUPLICATE_GROUPS_SQL = f"SELECT * EXCLUDE (n_links) FROM ({NEAR_DUPLICATE_LINKS_SQL})"
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def stored_token_digests(
     folder = folder or scratch_folder(spark)
     tokenizer = _tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     write_token_store(load_table(spark, data_dir, "documents"), folder, tokenizer, end_id=1)
-    return _with_checksum(read_token_store(spark, folder))
+    return _with_checksum(read_token_store(spark, folder)).drop("tokens")
 
 
 def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,11 +156,16 @@ def packed_pieces(
     return packing_plan(load_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in sequences of 1024 tokens, and its checksum."""
+def packing_plan(
+    docs: DataFrame, tokenizer_dir: str | None = None, keep_tokens: bool = False
+) -> DataFrame:
+    """Where each piece of each document goes in sequences of 1024 tokens, and its checksum.
+
+    With ``keep_tokens`` the pieces also bring their ``tokens``, ready for ``assemble_sequences``.
+    """
     tokenizer = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    pieces = cut_documents(docs, tokenizer, end_id=2, capacity=SEQUENCE_TOKENS)
-    return pack_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
+    pieces = _with_checksum(cut_documents(docs, tokenizer, end_id=2, capacity=SEQUENCE_TOKENS))
+    return pack_pieces(pieces if keep_tokens else pieces.drop("tokens"), SEQUENCE_TOKENS)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +176,12 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(index, queries, NEIGHBOURS, probes)
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, count_links: bool = False
+) -> DataFrame:
     """Each document's group, where documents link by 90% of their three-word shingles."""
-    return jaccard_groups(load_table(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+    docs = load_table(spark, data_dir, "documents")
+    return jaccard_groups(docs, Similarity(words=3, percent=90), count_links=count_links)
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +294,7 @@ def _listed(spans: Column) -> Column:
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    return rows.withColumn("ids_crc32", F.crc32("tokens"))
 
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:

@@ -4,13 +4,13 @@ A set is a sorted array of 64-bit hashes, one per distinct shingle. Sets are *li
 Jaccard similarity is at least ``percent`` / 100, which is always decided in integers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from haulpay.llm.tasks import bounded_runs, offsets_of, ranges, run_sums
+from haulpay.llm.tasks import bounded_runs, offsets_of, ranges, run_sums, text_slices
 from haulpay.llm.words import byte_in, split_runs, utf8_bytes
 
 # The multipliers of the SplitMix64 finaliser.
@@ -39,6 +39,12 @@ def shingle_sets(texts: pa.StringArray, width: int) -> list[np.ndarray]:
     return [_sorted_distinct(shingles[start:end]) for start, end in zip(starts, ends, strict=True)]
 
 
+def table_sets(rows: pa.Table, width: int) -> list[np.ndarray]:
+    """The set of each row's ``text``."""
+    slices = (texts for batch in rows.to_batches() for _, texts in text_slices(batch))
+    return [one for texts in slices for one in shingle_sets(texts, width)]
+
+
 def blocking_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which any two linked sets share at least one, and other sets hardly ever.
 
@@ -90,7 +96,11 @@ def possible_links(
 
 
 def confirmed_links(
-    sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, possible: np.ndarray, percent: int
+    sets: list[np.ndarray],
+    left: np.ndarray,
+    right: np.ndarray,
+    possible: Iterable[np.ndarray],
+    percent: int,
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each left set with those of its possible partners that exact intersection links it to."""
     sizes = np.array([len(one) for one in sets])

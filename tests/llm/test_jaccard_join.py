@@ -10,12 +10,11 @@ from hypothesis import strategies as st
 from haulpay.llm import jaccard_join, queries, shingles
 from haulpay.llm.graphs import star_edges
 from haulpay.llm.jaccard_join import Similarity, TaskSizes, drop_near_duplicates, jaccard_groups
+from haulpay.llm.prefix_filter import prefixes
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.llm.corpus import database_of, frame_of, odd_rows, prose
 
-SMALL_TASKS = TaskSizes(
-    strip_sets=8, strip_shingles=2000, paired_strips=2, keys=900, edges=60, broadcast_rows=0
-)
+SMALL_TASKS = TaskSizes(strip_sets=8, strip_shingles=2000, keys=900, edges=60, broadcast_rows=0)
 
 
 def plain_set(text: str | None, width: int) -> set:
@@ -70,6 +69,10 @@ def test_no_filter_loses_a_pair_at_the_threshold(shared, percent, split, seed):
     assert np.intersect1d(*(shingles.blocking_keys(one, percent) for one in sets)).size
     bitmaps, sizes = list(map(shingles.bitmap, sets)), np.array(list(map(len, sets)))
     assert shingles.possible_links(bitmaps, sizes, np.array([0]), np.array([1]), percent).all()
+    holders = np.random.default_rng(seed).integers(2, 5, size=len(values))
+    owners, _, points, reaches = prefixes(sets, values, holders, percent)
+    reaching = (points[(owners == n) & (reaches >= sizes[1 - n])] for n in (0, 1))
+    assert np.intersect1d(*reaching).size
 
 
 def test_bitmaps_rule_out_unrelated_sets():
@@ -91,7 +94,21 @@ def test_a_shuffled_chain_becomes_one_star():
 def test_groups_and_link_counts_match_brute_force(spark, similarity, sizes):
     rows = [*families(), *odd_rows(), (98, prose(30_000, 1) + " more"), (99, prose(25, 3))]
     docs = frame_of(spark, rows, clashing="n_shingles component_id text_hash")
-    assert_same_rows(jaccard_groups(docs, similarity, sizes), brute_force(rows, similarity))
+    groups = jaccard_groups(docs, similarity, sizes, count_links=True)
+    assert_same_rows(groups, brute_force(rows, similarity))
+
+
+def test_groups_match_brute_force_where_templates_nearly_link(spark):
+    rng, template = random.Random(1), [f"w{n}" for n in range(90)]
+    passages = [prose(rng.randint(3, 14), seed).split() for seed in range(25)]
+    texts = [sum(rng.sample(passages, rng.randint(1, 4)), template) for _ in range(150)]
+    texts += [[w if rng.random() > 0.03 else f"e{n}" for w in template[::-1]] for n in range(120)]
+    rows = list(enumerate(map(" ".join, texts)))
+    expected = brute_force(rows, Similarity())
+    assert 50 < len({row["component_id"] for row in expected}) < 220
+    for row in expected:
+        del row["n_links"]
+    assert_same_rows(jaccard_groups(frame_of(spark, rows), sizes=SMALL_TASKS), expected)
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -124,25 +141,49 @@ def test_removal_finds_a_single_link_into_a_crowd(spark):
     assert sum(doc_id >= 1000 for doc_id in firsts) == 1 + len(couples) // 2
 
 
-def test_removing_a_crowd_takes_work_in_proportion_to_its_size(spark, monkeypatch):
-    tile_rows, link_sets = [], jaccard_join._link_sets
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each pass deals to its tiles."""
+    counts, link_sets = [], jaccard_join._link_sets
 
     def counted(texts, tiles, *others):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return link_sets(texts, tiles, *others)
 
     monkeypatch.setattr(jaccard_join, "_link_sets", counted)
-    docs = frame_of(spark, [(n, edited(f"own{n}")) for n in range(800)])
+    return counts
+
+
+def scattered_edits(n: int) -> str:
+    """Text 0 is an original. The others are close enough to it, but seldom to each other."""
+    places = random.Random(n).sample(range(200), 4 if n else 0)
+    return " ".join(f"own{n}" if at in places else f"w{at}" for at in range(200))
+
+
+SHAPES = {
+    "one crowd": (lambda n: edited(f"own{n}"), range(1)),
+    "two crowds": (lambda n: edited(f"own{n}", *[f"crowd{n % 2}"] * 4), range(2)),
+    "copies of an original": (scattered_edits, range(1)),
+    "a template": (lambda n: edited(*[f"own{n}"] * 5), range(800)),
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_work_is_in_proportion_to_the_input(spark, tile_rows, shape):
+    text_of, staying = SHAPES[shape]
+    docs = frame_of(spark, [(n, text_of(n)) for n in range(800)])
     kept = rows_of(drop_near_duplicates(docs, sizes=TaskSizes(strip_sets=20)))
-    assert [row["doc_id"] for row in kept] == [0]
+    assert sorted(row["doc_id"] for row in kept) == list(staying)
     # Pairing all 40 strips would put each set into 40 tiles.
-    assert sum(tile_rows) <= 4 * 800
+    assert sum(tile_rows) <= 2 * 800
 
 
 def test_an_empty_table(spark):
     assert rows_of(jaccard_groups(frame_of(spark, []))) == []
 
 
-def test_query_matches_its_sql(spark, medium_dir):
-    expected = sql_rows(database_of(medium_dir, "documents"), queries.NEAR_DUPLICATE_GROUPS_SQL)
-    assert_same_rows(queries.near_duplicate_groups(spark, medium_dir), expected)
+@pytest.mark.parametrize("count_links", [False, True])
+def test_query_matches_its_sql(spark, medium_dir, count_links):
+    sql = queries.NEAR_DUPLICATE_LINKS_SQL if count_links else queries.NEAR_DUPLICATE_GROUPS_SQL
+    expected = sql_rows(database_of(medium_dir, "documents"), sql)
+    assert_same_rows(queries.near_duplicate_groups(spark, medium_dir, count_links), expected)
