@@ -1,7 +1,8 @@
-"""From raw documents to a plan of packed training sequences, in four stages.
+"""From raw documents to packed training sequences, in four stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it kept.
-All but the last return the columns of the documents. An empty table stays empty throughout.
+All but the last return the columns of the documents, and carry any further ones along whatever
+their names. Every stage reads whole texts, however long. An empty table stays empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haulpay.llm.jaccard_join import Similarity, drop_near_duplicates
 from haulpay.llm.language_mixture import keep_identified, learn_languages
+from haulpay.llm.packing import assemble_sequences
 from haulpay.llm.queries import packing_plan
 from haulpay.llm.sanitisation import find_revealing_terms, replace_texts
 from haulpay.sources.datasets import load_table, scratch_folder, scratch_scope, write_dataset
@@ -32,29 +34,44 @@ def use_small_batches(spark: SparkSession) -> None:
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` from the text, and drop documents in no language that the labelled ones teach.
 
-    Null and empty texts, and others without a letter, have no language and go.
+    Null and empty texts, and others without a letter, have no language and go. A null ``lang``
+    teaches nothing, and rows with a null or repeated id are judged like any others.
     """
     use_small_batches(spark)
     return keep_identified(docs, learn_languages(docs), MIN_LANGUAGE_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of five-word shingles, and that row once."""
+    """Keep the smallest id of each group linked by 80% of five-word shingles, and that row once.
+
+    Null and empty texts link with nothing and all stay. A null id stays only in a group that has
+    no other. Very long texts are compared whole, and no column's name can clash.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that reveal it, and recount ``n_chars``. No row goes."""
+    """Replace personal data and the terms that reveal it, and recount ``n_chars``.
+
+    No row goes, repeated ones included. A null text stays null and an empty one empty. Very long
+    texts are searched whole, and no column's name can clash.
+    """
     use_small_batches(spark)
     masked = replace_texts(docs, find_revealing_terms(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 1024 tokens."""
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep_tokens: bool = False
+) -> DataFrame:
+    """Give every piece of every document its place in a sequence of at most 1024 tokens.
+
+    A null or empty text is one piece, the end id alone, and a very long one is many. Every row is
+    a document, whether its id is null or repeated. Other columns are ignored, whatever their names.
+    """
     use_small_batches(spark)
-    return packing_plan(docs)
+    return packing_plan(docs, keep_tokens=keep_tokens)
 
 
 STAGES = [
@@ -69,11 +86,15 @@ def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> D
     """Apply the stages to the ``documents`` table of a folder, and return the last one's rows.
 
     Each result is written as Parquet under its stage's name, in ``output_folder`` or else in
-    scratch space, and read back for the next stage.
+    scratch space, and read back for the next stage. In an output folder the pieces keep their
+    tokens, which are then joined into ``sequences``, the dataset to train on.
     """
     folder = output_folder or scratch_folder(spark)
     docs = load_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
+        options = {"keep_tokens": True} if output_folder and apply is pack_sequences else {}
         with scratch_scope():
-            docs = write_dataset(apply(spark, docs, sf_dir), folder, name)
-    return docs
+            docs = write_dataset(apply(spark, docs, sf_dir, **options), folder, name)
+    if output_folder:
+        write_dataset(assemble_sequences(docs), folder, "sequences")
+    return docs.drop("tokens")
