@@ -1,12 +1,26 @@
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import rows_of
 from tests.llm.corpus import DOCUMENTS, frame_of, prose, tokenizer_file, write_table
 
+LONG = prose(20_000, 3)
+# The address is made up.
+ODD_ROWS = [
+    (1, None, "ka"),
+    (2, "", "ka"),
+    (3, LONG, "ka"),
+    (3, LONG, "ka"),
+    (None, prose(30, 4), None),
+    (5, f"{prose(30, 2)} someone@example.com", "ka"),
+]
+CLASHING = "score spans root length offset tokens text_hash meta.title"
+
 
 def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     original = prose(200, 1)
@@ -44,6 +58,40 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert checksums == [crc32(np.array([*ids, 2], "<u4"))]
     assert {row["doc_id"] for row in packed} == {None, 1, 3, 4}
 
+    sequences = rows_of(spark.read.parquet(f"{tmp_path}/out/sequences"))
+    tokens = {row["sequence_id"]: np.frombuffer(row["tokens"], "<u4") for row in sequences}
+    assert sum(map(len, tokens.values())) == sum(row["length"] for row in packed)
+    for row in packed:
+        piece = tokens[row["sequence_id"]][row["offset"] :][: row["length"]]
+        assert crc32(piece) == row["ids_crc32"]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", ODD_ROWS[2:]),
+        ("jaccard_join", ODD_ROWS[:3] + ODD_ROWS[4:]),
+        ("pii", [*ODD_ROWS[:5], (5, f"{prose(30, 2)} [EMAIL]")]),
+    ],
+)
+def test_a_stage_alone_takes_odd_rows(spark, name, expected):
+    docs = frame_of(spark, ODD_ROWS, clashing=CLASHING)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert result.columns == docs.columns
+    found = Counter((row["doc_id"], row["text"], row["meta.title"]) for row in rows_of(result))
+    assert found == Counter((*row[:2], "extra") for row in expected)
+
+
+def test_packing_alone_takes_odd_rows(spark):
+    docs = frame_of(spark, ODD_ROWS, clashing=CLASHING)
+    tokenizer, missing = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), Counter()
+    for doc_id, text, _ in ODD_ROWS:
+        missing[doc_id] += len(tokenizer.encode(text or "").ids) + 1
+    for piece in rows_of(corpus_pipeline.pack_sequences(spark, docs, "")):
+        missing[piece["doc_id"]] -= piece["length"]
+        assert piece["offset"] + piece["length"] <= 1024
+    assert not any(missing.values())
+
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_table(tmp_path, "documents", []))) == []
