@@ -1,4 +1,4 @@
-"""The command line: settle a folder of reports, watch one, or run a ready-made query."""
+"""The command line: settle or watch a folder of reports, verify sheets, or run a query."""
 
 import argparse
 import inspect
@@ -17,10 +17,11 @@ from haulpay.plans.settle import export_csv, export_sheets, settle_report_folder
 from haulpay.rules import STANDARD_POLICY, Policy
 from haulpay.schemas import TABLE_SCHEMAS
 from haulpay.session import build_session
-from haulpay.sources.datasets import load_rules
+from haulpay.sources.datasets import load_rules, stage
 from haulpay.sources.discovery import DEFAULT_TRUST
 from haulpay.sources.filesystem import literal_path
 from haulpay.sources.publication import publish_dataset
+from haulpay.sources.report_sheets import verify_report_sheets
 from haulpay.standard_rules import standard_rules
 from haulpay.streaming.reports import settle_arriving_reports
 
@@ -74,7 +75,11 @@ def _parser() -> argparse.ArgumentParser:
     settle = commands.add_parser("settle", parents=[job], help="settle all reports in a folder")
     settle.add_argument("--csv", action="store_true", help="also write both sheets as CSV")
     settle.add_argument("--sheets", action="store_true", help="also write CSV files per report")
+    settle.add_argument("--archive", help="folder for replaced results (default: in the output)")
     settle.set_defaults(run=_settle)
+    verify = commands.add_parser("verify", help="fail if a report's sheet was changed or lost")
+    verify.add_argument("output", help="folder that was settled with --sheets")
+    verify.set_defaults(run=_verify)
     watch = commands.add_parser("watch", parents=[job], help="settle reports not yet settled")
     watch.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
     watch.add_argument(
@@ -121,10 +126,19 @@ def _job_options(spark: SparkSession, arguments: argparse.Namespace) -> dict:
 def _settle(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = _job_options(spark, arguments)
     options["exports"] = [export_csv] * arguments.csv + [export_sheets] * arguments.sheets
+    options["archive"] = arguments.archive
     settlement = settle_report_folder(spark, arguments.reports, arguments.output, **options)
     settlement.file_audit.groupBy("status").count().show()
 
 
+def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    findings = stage(verify_report_sheets(spark, arguments.output))
+    findings.groupBy("status").count().show()
+    if not (faults := findings.where("status IN ('changed', 'missing')")).isEmpty():
+        faults.show(truncate=False)
+        raise SystemExit("some sheets are not as published; settle again to restore them")
+
+
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = _job_options(spark, arguments)
     options["trust"] = timedelta(hours=arguments.relist_hours)

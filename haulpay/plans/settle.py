@@ -124,16 +124,18 @@ def settle_report_folder(
     skip: str | None = None,
     exports: Sequence[Export] = (),
     progress: Callable[[str], None] | None = None,
+    archive: str | None = None,
 ) -> Settlement:
     """Settle a folder of HTML reports into ``detail``, ``summary`` and the two audits.
 
     ``fuel_prices`` gives a ``fuel_price`` per ``report_id``. A file without a usable one is paid
     at the price of the policy. Files whose names match ``skip`` are audited as ``skipped``. The
     ``exports`` are published with the rest, and an earlier run's are withdrawn in any case.
-    ``progress`` is told of each dataset once it is written.
+    ``progress`` is told of each dataset once it is written. With an ``archive`` folder, nothing of
+    earlier or stopped runs stays in the output folder.
     """
     listing = attach_fuel_prices(list_report_folder(spark, input_folder, skip), fuel_prices)
-    with Publication(spark, output_folder, _FILE_RESULTS, progress) as publication:
+    with Publication(spark, output_folder, _FILE_RESULTS, progress, archive) as publication:
         settlement = _write_settlement(read_listed_files(listing, input_folder), rules, publication)
         for export in exports:
             export(settlement, publication)

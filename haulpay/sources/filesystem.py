@@ -141,6 +141,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def on_one_store(spark: SparkSession, *paths: str) -> bool:
+    """Whether some paths are all in the same file system."""
+    return len({_resolve(spark, path)[0].getUri().toString() for path in paths}) == 1
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at a path."""
     filesystem, location = _resolve(spark, path)

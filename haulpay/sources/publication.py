@@ -3,12 +3,13 @@
 A run writes its results into a hidden folder of its own, where a failure harms nothing. One marker
 then commits them, and the run switches over in two steps:
 
-1. Every earlier result is moved to ``_superseded/<run>``.
+1. Every earlier result is moved to a folder of this run's in the *archive*.
 2. Every new result is moved to its plain name.
 
 So no old result ever lies beside a new one. ``read_published`` follows the marker, and gives one
 whole run even if the switch was cut short; the next run then completes it. Superseded results are
-kept, as the record of what may have been paid. A folder must have one writer at a time.
+kept, as the record of what may have been paid. A run also revokes any earlier one that has not
+committed, so an attempt that was given up for dead cannot publish over its replacement.
 
 Results are datasets, and single files that Python tasks write. Each task attempt writes those as
 drafts under a name of its own, and lists them in a dataset whose name ends in ``_index``. Spark
@@ -35,6 +36,7 @@ from haulpay.sources.filesystem import (
     make_folder,
     matching_names,
     move,
+    on_one_store,
     qualified,
     task_filesystem,
 )
@@ -42,11 +44,17 @@ from haulpay.sources.filesystem import (
 SUPERSEDED = "_superseded"
 
 _PENDING = "_pending-"
-_REPLACES, _COMMITTED, _CLEARED, _SWITCHED = "_replaces", "_committed", "_cleared", "_switched"
+_REPLACES, _CLEARED = "_replaces", "_cleared"
+# The names that a run's one marker goes through. A rename succeeds for only one of two rivals.
+_OPEN, _REVOKED, _COMMITTED, _SWITCHED = "_open", "_revoked", "_committed", "_switched"
 _INDEX_SUFFIX = "_index"
 _LEAVES_FOLDER = r"(^|/)\.\.(/|$)"
 
 
+class OvertakenError(RuntimeError):
+    """A later run has begun in the same output folder, so this one has published nothing."""
+
+
 class Publication:
     """One run's results, published when its ``with`` block ends without an error.
 
@@ -56,6 +64,8 @@ class Publication:
         names: All datasets that the job can write. An earlier one that this run does not write
             is superseded all the same, since it would be out of date.
         progress: Is told the name of each dataset once that is written.
+        archive: Where earlier results and the remains of stopped runs go, on the same store and
+            volume. By default it is ``_superseded`` in the output folder.
 
     Attributes:
         drafts: The folder that the run writes into.
@@ -67,8 +77,11 @@ class Publication:
         folder: str,
         names: Sequence[str],
         progress: Callable[[str], None] | None = None,
+        archive: str | None = None,
     ) -> None:
-        self._spark, self._folder = spark, qualified(spark, folder)
+        if archive and not on_one_store(spark, folder, archive):
+            raise ValueError(f"results cannot be moved from {folder} to {archive}")
+        self._spark, self._folder, self._archive = spark, qualified(spark, folder), archive
         self._names, self._progress = names, progress
         self._schemas: dict[str, StructType] = {}
 
@@ -76,22 +89,26 @@ class Publication:
         for name in self._names:
             if not holds_only_spark_output(self._spark, path := f"{self._folder}/{name}"):
                 raise FileExistsError(f"{path} holds files that are not an earlier result")
-        for stopped in _Run.pending_in(self._spark, self._folder):
+        for stopped in _Run.pending_in(self._spark, self._folder, self._archive):
             stopped.wind_up()
         prefix = f"{_PENDING}{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-"
         self._own = TemporaryFolder(self._spark, self._folder, prefix)
-        self._run = _Run(self._spark, self._folder, self._own.name)
+        self._run = _Run(self._spark, self._folder, self._own.name, self._archive)
+        self._run.open()
         self.drafts = self._run.drafts
         return self
 
     def __exit__(
         self, kind: type | None, error: BaseException | None, traceback: TracebackType | None
     ) -> None:
-        if error is None:
+        may_commit = error is None and self._run.has(_OPEN)
+        if may_commit:
             self._own.keep()
             self._run.commit(self._names)
             self._run.switch()
         self._own.remove()
+        if error is None and not may_commit:
+            raise OvertakenError(f"a later run has taken over {self._folder}")
 
     def write(self, frame: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Write a dataset, and return its rows for further work inside the block."""
@@ -133,31 +150,36 @@ def published_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
-def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+def superseded_folders(spark: SparkSession, folder: str, archive: str | None = None) -> list[str]:
     """What each run has replaced, oldest first. Each is laid out like the output folder."""
-    archive = f"{folder}/{SUPERSEDED}"
+    archive = archive or f"{folder}/{SUPERSEDED}"
     return [f"{archive}/{name}" for name in sorted(matching_names(spark, archive, "[0-9]*"))]
 
 
 class _Run:
     """The hidden folder of one run. Every step can be repeated after a stop."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
-        self._spark, self._folder, self._name = spark, folder, name
-        self._archive = f"{SUPERSEDED}/{name.removeprefix(_PENDING)}"
-        self.drafts = f"{folder}/{name}"
+    def __init__(self, spark: SparkSession, folder: str, name: str, archive: str | None) -> None:
+        self._spark, self._folder, self.drafts = spark, folder, f"{folder}/{name}"
+        archive = archive or f"{folder}/{SUPERSEDED}"
+        self._replaced = f"{archive}/{name.removeprefix(_PENDING)}"
+        self._remains = f"{archive}/{name}"
 
     @classmethod
-    def pending_in(cls, spark: SparkSession, folder: str) -> list[Self]:
-        return [cls(spark, folder, name) for name in matching_names(spark, folder, f"{_PENDING}*")]
+    def pending_in(cls, spark: SparkSession, folder: str, archive: str | None = None) -> list[Self]:
+        names = matching_names(spark, folder, f"{_PENDING}*")
+        return [cls(spark, folder, name, archive) for name in names]
 
     def has(self, name: str) -> bool:
         return exists(self._spark, f"{self.drafts}/{name}")
 
+    def open(self) -> None:
+        make_folder(self._spark, f"{self.drafts}/{_OPEN}")
+
     def commit(self, names: Sequence[str]) -> None:
         for name in names:
             make_folder(self._spark, f"{self.drafts}/{_REPLACES}/{name}")
-        make_folder(self._spark, f"{self.drafts}/{_COMMITTED}")
+        self._advance(_OPEN, _COMMITTED)
 
     def switch(self) -> None:
         names = sorted(matching_names(self._spark, f"{self.drafts}/{_REPLACES}", "*"))
@@ -167,13 +189,18 @@ class _Run:
             make_folder(self._spark, f"{self.drafts}/{_CLEARED}")
         for name in filter(self.has, names):
             self._install(name)
-        move(self._spark, f"{self.drafts}/{_COMMITTED}", f"{self.drafts}/{_SWITCHED}")
+        self._advance(_COMMITTED, _SWITCHED)
 
     def wind_up(self) -> None:
-        """Complete a stopped run if it was committed, and put aside whatever is left of it."""
+        """Revoke another run, or complete it if it has committed, and put aside what is left."""
+        if self.has(_OPEN):
+            self._advance(_OPEN, _REVOKED)
         if self.has(_COMMITTED):
             self.switch()
-        self._put_aside(self.drafts, f"{self._folder}/{SUPERSEDED}/{self._name}")
+        self._put_aside(self.drafts, self._remains)
+
+    def _advance(self, state: str, following: str) -> None:
+        move(self._spark, f"{self.drafts}/{state}", f"{self.drafts}/{following}")
 
     def _clear(self, name: str) -> None:
         old = f"{self._folder}/{name}"
@@ -181,15 +208,16 @@ class _Run:
             # The new index tells of unlisted files that lie where new ones belong.
             for index in (old, f"{self.drafts}/{name}"):
                 if exists(self._spark, index):
-                    archived = F.concat(F.lit(f"{self._archive}/"), "file")
-                    self._move_files(read_dataset(self._spark, index).select("file", archived))
+                    files = read_dataset(self._spark, index).select("file", "file")
+                    self._move_files(files, self._replaced)
         if exists(self._spark, old):
-            self._put_aside(old, f"{self._folder}/{self._archive}/{name}")
+            self._put_aside(old, f"{self._replaced}/{name}")
 
     def _install(self, name: str) -> None:
         draft, final = f"{self.drafts}/{name}", f"{self._folder}/{name}"
         if name.endswith(_INDEX_SUFFIX):
-            self._move_files(read_dataset(self._spark, draft, "draft string, file string"))
+            files = read_dataset(self._spark, draft, "draft string, file string")
+            self._move_files(files, self._folder)
         if not exists(self._spark, final):
             move(self._spark, draft, final)
         else:
@@ -209,13 +237,14 @@ class _Run:
             target += "-rest"
         move(self._spark, source, target)
 
-    def _move_files(self, moves: DataFrame) -> None:
-        """Let the executors move files, given as two paths inside the output folder."""
+    def _move_files(self, moves: DataFrame, into: str) -> None:
+        """Let the executors move files, given by their paths in the output folder and ``into``."""
         filesystem, root = task_filesystem(self._spark, self._folder)
+        _, new_root = task_filesystem(self._spark, into)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
-                source, target = f"{root}/{row['source']}", f"{root}/{row['target']}"
+                source, target = f"{root}/{row['source']}", f"{new_root}/{row['target']}"
                 if filesystem.get_file_info(source).type == fs.FileType.File:
                     filesystem.create_dir(target.rpartition("/")[0])
                     filesystem.move(source, target)
