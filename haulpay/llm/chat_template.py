@@ -44,8 +44,11 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """The text without any control string."""
-        controls = "|".join(map(_literally, self.controls))
-        return F.regexp_replace(text, rf"(?s)\\|(?={controls}).", r"$0\\")
+        # A class of first characters lets the search pass over ordinary text quickly.
+        escaped = ("\\", *self.controls)
+        firsts = "".join(rf"\x{{{ord(each[0]):x}}}" for each in escaped)
+        rests = (rf"(?<=\x{{{ord(each[0]):x}}})(?={_literally(each[1:])})" for each in escaped)
+        return F.regexp_replace(text, f"[{firsts}](?:{'|'.join(rests)})", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         """The inverse of ``escape``."""
