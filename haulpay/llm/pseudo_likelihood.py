@@ -158,7 +158,11 @@ def _trained(encoded: DataFrame, vocabulary: Vocabulary, training: Training) ->
 
 
 def _masked(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
-    """The masked examples of every epoch, in parcels from some thousand tokens of one text each."""
+    """The masked examples of every epoch, in parcels from some thousand tokens of one text each.
+
+    A task passes on each parcel once, however many copies of its text it reads.
+    """
+    seen: set[int] = set()
     for rows in _slices(batches):
         contexts = _Contexts(rows["symbols"], training.window)
         sizes, texts = np.diff(contexts.bounds), rows["symbols"].to_pylist()
@@ -171,13 +175,16 @@ def _masked(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[p
             # Copies of a text have the same keys, and must still give a parcel each.
             parcel_starts = masked - (places[masked] % _TOKENS_PER_PARCEL).astype(np.intp)
             _, firsts, counts = np.unique(parcel_starts, return_index=True, return_counts=True)
+            new = {key: at for at, key in enumerate(keys[firsts].tolist()) if key not in seen}
+            seen.update(new)
             keys, turns = np.divmod((keys[firsts] >> 1).astype(np.int64), training.averagings)
 
             examples = contexts.examples(masked)
             bounds = offsets_of(counts) * examples.shape[1] * examples.itemsize
             packed = string_array(bounds, examples.ravel()).view(pa.binary())
             turns += epoch * training.averagings
-            yield pa.record_batch({"key": keys, "examples": packed, "turn": turns})
+            parcels = pa.record_batch({"key": keys, "examples": packed, "turn": turns})
+            yield parcels.take(np.fromiter(new.values(), np.int64))
 
 
 def _averaged(parcels: DataFrame, groups: int, train: partial) -> np.ndarray:
@@ -187,9 +194,9 @@ def _averaged(parcels: DataFrame, groups: int, train: partial) -> np.ndarray:
         units = np.rint(train(group) / _WEIGHT_UNIT).astype(np.int64)
         return pa.table({"cell": np.arange(len(units)), "units": units})
 
-    dealt = parcels.distinct().withColumn("group", F.col("key") % groups)
+    dealt = parcels.withColumn("group", F.col("key") % groups)
     # The groups' work is large for their bytes, so adaptive execution must not merge their tasks.
-    spread = dealt.repartition(task_count(parcels.sparkSession), "group").groupBy("group")
+    spread = dealt.repartition(task_count(parcels.sparkSession), "group").distinct().groupBy("group")
     by_cell = spread.applyInArrow(cells, "cell long, units long").groupBy("cell")
     means = by_cell.agg((F.sum("units") / F.count("*")).alias("units")).toArrow().sort_by("cell")
     return (means["units"].to_numpy() * _WEIGHT_UNIT).astype(np.float32)

@@ -17,7 +17,7 @@ from haulpay.llm.maxscore import quantise, top_k
 from haulpay.llm.neighbours import build_index, nearest_neighbours, probes_for_recall
 from haulpay.llm.packing import cut_documents, pack_pieces
 from haulpay.llm.personal_data import ENTITY_KINDS
-from haulpay.llm.pseudo_likelihood import score_documents, train_masked_model
+from haulpay.llm.pseudo_likelihood import score_corpus
 from haulpay.llm.sanitisation import find_revealing_terms, sanitise
 from haulpay.llm.sentencepiece_codec import encode_pieces
 from haulpay.llm.token_store import read_token_store, write_token_store
@@ -137,8 +137,7 @@ def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score under a masked language model trained on all of them."""
-    docs = load_table(spark, data_dir, "documents")
-    return score_documents(docs, train_masked_model(docs))
+    return score_corpus(load_table(spark, data_dir, "documents"))
 
 
 def sentencepiece_ids(

@@ -25,7 +25,7 @@ from haulpay.llm.tasks import (
 )
 from haulpay.llm.words import string_array, utf8_bytes, words_and_symbols
 from haulpay.operators.joins import lookup
-from haulpay.sources.datasets import stage, stage_measured
+from haulpay.sources.datasets import Passes, stage
 
 EDGE = 0
 # Logarithms are added up as multiples of this, so that their order does not matter.
@@ -97,17 +97,17 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str]) -
     encoder = per_worker(docs.sparkSession, lambda: partial(_encode, classes, *known))
     rows, schema = docs.select(text_column(), bundle(keep)), "symbols binary, shares long"
     rows = map_texts(rows, ["carried"], f"{schema}, rare array<long>", lambda some: encoder()(some))
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    rows, found = stage_measured(numbered, rare=F.sum(F.size("rare")))
+    passes = Passes()
+    rows = passes.stage(rows.withColumn("row", F.monotonically_increasing_id()))
     encoded = rows.drop("rare", "row")
-    if not found["rare"]:
+    if rows.where(F.size("rare") > 0).isEmpty():
         return encoded
 
     rare = rows.select("row", F.posexplode("rare").alias("place", "token"))
     counted = lookup(rare, vocabulary.counts.where("count > 1"), ["token"]).fillna(1, "count")
     in_order = F.sort_array(F.collect_list(F.struct("place", "count")))["count"].alias("rare")
     joined = lookup(rows, counted.groupBy("row").agg(in_order), ["row"])
-    return stage(joined.mapInArrow(partial(_resolve, classes), encoded.schema))
+    return passes.stage(joined.mapInArrow(partial(_resolve, classes), encoded.schema))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
