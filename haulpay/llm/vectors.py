@@ -1,15 +1,18 @@
 """Dense vectors as NumPy matrices inside tasks, and sums of such matrices over a whole table."""
 
 from collections.abc import Callable, Iterator
+from math import ceil, prod
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from haulpay.llm.tasks import list_parts, ranges
+from haulpay.llm.tasks import list_array, list_parts, ranges
 
 _VALUES_PER_STEP = 1 << 19
 _LARGEST_SCALED = 2.0**62
@@ -62,20 +65,35 @@ def sum_over_tasks(
     terms: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
     shape: tuple[int, ...],
     exact: bool = False,
+    values_at_once: int = _VALUES_PER_STEP,
 ) -> np.ndarray:
     """The sum of all arrays that ``terms`` yields in any task; in Python integers if ``exact``.
 
-    Each task adds up its own, and Spark adds up the tasks' cell by cell. One array of ``shape``
-    is therefore all that is collected, however many tasks there are.
+    Each task adds up its own and passes on one row. These rows are added along a tree, so neither
+    a task nor the driver gets more than ``values_at_once``, or two arrays if that is more.
     """
     dtype, kind = (object, pa.decimal128(38, 0)) if exact else (np.float64, pa.float64())
-    cells = pa.schema({"cell": pa.int64(), "value": kind})
+    fields = pa.schema({"task": pa.int64(), "values": pa.list_(kind)})
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def row_of(task: int, total: np.ndarray) -> pa.RecordBatch:
+        values = list_array(np.array([0, total.size]), pa.array(total.ravel(), kind))
+        return pa.record_batch([[task], values], schema=fields)
+
+    def total_of(sums: pa.Table) -> np.ndarray:
+        values = pc.list_flatten(sums.sort_by("task")["values"])
+        values = list(map(int, values.to_pylist())) if exact else values.to_numpy()
+        return np.array(values, dtype).reshape(len(sums), *shape).sum(axis=0)
+
+    def add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((term.astype(dtype) for term in terms(batches)), np.zeros(shape, dtype))
-        yield pa.record_batch([np.arange(total.size), total.ravel()], schema=cells)
+        yield row_of(TaskContext.get().partitionId(), total)
+
+    def add_sums(sums: pa.Table) -> pa.Table:
+        return pa.table(row_of(sums["parent"][0].as_py(), total_of(sums)))
 
-    by_cell = rows.mapInArrow(add_up, from_arrow_schema(cells)).groupBy("cell")
-    sums = by_cell.agg(F.sum("value").alias("value")).toArrow().sort_by("cell")["value"]
-    values = list(map(int, sums.to_pylist())) if exact else sums.to_numpy()
-    return np.array(values, dtype).reshape(shape)
+    schema, fan_in = from_arrow_schema(fields), max(2, values_at_once // max(1, prod(shape)))
+    sums, count = rows.mapInArrow(add_terms, schema), rows.rdd.getNumPartitions()
+    while count > fan_in:
+        siblings = sums.withColumn("parent", F.floor(F.col("task") / fan_in)).groupBy("parent")
+        sums, count = siblings.applyInArrow(add_sums, schema), ceil(count / fan_in)
+    return total_of(sums.toArrow())

@@ -1,9 +1,9 @@
 """Whiten embeddings: project them on their principal components, scaled to unit variance.
 
 The covariance is never formed. The eigensolver asks for its product with a few vectors, and each
-task answers for its own rows, centring them before it multiplies. Only arrays of the dimension
-times a few blocks of components reach the driver, so memory grows with neither the number of rows
-nor the square of the dimension.
+task answers for its own rows, centring them before it multiplies. Only a bounded number of arrays,
+of the dimension times a few blocks of components, reach the driver, so memory grows with neither
+the number of rows nor the square of the dimension.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -21,6 +21,8 @@ from haulpay.llm.vectors import map_vectors, sum_over_tasks
 from haulpay.llm.words import string_array, utf8_bytes
 from haulpay.sources.datasets import scratch_scope, stage
 
+_VALUES_PER_TASK = 1 << 24
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -66,6 +68,9 @@ def fit_whitening(
     count, width, least = vectors.selectExpr("count(*)", "max(size(vector))", "min(vector)").first()
     width, least, divisor = width or 0, least or [], max(count, 1)
     origin = np.pad(np.array(least, np.float64), (0, width - len(least)))
+    # Dozens of passes read this copy, so it gets a few full files however the input was cut.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    vectors = vectors.coalesce(max(cores, count * width // _VALUES_PER_TASK))
     packed = stage(map_vectors(vectors, width, "packed binary", lambda some: _pack(some - origin)))
 
     def mean_of(term: Callable[[np.ndarray], np.ndarray], *shape: int) -> np.ndarray:
