@@ -19,7 +19,7 @@ is a crowd whose sets all just miss each other, which only the bitmaps can tell
 
 from dataclasses import dataclass
 from functools import partial
-from math import log
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -181,11 +181,12 @@ def _split_large_blocks(
     fewer shingles a set has to itself.
     """
     small, large = blocked.where("strips = 1"), blocked.where("strips > 1")
-    if large.isEmpty():
+    if not (shingle_count := large.agg(F.sum("n_shingles")).first()[0]):
         return small, None
     share = F.xxhash64("block", _strip_among(F.col("strips"))).alias("share")
     shares = _with_texts(large.select("set_id", "smallest", share, *_ROW), texts, sizes)
-    points = meeting_points(stage(shares), similarity.words, similarity.percent)
+    buckets = ceil(shingle_count / sizes.keys)
+    points = meeting_points(stage(shares), similarity.words, similarity.percent, buckets)
 
     parts = components(points.select("set_id", "leader").toDF("a", "b"), sizes.edges)
     met = points.groupBy("set_id").agg(F.max("slack").alias("slack"))

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.llm.shingles import table_sets
-from haulpay.llm.tasks import offsets_of
+from haulpay.llm.tasks import list_array, list_parts, offsets_of
 from haulpay.operators.joins import lookup_found
 from haulpay.sources.datasets import stage
 
+_COUNTS = "share long, bucket long, shingles array<long>, holders array<long>"
 _ENTRIES = "set_id long, n_shingles long, shingle long, reach long"
 
 
-def meeting_points(sets: DataFrame, words: int, percent: int) -> DataFrame:
+def meeting_points(sets: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
     """Rows of ``set_id`` and ``shingle``, such that any two linked sets have a shingle in common.
 
     Each row also has the ``leader``, one set for all rows of that shingle, and the ``slack`` by
@@ -28,26 +29,37 @@ def meeting_points(sets: DataFrame, words: int, percent: int) -> DataFrame:
 
     ``sets`` is read twice. It has each ``set_id`` with its ``text``, a size that no partner is
     below (``smallest``), and a ``share``, which names a group of sets that fits in a task. Shingles
-    are counted within a share first, so one that all sets hold costs a row per share.
+    are counted within a share first, so one that all sets hold travels once per share. The counts
+    go in packed rows to so many ``buckets``, and only the totals above 1 come back.
     """
 
     def count(share: pa.Table) -> pa.Table:
         shingles, holders = np.unique(np.concatenate(table_sets(share, words)), return_counts=True)
-        names = pa.repeat(share["share"][0], len(shingles))
-        return pa.table({"share": names, "shingle": shingles.view(np.int64), "holders": holders})
+        # The hashes are sorted, so each bucket is a run of them.
+        bucket_of = ((shingles >> 32) * buckets >> 32).astype(np.int64)
+        used, starts = np.unique(bucket_of, return_index=True)
+        names = pa.table({"share": pa.repeat(share["share"][0], len(used)), "bucket": used})
+        return _packed(names, np.append(starts, len(shingles)), shingles.view(np.int64), holders)
 
-    def cut(share: pa.Table, repeated: pa.Table) -> pa.Table:
-        known = repeated["shingle"].to_numpy().view(np.uint64), repeated["holders"].to_numpy()
+    def add_up(bucket: pa.Table) -> pa.Table:
+        (bounds, shingles), (_, holders) = map(list_parts, (bucket["shingles"], bucket["holders"]))
+        _, group = np.unique(shingles, return_inverse=True)
+        totals = np.bincount(group, holders).astype(np.int64)[group]
+        kept, names = np.flatnonzero(totals > 1), bucket.select(["share", "bucket"])
+        bounds = kept.searchsorted(bounds)
+        return _packed(names, bounds, shingles[kept], totals[kept]).filter(np.diff(bounds) > 0)
+
+    def cut(share: pa.Table, totals: pa.Table) -> pa.Table:
+        known = list_parts(totals["shingles"])[1].view(np.uint64), list_parts(totals["holders"])[1]
         owners, sizes, shingles, reaches = prefixes(table_sets(share, words), *known, percent)
         columns = [share["set_id"].take(owners), sizes, shingles.view(np.int64), reaches]
         entries = pa.table(columns, ["set_id", "n_shingles", "shingle", "reach"])
         return entries.filter(reaches >= share["smallest"].to_numpy()[owners])
 
     shares = sets.groupBy("share")
-    counts = stage(shares.applyInArrow(count, "share long, shingle long, holders long"))
-    totals = counts.groupBy("shingle").agg(F.sum("holders").alias("holders"))
-    repeated = lookup_found(counts, totals.where("holders > 1"), ["shingle"])
-    entries = stage(shares.cogroup(repeated.groupBy("share")).applyInArrow(cut, _ENTRIES))
+    counts = shares.applyInArrow(count, _COUNTS)
+    totals = stage(counts.groupBy("bucket").applyInArrow(add_up, _COUNTS))
+    entries = stage(shares.cogroup(totals.groupBy("share")).applyInArrow(cut, _ENTRIES))
 
     bounds = entries.groupBy("shingle").agg(
         F.min("n_shingles").alias("smallest"),
@@ -80,3 +92,10 @@ def prefixes(
     reaches = left * (100 + percent) // percent - sizes
     can_meet = (frequencies[rarest_first] > 1) & (100 * left >= percent * sizes)
     return [column[can_meet] for column in (owners, sizes, shingles[rarest_first], reaches)]
+
+
+def _packed(
+    names: pa.Table, bounds: np.ndarray, shingles: np.ndarray, holders: np.ndarray
+) -> pa.Table:
+    with_shingles = names.append_column("shingles", list_array(bounds, shingles))
+    return with_shingles.append_column("holders", list_array(bounds, holders))
