@@ -10,6 +10,7 @@ from haulpay.llm.grouping_ga import Island, cost
 from haulpay.llm.packing import Evolution, assemble_sequences, cut_documents, pack_pieces
 from haulpay.sources.datasets import stage
 from tests.compare import assert_same_rows, rows_of
+from tests.conftest import sample_folder
 from tests.llm.corpus import frame_of, odd_rows, read_rows, tokenizer_file
 
 
@@ -81,6 +82,19 @@ def test_a_large_pool_comes_within_one_bin_of_its_volume():
     assert fills.max() <= 1024 and len(fills) <= -(-lengths.sum() // 1024) + 1
 
 
+def test_children_beat_every_founder_on_the_lengths_of_a_corpus(vocabulary):
+    texts = [row["text"] or "" for row in read_rows(sample_folder("sf0.1"), "documents")]
+    encoded = Tokenizer.from_file(vocabulary).encode_batch_fast(texts, add_special_tokens=False)
+    lengths = np.array([len(ids) + 1 for ids in encoded]) % 1024
+    lengths, evolution = np.sort(lengths[lengths > 0])[::-1], Evolution()
+    island = Island(lengths, 1024, np.random.default_rng(0))
+    founders = island.founders(evolution.population)
+    best, *_ = island.evolve(founders, evolution.population, evolution.children_per_epoch)
+    fills = np.bincount(best, lengths)
+    assert fills.max() <= 1024 and fills.sum() == lengths.sum()
+    assert len(fills) < min(cost(founder, lengths)[0] for founder in founders)
+
+
 def fewest_bins(lengths: list[int], capacity: int, rooms: tuple = ()) -> int:
     """The optimum, by trying every place for every item."""
     if not lengths:
