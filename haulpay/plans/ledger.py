@@ -40,7 +40,7 @@ class SettlementLedger:
 
     The file audit is written last, and is the record of finished files, rejected ones included.
     Readers see only the batches that it has. Whatever a stopped batch left behind is therefore
-    invisible, and the next batch takes the same number and writes over it.
+    invisible, and the next batch takes the same number and puts it aside.
 
     Every ``index_every`` batches the finished names go into an index, so that telling new files
     from finished ones does not reopen every batch ever written.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulpay.operators.joins import latest, matching, not_matching
-from haulpay.sources.datasets import dataset_writer
+from haulpay.sources.datasets import dataset_writer, keep_earlier_attempt
 from haulpay.sources.filesystem import (
     finished_subfolders,
     literal_path,
@@ -84,13 +84,14 @@ class BatchedDataset:
         return self._listed_buckets[batch_id]
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Write a batch, over any earlier attempt at it, and return its stored rows."""
+        """Write a batch and return its stored rows. An earlier attempt at it is kept apart."""
         columns = [F.col(each.name).cast(each.dataType) for each in StructType.fromDDL(self.schema)]
         rows, path = rows.select(*columns), self._path(batch_id)
         if self.buckets:
             rows = rows.withColumn(BUCKET_COLUMN, self.buckets.of_row())
             rows = rows.hint("rebalance", BUCKET_COLUMN)
         partitions = [BUCKET_COLUMN] if self.buckets else None
+        keep_earlier_attempt(self.spark, self.folder, f"{_BATCH_PREFIX}{batch_id}")
         dataset_writer(rows, path).parquet(path, partitionBy=partitions)
         return self.read([batch_id])
 

@@ -4,12 +4,21 @@ import tempfile
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from haulpay.rules import STANDARD_POLICY, Policy, Rules
-from haulpay.sources.filesystem import TemporaryFolder, holds_only_spark_output, literal_path
+from haulpay.sources.filesystem import (
+    TemporaryFolder,
+    exists,
+    holds_only_spark_output,
+    literal_path,
+    move,
+)
+
+EARLIER_ATTEMPTS = "_attempts"
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Results stored batch by batch rely on this marker, whatever the cluster's default.
@@ -45,14 +54,27 @@ def load_rules(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POL
 
 
 def dataset_writer(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that takes the place of an earlier result at ``path``, but never of other files."""
-    if not holds_only_spark_output(frame.sparkSession, path):
+    """A writer of a new dataset at ``path``. It never replaces anything."""
+    if exists(frame.sparkSession, path):
+        raise FileExistsError(f"{path} exists already")
+    return frame.write.option(_SUCCESS_MARKER_SETTING, True)
+
+
+def refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    """Raise FileExistsError if a dataset's folder holds anything that Spark did not write."""
+    if not holds_only_spark_output(spark, path):
         raise FileExistsError(f"{path} holds files that are not an earlier result")
-    return frame.write.mode("overwrite").option(_SUCCESS_MARKER_SETTING, True)
+
+
+def keep_earlier_attempt(spark: SparkSession, folder: str, name: str) -> None:
+    """Free a dataset's name for a retry. What a stopped run wrote there stays, in ``_attempts``."""
+    if exists(spark, path := f"{folder}/{name}"):
+        refuse_foreign_files(spark, path)
+        move(spark, path, f"{folder}/{EARLIER_ATTEMPTS}/{name}-{uuid4().hex}")
 
 
 def write_dataset(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write dataset ``name`` in ``folder``, in place of an earlier one, and return its rows."""
+    """Write the new dataset ``name`` in ``folder``, and return its rows."""
     path = f"{folder}/{name}"
     dataset_writer(frame, path).parquet(path)
     return read_dataset(frame.sparkSession, path, frame.schema)

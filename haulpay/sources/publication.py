@@ -28,11 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulpay.session import task_count
-from haulpay.sources.datasets import dataset_writer, read_dataset
+from haulpay.sources.datasets import dataset_writer, read_dataset, refuse_foreign_files
 from haulpay.sources.filesystem import (
     TemporaryFolder,
     exists,
-    holds_only_spark_output,
     make_folder,
     matching_names,
     move,
@@ -87,8 +86,7 @@ class Publication:
 
     def __enter__(self) -> Self:
         for name in self._names:
-            if not holds_only_spark_output(self._spark, path := f"{self._folder}/{name}"):
-                raise FileExistsError(f"{path} holds files that are not an earlier result")
+            refuse_foreign_files(self._spark, f"{self._folder}/{name}")
         for stopped in _Run.pending_in(self._spark, self._folder, self._archive):
             stopped.wind_up()
         prefix = f"{_PENDING}{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-"

@@ -14,7 +14,14 @@ from haulpay.plans.ledger import SettlementLedger
 from haulpay.plans.payroll import Payroll
 from haulpay.plans.trip_store import TripStore
 from haulpay.sources.batches import BUCKETS_SETTING, BatchedDataset, KeyedTable, arrival_periods
-from haulpay.sources.datasets import Passes, scratch_folder, scratch_scope, stage, write_dataset
+from haulpay.sources.datasets import (
+    Passes,
+    keep_earlier_attempt,
+    scratch_folder,
+    scratch_scope,
+    stage,
+    write_dataset,
+)
 from tests.builders import (
     UNCLOSED_REPORT,
     correction,
@@ -92,9 +99,28 @@ def test_a_result_never_replaces_other_files(spark, tmp_path, name):
     file.write_text("kept")
     with pytest.raises(FileExistsError):
         write_dataset(spark.range(1), str(tmp_path), "detail")
+    with pytest.raises(FileExistsError):
+        keep_earlier_attempt(spark, str(tmp_path), "detail")
     assert file.read_text() == "kept"
 
 
+def test_a_dataset_is_never_written_over(spark, tmp_path):
+    first = write_dataset(spark.range(3), str(tmp_path), "detail")
+    with pytest.raises(FileExistsError):
+        write_dataset(spark.range(1), str(tmp_path), "detail")
+    assert first.count() == 3
+
+
+def test_every_attempt_at_a_batch_is_kept_and_only_the_last_is_read(spark, tmp_path):
+    folder, written = tmp_path / "ledger [1]", set()
+    dataset = BatchedDataset(spark, str(folder), "id bigint")
+    for attempt in range(3):
+        dataset.write(0, spark.range(attempt, attempt + 1, numPartitions=1))
+        written |= {file.name for file in (folder / "batch-0").glob("*.parquet")}
+    assert dataset.batch_ids() == [0] and dataset.read([0]).collect() == [(2,)]
+    assert len(written) == 3 and {file.name for file in folder.rglob("*.parquet")} == written
+
+
 def test_jobs_run_together_all_end_before_a_failure_is_raised(spark):
     ended = []
 
@@ -171,6 +197,8 @@ def test_a_batch_without_its_marker_is_ignored_and_then_replaced(spark, tmp_path
     assert stored.read().isEmpty()
     stored.merge(stored.next_batch_id(), spark.range(2))
     assert stored.read().count() == 2
+    [kept] = tmp_path.glob("changes/_attempts/batch-0-*/bucket=3/*.parquet")
+    assert kept.read_bytes() == b"PAR1"
 
 
 def test_a_stopped_settlement_resumes_and_pays_each_file_once(spark, rules, tmp_path, monkeypatch):
