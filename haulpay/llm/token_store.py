@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from haulpay.llm.frame_of_reference import BLOCK, pack_blocks, unpack_blocks
 from haulpay.llm.tasks import bounded_runs, offsets_of, text_column, text_slices
 from haulpay.llm.tokenization import document_encoder, token_bytes
-from haulpay.sources.datasets import read_dataset, write_dataset
+from haulpay.sources.datasets import keep_earlier_attempt, read_dataset, write_dataset
 from haulpay.sources.filesystem import task_filesystem
 
 _FORMAT = b"PFORTOK1"
@@ -101,7 +101,7 @@ def write_token_store(
     There is one shard per shuffle partition. A null or empty text is the end id alone. Null ids
     come first, rows with equal ids are ordered by a hash of their text, and repeated rows are all
     stored. Other columns are ignored, and an empty table gives a store without shards. A folder
-    that already holds a store is refused.
+    that already holds a store is refused, but one that a stopped run left can be used again.
     """
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
@@ -131,6 +131,7 @@ def write_token_store(
     sizes = [shard.n_tokens for shard in shards]
     starts = list(accumulate(sizes, initial=0))[:-1]
     manifest = pa.table([[shard.file for shard in shards], starts, sizes], schema=_MANIFEST)
+    keep_earlier_attempt(spark, folder, "manifest")
     write_dataset(spark.createDataFrame(manifest).coalesce(1), folder, "manifest")
 
 
