@@ -13,7 +13,8 @@ from haulpay.llm.language_mixture import keep_identified, learn_languages
 from haulpay.llm.packing import assemble_sequences
 from haulpay.llm.queries import packing_plan
 from haulpay.llm.sanitisation import find_revealing_terms, replace_texts
-from haulpay.sources.datasets import load_table, scratch_folder, scratch_scope, write_dataset
+from haulpay.sources.datasets import load_table, scratch_folder, scratch_scope
+from haulpay.sources.publication import Publication
 
 # Low enough for a document that is evenly split between three known languages.
 MIN_LANGUAGE_SCORE = 0.3
@@ -87,14 +88,16 @@ def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> D
 
     Each result is written as Parquet under its stage's name, in ``output_folder`` or else in
     scratch space, and read back for the next stage. In an output folder the pieces keep their
-    tokens, which are then joined into ``sequences``, the dataset to train on.
+    tokens, which are then joined into ``sequences``, the dataset to train on. A rerun replaces all
+    these together or, if it stops, none, so sequences never lie beside another run's documents.
     """
-    folder = output_folder or scratch_folder(spark)
+    folder, names = output_folder or scratch_folder(spark), [name for name, _ in STAGES]
     docs = load_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        options = {"keep_tokens": True} if output_folder and apply is pack_sequences else {}
-        with scratch_scope():
-            docs = write_dataset(apply(spark, docs, sf_dir, **options), folder, name)
-    if output_folder:
-        write_dataset(assemble_sequences(docs), folder, "sequences")
-    return docs.drop("tokens")
+    with Publication(spark, folder, [*names, "sequences"]) as publication:
+        for name, apply in STAGES:
+            options = {"keep_tokens": True} if output_folder and apply is pack_sequences else {}
+            with scratch_scope():
+                docs = publication.write(apply(spark, docs, sf_dir, **options), name)
+        if output_folder:
+            publication.write(assemble_sequences(docs), "sequences")
+    return publication.published(names[-1]).drop("tokens")
