@@ -1,4 +1,5 @@
 from collections import Counter
+from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
@@ -93,5 +94,35 @@ def test_packing_alone_takes_odd_rows(spark):
     assert not any(missing.values())
 
 
+def test_a_rerun_replaces_all_results_or_none(spark, tmp_path, monkeypatch):
+    output = tmp_path / "out"
+
+    def run_on(doc_id: int, last_stage) -> None:
+        data_dir = tmp_path / uuid4().hex
+        frame_of(spark, [(doc_id, prose(doc_id, 1))]).write.parquet(f"{data_dir}/documents.parquet")
+        stages = [("copy", lambda _spark, docs, _sf_dir: docs), ("packing", last_stage)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.run(spark, str(data_dir), str(output))
+
+    def stop(*_):
+        raise InterruptedError
+
+    def files_in(folder) -> set:
+        return {file.relative_to(folder) for file in folder.glob("[a-z]*/*.parquet")}
+
+    run_on(10, corpus_pipeline.pack_sequences)
+    first = files_in(output)
+    assert {file.parent.name for file in first} == {"copy", "packing", "sequences"}
+    with pytest.raises(InterruptedError):
+        run_on(20, stop)
+    assert files_in(output) == first
+
+    run_on(20, corpus_pipeline.pack_sequences)
+    for name in ("copy", "packing"):
+        assert [row["doc_id"] for row in rows_of(spark.read.parquet(f"{output}/{name}"))] == [20]
+    [superseded] = (output / "_superseded").iterdir()
+    assert files_in(superseded) == first and not files_in(output) & first
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_table(tmp_path, "documents", []))) == []
