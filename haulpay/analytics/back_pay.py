@@ -71,7 +71,7 @@ def register_adjustments(trips: DataFrame, register: DataFrame, rules: Rules) ->
 
     spellings = aliases.select(F.explode(F.array("driver", "person_name")).alias("driver"))
     payees = matching(normalize_names(trips.select(*PAYEE).distinct()), spellings)
-    touched = stage(matching(_cells(trips), payees.select(*REPORT)))
+    touched = _staged_reports(_cells(trips), payees)
     old = united(_pay(settle_by_report(touched, rules))).groupBy(*PAYEE).sum("total_bonus")
     united_rules = replace(rules, entitlements=stage(united(rules.entitlements)))
     return _adjustments(old, _pay(settle_by_report(stage(united(touched)), united_rules)))
@@ -114,5 +114,14 @@ def _adjustments(old_pay: DataFrame, new_pay: DataFrame) -> DataFrame:
     )
 
 
+def _staged_reports(trips: DataFrame, concerned: DataFrame) -> DataFrame:
+    """Stage all trips of the reports that occur in ``concerned``.
+
+    The list of reports is staged first. Spark would else take it to be as large as the rows that
+    it comes from, and shuffle every trip by report to meet it, a hot report's to one task.
+    """
+    return stage(matching(trips, stage(concerned.select(*REPORT).distinct())))
+
+
 def _cells(trips: DataFrame) -> DataFrame:
     return conform_trips(trips).select(*POSITION, *TRIP_CELLS)

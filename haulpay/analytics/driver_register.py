@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulpay.functions.text import ascii_lower
 from haulpay.operators.cleaning import named_trips
 from haulpay.operators.components import component_roots
-from haulpay.operators.joins import lookup, lookup_found
+from haulpay.operators.joins import lookup, lookup_found, matching
 from haulpay.session import task_count
 from haulpay.sources.datasets import stage
 
@@ -41,17 +41,41 @@ def _links(usage: DataFrame) -> DataFrame:
     share a key exactly if one edit or none turns one into the other, so it is enough to tie each to
     the smallest name of its key. Heads and tails are hashed, which keeps long names small.
     """
-    loose = ascii_lower(F.translate("driver", " \u200b", ""))
-    names = usage.select("driver", "vehicle_no", loose.alias("loose"))
-    # Names are small and their keys many, so the tasks are not sized by the bytes of the names.
-    names = names.repartition(task_count(usage.sparkSession), "driver", "vehicle_no")
-    # An even cut falls between two characters, and an odd one on a character.
-    cut = F.col("cut")
-    keyed = names.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length("loose")))).select(
+    halves = _shared_halves(usage)
+    # Halves are small and their keys many, so the tasks are not sized by the bytes of the halves.
+    halves = halves.repartition(task_count(usage.sparkSession), "driver", "vehicle_no")
+    keyed = halves.withColumn("cut", F.explode(F.sequence("first_cut", "last_cut"))).select(
         "driver",
         "vehicle_no",
-        F.xxhash64(F.left("loose", F.shiftright(cut, 1))).alias("head"),
-        F.xxhash64(F.substr("loose", F.shiftright(cut + 1, 1) + 1)).alias("tail"),
+        F.xxhash64(F.left("loose", "cut")).alias("head"),
+        F.xxhash64(F.substr("loose", F.col("cut") + F.col("gap") + 1)).alias("tail"),
     )
     shared = keyed.groupBy(*_KEY).agg(F.nullif(F.min("driver"), F.max("driver")).alias("smallest"))
     return lookup_found(keyed, shared.dropna(), _KEY).select("driver", "smallest")
+
+
+def _shared_halves(usage: DataFrame) -> DataFrame:
+    """Where a ``gap`` of one character or none in a ``loose`` name can give it a shared key.
+
+    A cut leaves the front or the back half of the other characters whole, so names that share a
+    key share that half too. A name has four halves however long it is, and only for one that
+    another name has on the same vehicle are the places from ``first_cut`` to ``last_cut`` given.
+    """
+    names = usage.select("driver", "vehicle_no")
+    names = names.repartition(task_count(usage.sparkSession), *names.columns).distinct()
+    kept, is_front = F.length("loose") - F.col("gap"), F.col("is_front")
+    middle = F.shiftright(kept, 1)
+    text = F.when(is_front, F.left("loose", middle)).otherwise(F.right("loose", kept - middle))
+    half = {
+        "half": F.xxhash64("vehicle_no", kept, is_front, text),
+        "first_cut": F.when(is_front, middle).otherwise(0),
+        "last_cut": F.when(is_front, kept).otherwise(middle),
+    }
+    halves = (
+        names.withColumn("loose", ascii_lower(F.translate("driver", " \u200b", "")))
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.least(F.length("loose"), F.lit(1)))))
+        .withColumn("is_front", F.explode(F.lit([True, False])))
+        .withColumns(half)
+    )
+    shared = stage(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
+    return stage(matching(halves, shared).drop("half", "is_front"))
