@@ -13,3 +13,18 @@ def test_only_names_with_a_shared_half_are_expanded_into_keys(spark):
         persons = register.driver_register(rows).select("person_name").distinct()
     assert persons.count() == 3
     assert {key.driver for key in join.call_args.args[0].collect()} == set(names[:2])
+
+
+def test_one_edit_at_any_place_links_two_names_and_two_edits_do_not(spark):
+    linked, apart = [], []
+    for length in range(1, 8):
+        for at in range(length):
+            for pairs, edit in ((linked, ""), (linked, "x"), (apart, "xy")):
+                # Each made-up pair has characters of its own, so no chain joins two pairs.
+                first = 0x4E00 + 8 * (len(linked) + len(apart))
+                name = "".join(map(chr, range(first, first + length)))
+                pairs.append((name, f"{name[:at]}{edit}{name[at + 1 :]}\u200b"))
+    usage = [{"driver": name, "vehicle_no": pair[0]} for pair in linked + apart for name in pair]
+    found = register.driver_register(trips(spark, *usage)).select("driver", "person_name")
+    expected = {name: min(pair) for pair in linked for name in pair}
+    assert dict(found.collect()) == expected | {name: name for pair in apart for name in pair}
