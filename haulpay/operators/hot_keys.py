@@ -1,8 +1,8 @@
 """Find the keys that have too many rows for one task, by counting or while a frame is staged.
 
-A key is hot if it has more rows than the setting allows and more than one task's fair share. Fewer
-keys than there are tasks can have that, which bounds what is collected. Which keys count as hot
-only decides how work is divided, and never changes a result.
+A key is hot if it has more rows than the setting allows and more than one task's fair share, which
+is ``rows_per_task`` at most. Fewer keys than there are tasks can have that, which bounds what is
+collected. Which keys count as hot only decides how work is divided, and never changes a result.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from haulpay.session import task_count
+from haulpay.session import rows_per_task, task_count, tasks_needed
 from haulpay.sources.datasets import stage_measured
 
 HOT_KEY_ROWS_SETTING = "spark.haulpay.hotKeyRows"
@@ -26,10 +26,11 @@ _MOST_COUNTERS = 1_000_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a ``key`` column, and about how many rows each has."""
+    """The hot values of a ``key`` column, about how many rows each has, and the rows in all."""
 
     key: str
     counts: Mapping[object, int]
+    row_count: int = 0
 
     def include_row(self) -> Column:
         """Whether a row has one of these keys. It is never null."""
@@ -47,9 +48,13 @@ def count_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Count the rows per key, in a job that reads only that column."""
     spark, total = rows.sparkSession, Observation()
     sizes = rows.groupBy(key).count().observe(total, F.sum("count").alias("rows"))
-    large = sizes.where(F.col("count") > row_limit(spark))
-    largest = large.orderBy(F.desc("count")).take(task_count(spark))
-    return _hot_among(spark, key, largest, total.get["rows"] if largest else 0)
+    largest = sizes.orderBy(F.desc("count")).take(task_count(spark))
+    row_count = total.get["rows"] if largest else 0
+    hot = _hot_among(spark, key, largest, row_count)
+    if len(hot.counts) < task_count(spark):
+        return hot
+    largest = rows.groupBy(key).count().orderBy(F.desc("count"))
+    return _hot_among(spark, key, largest.take(tasks_needed(spark, row_count)), row_count)
 
 
 def stage_with_hot_keys(rows: DataFrame, identity: Sequence[str]) -> tuple[DataFrame, HotKeys]:
@@ -76,5 +81,5 @@ def stage_with_hot_keys(rows: DataFrame, identity: Sequence[str]) -> tuple[DataF
 
 
 def _hot_among(spark: SparkSession, key: str, sizes: Iterable[tuple], total: int) -> HotKeys:
-    most = max(row_limit(spark), total / task_count(spark))
-    return HotKeys(key, {value: count for value, count in sizes if count > most})
+    most = max(row_limit(spark), min(total / task_count(spark), rows_per_task(spark)))
+    return HotKeys(key, {value: count for value, count in sizes if count > most}, total)

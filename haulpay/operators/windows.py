@@ -7,7 +7,7 @@ head office's. The hot keys are therefore found first:
 * Hot keys are cut into consecutive pieces and shuffled once by piece. Each piece is summarised
   beforehand, and is handed what it needs to know about the others.
 
-Both ways give the same columns.
+Both ways give the same columns, and in both more rows make more tasks rather than larger ones.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from haulpay.operators.hot_keys import DEFAULT_HOT_KEY_ROWS, HotKeys, count_hot_keys, row_limit
 from haulpay.operators.joins import lookup
-from haulpay.session import task_count
+from haulpay.session import rows_per_task, spread, task_count
 from haulpay.sources.datasets import stage
 
 _PIECE = "_piece"
@@ -133,7 +133,8 @@ class SplitFrame:
     """Rows held as two frames: those of ordinary keys, and those of hot keys if there are any.
 
     While the two stay apart, any number of windows and steps share the ordinary rows' one shuffle.
-    They need none if the frame ``is_clustered``: stored in buckets by the key.
+    They need none if the frame ``is_clustered``: stored in buckets by the key. That shuffle is
+    sized by ``row_count``, the number of rows that were split, or 0 if that is not known.
     """
 
     key: str
@@ -141,6 +142,7 @@ class SplitFrame:
     hot: DataFrame | None = None
     rows_per_piece: float = DEFAULT_HOT_KEY_ROWS
     is_clustered: bool = False
+    row_count: int = 0
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a step that never combines rows of different keys."""
@@ -158,7 +160,9 @@ class SplitFrame:
         ``Neighbours`` and ``RunningSums`` must be a prefix of it; those of ``GroupTotals`` need
         only include the key.
         """
-        ordinary = self.ordinary if self.is_clustered else self.ordinary.repartition(self.key)
+        ordinary = self.ordinary
+        if not self.is_clustered:
+            ordinary = spread(ordinary, self.row_count, self.key)
         for window in windows:
             ordinary = window.whole(ordinary, order)
         if self.hot is None:
@@ -179,11 +183,12 @@ def split_hot_keys(rows: DataFrame, key: str) -> SplitFrame:
 def split_by(rows: DataFrame, hot: HotKeys) -> SplitFrame:
     """Set apart the keys that are known to be hot. This runs no job."""
     if not hot.counts:
-        return SplitFrame(hot.key, rows)
+        return SplitFrame(hot.key, rows, row_count=hot.row_count)
     spark, is_hot = rows.sparkSession, hot.include_row()
-    fair_share = sum(hot.counts.values()) / task_count(spark)
+    fair_share = min(sum(hot.counts.values()) / task_count(spark), rows_per_task(spark))
     rows_per_piece = max(row_limit(spark) / _MIN_PIECES, fair_share)
-    return SplitFrame(hot.key, rows.where(~is_hot), rows.where(is_hot), rows_per_piece)
+    parts = rows.where(~is_hot), rows.where(is_hot)
+    return SplitFrame(hot.key, *parts, rows_per_piece, row_count=hot.row_count)
 
 
 def with_windows(rows: DataFrame, order: Sequence[str], *windows: WindowColumns) -> DataFrame:

@@ -1,9 +1,13 @@
 """A Spark session with the settings these jobs are tuned for."""
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_TASK_SETTING = "spark.haulpay.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -27,8 +31,35 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session spreads a large stage over."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(_shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task that sorts or groups them should get on average, at most."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def tasks_needed(spark: SparkSession, row_count: int) -> int:
+    """The fewest tasks that keep to ``rows_per_task`` for this many rows."""
+    return ceil(row_count / rows_per_task(spark))
+
+
+def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Partition about ``row_count`` rows by some keys, into tasks that do not grow with them.
+
+    Spark sizes tasks by compressed bytes and never makes more than the session's shuffle
+    partitions, while sorts and hash tables take memory by the row. Its choice stands only for rows
+    so few that one task per core keeps to the limit.
+    """
+    spark = rows.sparkSession
+    needed, cores = tasks_needed(spark, row_count), spark.sparkContext.defaultParallelism
+    if needed <= min(_shuffle_partitions(spark), cores):
+        return rows.repartition(*keys)
+    return rows.repartition(max(task_count(spark), ceil(needed / cores) * cores), *keys)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(frame: DataFrame) -> int:
