@@ -44,3 +44,8 @@ def test_keys_too_large_for_a_task_are_cut_up_however_many_they_are(spark):
 
 def test_suspicious_claims(spark, awkward_dir):
     assert_spread_and_same(spark, awkward_dir, drivers.suspicious_claims)
+
+
+def test_reconcile_detail_summary(spark, awkward_dir):
+    statement = pay_audits.RECONCILE_DETAIL_SUMMARY_SQL
+    assert_spread_and_same(spark, awkward_dir, pay_audits.reconcile_detail_summary, statement)
