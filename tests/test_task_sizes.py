@@ -49,3 +49,8 @@ def test_suspicious_claims(spark, awkward_dir):
 def test_reconcile_detail_summary(spark, awkward_dir):
     statement = pay_audits.RECONCILE_DETAIL_SUMMARY_SQL
     assert_spread_and_same(spark, awkward_dir, pay_audits.reconcile_detail_summary, statement)
+
+
+def test_report_totals(spark, awkward_dir):
+    statement = settlement.REPORT_TOTALS_SQL
+    assert_spread_and_same(spark, awkward_dir, settlement.report_totals, statement)
