@@ -54,3 +54,8 @@ def test_reconcile_detail_summary(spark, awkward_dir):
 def test_report_totals(spark, awkward_dir):
     statement = settlement.REPORT_TOTALS_SQL
     assert_spread_and_same(spark, awkward_dir, settlement.report_totals, statement)
+
+
+def test_driver_table_totals(spark, awkward_dir):
+    statement = settlement.DRIVER_TABLE_TOTALS_SQL
+    assert_spread_and_same(spark, awkward_dir, settlement.driver_table_totals, statement)
