@@ -59,3 +59,8 @@ def test_report_totals(spark, awkward_dir):
 def test_driver_table_totals(spark, awkward_dir):
     statement = settlement.DRIVER_TABLE_TOTALS_SQL
     assert_spread_and_same(spark, awkward_dir, settlement.driver_table_totals, statement)
+
+
+def test_driver_summary(spark, awkward_dir):
+    statement = settlement.DRIVER_SUMMARY_SQL
+    assert_spread_and_same(spark, awkward_dir, settlement.driver_summary, statement)
