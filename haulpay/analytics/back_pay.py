@@ -36,7 +36,7 @@ def repeated_line_adjustments(trips: DataFrame, rules: Rules) -> DataFrame:
     first_copy = GroupTotals((*TABLE, *TRIP_CELLS), {"first_copy": (F.min, "row_idx")})
     lines = stage(with_windows(_cells(trips), POSITION, first_copy))
     is_repeat = F.col("row_idx") > F.col("first_copy")
-    touched = stage(matching(lines, lines.where(is_repeat).select(*REPORT)))
+    touched = _staged_reports(lines, lines.where(is_repeat))
     without_repeats = settle_by_report(touched.where(~is_repeat), rules)
     return pay_differences(settle_by_report(touched, rules), without_repeats)
 
