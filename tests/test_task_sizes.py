@@ -64,3 +64,8 @@ def test_driver_table_totals(spark, awkward_dir):
 def test_driver_summary(spark, awkward_dir):
     statement = settlement.DRIVER_SUMMARY_SQL
     assert_spread_and_same(spark, awkward_dir, settlement.driver_summary, statement)
+
+
+def test_summary_report(spark, awkward_dir):
+    statement = settlement.SUMMARY_REPORT_SQL
+    assert_spread_and_same(spark, awkward_dir, settlement.summary_report, statement)
