@@ -1,19 +1,25 @@
 """Audits of what settlement pays: where its rules have effects that nobody may have intended."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulpay.functions import bonus
 from haulpay.functions.aggregates import sum_if
 from haulpay.functions.text import non_empty, read_measure
-from haulpay.operators.cleaning import named_trips
-from haulpay.operators.joins import lookup_found
+from haulpay.operators.joins import filter_here
 from haulpay.operators.lookups import attach_rate_card
-from haulpay.operators.settlement import FULL_CREW, recompute_fuel_bonus, settle_fuel, settle_trips
+from haulpay.operators.settlement import (
+    FULL_CREW,
+    recompute_fuel_bonus,
+    settle_fuel,
+    settle_fuel_by_report,
+    settle_trips,
+)
 from haulpay.operators.totals import PAYEE
 from haulpay.operators.windows import GroupTotals, Neighbours, RunningSums, with_windows
 from haulpay.rules import Rules
 from haulpay.schemas import JOB, POSITION, REPORT, TABLE
+from haulpay.session import spread
 from haulpay.sources.datasets import stage
 
 
@@ -86,23 +92,30 @@ def crew_split_audit(trips: DataFrame, rules: Rules) -> DataFrame:
 def jobs_paid_twice(trips: DataFrame, rules: Rules) -> DataFrame:
     """Jobs settled for one driver in several reports, and the bonus paid after the first."""
     claim = ("job_no", "driver")
-    repeated = (
-        named_trips(trips.where(F.col("job_no") != ""))
-        .groupBy(*claim, *REPORT)
-        .agg(F.min("loaded_at").alias("loaded_at"))
-        .groupBy(*claim)
-        .agg(
-            F.count("*").alias("report_count"),
-            F.min(F.struct("loaded_at", "report_id"))["report_id"].alias("first_report_id"),
+
+    def per_report(part: DataFrame) -> DataFrame:
+        claimed = filter_here(part, (F.col("job_no") != "") & bonus.is_named())
+        return claimed.groupBy(*REPORT, *claim).agg(
+            F.min("loaded_at").alias("loaded_at"),
+            F.count("*").alias("trip_count"),
+            F.sum("fuel_bonus").alias("fuel_bonus"),
         )
-        .where(F.col("report_count") > 1)
-    )
+
+    settled = settle_fuel_by_report(trips, rules)
+    # Reduced to a row per report first, so that no task gets all the trips of one claim.
+    claims = spread(settled.transform(per_report).union(), settled.row_count, *claim)
+    reports = Window.partitionBy(*claim)
+    across_reports = {
+        "report_count": F.count("*").over(reports),
+        "first_report_id": F.min(F.struct("loaded_at", "report_id")).over(reports)["report_id"],
+    }
     is_repeat = F.col("report_id") != F.col("first_report_id")
     return (
-        lookup_found(settle_fuel(trips, rules), repeated, claim)
-        .groupBy(*claim, "report_count", "first_report_id")
+        claims.withColumns(across_reports)
+        .where(F.col("report_count") > 1)
+        .groupBy(*claim, *across_reports)
         .agg(
-            F.count("*").alias("trip_count"),
+            F.sum("trip_count").alias("trip_count"),
             sum_if(is_repeat, F.col("fuel_bonus")).alias("repeat_bonus"),
         )
         .select(*claim, "report_count", "trip_count", "first_report_id", "repeat_bonus")

@@ -105,8 +105,13 @@ def settle_by_report(
 
 def settle_fuel(trips: Trips, rules: Rules, *windows: WindowColumns) -> DataFrame:
     """Settle only the fuel bonus of raw trips, keeping working columns such as the rates."""
+    return settle_fuel_by_report(trips, rules, *windows).union()
+
+
+def settle_fuel_by_report(trips: Trips, rules: Rules, *windows: WindowColumns) -> SplitFrame:
+    """As ``settle_fuel``, and keep the trips split by report for further work."""
     known = _by_report(trips, rules).transform(lambda part: classify_vehicles(part, rules.vehicles))
-    return _settle_fuel(known, rules, (_job_rows(), *windows, _km_around())).union()
+    return _settle_fuel(known, rules, (_job_rows(), *windows, _km_around()))
 
 
 def attach_crew_size(trips: DataFrame) -> DataFrame:

@@ -69,3 +69,8 @@ def test_driver_summary(spark, awkward_dir):
 def test_summary_report(spark, awkward_dir):
     statement = settlement.SUMMARY_REPORT_SQL
     assert_spread_and_same(spark, awkward_dir, settlement.summary_report, statement)
+
+
+def test_jobs_paid_twice(spark, awkward_dir):
+    statement = pay_audits.JOBS_PAID_TWICE_SQL
+    assert_spread_and_same(spark, awkward_dir, pay_audits.jobs_paid_twice, statement)
