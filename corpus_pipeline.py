@@ -13,24 +13,13 @@ from haulpay.llm.language_mixture import keep_identified, learn_languages
 from haulpay.llm.packing import assemble_sequences
 from haulpay.llm.queries import packing_plan
 from haulpay.llm.sanitisation import find_revealing_terms, replace_texts
+from haulpay.session import use_small_batches
 from haulpay.sources.datasets import load_table, scratch_folder, scratch_scope
 from haulpay.sources.publication import Publication
 
 # Low enough for a document that is evenly split between three known languages.
 MIN_LANGUAGE_SCORE = 0.3
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python 6 MB at a time, unless the session has a size of its own.
-
-    The buffers behind Spark's default of 66 MB lie outside the heap and are not given back, which
-    adds up over the stages of one application.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "6m")
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` from the text, and drop documents in no language that the labelled ones teach.

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from haulpay.functions import markup
 from haulpay.report_format import HEADER_ROW, JOB_CELL, REQUIRED_HEADERS, TOTAL_LABEL
+from haulpay.session import use_small_batches
 
 # The helper travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -96,6 +97,7 @@ def _map_documents(
     parts_of: Callable[[markup.Document], Iterator[tuple[tuple, int]]],
 ) -> DataFrame:
     """Replace ``html`` by the parts of each document, in batches bounded by the parts' sizes."""
+    use_small_batches(documents.sparkSession)
     kept = [field for field in documents.schema if field.name != "html"]
     added = StructType.fromDDL(schema)
     part_type = to_arrow_type(added)
