@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulpay.functions import bonus
-from haulpay.operators.cleaning import clean_trips, zero_excluded_measures
+from haulpay.operators.cleaning import clean_trips, conform_trips, zero_excluded_measures
 from haulpay.operators.lookups import (
     attach_class_and_entitlement,
     attach_entitlements,
@@ -67,6 +67,9 @@ FUEL_BONUS_INPUTS = (
 )
 FULL_CREW = 2
 
+# The rows of a hot report are dealt to tasks in runs, within which totals can be reduced early.
+_ROWS_PER_RUN = 1_000
+
 
 def settle_trips(trips: Trips, rules: Rules) -> DataFrame:
     """Settle raw trips, one per position with the cells as text, into ``SETTLED_COLUMNS``.
@@ -163,10 +166,11 @@ def total_bonus(rows: DataFrame) -> DataFrame:
 
 def _by_report(trips: Trips, rules: Rules) -> SplitFrame:
     if isinstance(trips, DataFrame):
-        return split_hot_keys(clean_trips(trips, rules.policy), "report_id")
+        trips = split_hot_keys(conform_trips(trips), "report_id")
     if trips.is_clustered and not all(map(is_broadcastable, (rules.vehicles, rules.entitlements))):
         # Looking up a large rule table shuffles the trips out of their buckets.
         trips = replace(trips, is_clustered=False)
+    trips = trips.spread_hot(*TABLE, F.floor(F.col("row_idx") / _ROWS_PER_RUN))
     return trips.transform(lambda part: clean_trips(part, rules.policy))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from haulpay.operators.hot_keys import DEFAULT_HOT_KEY_ROWS, HotKeys, count_hot_keys, row_limit
 from haulpay.operators.joins import lookup
-from haulpay.session import rows_per_task, spread, task_count
+from haulpay.session import rows_per_task, spread, task_count, tasks_needed
 from haulpay.sources.datasets import stage
 
 _PIECE = "_piece"
@@ -143,12 +143,21 @@ class SplitFrame:
     rows_per_piece: float = DEFAULT_HOT_KEY_ROWS
     is_clustered: bool = False
     row_count: int = 0
+    hot_row_count: int = 0
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a step that never combines rows of different keys."""
         hot = None if self.hot is None else step(self.hot)
         return replace(self, ordinary=step(self.ordinary), hot=hot)
 
+    def spread_hot(self, *keys: Column | str) -> Self:
+        """Deal the hot rows to all cores by finer keys, however few files they are stored in."""
+        if self.hot is None:
+            return self
+        spark = self.hot.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism, tasks_needed(spark, self.hot_row_count))
+        return replace(self, hot=self.hot.repartition(tasks, *keys))
+
     def stage_hot(self) -> Self:
         """Stage the hot rows, if they were costly to make: ``with_windows`` reads them often."""
         return self if self.hot is None else replace(self, hot=stage(self.hot))
@@ -184,11 +193,11 @@ def split_by(rows: DataFrame, hot: HotKeys) -> SplitFrame:
     """Set apart the keys that are known to be hot. This runs no job."""
     if not hot.counts:
         return SplitFrame(hot.key, rows, row_count=hot.row_count)
-    spark, is_hot = rows.sparkSession, hot.include_row()
-    fair_share = min(sum(hot.counts.values()) / task_count(spark), rows_per_task(spark))
+    spark, is_hot, hot_rows = rows.sparkSession, hot.include_row(), sum(hot.counts.values())
+    fair_share = min(hot_rows / task_count(spark), rows_per_task(spark))
     rows_per_piece = max(row_limit(spark) / _MIN_PIECES, fair_share)
-    parts = rows.where(~is_hot), rows.where(is_hot)
-    return SplitFrame(hot.key, *parts, rows_per_piece, row_count=hot.row_count)
+    split = SplitFrame(hot.key, rows.where(~is_hot), rows.where(is_hot), rows_per_piece)
+    return replace(split, row_count=hot.row_count, hot_row_count=hot_rows)
 
 
 def with_windows(rows: DataFrame, order: Sequence[str], *windows: WindowColumns) -> DataFrame:

@@ -76,3 +76,17 @@ def test_hot_reports_are_stored_outside_the_buckets(spark, awkward_dir, tmp_path
     assert_same_rows(detail, sql_rows(connect(awkward_dir), settlement.DETAIL_REPORT_SQL))
     stored = read_bucketed_trips(spark, str(tmp_path))
     assert stored.hot.count() > 8 and stored.ordinary.join(stored.hot, "report_id").isEmpty()
+
+
+def test_a_hot_report_stored_in_one_file_is_cleaned_by_several_tasks(spark, rules):
+    cells = ["'Driver A' AS driver", "string(id) AS job_no", "'91' AS vehicle_no", "'440' AS km"]
+    position = ["'r' AS report_id", "0L AS table_idx", "id AS row_idx"]
+    trips = stage(spark.range(20_000, numPartitions=1).selectExpr(*position, *cells))
+    with (
+        settings(spark, {HOT_KEY_ROWS_SETTING: "1000"}),
+        patch.object(windows, "stage", wraps=stage) as staged,
+    ):
+        settled = settle_trips(trips, rules)
+    tasks = staged.call_args.args[0].select(F.spark_partition_id()).distinct()
+    assert tasks.count() >= min(2, spark.sparkContext.defaultParallelism)
+    assert settled.groupBy("total_km").count().collect() == [(440.0 * 20_000, 20_000)]
