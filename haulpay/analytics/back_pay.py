@@ -26,7 +26,7 @@ from haulpay.sources.datasets import stage
 
 def pay_adjustments(trips: DataFrame, corrections: DataFrame, rules: Rules) -> DataFrame:
     """The back pay or recovery that corrections cause, per report and driver."""
-    touched = stage(matching(_cells(trips), corrections.select(*REPORT)))
+    touched = _staged_reports(_cells(trips), corrections)
     corrected = stage(apply_corrections(touched, corrections))
     return pay_differences(settle_by_report(touched, rules), settle_by_report(corrected, rules))
 

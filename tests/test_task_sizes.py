@@ -74,3 +74,8 @@ def test_summary_report(spark, awkward_dir):
 def test_jobs_paid_twice(spark, awkward_dir):
     statement = pay_audits.JOBS_PAID_TWICE_SQL
     assert_spread_and_same(spark, awkward_dir, pay_audits.jobs_paid_twice, statement)
+
+
+def test_pay_adjustments(spark, awkward_dir):
+    statement = corrections.PAY_ADJUSTMENTS_SQL
+    assert_spread_and_same(spark, awkward_dir, corrections.pay_adjustments, statement)
