@@ -1,14 +1,14 @@
 """Unite the spellings of each driver's name, since settlement pays every spelling on its own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulpay.functions.text import ascii_lower
 from haulpay.operators.cleaning import named_trips
 from haulpay.operators.components import component_roots
-from haulpay.operators.joins import lookup, lookup_found, matching
-from haulpay.session import task_count
-from haulpay.sources.datasets import stage
+from haulpay.operators.joins import lookup, lookup_found
+from haulpay.session import rows_per_task, spread, task_count, tasks_needed
+from haulpay.sources.datasets import stage, stage_measured
 
 _KEY = ["vehicle_no", "head", "tail"]
 
@@ -21,9 +21,10 @@ def driver_register(trips: DataFrame) -> DataFrame:
     and is called by the one with the most trips, the smallest on a tie.
     """
     # Staged, so that all work on the names is done per spelling and vehicle, and not per trip.
-    usage = named_trips(stage(trips.groupBy("driver", "vehicle_no").count()))
+    usage, found = stage_measured(trips.groupBy("driver", "vehicle_no").count(), rows=F.count("*"))
+    usage = named_trips(usage)
     names = usage.groupBy("driver").agg(F.sum("count").alias("trip_count"))
-    roots = component_roots(_links(usage.where(F.col("vehicle_no") != "")))
+    roots = component_roots(_links(usage.where(F.col("vehicle_no") != ""), found["rows"]))
     names = lookup(names, roots.toDF("driver", "root"), ["driver"])
     names = names.withColumn("root", F.coalesce("root", "driver"))
     persons = names.groupBy("root").agg(
@@ -34,35 +35,70 @@ def driver_register(trips: DataFrame) -> DataFrame:
     return lookup(names, persons, ["root"]).drop("root")
 
 
-def _links(usage: DataFrame) -> DataFrame:
+def _links(usage: DataFrame, row_count: int) -> DataFrame:
     """Edges that connect all linked names, found without comparing any pair.
 
-    A name is keyed by each way to write it as a head, at most one character and a tail. Names
+    The names of a vehicle that have one loose form are tied to the smallest, which stands for them.
+    That is keyed by each way to write it as a head, at most one character and a tail. Names
     share a key exactly if one edit or none turns one into the other, so it is enough to tie each to
     the smallest name of its key. Heads and tails are hashed, which keeps long names small.
     """
-    halves = _shared_halves(usage)
+    names = _with_smallest_alike(usage, row_count)
+    is_smallest = F.col("smallest").isNull()
+    keyed = stage(_shared_keys(_shared_halves(names.where(is_smallest))))
+    shared = keyed.groupBy(*_KEY).agg(F.nullif(F.min("driver"), F.max("driver")).alias("smallest"))
+    near = lookup_found(keyed, shared.dropna(), _KEY).select("driver", "smallest")
+    return near.union(names.where(~is_smallest).select(near.columns))
+
+
+def _loose_form() -> Column:
+    return ascii_lower(F.translate("driver", " \u200b", ""))
+
+
+def _with_smallest_alike(usage: DataFrame, row_count: int) -> DataFrame:
+    """Each name and vehicle once, with the ``smallest`` name of its loose form if another is."""
+    names = usage.select("driver", "vehicle_no", _loose_form().alias("loose"))
+    names = spread(names, row_count, "vehicle_no", "loose").distinct()
+    alike = Window.partitionBy("loose", "vehicle_no")
+    names = names.withColumn("smallest", F.min("driver").over(alike)).drop("loose")
+    return stage(names.withColumn("smallest", F.nullif("smallest", "driver")))
+
+
+def _shared_keys(halves: DataFrame) -> DataFrame:
+    """Each ``driver`` with its keys, less those that no other name of the same half has.
+
+    The names of a half meet in one task before they are expanded, so their keys are compared
+    without being shuffled. Those of a crowded half are dealt to all tasks, and keep every key.
+    """
+    spark, is_crowded = halves.sparkSession, F.col("is_crowded")
+    halves, found = stage_measured(halves, keys=F.zeroifnull(F.sum(_key_count())))
+    halves = halves.withColumn(
+        "half", F.when(is_crowded, F.xxhash64("half", "driver")).otherwise(F.col("half"))
+    )
     # Halves are small and their keys many, so the tasks are not sized by the bytes of the halves.
-    halves = halves.repartition(task_count(usage.sparkSession), "driver", "vehicle_no")
-    keyed = halves.withColumn("cut", F.explode(F.sequence("first_cut", "last_cut"))).select(
-        "driver",
-        "vehicle_no",
-        F.xxhash64(F.left("loose", "cut")).alias("head"),
-        F.xxhash64(F.substr("loose", F.col("cut") + F.col("gap") + 1)).alias("tail"),
+    halves = halves.repartition(max(task_count(spark), tasks_needed(spark, found["keys"])), "half")
+    keyed = halves.withColumn("cut", F.explode(F.sequence("first_cut", "last_cut"))).withColumns(
+        {
+            "head": F.xxhash64(F.left("loose", "cut")),
+            "tail": F.xxhash64(F.substr("loose", F.col("cut") + F.col("gap") + 1)),
+        }
     )
-    shared = keyed.groupBy(*_KEY).agg(F.nullif(F.min("driver"), F.max("driver")).alias("smallest"))
-    return lookup_found(keyed, shared.dropna(), _KEY).select("driver", "smallest")
+    keyed = keyed.withColumn("names", F.count("*").over(Window.partitionBy("half", "head", "tail")))
+    return keyed.where(is_crowded | (F.col("names") > 1)).select("driver", *_KEY)
+
+
+def _key_count() -> Column:
+    return F.col("last_cut") - F.col("first_cut") + 1
 
 
-def _shared_halves(usage: DataFrame) -> DataFrame:
+def _shared_halves(names: DataFrame) -> DataFrame:
     """Where a ``gap`` of one character or none in a ``loose`` name can give it a shared key.
 
     A cut leaves the front or the back half of the other characters whole, so names that share a
     key share that half too. A name has four halves however long it is, and only for one that
     another name has on the same vehicle are the places from ``first_cut`` to ``last_cut`` given.
+    A ``half`` whose names have more keys than suit one task ``is_crowded``.
     """
-    names = usage.select("driver", "vehicle_no")
-    names = names.repartition(task_count(usage.sparkSession), *names.columns).distinct()
     kept, is_front = F.length("loose") - F.col("gap"), F.col("is_front")
     middle = F.shiftright(kept, 1)
     text = F.when(is_front, F.left("loose", middle)).otherwise(F.right("loose", kept - middle))
@@ -72,10 +108,12 @@ def _shared_halves(usage: DataFrame) -> DataFrame:
         "last_cut": F.when(is_front, kept).otherwise(middle),
     }
     halves = (
-        names.withColumn("loose", ascii_lower(F.translate("driver", " \u200b", "")))
+        names.select("driver", "vehicle_no", _loose_form().alias("loose"))
         .withColumn("gap", F.explode(F.sequence(F.lit(0), F.least(F.length("loose"), F.lit(1)))))
         .withColumn("is_front", F.explode(F.lit([True, False])))
         .withColumns(half)
     )
-    shared = stage(halves.groupBy("half").count().where(F.col("count") > 1).select("half"))
-    return stage(matching(halves, shared).drop("half", "is_front"))
+    is_crowded = F.sum(_key_count()) > rows_per_task(names.sparkSession)
+    sizes = halves.groupBy("half").agg(F.count("*").alias("names"), is_crowded.alias("is_crowded"))
+    shared = stage(sizes.where(F.col("names") > 1).drop("names"))
+    return lookup_found(halves.drop("is_front"), shared, ["half"])

@@ -2,8 +2,11 @@
 
 from unittest.mock import patch
 
+from pyspark.sql import functions as F
+
 from haulpay.analytics import driver_register as register
-from tests.builders import trips
+from haulpay.session import ROWS_PER_TASK_SETTING
+from tests.builders import settings, trips
 
 
 def test_only_names_with_a_shared_half_are_expanded_into_keys(spark):
@@ -28,3 +31,40 @@ def test_one_edit_at_any_place_links_two_names_and_two_edits_do_not(spark):
     found = register.driver_register(trips(spark, *usage)).select("driver", "person_name")
     expected = {name: min(pair) for pair in linked for name in pair}
     assert dict(found.collect()) == expected | {name: name for pair in apart for name in pair}
+
+
+def test_keys_that_no_other_name_has_are_not_shuffled(spark):
+    # Made-up names that all share their front half.
+    names = ["Somchai Wong Dee", "Somchai Wong Dea", "Somchai Wong Kul", "Somchai Wong Pit"]
+    rows = trips(spark, *({"driver": name} for name in names))
+    with patch.object(register, "lookup_found", wraps=register.lookup_found) as join:
+        persons = register.driver_register(rows).select("person_name").distinct()
+    assert persons.count() == 3
+    assert sorted(key.driver for key in join.call_args.args[0].collect()) == sorted(names[:2])
+
+
+def test_a_half_too_crowded_for_one_task_is_spread_and_loses_no_link(spark):
+    # Made-up names on one vehicle, with the same front half. Only the two of a pair are linked.
+    ends = map(chr, range(0x4E00, 0x4E00 + 40))
+    pairs = [(f"Somchai Wong {end * 3}a", f"Somchai Wong {end * 3}b") for end in ends]
+    rows = trips(spark, *({"driver": name} for pair in pairs for name in pair))
+    with settings(spark, {ROWS_PER_TASK_SETTING: "200"}):
+        found = register.driver_register(rows).select("driver", "person_name")
+        halves = register._shared_halves(rows).where("is_crowded AND gap = 1")
+        tasks = register._shared_keys(halves).groupBy(F.spark_partition_id()).count().collect()
+    assert dict(found.collect()) == {name: min(pair) for pair in pairs for name in pair}
+    assert max(size for _, size in tasks) <= 200 < sum(size for _, size in tasks)
+
+
+def test_names_of_one_loose_form_are_linked_without_keys(spark):
+    # Made-up spellings of one name. The first is the smallest, and the last is one edit away.
+    names = ["SOMCHAI DEE", "Somchai Dee", "SomchaiDee", "Somchai\u200b Dee", "Somchai Dea"]
+    rows = trips(spark, *({"driver": name} for name in names))
+    with patch.object(register, "lookup_found", wraps=register.lookup_found) as join:
+        found = register.driver_register(rows).select("driver", "person_name")
+    assert dict(found.collect()) == dict.fromkeys(names, names[0])
+    assert {key.driver for key in join.call_args.args[0].collect()} == {names[0], names[-1]}
+
+
+def test_no_trips_make_an_empty_register(spark):
+    assert register.driver_register(trips(spark, {}).limit(0)).isEmpty()
