@@ -75,14 +75,17 @@ def split_tables(documents: DataFrame, aliases: Mapping[str, str] | None) -> Dat
             headers, width = headers_of(document, header_cells)
             header_size = sum(len(text or "") + _OVERHEAD for text in headers) + _OVERHEAD
             read, size = [], 0
-            for row_idx, row in enumerate(rows):
-                if size >= max(_SLICE_SIZE, header_size):
+            for row_idx, (start, end, _, numbers) in enumerate(rows):
+                if size >= _SLICE_SIZE and size >= header_size:
                     yield (table_idx, headers, read), header_size + size
                     read, size = [], 0
-                has_marker = document.text.find(TOTAL_LABEL, row.start, row.end) >= 0
-                job_cell = "".join(document.cells("td", row.td[JOB_CELL : JOB_CELL + 1]))
-                td = document.cells("td", row.td[:width])
-                read.append((row_idx, has_marker, len(row.td), job_cell, td))
+                has_marker = document.text.find(TOTAL_LABEL, start, end) >= 0
+                td = document.cells("td", numbers[:width])
+                if len(td) > JOB_CELL:
+                    job_cell = td[JOB_CELL]
+                else:
+                    job_cell = "".join(document.cells("td", numbers[JOB_CELL : JOB_CELL + 1]))
+                read.append((row_idx, has_marker, len(numbers), job_cell, td))
                 size += sum(map(len, td)) + len(job_cell) + _OVERHEAD * (len(td) + 2)
             yield (table_idx, headers, read), header_size + size
         if table_idx is None:

@@ -39,14 +39,14 @@ def file_records(files: DataFrame, aliases: Aliases = HEADER_ALIASES) -> DataFra
     """
     at_hand = None if isinstance(aliases, DataFrame) else aliases
     slices = split_tables(decode_reports(files).drop("byte_count"), at_hand)
-    rows = tables.describe_layout(slices, aliases).select("*", F.inline_outer("rows"))
+    rows = _layouts(slices, aliases).select("*", F.inline_outer("rows"))
     facts = F.struct("has_marker", "cell_count", "job_cell")
     return _read_rows(rows, facts).drop("rows", "has_marker", "job_cell")
 
 
 def row_records(rows: DataFrame, aliases: Aliases = HEADER_ALIASES) -> DataFrame:
     """The records of reports that were split into table rows earlier."""
-    layouts = tables.describe_layout(tables.extract_headers(rows), aliases)
+    layouts = _layouts(tables.extract_headers(rows), aliases)
     return _read_rows(lookup(rows, layouts, TABLE), tables.row_facts()).drop("th", "row_text")
 
 
@@ -143,10 +143,16 @@ def rejections(file_audit: DataFrame, table_audit: DataFrame) -> DataFrame:
     return rejected.select(*TABLE, F.col("status").alias("reason"))
 
 
+def _layouts(headed: DataFrame, aliases: Aliases) -> DataFrame:
+    """What rows need of their table. Its headers are only counted, to save a copy for each row."""
+    layouts = tables.describe_layout(headed, aliases)
+    return layouts.withColumn("_header_count", F.array_size("headers")).drop("headers")
+
+
 def _read_rows(rows: DataFrame, facts: Column) -> DataFrame:
     is_trip = tables.is_data_row(facts) & tables.has_required_headers()
     roles = {
-        "header_count": F.zeroifnull(F.array_size("headers")),
+        "header_count": F.zeroifnull("_header_count"),
         "cell_count": facts["cell_count"],
         "is_marked": tables.is_marked_total(facts),
         "is_data": tables.is_data_row(facts),
@@ -154,4 +160,4 @@ def _read_rows(rows: DataFrame, facts: Column) -> DataFrame:
         "counted_job": tables.counted_job(facts),
     }
     read = rows.withColumns(roles | tables.named_cells())
-    return read.drop("td", "headers", "cell_at", "extras_at")
+    return read.drop("td", "_header_count", "cell_at", "extras_at")

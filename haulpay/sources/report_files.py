@@ -154,8 +154,10 @@ def decode_reports(files: DataFrame) -> DataFrame:
     is_readable = F.coalesce(F.is_valid_utf8(text), F.lit(False))
     if "is_skipped" in files.columns:
         is_readable = F.when(~F.col("is_skipped"), is_readable)
+    mended = text
     for line_end in ("\r\n", "\r"):
-        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+        mended = F.replace(mended, F.lit(line_end), F.lit("\n"))
+    text = F.when(text.contains("\r"), mended).otherwise(text)
     decoded = {
         "byte_count": F.octet_length("content").cast("bigint"),
         "is_readable": is_readable,
